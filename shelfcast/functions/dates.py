@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 from pyspark.sql import Column
@@ -11,6 +12,12 @@ MONTHS_PER_YEAR = 12
 MONTH_LABEL_PATTERN = r"(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])"
 
 
+def shift_month(day: datetime.date, months: int) -> datetime.date:
+    """Return the first day of the month ``months`` after that of a plain Python date."""
+    year, month = divmod(day.year * MONTHS_PER_YEAR + day.month - 1 + months, MONTHS_PER_YEAR)
+    return datetime.date(year, month + 1, 1)
+
+
 def month_start(moment: Column) -> Column:
     """Cut a date, a timestamp or ISO text to the first day of its month."""
     return F.trunc(moment.cast("date"), "month")

@@ -64,6 +64,13 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms, F.lit(0).cast("long"))
 
 
+def mean_of(values: Iterable[Column]) -> Column:
+    """Average columns within a row, skipping nulls; null if all are."""
+    values = list(values)
+    present = add_up(value.isNotNull().cast("int") for value in values)
+    return F.try_divide(add_up(map(or_zero, values)), present)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import nan_to_null, require_columns
@@ -43,6 +43,11 @@ class Split:
         """The first and the last date that the split uses."""
         return min(self.train_start, self.test_start), max(self.train_end, self.test_end)
 
+    @property
+    def origin(self) -> datetime.date:
+        """The last month to train on."""
+        return self.train_end.replace(day=1)
+
     def a_year_earlier(self) -> Split:
         """Return the split that trains from the same start but ends, and tests, a year sooner."""
         ends = (self.train_end, self.test_start, self.test_end)
@@ -218,6 +223,13 @@ def error_table(matches: DataFrame, *by: str) -> DataFrame:
     return _scorable(matches).groupBy("model", *by).agg(F.count("*").alias("scored_rows"), *figures)
 
 
+def common_matches(matches: DataFrame, models: int, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
+    """Keep the months on which all of the ``models`` can be scored, so that their errors compare."""
+    scored = F.count("*").over(Window.partitionBy(*spec.row_key))
+    counted = _scorable(matches).withColumn("_models", scored)
+    return counted.where(F.col("_models") == models).drop("_models")
+
+
 def usable_matches(matches: DataFrame) -> DataFrame:
     """Keep the matches that have a percentage error: a prediction, and an actual other than 0."""
     return _scorable(matches).where(F.col("actual_sales") != 0)
@@ -241,6 +253,12 @@ def mape_of(model: str) -> Column:
     return accuracy.mape(F.when(F.col("model") == model, actual), predicted)
 
 
+def first_of_the_best(candidates: str, error: str) -> Column:
+    """Generator: the fields of the first struct in an array that ties for the lowest ``error``."""
+    limit = F.array_min(F.col(candidates)[error]) * (1 + TIE_TOLERANCE)
+    return F.inline(F.slice(F.filter(candidates, lambda candidate: candidate[error] <= limit), 1, 1))
+
+
 def choose_per_series(
     series: DataFrame,
     runs: Sequence[Run],
@@ -262,6 +280,4 @@ def choose_per_series(
     ]
     matches = backtest(series, [*runs, *validations], horizon, spec)
     scored = matches.groupBy(*spec.keys).agg(F.array(*candidates).alias("candidates"))
-    limit = F.array_min("candidates.validation_mape") * (1 + TIE_TOLERANCE)
-    tied = F.filter("candidates", lambda candidate: candidate["validation_mape"] <= limit)
-    return scored.select(*spec.keys, F.inline(F.slice(tied, 1, 1)))
+    return scored.select(*spec.keys, first_of_the_best("candidates", "validation_mape"))

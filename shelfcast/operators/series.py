@@ -58,6 +58,11 @@ class SeriesSpec:
         """``value`` exactly ``count`` calendar months earlier; null if that month has no row."""
         return F.first(value).over(self.months(-count, -count))
 
+    def by_date(self, value: Column) -> Column:
+        """Aggregate: one series' values as an array in date order, with an element per month."""
+        dated = F.struct(F.col(self.date), value.alias("value"))
+        return F.sort_array(F.collect_list(dated))["value"]
+
 
 PRODUCT_SALES = SeriesSpec()
 

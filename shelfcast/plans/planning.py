@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.dates import MONTHS_PER_YEAR
-from shelfcast.operators import planning
-from shelfcast.sources.tables import read_panel, read_parameters, read_series
+from shelfcast.operators import impact, planning
+from shelfcast.operators.backtesting import HOLDOUT
+from shelfcast.operators.comparison import standing_forecasts
+from shelfcast.sources.outputs import OutputFolder
+from shelfcast.sources.tables import (
+    read_panel,
+    read_parameters,
+    read_per_product,
+    read_series,
+    read_table,
+    whole_years,
+)
 
 _POSITION = ("productid", "date", "inventory_level", "demand")
 
@@ -44,3 +54,26 @@ def production_plan(
 ) -> DataFrame:
     """Roll each product's stock forward, and plan the receipts that keep its safety stock."""
     return planning.plan_production(read_panel(spark, data_dir), horizon)
+
+
+def planning_impact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    year: int = HOLDOUT.test_start.year,
+) -> DataFrame:
+    """Quantify what forecast-driven ordering would have changed against existing planning.
+
+    Existing planning orders by the planners' standing forecasts, and by the financial plan where
+    there is none. Returns a row per policy with its carrying cost, stockouts, expired stock and
+    lost revenue, and its gains. Writes the same outcomes ``by_product``.
+    """
+    output = OutputFolder.for_job(spark, "planning_impact", output_dir)
+    plan = read_per_product(spark, data_dir, "financial_plan")
+    panel = read_panel(spark, data_dir, whole_years(year - 2, year)).join(
+        plan.select("productid", f"plan_{year}_units"), "productid"
+    )
+    manual = standing_forecasts(read_table(spark, data_dir, "manual_forecasts"))
+    outcomes = impact.replay_policies(impact.product_years(panel, manual, year))
+    return impact.policy_totals(output.write_parquet("by_product", outcomes))

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -78,13 +79,24 @@ class OutputFolder:
         self.write_csv(name, df)
         return self.read_csv(name, df.schema)
 
+    def write_model(self, name: str, model: PipelineModel) -> PipelineModel:
+        """Store a fitted model and return it as loaded from there."""
+        model.write().overwrite().save(self._replaceable(name))
+        return PipelineModel.load(self.path_of(name))
+
     def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
+        self._replaceable(name)
+        return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+    def _replaceable(self, name: str) -> str:
+        """Return the path to write to, making sure that nobody else's files would be lost."""
         path = self.path_of(name)
         if not self.has(name) and not all(map(_is_spark_file, storage.list_names(self.spark, path))):
             raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")
         logger.info("writing %s", path)
-        return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        return path
 
 
 def _is_spark_file(name: str) -> bool:
-    return name.startswith(("part-", "_temporary", ".spark-staging")) or "=" in name
+    is_partition, is_model_part = "=" in name, name in ("metadata", "stages")
+    return name.startswith(("part-", "_temporary", ".spark-staging")) or is_partition or is_model_part
