@@ -33,6 +33,8 @@ def is_stockout(inventory_level: Column) -> Column:
     return inventory_level <= 0
 
 
-def short_shelf_life_flag(shelf_life_months: Column, limit: int = SHORT_SHELF_LIFE_MONTHS) -> Column:
+def short_shelf_life_flag(
+    shelf_life_months: Column, limit: int = SHORT_SHELF_LIFE_MONTHS
+) -> Column:
     """1 for a shelf life of at most ``limit`` months; 0 otherwise, also if it is unknown."""
     return F.when(shelf_life_months <= limit, 1).otherwise(0)

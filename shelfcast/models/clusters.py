@@ -46,9 +46,10 @@ def with_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     profiles = profiles.dropna()
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    vectors = VectorAssembler(inputCols=list(MONTH_COLUMNS), outputCol="features").transform(profiles)
-    model = KMeans(k=clusters, predictionCol="cluster", maxIter=50, tol=5e-3, seed=SEED).fit(vectors)
-    return model.transform(vectors).drop("features")
+    assembler = VectorAssembler(inputCols=list(MONTH_COLUMNS), outputCol="features")
+    k_means = KMeans(k=clusters, predictionCol="cluster", maxIter=50, tol=5e-3, seed=SEED)
+    vectors = assembler.transform(profiles)
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:

@@ -73,8 +73,9 @@ def train(cases: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> PipelineModel:
     """Fit a logistic model that adds ``probability``. Without both outcomes, use the plain rate."""
     total, stockouts = cases.agg(F.count("*"), F.count_if(F.col("stockout") == 1)).first()
     if stockouts in (0, total):
-        rate = f"CAST({(stockouts + 1) / (total + 2)} AS double)"
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {rate} probability FROM __THIS__")])
+        rate = (stockouts + 1) / (total + 2)
+        statement = f"SELECT *, CAST({rate} AS double) AS probability FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=statement)])
     features = cases.drop(*spec.row_key, "stockout").columns
     # With a dozen features, reweighted least squares needs far fewer passes than gradient steps.
     logistic = GeneralizedLinearRegression(

@@ -10,10 +10,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import nan_to_null, require_columns
+from shelfcast.columns import column, nan_to_null, require_columns
 from shelfcast.functions import accuracy
 from shelfcast.functions.dates import MONTHS_PER_YEAR
-from shelfcast.operators.baselines import BASELINES, Baseline, History
+from shelfcast.functions.numbers import any_of
+from shelfcast.operators.baselines import (
+    BASELINES,
+    Baseline,
+    Cutoff,
+    predict_from_cutoffs,
+    predict_from_every_origin,
+)
 from shelfcast.operators.forecasters import Forecaster
 from shelfcast.operators.keyed import union_by_name
 from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, require_horizon
@@ -136,55 +143,56 @@ def _match_forecast(series: DataFrame, run: Run, horizon: int, spec: SeriesSpec)
 def _match_baselines(
     series: DataFrame, runs: Sequence[Run], horizon: int, spec: SeriesSpec
 ) -> DataFrame:
-    histories = {
-        split: History.of_rows(spec, split.in_training(spec)) for split in {r.split for r in runs}
-    }
-    forecasts = [
-        F.struct(
-            F.lit(run.model).alias("model"),
-            F.when(run.split.in_test(spec), histories[run.split].horizon).alias("horizon"),
-            run.forecaster.configured(**run.options)
-            .predict(histories[run.split])
-            .alias("predicted_sales"),
-        )
-        for run in runs
-    ]
-    return _forecast_rows(series, forecasts, horizon, spec)
-
-
-def _forecast_rows(
-    series: DataFrame, forecasts: Sequence[Column], horizon: int, spec: SeriesSpec
-) -> DataFrame:
-    """Give each of a row's ``forecasts`` a row of its own, if it lies within the horizon."""
-    predicted = series.select(*spec.row_key, _actual(spec), F.array(*forecasts).alias("forecasts"))
-    rows = predicted.select(*spec.row_key, F.inline("forecasts"), "actual_sales")
-    return rows.where(F.col("horizon").between(1, horizon))
+    splits = dict.fromkeys(run.split for run in runs)
+    steps = {split: f"horizon_{number}" for number, split in enumerate(splits)}
+    cutoffs = {steps[split]: Cutoff(split.in_training(spec), {}) for split in splits}
+    cells = []
+    for number, run in enumerate(runs):
+        step, prediction = steps[run.split], f"prediction_{number}"
+        cutoffs[step].baselines[prediction] = run.forecaster.configured(**run.options)
+        cells += [F.lit(run.model), F.when(run.split.in_test(spec), F.col(step)), F.col(prediction)]
+
+    row_per_run = F.stack(F.lit(len(runs)), *cells).alias("model", "horizon", "predicted_sales")
+    return (
+        predict_from_cutoffs(series, cutoffs, spec)
+        .where(any_of(split.in_test(spec) for split in splits))
+        .select(*spec.row_key, row_per_run, _actual(spec))
+        .where(F.col("horizon").between(1, horizon))
+    )
 
 
-def rolling_origins(
+def rolling_origin_errors(
     series: DataFrame,
     first_origin: datetime.date | str,
     baselines: Mapping[str, Baseline] = BASELINES,
     horizon: int = MONTHS_PER_YEAR,
     spec: SeriesSpec = PRODUCT_SALES,
 ) -> DataFrame:
-    """Like ``backtest``, but forecast from every row dated ``first_origin`` or later.
+    """Forecast from every row dated ``first_origin`` or later; give MAE and MAPE per horizon.
 
-    Only the ``horizon`` rows before a row can be its origin, so the work is linear in the series.
+    A forecast is scored if it is not null and its month has sales other than zero. The models stay
+    side by side until the errors are totalled.
     """
-    require_horizon(horizon)
-
-    def from_origin(history: History) -> Column:
-        counts = history.at_origin(F.col(spec.date)) >= F.lit(first_origin).cast("date")
-        predictions = F.array(*(baseline.predict(history) for baseline in baselines.values()))
-        return F.struct(F.when(counts, history.horizon).alias("horizon"), predictions.alias("all"))
-
-    origins = [from_origin(History.rows_back(spec, count)) for count in range(1, horizon + 1)]
-    rows = _forecast_rows(series, origins, horizon, spec).select(
-        "*", F.posexplode("all").alias("model", "predicted_sales")
+    is_origin = F.col(spec.date) >= F.lit(first_origin).cast("date")
+    actual = F.col(spec.target)
+    per_model = [
+        F.struct(
+            F.lit(model).alias("model"),
+            "horizon",
+            F.count(column(model)).alias("scored_rows"),
+            accuracy.mae(actual, column(model)).alias("mae"),
+            accuracy.usable_mape(actual, column(model)).alias("mape"),
+        )
+        for model in baselines
+    ]
+    return (
+        predict_from_every_origin(series, baselines, is_origin, horizon, spec)
+        .where(actual != 0)
+        .groupBy("horizon")
+        .agg(F.array(*per_model).alias("models"))
+        .select(F.inline("models"))
+        .where(F.col("scored_rows") > 0)
     )
-    model = F.lit(list(baselines))[F.col("model")].alias("model")
-    return rows.select(model, *spec.row_key, "horizon", "predicted_sales", "actual_sales")
 
 
 def _pair() -> tuple[Column, Column]:
@@ -224,7 +232,7 @@ def error_table(matches: DataFrame, *by: str) -> DataFrame:
 
 
 def common_matches(matches: DataFrame, models: int, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
-    """Keep the months on which all of the ``models`` can be scored, so that their errors compare."""
+    """Keep the months on which all ``models`` can be scored, so that their errors compare."""
     scored = F.count("*").over(Window.partitionBy(*spec.row_key))
     counted = _scorable(matches).withColumn("_models", scored)
     return counted.where(F.col("_models") == models).drop("_models")
@@ -256,7 +264,8 @@ def mape_of(model: str) -> Column:
 def first_of_the_best(candidates: str, error: str) -> Column:
     """Generator: the fields of the first struct in an array that ties for the lowest ``error``."""
     limit = F.array_min(F.col(candidates)[error]) * (1 + TIE_TOLERANCE)
-    return F.inline(F.slice(F.filter(candidates, lambda candidate: candidate[error] <= limit), 1, 1))
+    tied = F.filter(candidates, lambda candidate: candidate[error] <= limit)
+    return F.inline(F.slice(tied, 1, 1))
 
 
 def choose_per_series(

@@ -1,67 +1,43 @@
 """The three baseline forecasters.
 
-Each is stated once, as a window expression that predicts a row from the history it may see. The
-same expression serves plain forecasts, backtests and rolling origins, so any number of baselines
-and splits cost one sorted pass over the series and no join.
+Each is stated once, as a window expression. The same expression serves plain forecasts, fixed
+splits and rolling origins, so any number of baselines cost one shuffle of the series and no join.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import MONTHS_PER_YEAR, months_apart
-from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, with_future_months
+from shelfcast.columns import column
+from shelfcast.functions.dates import MONTHS_PER_YEAR, month_number
+from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, require_horizon
 
-
-@dataclass(frozen=True)
-class History:
-    """What the forecast for the current row may see.
-
-    ``sales`` is null on rows that are hidden. ``at_origin`` fetches a value from the row from
-    which the forecast is made.
-    """
-
-    spec: SeriesSpec
-    sales: Column
-    at_origin: Callable[[Column], Column]
-
-    @classmethod
-    def of_rows(cls, spec: SeriesSpec, known: Column) -> History:
-        """Forecast from the rows where ``known`` holds. The last of them is the origin."""
-        known_date = F.when(known, F.col(spec.date))
-        sales = F.when(known, F.col(spec.target).cast("double"))
-        return cls(spec, sales, lambda value: F.max_by(value, known_date).over(spec.so_far))
-
-    @classmethod
-    def rows_back(cls, spec: SeriesSpec, count: int) -> History:
-        """Forecast from the row that lies ``count`` rows before the current one."""
-        sales = F.col(spec.target).cast("double")
-        return cls(spec, sales, lambda value: F.lag(value, count).over(spec.in_order))
-
-    @cached_property
-    def horizon(self) -> Column:
-        """The calendar months from the origin to the current row; null without an origin."""
-        date = F.col(self.spec.date)
-        return months_apart(date, self.at_origin(date))
+_MONTH = "_month"
 
 
 class Baseline(ABC):
     """A forecaster that a window expression can state. Call it like any other forecaster."""
 
     @abstractmethod
-    def predict(self, history: History) -> Column:
-        """Return the prediction for the current row."""
+    def signal(self, sales: Column, by_month: WindowSpec) -> Column:
+        """Return the figure that the model reads off a row and the rows before it.
+
+        ``by_month`` is the series ordered by month number, so its ranges are calendar months.
+        """
+
+    def predict(self, at_origin: Column, at_target: Column, horizon: Column) -> Column:
+        """Make a prediction of the signal at the origin and at the month being forecast."""
+        return at_origin
 
     def configured(self, **options: Any) -> Baseline:
         """Return a copy with other settings."""
-        return replace(self, **options)
+        return replace(self, **options) if options else self
 
     def __call__(
         self,
@@ -71,17 +47,17 @@ class Baseline(ABC):
         **options: Any,
     ) -> DataFrame:
         """Forecast the ``horizon`` months after each series' own last row."""
-        return forecast_side_by_side(
-            train, {"predicted_sales": self.configured(**options)}, horizon, spec
-        )
+        baselines = {"predicted_sales": self.configured(**options)}
+        return forecast_side_by_side(train, baselines, horizon, spec)
 
 
 @dataclass(frozen=True)
 class Naive(Baseline):
     """Repeats the last sales figure that is not missing."""
 
-    def predict(self, history: History) -> Column:
-        return history.at_origin(F.last(history.sales, ignorenulls=True).over(history.spec.so_far))
+    def signal(self, sales: Column, by_month: WindowSpec) -> Column:
+        so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+        return F.last(sales, ignorenulls=True).over(so_far)
 
 
 @dataclass(frozen=True)
@@ -94,9 +70,11 @@ class SeasonalNaive(Baseline):
         if self.period < 1:
             raise ValueError("period must be at least 1")
 
-    def predict(self, history: History) -> Column:
-        a_season_ago = history.spec.months_earlier(history.sales, self.period)
-        return F.when(history.horizon <= self.period, a_season_ago)
+    def signal(self, sales: Column, by_month: WindowSpec) -> Column:
+        return F.first(sales).over(by_month.rangeBetween(-self.period, -self.period))
+
+    def predict(self, at_origin: Column, at_target: Column, horizon: Column) -> Column:
+        return F.when(horizon <= self.period, at_target)
 
 
 @dataclass(frozen=True)
@@ -109,8 +87,8 @@ class MovingAverage(Baseline):
         if self.window < 1:
             raise ValueError("window must be at least 1")
 
-    def predict(self, history: History) -> Column:
-        return history.at_origin(F.avg(history.sales).over(history.spec.last_rows(self.window)))
+    def signal(self, sales: Column, by_month: WindowSpec) -> Column:
+        return F.avg(sales).over(by_month.rowsBetween(1 - self.window, 0))
 
 
 BASELINES: Mapping[str, Baseline] = {
@@ -120,14 +98,101 @@ BASELINES: Mapping[str, Baseline] = {
 }
 
 
+def _numbered(
+    series: DataFrame, spec: SeriesSpec, *kept: str
+) -> tuple[DataFrame, Column, WindowSpec]:
+    """Return the series with month numbers, its sales, and the window that orders it."""
+    month = month_number(F.col(spec.date)).alias(_MONTH)
+    rows = series.select(*spec.row_key, month, F.col(spec.target).cast("double"), *kept)
+    return rows, F.col(spec.target), Window.partitionBy(*spec.keys).orderBy(_MONTH)
+
+
 def forecast_side_by_side(
     train: DataFrame,
     baselines: Mapping[str, Baseline],
     horizon: int = MONTHS_PER_YEAR,
     spec: SeriesSpec = PRODUCT_SALES,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Return a row per series and future month, with a column for each of ``baselines``.
+
+    The columns in ``carry`` are copied from the series' last row.
+    """
+    require_horizon(horizon)
+    rows, sales, by_month = _numbered(train, spec, *carry)
+    step = F.col("horizon")
+    months_ahead = F.when(F.lead(_MONTH).over(by_month).isNull(), horizon).otherwise(0)
+    signals = {name: baseline.signal(sales, by_month) for name, baseline in baselines.items()}
+    # The last row is repeated for each future month, and so hands its signals on to them.
+    extended = (
+        rows.withColumns({**signals, "horizon": months_ahead})
+        .withColumn("horizon", F.explode(F.sequence(F.lit(0), step)))
+        .withColumn(_MONTH, F.col(_MONTH) + step)
+    )
+    known = F.when(step == 0, sales)
+    predictions = (
+        baseline.predict(column(name), baseline.signal(known, by_month), step).alias(name)
+        for name, baseline in baselines.items()
+    )
+    future = extended.select(*spec.row_key, step, *predictions, *carry).where(step > 0)
+    return future.withColumn(spec.date, F.add_months(spec.date, step))
+
+
+class Cutoff(NamedTuple):
+    """Baselines, by output column, that see only the rows where ``known`` holds."""
+
+    known: Column
+    baselines: Mapping[str, Baseline]
+
+
+def predict_from_cutoffs(
+    series: DataFrame, cutoffs: Mapping[str, Cutoff], spec: SeriesSpec = PRODUCT_SALES
+) -> DataFrame:
+    """Predict every row from the last known row before it, once for each of ``cutoffs``.
+
+    A cutoff's name becomes the column with the months since that origin, null if there is none.
+    """
+    rows, sales, by_month = _numbered(series, spec)
+    month, so_far = F.col(_MONTH), by_month.rowsBetween(Window.unboundedPreceding, 0)
+    signals, at_origin, predictions = {}, {}, {}
+    for horizon, (known, baselines) in cutoffs.items():
+        at_origin[horizon] = month - F.max(F.when(known, month)).over(so_far)
+        for name, baseline in baselines.items():
+            signals[name] = baseline.signal(F.when(known, sales), by_month)
+            at_origin[f"_{name}"] = F.max_by(column(name), F.when(known, month)).over(so_far)
+            predictions[name] = baseline.predict(column(f"_{name}"), column(name), column(horizon))
+    predicted = rows.withColumns(signals).withColumns(at_origin).withColumns(predictions)
+    return predicted.select(*spec.row_key, sales, *map(column, [*cutoffs, *predictions]))
+
+
+def predict_from_every_origin(
+    series: DataFrame,
+    baselines: Mapping[str, Baseline],
+    is_origin: Column,
+    horizon: int = MONTHS_PER_YEAR,
+    spec: SeriesSpec = PRODUCT_SALES,
 ) -> DataFrame:
-    """Return a row per series and future month, with a column for each of ``baselines``."""
-    history = History.of_rows(spec, F.col("horizon") == 0)
-    predictions = (baseline.predict(history).alias(name) for name, baseline in baselines.items())
-    extended = with_future_months(train.select(*spec.row_key, spec.target), horizon, spec)
-    return extended.select(*spec.row_key, "horizon", *predictions).where(F.col("horizon") > 0)
+    """Return a row per series row and origin within ``horizon``, with a column per baseline.
+
+    Only the ``horizon`` rows before a row can be its origin, so the work is linear in the series.
+    """
+    require_horizon(horizon)
+    rows, sales, by_month = _numbered(series, spec)
+
+    def in_rows_before(name: str) -> Column:
+        return F.array(*(F.lag(column(name), n).over(by_month) for n in range(1, horizon + 1)))
+
+    signals = {name: baseline.signal(sales, by_month) for name, baseline in baselines.items()}
+    step = F.col("horizon")
+    predictions = (
+        baseline.predict(column(f"_{name}")[F.col("_back")], column(name), step).alias(name)
+        for name, baseline in baselines.items()
+    )
+    return (
+        rows.withColumns({**signals, "origin": F.when(is_origin, F.col(_MONTH))})
+        .withColumns({f"_{name}": in_rows_before(name) for name in ("origin", *baselines)})
+        .select("*", F.posexplode_outer("_origin").alias("_back", "_origin_month"))
+        .withColumn("horizon", F.col(_MONTH) - F.col("_origin_month"))
+        .where(step <= horizon)
+        .select(*spec.row_key, sales, step, *predictions)
+    )

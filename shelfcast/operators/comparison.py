@@ -54,7 +54,7 @@ def planners_against_model(standing: DataFrame, matches: DataFrame) -> DataFrame
 
 
 def plan_attainment(series: DataFrame, plan: DataFrame) -> DataFrame:
-    """Give each product's sales and revenue per plan year, and the fraction of the plan they are."""
+    """Give each product's sales and revenue per plan year, also as fractions of the plan."""
     years, sales = plan_years(plan), F.col("sales_units")
 
     def planned(figure: str) -> Column:

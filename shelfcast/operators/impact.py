@@ -1,12 +1,20 @@
 """What a year would have cost under different ways of planning.
 
-Every policy starts from the recorded stock, meets the same demand and orders by the same rule, up
+Every policy starts from the recorded stock, meets the same demand and orders by the same rule: up
 to its forecast for the lead time, the month itself and the safety stock. Policies differ only in
 that forecast, which uses nothing from the month being planned or later.
+
+Spark prepares each product's months and totals the outcomes. The twelve steps in between depend on
+each other, and NumPy takes them for a whole Arrow batch of products at once.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,136 +24,152 @@ from shelfcast.functions.numbers import all_of, finite, mean_of, not_negative, o
 from shelfcast.operators.metrics import PRICE, STOCK, STORAGE_COST
 from shelfcast.operators.series import PRODUCT_SALES, densify
 
-EXISTING = "Existing planning"
+# Sends the replay along with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The policies, and the field of a month that holds each one's forecast.
-POLICIES = {EXISTING: "manual", "Financial plan only": "planned", "Forecast-driven": "forecast"}
+EXISTING = "Existing planning"
+PLAN_ONLY = "Financial plan only"
+FORECAST_DRIVEN = "Forecast-driven"
+POLICIES = (EXISTING, PLAN_ONLY, FORECAST_DRIVEN)
 
-OUTCOMES = (
-    "demand_units",
-    "lost_units",
-    "expired_units",
-    "stockout_months",
-    "carrying_cost",
-    "expired_value",
-    "lost_revenue",
-)
+_PARAMETERS = ("lead_time_months", "safety_stock_months", "shelf_life_months", STORAGE_COST)
+_MONTHLY = ("demand", "price", "received")
+_OUTCOMES = """
+    demand_units double, lost_units double, expired_units double, stockout_months bigint,
+    carrying_cost double, expired_value double, lost_revenue double"""
 
 
-def _planning_months(panel: DataFrame, manual: DataFrame, year: int) -> DataFrame:
-    """Give each month its demand and its recorded receipts, and every policy's forecast."""
+def _with_demand(series: DataFrame) -> DataFrame:
+    """Give every calendar month its opening stock, price, demand and recorded receipts."""
     spec = PRODUCT_SALES
-    sales, stock = not_negative(finite(F.col(spec.target))), not_negative(finite(F.col(STOCK)))
+    sold, closing, usual = F.col(spec.target), F.col(STOCK), F.col("usual")
     past_year = spec.in_order.rowsBetween(-MONTHS_PER_YEAR, -1)
-    in_stock = F.avg(F.when(~is_stockout(stock), sales)).over(past_year)
+    in_stock = F.avg(F.when(~is_stockout(closing), sold)).over(past_year)
     history = {
-        "sold": sales,
-        "closing": stock,
-        "opening": F.lag(stock).over(spec.in_order),
-        "usual": or_zero(F.coalesce(in_stock, F.avg(sales).over(past_year))),
+        "opening": F.lag(closing).over(spec.in_order),
+        "usual": or_zero(F.coalesce(in_stock, F.avg(sold).over(past_year))),
         "price": F.last(F.when(F.col(PRICE) > 0, F.col(PRICE)), ignorenulls=True).over(spec.so_far),
     }
-    sold, usual, demand = F.col("sold"), F.col("usual"), F.col("demand")
     # Sales in a month without stock understate demand, and a missing figure says nothing of it.
-    uncensored = F.when(F.col("closing") == 0, F.greatest(sold, usual)).otherwise(sold)
-    months = (
-        densify(panel)
+    demand = F.when(is_stockout(closing), F.greatest(sold, usual)).otherwise(sold)
+    flows = {"demand": demand, "received": not_negative(closing - F.col("opening") + sold)}
+    return (
+        series.withColumns({n: not_negative(finite(F.col(n))) for n in (spec.target, STOCK)})
+        .transform(densify)
         .withColumns(history)
-        .withColumn("demand", whole_units(F.coalesce(uncensored, usual)))
+        .withColumns({name: whole_units(F.coalesce(flow, usual)) for name, flow in flows.items()})
     )
 
-    last_year = F.array(*(F.lag(demand, n).over(spec.in_order) for n in range(MONTHS_PER_YEAR, 0, -1)))
-    covered = F.least(F.col("lead_time_months") + 1, F.lit(MONTHS_PER_YEAR)).cast("int")
-    season = F.aggregate(F.slice("last_year", 1, covered), F.lit(0.0), lambda a, b: a + b) / covered
-    recent = F.avg(demand).over(spec.in_order.rowsBetween(-6, -1))
-    planned = not_negative(F.col(f"plan_{year}_units") / MONTHS_PER_YEAR)
-    return (
-        months.withColumns({"last_year": last_year, "recent": recent})
-        .where(F.year("date") == year)
-        .join(manual.select(*spec.row_key, "forecast_value"), spec.row_key, "left")
-        .withColumns(
-            {
-                "received": not_negative(F.coalesce(F.col("closing") - F.col("opening") + sold, usual)),
-                "planned": planned,
-                "manual": F.coalesce(not_negative(finite(F.col("forecast_value"))), planned),
-                "forecast": or_zero(mean_of([season, F.col("recent")])),
-            }
+
+def _with_model_forecast(months: DataFrame) -> DataFrame:
+    """Blend the last six months' demand with that of the months an order must cover, a year ago."""
+    in_order = PRODUCT_SALES.in_order
+    covered = (
+        F.when(
+            F.col("lead_time_months") >= ahead,
+            F.lag("demand", MONTHS_PER_YEAR - ahead).over(in_order),
         )
+        for ahead in range(MONTHS_PER_YEAR)
+    )
+    recent = F.avg("demand").over(in_order.rowsBetween(-6, -1))
+    season = mean_of(F.col("last_year")[ahead] for ahead in range(MONTHS_PER_YEAR))
+    return (
+        months.withColumns({"last_year": F.array(*covered), "recent": recent})
+        .withColumn("season", season)
+        .withColumn(FORECAST_DRIVEN, or_zero(mean_of([F.col("season"), F.col("recent")])))
     )
 
 
-def product_years(panel: DataFrame, manual: DataFrame, year: int) -> DataFrame:
-    """Return a row per product that can be replayed, with its ``months`` of ``year`` in order.
+def product_years(
+    series: DataFrame, products: DataFrame, manual: DataFrame, year: int
+) -> DataFrame:
+    """Return a row per product and policy, with arrays of the product's months in ``year``.
 
-    ``panel`` carries parameters and plan; ``manual`` holds one standing forecast per month. A
-    product needs sound parameters, a plan, a price and its stock at the end of the year before.
+    ``products`` has parameters and plan, and ``manual`` one standing forecast per month. A product
+    needs sound parameters, a plan, a price and its stock at the end of the year before.
     """
-    parameters = ("lead_time_months", "safety_stock_months", "shelf_life_months", STORAGE_COST)
-    sound = all_of(F.col(name) >= 0 for name in (*parameters, f"plan_{year}_units"))
-    months = _planning_months(panel.where(sound & (F.col("shelf_life_months") > 0)), manual, year)
-    month = F.struct(F.month("date").alias("number"), "demand", "price", "received", *POLICIES.values())
+    plan = f"plan_{year}_units"
+    sound = all_of(finite(F.col(name)) >= 0 for name in (*_PARAMETERS, plan))
+    plannable = products.where(sound & (F.col("shelf_life_months") > 0))
     opening = F.when((F.month("date") == 1) & F.col("price").isNotNull(), F.col("opening"))
-    years = months.groupBy("productid", *parameters).agg(
-        F.max(opening).alias("opening"), PRODUCT_SALES.by_date(month).alias("months")
+    month = F.struct(*_MONTHLY, FORECAST_DRIVEN)
+    years = (
+        _with_demand(series)
+        .join(plannable.select("productid", *_PARAMETERS, plan), "productid")
+        .transform(_with_model_forecast)
+        .where(F.year("date") == year)
+        .groupBy("productid", *_PARAMETERS, plan)
+        .agg(F.max(opening).alias("opening"), PRODUCT_SALES.by_date(month).alias("months"))
+        .dropna(subset=["opening"])
+        .withColumns({name: F.col("months")[name] for name in (*_MONTHLY, FORECAST_DRIVEN)})
+    )
+
+    numbers = range(1, MONTHS_PER_YEAR + 1)
+    value = not_negative(finite(F.col("forecast_value")))
+    by_month = F.array(*(F.max(F.when(F.month("date") == number, value)) for number in numbers))
+    planners = manual.where(F.year("date") == year).groupBy("productid").agg(by_month.alias("own"))
+    planned = F.col(plan) / MONTHS_PER_YEAR
+    forecasts = {
+        PLAN_ONLY: F.array_repeat(planned, MONTHS_PER_YEAR),
+        EXISTING: F.array(*(F.coalesce(F.col("own")[number - 1], planned) for number in numbers)),
+    }
+    return (
+        years.join(planners, "productid", "left")
+        .withColumns(forecasts)
+        .unpivot(["productid", "opening", *_PARAMETERS, *_MONTHLY], POLICIES, "policy", "forecast")
     )
-    return years.dropna(subset=["opening"])
 
 
-def _replayed(forecast: str) -> Column:
-    """Run one policy through a product's months, selling the oldest stock first.
+def _replay(products: pd.DataFrame) -> pd.DataFrame:
+    """Run each row through its year, selling the oldest stock first.
 
-    Stock is tracked cumulatively. ``supply[n]`` is all that has arrived by month ``n``, orders under
-    way included, and ``used`` is all that has been sold or has expired. What was already on order
-    in January is taken from the recorded receipts.
+    Stock is tracked cumulatively: ``supply`` is all that has arrived by each month, and ``used`` is
+    all that has been sold or has expired. Within the first lead time, the recorded receipts stand
+    in for what was already on order.
     """
-    lead_time, shelf_life = F.col("lead_time_months"), F.col("shelf_life_months")
-    cover = lead_time + F.least(1 + F.col("safety_stock_months"), shelf_life)
-
-    def latest(supply: Column) -> Column:
-        return F.element_at(supply, -1)
-
-    def step(state: Column, month: Column) -> Column:
-        number, demand, price = month["number"], month["demand"], month["price"]
-        used = state["used"]
-        ordered = F.greatest(latest(state["supply"]), used + whole_units(month[forecast] * cover))
-
-        def arrived_by(index: Column) -> Column:
-            return F.coalesce(F.get(state["supply"], index.cast("int")), ordered)
-
-        available = arrived_by(number) - used
-        sold = F.least(demand, available)
-        too_old = F.when(number >= shelf_life, arrived_by(number - shelf_life + 1) - used - sold)
-        expired = F.greatest(too_old, F.lit(0.0))
-        outcomes = {
-            "demand_units": demand,
-            "lost_units": demand - sold,
-            "expired_units": expired,
-            "stockout_months": (demand > available).cast("double"),
-            "carrying_cost": (available - sold - expired) * F.col(STORAGE_COST),
-            "expired_value": expired * price,
-            "lost_revenue": (demand - sold) * price,
-        }
-        return F.struct(
-            F.concat(state["supply"], F.array(ordered)).alias("supply"),
-            (used + sold + expired).alias("used"),
-            *((state[name] + outcomes[name]).alias(name) for name in OUTCOMES),
-        )
 
-    under_way = F.aggregate(
-        F.filter("months", lambda month: month["number"] <= lead_time),
-        F.array("opening"),
-        lambda supply, month: F.concat(supply, F.array(latest(supply) + month["received"])),
-    )
-    zeros = (F.lit(0.0).alias(name) for name in ("used", *OUTCOMES))
-    return F.aggregate("months", F.struct(under_way.alias("supply"), *zeros), step)
+    def by_month(name: str) -> np.ndarray:
+        table = pd.DataFrame(products[name].tolist()).reindex(columns=range(MONTHS_PER_YEAR))
+        return table.to_numpy(float).T
+
+    demand, price, received, forecast = map(by_month, (*_MONTHLY, "forecast"))
+    lead_time, safety, shelf_life, storage_cost = (products[n].to_numpy() for n in _PARAMETERS)
+    months, each = np.arange(MONTHS_PER_YEAR)[:, None], np.arange(len(products))
+    cover = lead_time + np.minimum(1 + safety, shelf_life)
+    under_way = np.where(months < lead_time, np.nan_to_num(received), 0)
+    supply = products["opening"].to_numpy() + under_way.cumsum(axis=0)
+    used = np.zeros(len(products))
+    lost, expired, held = np.zeros((3, *demand.shape))
+
+    for month in range(MONTHS_PER_YEAR):
+        order = np.fmax(np.rint(forecast[month] * cover) - (supply[-1] - used), 0)
+        supply += np.where(months >= month + lead_time, order, 0)
+        sold = np.minimum(demand[month], supply[month] - used)
+        oldest = month + 1 - shelf_life
+        too_old = np.where(oldest >= 0, supply[oldest.clip(0).astype(int), each], 0)
+        lost[month], expired[month] = demand[month] - sold, np.maximum(too_old - used - sold, 0)
+        used += sold + expired[month]
+        held[month] = supply[month] - used
+
+    # Months after the end of a series are NaN throughout, and count for nothing.
+    outcomes = {
+        "demand_units": demand,
+        "lost_units": lost,
+        "expired_units": expired,
+        "stockout_months": lost > 0,
+        "carrying_cost": held * storage_cost,
+        "expired_value": expired * price,
+        "lost_revenue": lost * price,
+    }
+    return pd.DataFrame({name: np.nansum(values, axis=0) for name, values in outcomes.items()})
 
 
 def replay_policies(years: DataFrame) -> DataFrame:
-    """Return the ``OUTCOMES`` of every policy for every row of ``product_years``."""
-    replays = [_replayed(field).withField("policy", F.lit(name)) for name, field in POLICIES.items()]
-    outcomes = years.select("productid", F.inline(F.array(*replays)))
-    counted = outcomes.withColumn("stockout_months", F.col("stockout_months").cast("long"))
-    return counted.select("productid", "policy", *OUTCOMES)
+    """Return the demand, losses, expiries and costs of every row of ``product_years``."""
+    outcome = F.pandas_udf(_replay, _OUTCOMES)(
+        F.struct("opening", *_PARAMETERS, *_MONTHLY, "forecast")
+    )
+    return years.withColumn("outcome", outcome).select("productid", "policy", "outcome.*")
 
 
 def policy_totals(outcomes: DataFrame) -> DataFrame:
@@ -153,10 +177,11 @@ def policy_totals(outcomes: DataFrame) -> DataFrame:
 
     def gain(name: str) -> Column:
         existing = F.when(F.col("policy") == EXISTING, F.col(name))
-        return F.max(existing).over(Window.partitionBy()) - F.col(name)
+        return F.round(F.max(existing).over(Window.partitionBy()) - F.col(name), 2)
 
+    figures = outcomes.drop("productid", "policy").columns
     totals = outcomes.groupBy("policy").agg(
-        F.count("*").alias("products"), *(F.sum(name).alias(name) for name in OUTCOMES)
+        F.count("*").alias("products"), *(F.round(F.sum(name), 2).alias(name) for name in figures)
     )
     return totals.withColumns(
         {

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import MONTHS_PER_YEAR, month_number
 from shelfcast.functions.inventory import is_stockout, reorder_level
 from shelfcast.functions.numbers import all_of, not_negative, or_zero, whole_units
-from shelfcast.operators.baselines import History, MovingAverage, SeasonalNaive
+from shelfcast.operators.baselines import MovingAverage, SeasonalNaive, forecast_side_by_side
 from shelfcast.operators.keyed import top_per_key
 from shelfcast.operators.metrics import PRICE, STOCK, with_inventory_metrics
-from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, with_future_months
+from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
 
 # Current demand is the mean over this many of the latest months.
 DEMAND_MONTHS = 3
@@ -44,7 +44,7 @@ def stockout_runs(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFr
 
 
 def current_position(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
-    """Return each series' latest row, with ``demand``: its last three rows' mean, in whole units."""
+    """Return each series' latest row, with ``demand``: the rounded mean of its last three."""
     recent = F.avg(spec.target).over(spec.last_rows(DEMAND_MONTHS))
     rows = series.withColumns({"demand": recent, "_next": F.lead(spec.date).over(spec.in_order)})
     latest = rows.where(F.col("_next").isNull()).drop("_next")
@@ -75,10 +75,11 @@ def with_order_advice(positions: DataFrame) -> DataFrame:
         F.col, ("lead_time_months", "safety_stock_months", "shelf_life_months")
     )
     sound = stock.isNotNull() & all_of(months >= 0 for months in (lead_time, safety, shelf_life))
+    needed = reorder_level(demand, lead_time, safety)
     level, units = F.col("reorder_level"), F.col("order_units")
     top_up = not_negative(F.least(level + demand, demand * shelf_life) - stock)
     return (
-        positions.withColumn("reorder_level", F.when(sound, reorder_level(demand, lead_time, safety)))
+        positions.withColumn("reorder_level", F.when(sound, needed))
         .withColumn("order_units", F.when(stock > level, 0.0).when(stock <= level, top_up))
         .withColumn(
             "advice", F.when(units > 0, "order").when(units == 0, "hold").otherwise("unknown")
@@ -109,16 +110,22 @@ def plan_production(
     the starting stock less the demand so far, but at least 0 or the buffer, and a running sum
     takes the place of a month-by-month loop.
     """
-    history = History.of_rows(spec, F.col("horizon") == 0)
-    base = whole_units(not_negative(MovingAverage(DEMAND_MONTHS).predict(history)))
-    plannable = panel.where((F.col("lead_time_months") >= 0) & (F.col("safety_stock_months") >= 0))
-    months = with_future_months(plannable, horizon, spec).select(
-        *spec.row_key,
-        "horizon",
-        not_negative(F.coalesce(SeasonalNaive().predict(history), base)).alias("demand"),
-        not_negative(history.at_origin(F.col(STOCK))).alias("start"),
-        whole_units(base * history.at_origin(F.col("safety_stock_months"))).alias("buffer"),
-        (F.col("horizon") > history.at_origin(F.col("lead_time_months"))).alias("supplied"),
+    lead_time, safety = F.col("lead_time_months"), F.col("safety_stock_months")
+    forecasts = forecast_side_by_side(
+        panel.where((lead_time >= 0) & (safety >= 0)),
+        {"last_year": SeasonalNaive(), "recent": MovingAverage(DEMAND_MONTHS)},
+        horizon,
+        spec,
+        carry=[STOCK, "lead_time_months", "safety_stock_months"],
+    )
+    base = whole_units(not_negative(F.col("recent")))
+    months = forecasts.dropna(subset=[STOCK, "recent"]).withColumns(
+        {
+            "demand": not_negative(F.coalesce("last_year", base)),
+            "start": not_negative(F.col(STOCK)),
+            "buffer": whole_units(base * safety),
+            "supplied": F.col("horizon") > lead_time,
+        }
     )
 
     start, demand, buffer, supplied = map(F.col, ("start", "demand", "buffer", "supplied"))
@@ -129,8 +136,7 @@ def plan_production(
 
     unsupplied = start - F.sum(demand).over(spec.so_far)
     return (
-        months.where((F.col("horizon") > 0) & start.isNotNull() & buffer.isNotNull())
-        .withColumn("closing_stock", F.greatest(unsupplied, if_supplied(buffer)))
+        months.withColumn("closing_stock", F.greatest(unsupplied, if_supplied(buffer)))
         .withColumn("opening_stock", F.coalesce(F.lag(closing).over(spec.in_order), start))
         .select(
             *spec.row_key,

@@ -51,30 +51,36 @@ def header_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def _under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each line its file's ``names`` and its own ``fields``, null if it is malformed."""
-    layouts = headers.select("file_name", "names", F.col("line_id").alias("header_id"))
-    files = HeavyKeys.find(lines, ["file_name"])
-    joined = spread_join(
-        _filled_lines(lines), layouts.dropna(), on=files, spread_by="line_id", how="inner"
+def _under_headers(lines: DataFrame, headers: DataFrame, *layout: Column | str) -> DataFrame:
+    """Give each line the ``layout`` of its header, and its ``fields``, null if it is malformed."""
+    layouts = headers.dropna(subset=["names"]).select(
+        "file_name", F.col("line_id").alias("header_id"), F.size("names").alias("width"), *layout
     )
-    split = joined.withColumn("fields", csv_fields.split_fields(F.col("line_text")))
-    return split.select(
-        *LINE_COLUMNS,
-        "names",
-        F.when(F.size("fields") <= F.size("names"), F.col("fields")).alias("fields"),
-        (F.col("line_id") != F.col("header_id")).alias("is_data"),
+    files = HeavyKeys.find(lines, ["file_name"])
+    return (
+        spread_join(_filled_lines(lines), layouts, on=files, spread_by="line_id", how="inner")
+        .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
+        .withColumn("fields", F.when(F.size("fields") <= F.col("width"), F.col("fields")))
+        .withColumn("is_data", F.col("line_id") != F.col("header_id"))
     )
 
 
-def _with_fields(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+def _with_fields(
+    lines: DataFrame, headers: DataFrame, names: Sequence[str], *layout: Column
+) -> DataFrame:
     """Return the data lines with a text column for each name, null if missing or absent."""
+    indexes = (_index_of(name).alias(name) for name in names)
+    data = _under_headers(lines, headers, *indexes, *layout).where("is_data")
+    return data.withColumns({name: _field_at(F.col(name)) for name in names})
+
 
-    def field(name: str) -> Column:
-        index = F.array_position("names", name).cast("int") - 1
-        return csv_fields.present(F.get("fields", index))
+def _index_of(name: Column | str) -> Column:
+    """Where the first header field with this clean name is; -1 if there is none."""
+    return F.array_position("names", name).cast("int") - 1
 
-    return _under_headers(lines, headers).where("is_data").withColumns({n: field(n) for n in names})
+
+def _field_at(index: Column) -> Column:
+    return csv_fields.present(F.get("fields", index))
 
 
 def parse_records(
@@ -85,21 +91,20 @@ def parse_records(
     ``problem`` is the first that applies of malformed, bad_date and bad_number. A missing value or
     an absent column is null and no problem. A file with a malformed header yields nothing.
     """
-    days = {name: csv_fields.to_day(F.col(name)) for name in dates}
-    amounts = {name: csv_fields.to_number(F.col(name)) for name in numbers}
+    readers = dict.fromkeys(dates, csv_fields.to_day) | dict.fromkeys(numbers, csv_fields.to_number)
 
-    def unreadable(values: dict[str, Column]) -> Column:
-        return any_of(F.col(name).isNotNull() & value.isNull() for name, value in values.items())
+    def unreadable(names: Sequence[str]) -> Column:
+        return any_of(F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in names)
 
     problem = (
         F.when(F.col("fields").isNull(), "malformed")
-        .when(unreadable(days), "bad_date")
-        .when(unreadable(amounts), "bad_number")
+        .when(unreadable(dates), "bad_date")
+        .when(unreadable(numbers), "bad_number")
     )
-    names = [*texts, *dates, *numbers]
-    fields = _with_fields(lines, file_headers(lines), names)
-    typed = fields.withColumns({"problem": problem, **days, **amounts})
-    return typed.select(*LINE_COLUMNS, "problem", *names)
+    fields = _with_fields(lines, file_headers(lines), [*texts, *readers])
+    typed = fields.withColumns({f"_{name}": read(F.col(name)) for name, read in readers.items()})
+    values = (F.col(f"_{name}").alias(name) for name in readers)
+    return typed.select(*LINE_COLUMNS, problem.alias("problem"), *texts, *values)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     # The header line stays in, without being counted, so that a file without data is listed too.
     counted = F.col("is_data") & F.col("fields").isNotNull()
     cells = (
-        _under_headers(lines, file_headers(lines))
+        _under_headers(lines, file_headers(lines), "names")
         .select("*", F.posexplode("names").alias("index", "column_name"))
         .withColumn("value", F.when(counted, csv_fields.present(F.get("fields", F.col("index")))))
     )
@@ -141,21 +146,22 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 def parse_sheets(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Read the wide sheets that ``headers`` lists: product, type and the ``cells`` of each line.
 
-    A cell is a present value under a valid month label. ``problem`` is the first that applies of
+    A cell is the text under a valid month label. ``problem`` is the first that applies of
     malformed, missing_product and unknown_type.
     """
-    fields = _with_fields(lines, headers, ["productid", "type"])
+    months = F.transform(
+        F.array_distinct(F.filter("names", is_month_label)),
+        lambda label: F.struct(label.alias("label"), _index_of(label).alias("index")),
+    )
+    fields = _with_fields(lines, headers, ["productid", "type"], months.alias("months"))
     keyed = fields.withColumns({name: normalize(F.col(name)) for name in ("productid", "type")})
     problem = (
         F.when(F.col("fields").isNull(), "malformed")
         .when(F.col("productid").isNull(), "missing_product")
         .when(F.col("type").isNull() | ~F.col("type").isin(*MEASURES), "unknown_type")
     )
-    labelled = F.arrays_zip(F.col("names").alias("label"), F.col("fields").alias("text"))
-    cells = F.filter(
-        labelled,
-        lambda cell: is_month_label(cell["label"]) & csv_fields.present(cell["text"]).isNotNull(),
-    )
+    texts = F.transform("months.index", _field_at)
+    cells = F.arrays_zip(F.col("months.label").alias("label"), texts.alias("text"))
     return keyed.select(
         *LINE_COLUMNS, problem.alias("problem"), "productid", "type", cells.alias("cells")
     )
@@ -163,7 +169,7 @@ def parse_sheets(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def _cells(sheets: DataFrame) -> DataFrame:
     cells = sheets.where(F.col("problem").isNull()).select("*", F.inline("cells"))
-    return cells.withColumn("value", csv_fields.to_number(F.col("text")))
+    return cells.dropna(subset=["text"]).withColumn("value", csv_fields.to_number(F.col("text")))
 
 
 def sheet_values(sheets: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 from collections.abc import Mapping, Sequence
 
@@ -9,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SchemaError, column, nan_to_null, other_columns, require_columns
-from shelfcast.functions.dates import MONTH_LABEL_PATTERN, parse_month_label
+from shelfcast.functions.dates import MONTH_LABEL_PATTERN
 from shelfcast.functions.text import normalize
 from shelfcast.operators.keyed import first_per_key, union_by_name
-from shelfcast.operators.skew import HeavyKeys, spread_join
+from shelfcast.operators.skew import HEAVY_ROWS, HeavyKeys, spread_join
 
 SHEET_IDS = ("line_no", "productid", "product_name", "type")
 
@@ -67,11 +68,18 @@ def pivot_measures(cells: DataFrame, keys: Sequence[str], position: str) -> Data
 
 def unpivot_months(df: DataFrame, labels: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Make a row per month of the arrays ``values``, which hold one element for each label."""
-    months = df.select("*", F.posexplode(F.lit(list(labels))).alias("_month", "year_month"))
-    picked = {name: F.get(name, F.col("_month")) for name in values}
-    return months.withColumns({**picked, "date": parse_month_label(F.col("year_month"))}).drop(
-        "_month"
-    )
+    months = [
+        F.struct(F.lit(label).alias("year_month"), F.lit(_first_day(label)).alias("date"))
+        for label in labels
+    ]
+    calendar = F.array(*months).cast("array<struct<year_month: string, date: date>>")
+    rows = df.select("*", F.posexplode(calendar).alias("_index", "_month"))
+    picked = rows.withColumns({name: F.get(name, F.col("_index")) for name in values})
+    return picked.select(*map(column, df.columns), "_month.*")
+
+
+def _first_day(label: str) -> datetime.date:
+    return datetime.date(int(label[:4]), int(label[4:]), 1)
 
 
 def attach_product_tables(
@@ -116,7 +124,9 @@ def merge_panel(sheets: Sequence[DataFrame], parameters: DataFrame, plan: DataFr
         F.array(*firsts).cast("array<double>").alias("value"), F.min("line_no").alias("line_no")
     )
     wide = pivot_measures(by_type, ids, "line_no")
-    panel = _as_panel(wide, labels, parameters, plan, HeavyKeys.find(rows, ["productid"]))
+    # Each row is about to become one per month, so it takes fewer of them to make a product heavy.
+    products = HeavyKeys.find(rows, ["productid"], HEAVY_ROWS // max(len(labels), 1))
+    panel = _as_panel(wide, labels, parameters, plan, products)
     return panel.dropna("all", subset=list(MEASURES.values()))
 
 
@@ -125,7 +135,9 @@ def first_entries(table: DataFrame) -> DataFrame:
     return first_per_key(table.dropna(subset=["productid"]), ["productid"], "line_no")
 
 
-def product_series(sheets: Sequence[DataFrame], parameters: DataFrame, plan: DataFrame) -> DataFrame:
+def product_series(
+    sheets: Sequence[DataFrame], parameters: DataFrame, plan: DataFrame
+) -> DataFrame:
     """Like ``merge_panel``, but with exactly one row per product and month, as forecasts need.
 
     A product may be listed under several spellings of its name. In each sheet its first sales row

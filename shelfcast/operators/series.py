@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.columns import column, nan_to_null, other_columns
-from shelfcast.functions.dates import month_number, month_start, months_apart
+from shelfcast.functions.dates import month_number, month_start
+from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.keyed import first_per_key
 from shelfcast.operators.ordered import ascending
 
@@ -54,10 +55,6 @@ class SeriesSpec:
         by_month = Window.partitionBy(*self.keys).orderBy(month_number(F.col(self.date)))
         return by_month.rangeBetween(first, last)
 
-    def months_earlier(self, value: Column | str, count: int) -> Column:
-        """``value`` exactly ``count`` calendar months earlier; null if that month has no row."""
-        return F.first(value).over(self.months(-count, -count))
-
     def by_date(self, value: Column) -> Column:
         """Aggregate: one series' values as an array in date order, with an element per month."""
         dated = F.struct(F.col(self.date), value.alias("value"))
@@ -95,43 +92,28 @@ def in_series_order(
     return derive(ranged).orderBy(*ascending(*spec.row_key))
 
 
-def _with_following_months(
-    series: DataFrame, spec: SeriesSpec, count: Column, step: str
-) -> DataFrame:
-    """Follow each row with ``count`` empty months. ``step`` numbers them; the row itself has 0."""
-    stepped = series.withColumn(step, count).withColumn(
-        step, F.explode(F.sequence(F.lit(0), column(step)))
-    )
-    own_values = {
-        name: F.when(column(step) == 0, column(name))
-        for name in other_columns(series, *spec.row_key)
-    }
-    return stepped.withColumns({**own_values, spec.date: F.add_months(spec.date, column(step))})
-
-
 def densify(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
     """Insert the months absent inside each series, so that a row offset is a calendar offset.
 
     New rows hold only key and date, and have ``inserted`` set. Each row fills the gap up to the
     next one, so no join is needed. A month that comes twice fails the job.
     """
-    gap = months_apart(F.lead(spec.date).over(spec.in_order), column(spec.date)) - 1
+    gap, step = F.col("_next") - month_number(F.col(spec.date)) - 1, F.col("_step")
     complaint = F.concat_ws(" ", F.lit("a month comes twice:"), *spec.row_key)
-    absent = F.when(gap < 0, F.raise_error(complaint)).otherwise(F.coalesce(gap, F.lit(0)))
-    filled = _with_following_months(series.drop("inserted"), spec, absent, "inserted")
-    return filled.withColumn("inserted", F.col("inserted") > 0)
-
-
-def with_future_months(
-    series: DataFrame, horizon: int, spec: SeriesSpec = PRODUCT_SALES
-) -> DataFrame:
-    """Extend each series by ``horizon`` empty months after its own last one.
-
-    The new column ``horizon`` counts them from 1 and is 0 on the existing rows.
-    """
-    require_horizon(horizon)
-    is_last = F.lead(spec.date).over(spec.in_order).isNull()
-    return _with_following_months(series, spec, F.when(is_last, horizon).otherwise(0), "horizon")
+    absent = F.when(gap < 0, F.raise_error(complaint)).otherwise(or_zero(gap))
+    values = other_columns(series, *spec.row_key, "inserted")
+    return (
+        series.withColumn("_next", F.lead(month_number(F.col(spec.date))).over(spec.in_order))
+        .withColumn("_step", F.explode(F.sequence(F.lit(0), absent)))
+        .withColumns(
+            {
+                spec.date: F.add_months(spec.date, step),
+                **{name: F.when(step == 0, column(name)) for name in values},
+                "inserted": step > 0,
+            }
+        )
+        .drop("_next", "_step")
+    )
 
 
 def require_horizon(horizon: int) -> None:

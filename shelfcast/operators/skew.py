@@ -16,8 +16,11 @@ from shelfcast.columns import require_schema
 from shelfcast.functions.numbers import or_zero
 from shelfcast.session import small_table
 
-# A key is heavy if it has more rows than this, and is cut into shards of about this size.
-SHARD_ROWS = 100_000
+# A key is heavy if it has more rows than this.
+HEAVY_ROWS = 100_000
+
+# Shards are hashed to tasks, so it takes several small ones per task for the load to even out.
+_SHARDS_PER_TASK = 16
 
 # Bounds the broadcast list. Any key beyond it holds under 1/10,000 of the rows and is
 # processed in the ordinary way.
@@ -38,21 +41,21 @@ class HeavyKeys:
     shards: Sequence[tuple[int, int]] = ()
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str], shard_rows: int = SHARD_ROWS) -> HeavyKeys:
+    def find(cls, df: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> HeavyKeys:
         """Count rows per key, in one job that reads only the key columns."""
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shards = F.least(F.ceil(F.col("count") / shard_rows), F.lit(4 * partitions))
+        tasks = F.least(F.ceil(F.col("count") / heavy_rows), F.lit(partitions))
         counts = df.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count()
-        heaviest_first = counts.where(F.col("count") > shard_rows).orderBy(F.desc("count"))
-        return cls(keys, heaviest_first.select(_KEY_HASH, shards).take(MAX_HEAVY_KEYS))
+        heaviest = counts.where(F.col("count") > heavy_rows).orderBy(F.desc("count"))
+        return cls(keys, heaviest.select(_KEY_HASH, tasks * _SHARDS_PER_TASK).take(MAX_HEAVY_KEYS))
 
     def __bool__(self) -> bool:
         return bool(self.shards)
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Return the rows of the heavy keys, and all other rows."""
-        tagged, is_heavy = self._with_shards(df), F.col(_SHARDS) > 1
-        return tagged.where(is_heavy).drop(_SHARDS), tagged.where(~is_heavy).drop(_SHARDS)
+        is_heavy = F.xxhash64(*self.keys).isin([key_hash for key_hash, _ in self.shards])
+        return df.where(is_heavy), df.where(~is_heavy)
 
     def scatter(self, df: DataFrame, by: str) -> DataFrame:
         """Salt each row by its own ``by`` value, so that a retried task salts it the same way."""

@@ -80,7 +80,7 @@ def winning_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def with_yearly_metrics(stored: DataFrame) -> DataFrame:
-    """Add the twelve-month metrics to stored months. Withdrawn months have none and fill no place."""
+    """Add the twelve-month metrics to stored months. Withdrawn months do not count."""
     # Withdrawn months form a series of their own, which keeps them out of the others' frames.
     metrics = with_inventory_metrics(stored, SeriesSpec(keys=("productid", "withdrawn")))
     standing = (F.when(~F.col("withdrawn"), F.col(name)).alias(name) for name in YEARLY_METRICS)

@@ -16,6 +16,17 @@ from shelfcast.sources.tables import (
     whole_years,
 )
 
+__all__ = [
+    "seasonality_index",
+    "demand_and_stock_trends",
+    "abc_xyz_classes",
+    "portfolio_rollup",
+    "manual_forecast_errors",
+    "manual_vs_baseline",
+    "plan_vs_actual",
+    "plan_vs_forecast_accuracy",
+]
+
 REVIEW_YEAR = HOLDOUT.test_start.year
 
 

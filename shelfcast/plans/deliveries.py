@@ -15,6 +15,8 @@ from shelfcast.session import run_together
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.tables import read_table
 
+__all__ = ["monthly_demand", "trailing_mean", "group_total", "last_n_per_series"]
+
 DELIVERY_ORDER = ("delivered_at", "delivery_id")
 
 

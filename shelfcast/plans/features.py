@@ -17,6 +17,19 @@ from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import LEDGER_MEASURES, PARAMETER_NUMBERS
 from shelfcast.sources.tables import read_panel, read_series, read_table
 
+__all__ = [
+    "inventory_metrics",
+    "feature_table",
+    "densify_months",
+    "calendar_features",
+    "lag_features",
+    "rolling_features",
+    "growth_features",
+    "stock_ratio_features",
+    "lead_time_fallback",
+    "rows_per_series",
+]
+
 
 def inventory_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -46,17 +59,17 @@ def feature_table(
     ``features`` as CSV in product and month order, and the check ``rows_per_product``.
     """
     output = OutputFolder.for_job(spark, "feature_table", output_dir)
-    panel = read_panel(spark, data_dir)
 
     def derive(rows: DataFrame) -> DataFrame:
         labelled = rows.withColumn("year_month", month_label(F.col("date")))
         return features.build_features(with_inventory_metrics(labelled), lags, windows)
 
-    table = in_series_order(panel, derive)
+    table = in_series_order(read_panel(spark, data_dir), derive)
+    coverage = features.series_coverage(read_series(spark, data_dir), expected_rows)
     exported, _ = run_together(
         spark,
         lambda: output.export_csv("features", table),
-        lambda: output.write_csv("rows_per_product", features.series_coverage(panel, expected_rows)),
+        lambda: output.write_csv("rows_per_product", coverage),
     )
     return exported
 

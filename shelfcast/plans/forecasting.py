@@ -23,6 +23,23 @@ from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.tables import read_series, read_table
 from shelfcast.storage import materialize
 
+__all__ = [
+    "forecast_naive",
+    "forecast_seasonal",
+    "forecast_moving_average",
+    "baseline_backtests",
+    "backtest_predictions",
+    "mape_by_horizon",
+    "mape_by_product",
+    "weighted_accuracy",
+    "approx_error_quantiles",
+    "prior_year_validation",
+    "best_model_per_product",
+    "rolling_origin_backtest",
+    "custom_forecaster_backtest",
+    "hospital_series_backtest",
+]
+
 BACKTEST_TABLES = ("predictions", "mape_by_product", "mape_by_horizon", "summary")
 _MAPE_COLUMNS = ("matched_rows", "mape", "usable_mape")
 
@@ -57,7 +74,8 @@ def backtest_ledger(
 ) -> DataFrame:
     """Backtest ``runs`` on the ledger, reading only the months that they use."""
     firsts, lasts = zip(*(run.split.span for run in runs))
-    return backtest(read_series(spark, data_dir, (min(firsts), max(lasts)), spec), runs, horizon, spec)
+    series = read_series(spark, data_dir, (min(firsts), max(lasts)), spec)
+    return backtest(series, runs, horizon, spec)
 
 
 def forecast_naive(
@@ -104,7 +122,9 @@ def baseline_backtests(
     return publish_backtest(matches, output, spec).drop("products")
 
 
-def backtest_predictions(spark: SparkSession, data_dir: str, *, split: Split = HOLDOUT) -> DataFrame:
+def backtest_predictions(
+    spark: SparkSession, data_dir: str, *, split: Split = HOLDOUT
+) -> DataFrame:
     """List every baseline prediction beside the actual sales that it is scored against."""
     return backtest_ledger(spark, data_dir, backtesting.standard_runs(split))
 
@@ -166,17 +186,7 @@ def rolling_origin_backtest(
 ) -> DataFrame:
     """Score the baselines by horizon from every monthly origin, instead of one fixed split."""
     series = read_series(spark, data_dir)
-    matches = backtesting.rolling_origins(series, first_origin, horizon=horizon)
-    pair = F.col("actual_sales"), F.col("predicted_sales")
-    return (
-        backtesting.usable_matches(matches)
-        .groupBy("model", "horizon")
-        .agg(
-            F.count("*").alias("scored_rows"),
-            accuracy.mae(*pair).alias("mae"),
-            accuracy.usable_mape(*pair).alias("mape"),
-        )
-    )
+    return backtesting.rolling_origin_errors(series, first_origin, horizon=horizon)
 
 
 def custom_forecaster_backtest(

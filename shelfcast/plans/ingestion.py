@@ -18,6 +18,14 @@ from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_export_lines, read_table
 from shelfcast.storage import materialize
 
+__all__ = [
+    "normalize_headers",
+    "infer_file_schemas",
+    "scan_history_files",
+    "clean_parameter_files",
+    "load_sheet_files",
+]
+
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every raw header field to its clean name, and flag empty and colliding names."""
@@ -83,7 +91,9 @@ def clean_parameter_files(
     return clean
 
 
-def load_sheet_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_sheet_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the wide sheets that have not been loaded yet into one product-by-month table.
 
     Of several values for a product, month and measure, the one from the earliest line counts. The

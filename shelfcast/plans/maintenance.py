@@ -20,6 +20,8 @@ from shelfcast.sources.schemas import PARAMETER_NUMBERS, PARAMETER_TEXTS
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_export_lines, read_series, read_table
 
+__all__ = ["upsert_parameter_files", "upsert_month_updates", "refresh_inventory_metrics"]
+
 
 def upsert_parameter_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -55,6 +57,10 @@ def upsert_parameter_files(
         return table.replace(merged)
 
 
+def _ledger_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.as_stored_months(read_series(spark, data_dir))
+
+
 def upsert_month_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,7 +74,7 @@ def upsert_month_updates(
     feed = read_table(spark, data_dir, "month_updates")
     stored, _ = run_together(
         spark,
-        lambda: panel.read_or_create(lambda: updates.as_stored_months(read_series(spark, data_dir))),
+        lambda: panel.read_or_create(lambda: _ledger_months(spark, data_dir)),
         lambda: output.write_parquet("quarantine", updates.missing_key_rows(feed, panel.keys)),
     )
     panel.upsert(updates.winning_updates(feed, stored))
@@ -86,7 +92,7 @@ def refresh_inventory_metrics(
     output = OutputFolder.for_job(spark, "refresh_inventory_metrics", output_dir)
     metrics = StoredTable(output.subfolder("metrics"), updates.MONTH_KEY)
     stored = metrics.read_or_create(
-        lambda: updates.with_yearly_metrics(updates.as_stored_months(read_series(spark, data_dir)))
+        lambda: updates.with_yearly_metrics(_ledger_months(spark, data_dir))
     )
     winners = updates.winning_updates(read_table(spark, data_dir, "month_updates"), stored)
     refreshed = output.write_parquet("last_refresh", updates.refreshed_months(stored, winners))

@@ -18,6 +18,15 @@ from shelfcast.sources.tables import (
     whole_years,
 )
 
+__all__ = [
+    "stockout_episodes",
+    "expiry_exposure",
+    "top_expiration_risk",
+    "reorder_recommendations",
+    "production_plan",
+    "planning_impact",
+]
+
 _POSITION = ("productid", "date", "inventory_level", "demand")
 
 
@@ -70,10 +79,9 @@ def planning_impact(
     lost revenue, and its gains. Writes the same outcomes ``by_product``.
     """
     output = OutputFolder.for_job(spark, "planning_impact", output_dir)
-    plan = read_per_product(spark, data_dir, "financial_plan")
-    panel = read_panel(spark, data_dir, whole_years(year - 2, year)).join(
-        plan.select("productid", f"plan_{year}_units"), "productid"
-    )
+    series = read_series(spark, data_dir, whole_years(year - 2, year))
+    plan = read_per_product(spark, data_dir, "financial_plan").drop("product_name")
+    products = read_parameters(spark, data_dir).join(plan, "productid")
     manual = standing_forecasts(read_table(spark, data_dir, "manual_forecasts"))
-    outcomes = impact.replay_policies(impact.product_years(panel, manual, year))
+    outcomes = impact.replay_policies(impact.product_years(series, products, manual, year))
     return impact.policy_totals(output.write_parquet("by_product", outcomes))

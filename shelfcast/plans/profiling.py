@@ -16,10 +16,14 @@ from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import PANEL_SOURCES, POSITION_COLUMNS, SHEETS
 from shelfcast.sources.tables import declared_schema, read_table, read_tables
 
+__all__ = ["profile_tables", "duplicate_count", "approx_profile", "validate_sources"]
+
 RAW_TABLES = (*PANEL_SOURCES, "product_months", "deliveries")
 
 
-def _for_each(tables: dict[str, DataFrame], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _for_each(
+    tables: dict[str, DataFrame], describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     return union_by_name(
         describe(table).select(F.lit(name).alias("table_name"), "*")
         for name, table in tables.items()
@@ -47,7 +51,9 @@ def approx_profile(spark: SparkSession, data_dir: str, *, table: str = "deliveri
     return estimate_distinct(read_table(spark, data_dir, table))
 
 
-def validate_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List every line of the four panel sources that breaks a rule on keys, links or figures.
 
     Fails at once if a table lacks a column or has it in another type. Writes ``violations`` and

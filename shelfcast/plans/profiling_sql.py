@@ -39,9 +39,10 @@ def _violations(table: str) -> str:
         "negative_value": each("@ < 0", numbers, " OR "),
     }
     if "type" in texts:
+        measure = f"coalesce({normalized('type')}, '')"
         absent = "NOT EXISTS (FROM @ listed WHERE listed.productid = line.productid)"
         rules |= {
-            "unknown_type": f"coalesce({normalized('type')}, '') NOT IN ('sales', 'inventory_level')",
+            "unknown_type": f"{measure} NOT IN ('sales', 'inventory_level')",
             "no_parameters": each(absent, ["product_parameters"]),
             "no_plan": each(absent, ["financial_plan"]),
         }

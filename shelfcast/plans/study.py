@@ -20,6 +20,8 @@ from shelfcast.sources.schemas import PANEL_SOURCES
 from shelfcast.sources.stages import run_stage
 from shelfcast.sources.tables import read_table, table_path
 
+__all__ = ["forecast_study"]
+
 CLEAN_TABLES = tuple(f"clean/{name}" for name in PANEL_SOURCES)
 
 _SUMMARY = """
@@ -88,6 +90,8 @@ def _pruned(merged: DataFrame) -> DataFrame:
     return drop_columns(merged, reshape.REDUNDANT_NAMES)
 
 
-def _metrics(train: DataFrame, test: DataFrame, parameters: DataFrame, plan: DataFrame) -> DataFrame:
+def _metrics(
+    train: DataFrame, test: DataFrame, parameters: DataFrame, plan: DataFrame
+) -> DataFrame:
     # The panel repeats a product for each spelling of its name, which would corrupt the windows.
     return with_inventory_metrics(_pruned(reshape.product_series([train, test], parameters, plan)))

@@ -35,9 +35,13 @@ def create_session(
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the block. Lost partitions are recomputed from lineage."""
+    """Keep ``df`` on the executors for the block. Lost partitions are recomputed from lineage.
+
+    The cache is filled first. Otherwise, actions that start together would each compute it.
+    """
     df.persist()
     try:
+        df.select().write.format("noop").mode("append").save()
         yield df
     finally:
         df.unpersist()

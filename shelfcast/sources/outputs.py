@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ _CSV_FORMAT = {
 # Fields may hold line breaks, so each CSV file is read by one task and must stay modest.
 _CSV_ROWS_PER_FILE = 2_000_000
 
+# What a stored model or an interrupted write leaves in its folder.
+_SPARK_OUTPUT = re.compile(r"part-.*|.+=.*|_temporary|\.spark-staging.*|metadata|stages")
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -91,12 +95,8 @@ class OutputFolder:
     def _replaceable(self, name: str) -> str:
         """Return the path to write to, making sure that nobody else's files would be lost."""
         path = self.path_of(name)
-        if not self.has(name) and not all(map(_is_spark_file, storage.list_names(self.spark, path))):
+        leftovers = [] if self.has(name) else storage.list_names(self.spark, path)
+        if not all(map(_SPARK_OUTPUT.fullmatch, leftovers)):
             raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")
         logger.info("writing %s", path)
         return path
-
-
-def _is_spark_file(name: str) -> bool:
-    is_partition, is_model_part = "=" in name, name in ("metadata", "stages")
-    return name.startswith(("part-", "_temporary", ".spark-staging")) or is_partition or is_model_part

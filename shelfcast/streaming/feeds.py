@@ -6,6 +6,8 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,6 +25,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,6 +44,21 @@ def read_feed(
     return nan_to_null(reader.parquet(path))
 
 
+def drop_resends(feed: DataFrame, id_column: str) -> DataFrame:
+    """Let the first row with each id through, however late its copies come.
+
+    Spark sends all rows of an id to one task without reducing them first. Copies are therefore
+    thinned out within each Arrow batch beforehand, so that a flood of them cannot stall that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[id_column], return_index=True)
+            yield batch.take(first_rows)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates([id_column])
+
+
 def _checkpointed(stream: DataFrame, output: OutputFolder, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", output.path_of(f"_progress/{name}"))
 
@@ -88,6 +106,6 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
 
 
 def rows_so_far(table: StoredTable, schema: str) -> DataFrame:
-    """Return the columns in ``schema`` of a table that a stream fills; none before its first batch."""
+    """Read ``schema`` from a table that a stream fills. Before the first batch it is empty."""
     empty = small_table(table.folder.spark, [], schema)
     return table.read().select(*empty.columns) if table.exists() else empty

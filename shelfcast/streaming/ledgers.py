@@ -15,7 +15,16 @@ from shelfcast.operators.series import dated_rows
 from shelfcast.operators.updates import MONTH_KEY, MONTH_VALUES, missing_key_rows, standing_months
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.stored import StoredTable
-from shelfcast.streaming.feeds import append_to, catch_up, for_each_change, read_feed, rows_so_far
+from shelfcast.streaming.feeds import (
+    append_to,
+    catch_up,
+    drop_resends,
+    for_each_change,
+    read_feed,
+    rows_so_far,
+)
+
+__all__ = ["stream_monthly_demand", "stream_month_updates"]
 
 _DEMAND = """
     productid string, date date, deliveries bigint, sales_units bigint, late_deliveries bigint"""
@@ -42,7 +51,7 @@ def stream_monthly_demand(
     totals = (
         in_months(read_feed(spark, data_dir, "deliveries", files_per_batch))
         .select("delivery_id", *MONTH_KEY, "quantity", is_late.alias("is_late"))
-        .dropDuplicates(["delivery_id"])
+        .transform(drop_resends, "delivery_id")
         .groupBy(*MONTH_KEY)
         .agg(
             F.count("*").alias("deliveries"),
@@ -72,7 +81,7 @@ def stream_month_updates(
     latest = (
         dated_rows(feed)
         .select(*MONTH_KEY, *MONTH_VALUES)
-        .dropDuplicates(["update_id"])
+        .transform(drop_resends, "update_id")
         .groupBy(*MONTH_KEY)
         .agg(
             *(F.max_by(name, "update_id").alias(name) for name in MONTH_VALUES),

@@ -27,6 +27,8 @@ from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_panel, read_series
 from shelfcast.streaming.feeds import catch_up, for_each_change, read_feed, rows_so_far
 
+__all__ = ["stream_reorder_alerts", "stream_forecast_accuracy", "stream_forecast_refresh"]
+
 _ALERTS = """
     update_id bigint, productid string, date date, inventory_level double, reorder_point double,
     shortfall double"""
