@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import nan_to_null
 from shelfcast.functions import accuracy
 from shelfcast.functions.dates import MONTHS_PER_YEAR
-from shelfcast.functions.numbers import money_total
+from shelfcast.functions.numbers import money_total, two_places
 from shelfcast.operators.keyed import last_per_key
 from shelfcast.operators.metrics import PRICE
 from shelfcast.operators.series import PRODUCT_SALES, dated_rows
@@ -53,6 +53,32 @@ def planners_against_model(standing: DataFrame, matches: DataFrame) -> DataFrame
     )
 
 
+def revision_effects(forecasts: DataFrame, series: DataFrame) -> DataFrame:
+    """Score, per planner, the months whose standing forecast differs from the first one issued."""
+    order = F.struct("issued_at", "forecast_id")
+    actual, first, final = map(F.col, ("sales_units", "first_value", "final_value"))
+    gain = accuracy.absolute_error(actual, first) - accuracy.absolute_error(actual, final)
+    return (
+        timely_forecasts(forecasts)
+        .groupBy(*PRODUCT_SALES.row_key)
+        .agg(
+            F.min_by("forecast_value", order).alias("first_value"),
+            F.max_by("forecast_value", order).alias("final_value"),
+            F.max_by("planner_id", order).alias("planner_id"),
+        )
+        .where(first != final)
+        .join(series.dropna(subset=["sales_units"]), PRODUCT_SALES.row_key)
+        .groupBy("planner_id")
+        .agg(
+            F.count("*").alias("revised_months"),
+            F.count_if(gain > 0).alias("improved"),
+            F.count_if(gain < 0).alias("worsened"),
+            accuracy.wape(actual, first).alias("first_wape"),
+            accuracy.wape(actual, final).alias("final_wape"),
+        )
+    )
+
+
 def plan_attainment(series: DataFrame, plan: DataFrame) -> DataFrame:
     """Give each product's sales and revenue per plan year, also as fractions of the plan."""
     years, sales = plan_years(plan), F.col("sales_units")
@@ -84,6 +110,29 @@ def plan_attainment(series: DataFrame, plan: DataFrame) -> DataFrame:
     return joined.select("productid", "year", "months_reported", *comparisons)
 
 
+def variance_bridge(attainment: DataFrame) -> DataFrame:
+    """Split each year's gap between actual and planned revenue into volume and price.
+
+    The volume effect values each product's gap in units at its planned price; the rest is price.
+    Only products with a plan and with sales figures for all twelve months are bridged.
+    """
+    planned_price = F.try_divide("plan_pln", "plan_units")
+    volume_effect = (F.col("actual_units") - F.col("plan_units")) * planned_price
+    plan, volume, actual = map(money_total, (F.col("plan_pln"), volume_effect, F.col("actual_pln")))
+    complete = (F.col("months_reported") == MONTHS_PER_YEAR) & F.col("actual_pln").isNotNull()
+    return (
+        attainment.where(complete & volume_effect.isNotNull())
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("products"),
+            plan.alias("plan_pln"),
+            volume.alias("volume_effect"),
+            two_places(actual - plan - volume).alias("price_effect"),
+            actual.alias("actual_pln"),
+        )
+    )
+
+
 def yearly_volume_accuracy(series: DataFrame, plan: DataFrame, year: int) -> DataFrame:
     """Score the plan and the baselines as estimates of each product's volume in ``year``.
 

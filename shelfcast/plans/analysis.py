@@ -70,7 +70,7 @@ def manual_vs_baseline(spark: SparkSession, data_dir: str, *, split: Split = HOL
 def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each product's yearly sales and revenue with the financial plan."""
     plan = read_per_product(spark, data_dir, "financial_plan")
-    return comparison.plan_attainment(read_series(spark, data_dir), plan.drop("price_pln_per_unit"))
+    return comparison.plan_attainment(read_series(spark, data_dir), plan)
 
 
 def plan_vs_forecast_accuracy(

@@ -95,7 +95,7 @@ def _fences(value: str, rows: str) -> str:
 def _passing(value: str, rows: str) -> str:
     return f"""{_fences(value, rows)},
 {value}_passed AS (
-    SELECT * FROM {rows} WHERE {value}
+    SELECT * FROM {rows} WHERE {present(value)}
     BETWEEN (SELECT low FROM {value}_fences) AND (SELECT high FROM {value}_fences))"""
 
 

@@ -24,7 +24,7 @@ FROM (
            arg_min(units, line_no) FILTER (measure = 'inventory_level') AS inventory_level,
            arg_min(units, line_no) FILTER (measure = 'sales') AS sales_units
     FROM (SELECT *, {normalized("type")} AS measure FROM ({each(cells, sheets, " UNION ALL ")}))
-    WHERE productid IS NOT NULL AND product_name IS NOT NULL AND NOT isnan(units)
+    WHERE productid IS NOT NULL AND product_name IS NOT NULL AND {present("units")} IS NOT NULL
       AND measure IN ('sales', 'inventory_level')
     GROUP BY productid, product_name, label) months
 LEFT JOIN {parameters} parameters USING (productid) LEFT JOIN {plan} plans USING (productid)"""

@@ -23,7 +23,7 @@ SELECT * EXCLUDE (reported),
             THEN greatest(round_even(prior_demand * months - sold_units, 0), 0) END AS lost_units
 FROM with_demand"""
 
-_POSITIONS = f"""{SERIES}, {PARAMETERS},
+POSITIONS = f"""{SERIES}, {PARAMETERS},
 latest AS (
     SELECT *, avg(sales_units) OVER (PARTITION BY productid ORDER BY date ROWS 2 PRECEDING) AS mean
     FROM series QUALIFY date = max(date) OVER (PARTITION BY productid)),
@@ -32,7 +32,7 @@ positions AS (
     FROM latest LEFT JOIN parameters USING (productid))"""
 
 EXPIRY_EXPOSURE = f"""
-WITH {_POSITIONS}
+WITH {POSITIONS}
 SELECT productid, date, inventory_level, demand, shelf_life_months,
        inventory_level / nullif(demand, 0) AS months_of_cover,
        inventory_level - demand * shelf_life_months AS units_at_risk,
@@ -49,7 +49,7 @@ SELECT date,
 FROM metrics WHERE expiration_risk > 0 QUALIFY risk_rank <= 10"""
 
 REORDER_RECOMMENDATIONS = f"""
-WITH {_POSITIONS}
+WITH {POSITIONS}
 SELECT productid, date, inventory_level, demand,
        CASE WHEN inventory_level IS NOT NULL AND lead_time_months >= 0
              AND safety_stock_months >= 0 AND shelf_life_months >= 0
@@ -64,7 +64,7 @@ SELECT productid, date, inventory_level, demand,
 FROM positions"""
 
 PRODUCTION_PLAN = f"""
-WITH RECURSIVE {_POSITIONS},
+WITH RECURSIVE {POSITIONS},
 steps AS (
     SELECT *, unnest(range(1, 13))::INT AS horizon FROM positions
     WHERE demand IS NOT NULL AND lead_time_months >= 0 AND safety_stock_months >= 0),

@@ -35,7 +35,8 @@ def each(template: str, names: list[str], separator: str = ", ") -> str:
 
 def present(value: str) -> str:
     """A number, with NaN as null."""
-    return f"(CASE WHEN NOT isnan({value}::DOUBLE) THEN {value} END)"
+    # DuckDB may answer isnan from a Parquet file's minimum and maximum, which leave NaN out.
+    return f"(CASE WHEN {value}::TEXT NOT LIKE '%nan' THEN {value} END)"
 
 
 def stripped(text: str) -> str:

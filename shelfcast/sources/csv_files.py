@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import column, other_columns
 from shelfcast.functions import csv_fields
+from shelfcast.functions.text import clean_column_name
 from shelfcast.storage import materialize
 
 _DOUBLE = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
@@ -97,10 +98,13 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header, inferring the types that ``types`` does not declare.
 
-    Dates are never guessed: ask for them, as in ``types={"date": "date"}``.
+    ``types`` goes by clean column names. Dates are never guessed: ask for them, as in
+    ``types={"date": "date"}``.
     """
-    declared = {**(types or {}), **({position: "bigint"} if position else {})}
-    return apply_types(read_csv_text(spark, path, position, multi_line), declared)
+    fields = read_csv_text(spark, path, position, multi_line)
+    by_clean_name = {**(types or {}), position: "bigint"}
+    declared = {name: by_clean_name.get(clean_column_name(name)) for name in fields.columns}
+    return apply_types(fields, {name: kind for name, kind in declared.items() if kind})
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ logger = logging.getLogger(__name__)
 _CSV_FORMAT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -29,7 +29,7 @@ _ARROW_TYPES = {
 
 PLAIN_IDS = [f"P{number:02d}" for number in range(16)]
 ODD_IDS = [None, "", " ", "\xa0\t", "p01", "P02 ", "NA", "null", 'a,"b"', "two\r\nlines", "Ż😀", "\\"]
-NAMES = ["Syrup", " SYRUP　", "Żółty, 5 µg", 'Patch 2"', "", "\t", None, "#1", "x" * 3000]
+NAMES = ["Syrup", " SYRUP\u3000", "Żółty, 5 µg", 'Patch 2"', "", "\t", None, "#1", "x" * 3000]
 TYPES = ["Sales", "Inventory_level"] * 4 + [" sales\xa0", "INVENTORY_LEVEL", "Returns", "", None]
 
 _HEADERS = {
@@ -43,7 +43,7 @@ _HEADERS = {
         "Price (PLN) per unit",
     ],
     "sheet": ["Product-ID", "Product name", "Type", "2025/12", "2026-01", "2026.01", "202613"],
-    "history": ["﻿ProductID", "Date", "Sales units", "Inventory_level"],
+    "history": ["\ufeffProductID", "Date", "Sales units", "Inventory_level"],
 }
 _EXTRA_HEADERS = ["%", "", '"Checked, by ""desk"""', "productid ", "Źródło  danych", "m²"]
 _NUMBER_FIELDS = ["1", "2", "2.0", "-0", "7.25", "-3", '"12"', "100"] * 6 + [
@@ -142,7 +142,7 @@ class _Maker(random.Random):
         return *units, *(count * price + self.choice([0, 0, 0, 0.004, 1]) for count in units), price
 
     def product_table(self, figures) -> list[tuple]:
-        products = PLAIN_IDS[2:] + [self.product() for _ in range(25)]
+        products = ["flat", *PLAIN_IDS[2:]] + [self.product() for _ in range(25)]
         return self.numbered(
             [(p, self.choice(NAMES), *map(self.sometimes_null, figures())) for p in products]
         )

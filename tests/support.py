@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
 import math
 from collections.abc import Iterable, Sequence
@@ -35,6 +36,15 @@ def values_of(df: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in df.orderBy(*(order or [name])).collect()]
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """Read a CSV output with the standard library, taking its files in name order."""
+    rows = []
+    for path in sorted(folder.glob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL on the source tables that ``data_dir`` has."""
     with duckdb.connect() as connection:
