@@ -55,7 +55,7 @@ def mape(actual: Column, predicted: Column, smallest_actual: float = SMALLEST_AC
 
 def usable_mape(actual: Column, predicted: Column) -> Column:
     """Aggregate: MAPE without the zero actuals and the missing predictions."""
-    return F.avg(percentage_error(actual, predicted))
+    return mape(F.when((actual != 0) & predicted.isNotNull(), actual), predicted)
 
 
 def mae(actual: Column, predicted: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import add_up
+from shelfcast.functions.numbers import add_up, finite
 from shelfcast.operators import features
 from shelfcast.operators.series import PRODUCT_SALES, densify
 
@@ -28,8 +28,9 @@ FEATURES = (
 
 def complete_cases(series: DataFrame) -> DataFrame:
     """Return the series rows that have all ``FEATURES``, with their sales."""
+    figures = {name: finite(F.col(name)) for name in ("sales_units", "inventory_level")}
     return (
-        densify(series)
+        densify(series.withColumns(figures))
         .transform(features.with_sales_lags)
         .transform(features.with_rolling_sales)
         .transform(features.with_stock_lags)

@@ -181,7 +181,7 @@ def rolling_origin_errors(
             "horizon",
             F.count(column(model)).alias("scored_rows"),
             accuracy.mae(actual, column(model)).alias("mae"),
-            accuracy.usable_mape(actual, column(model)).alias("mape"),
+            F.avg(accuracy.percentage_error(actual, column(model))).alias("mape"),
         )
         for model in baselines
     ]

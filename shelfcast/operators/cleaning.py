@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +20,7 @@ from shelfcast.columns import (
 from shelfcast.functions.numbers import add_up, or_zero
 from shelfcast.functions.text import clean_column_name, normalize
 from shelfcast.operators.missing import GapStrategy, GapTreatment
-from shelfcast.session import cached
+from shelfcast.storage import materialize
 
 COPIES = "_copies"
 
@@ -65,6 +64,15 @@ class Cleaning:
     distinct_rows: DataFrame
     gaps: GapTreatment
 
+    @classmethod
+    def prepare(cls, df: DataFrame, strategy: GapStrategy, position: str | None = None) -> Cleaning:
+        """Prepare to clean ``df``. ``position`` names a column that orders rows but is not data.
+
+        The distinct rows are stored, so statistics, report and clean table share one shuffle.
+        """
+        rows = materialize(count_copies(normalize_headers(df), position))
+        return cls(rows, strategy.fit(rows, other_columns(rows, position, COPIES)))
+
     def result(self) -> DataFrame:
         """Return the clean table."""
         return normalize_text(self.gaps.apply(self.distinct_rows.drop(COPIES)))
@@ -97,23 +105,8 @@ class Cleaning:
         )
 
 
-@contextmanager
-def cleaning(
-    df: DataFrame, strategy: GapStrategy = GapStrategy(), position: str | None = None
-) -> Iterator[Cleaning]:
-    """Prepare to clean ``df``. ``position`` names a column that orders the rows but is not data.
-
-    The distinct rows stay cached inside the block, so statistics, reports and the clean table
-    share one shuffle.
-    """
-    with cached(count_copies(normalize_headers(df), position)) as distinct_rows:
-        gaps = strategy.fit(distinct_rows, other_columns(distinct_rows, position, COPIES))
-        yield Cleaning(distinct_rows, gaps)
-
-
 def clean(
     df: DataFrame, numeric: str = "median", text: str = "placeholder", position: str | None = None
 ) -> DataFrame:
     """Return ``df`` with clean headers, without repeats, with gaps treated and text normalised."""
-    with cleaning(df, GapStrategy(numeric, text), position) as prepared:
-        return prepared.result()
+    return Cleaning.prepare(df, GapStrategy(numeric, text), position).result()

@@ -87,7 +87,7 @@ def with_trailing_mean(
 
     if not groups:
         return df.withColumn(mean, trailing(*keys))
-    heavy, light = groups.split(df)
+    heavy, light = df.where(groups.is_heavy), df.where(~groups.is_heavy)
     blocks = _in_blocks(heavy, [*keys, *order])
     lead_ins = _lead_ins(blocks, keys, order, rows - 1)
     padded = blocks.withColumn("_own", F.lit(True)).unionByName(lead_ins, allowMissingColumns=True)

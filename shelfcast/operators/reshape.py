@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,17 @@ from shelfcast.columns import SchemaError, column, nan_to_null, other_columns, r
 from shelfcast.functions.dates import MONTH_LABEL_PATTERN
 from shelfcast.functions.text import normalize
 from shelfcast.operators.keyed import first_per_key, union_by_name
-from shelfcast.operators.skew import HEAVY_ROWS, HeavyKeys, spread_join
+from shelfcast.operators.skew import HeavyKeys, spread_both_sides, spread_join
+from shelfcast.session import shuffle_partitions
 
 SHEET_IDS = ("line_no", "productid", "product_name", "type")
 
 # The types of sheet rows, and the panel column that each one fills.
 MEASURES = {"inventory_level": "inventory_level", "sales": "sales_units"}
 
+# What a column of the parameters and of the plan gets if the panel already has its name.
+SUFFIXES = ("_params", "_plan")
+
 # The product's name in the two product tables, which the panel already has from the sheets.
 REDUNDANT_NAMES = ("product_name_params", "product_name_plan")
 
@@ -82,39 +87,31 @@ def _first_day(label: str) -> datetime.date:
     return datetime.date(int(label[:4]), int(label[4:]), 1)
 
 
-def attach_product_tables(
-    rows: DataFrame, tables: Mapping[str, DataFrame], products: HeavyKeys, spread_by: str
-) -> DataFrame:
-    """Left-join each of ``tables`` by product. Its key in ``tables`` ends its clashing names."""
-    taken, lookups = set(other_columns(rows, *products.keys)), []
-    for suffix, table in tables.items():
-        renamed = table.withColumnsRenamed({n: n + suffix for n in table.columns if n in taken})
-        lookups.append(nan_to_null(renamed.drop("line_no")))
-        taken.update(other_columns(lookups[-1], *products.keys))
-    return spread_join(rows, *lookups, on=products, spread_by=spread_by)
-
-
-def _as_panel(
-    wide: DataFrame,
-    labels: Sequence[str],
-    parameters: DataFrame,
-    plan: DataFrame,
-    products: HeavyKeys,
-) -> DataFrame:
-    """Attach the product tables while a product is still one row, and only then make months."""
-    tables = {"_params": parameters, "_plan": plan}
-    attached = attach_product_tables(wide, tables, products, spread_by="product_name")
-    panel = unpivot_months(attached, labels, list(MEASURES.values()))
+def first_entries(table: DataFrame) -> DataFrame:
+    """Keep the first line of each product in a product table."""
+    return first_per_key(table.dropna(subset=["productid"]), ["productid"], "line_no")
+
+
+def with_suffix_on_clashes(table: DataFrame, joined_to: DataFrame, suffix: str) -> DataFrame:
+    """Prepare a product table for a join: no line numbers, and no name that is already taken."""
+    clashes = {name: name + suffix for name in other_columns(joined_to, "productid")}
+    return nan_to_null(table).drop("line_no").withColumnsRenamed(clashes)
+
+
+def _as_panel(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
+    panel = unpivot_months(wide, labels, list(MEASURES.values()))
     leading = ["productid", "product_name", "year_month", *MEASURES.values()]
     return panel.select(*leading, *map(column, other_columns(panel, *leading)))
 
 
-def merge_panel(sheets: Sequence[DataFrame], parameters: DataFrame, plan: DataFrame) -> DataFrame:
+def merge_panel(
+    sheets: Sequence[DataFrame], parameters: DataFrame, plan: DataFrame, every_entry: bool = False
+) -> DataFrame:
     """Return a row per product, name and month that has sales or stock, with the product tables.
 
-    Each measure is the month's first present value by line. A product that a product table lists
-    several times gets a row for every entry. Everything that shuffles happens while the months are
-    still side by side, on a fraction of the rows that the panel has.
+    Each measure is the month's first present value by line. Of a product's entries in a product
+    table the first is attached, or with ``every_entry`` each one in a row of its own. All shuffles
+    happen while the months are still side by side, on a fraction of the rows that the panel has.
     """
     rows = stack_sheets(sheets)
     labels = sorted(other_columns(rows, *SHEET_IDS))
@@ -123,16 +120,20 @@ def merge_panel(sheets: Sequence[DataFrame], parameters: DataFrame, plan: DataFr
     by_type = rows.groupBy(*ids, "type").agg(
         F.array(*firsts).cast("array<double>").alias("value"), F.min("line_no").alias("line_no")
     )
-    wide = pivot_measures(by_type, ids, "line_no")
-    # Each row is about to become one per month, so it takes fewer of them to make a product heavy.
-    products = HeavyKeys.find(rows, ["productid"], HEAVY_ROWS // max(len(labels), 1))
-    panel = _as_panel(wide, labels, parameters, plan, products)
-    return panel.dropna("all", subset=list(MEASURES.values()))
-
-
-def first_entries(table: DataFrame) -> DataFrame:
-    """Keep the first line of each product in a product table."""
-    return first_per_key(table.dropna(subset=["productid"]), ["productid"], "line_no")
+    # Each row is about to become one per month. So Spark must not merge partitions that look
+    # small, and it takes fewer rows than usual to make a product heavy.
+    spread_out = by_type.repartition(shuffle_partitions(rows.sparkSession), *ids)
+    heavy_in = partial(HeavyKeys.find, keys=["productid"], fan_out=max(len(labels), 1))
+
+    wide, in_sheets = pivot_measures(spread_out, ids, "line_no"), heavy_in(rows)
+    for suffix, table in zip(SUFFIXES, (parameters, plan)):
+        if every_entry:
+            entries = with_suffix_on_clashes(table.dropna(subset=["productid"]), wide, suffix)
+            wide = spread_both_sides(wide, entries, in_sheets, heavy_in(entries))
+        else:
+            entries = with_suffix_on_clashes(first_entries(table), wide, suffix)
+            wide = spread_join(wide, entries, in_sheets, spread_by="product_name")
+    return _as_panel(wide, labels).dropna("all", subset=list(MEASURES.values()))
 
 
 def product_series(
@@ -144,17 +145,19 @@ def product_series(
     gives the name and the sales, and its first stock row the stock. Without a sales row it has
     none of that sheet's months. A month that several sheets have is taken from the first of them.
     """
-    parameters, plan = first_entries(parameters), first_entries(plan)
     panels, seen = [], set()
     for sheet in sheets:
         rows = stack_sheets([sheet])
         labels = other_columns(rows, *SHEET_IDS, *seen)
         seen.update(labels)
         values = F.array(*labels).cast("array<double>")
-        wide = rows.groupBy("productid").agg(
+        firsts = rows.groupBy("productid").agg(
             _first_value("sales", F.col("product_name"), "line_no").alias("product_name"),
             *(_first_value(kind, values, "line_no").alias(name) for kind, name in MEASURES.items()),
         )
-        selling = wide.dropna(subset=["product_name"])
-        panels.append(_as_panel(selling, labels, parameters, plan, HeavyKeys(["productid"])))
+        wide = firsts.dropna(subset=["product_name"])
+        for suffix, table in zip(SUFFIXES, (parameters, plan)):
+            entries = with_suffix_on_clashes(first_entries(table), wide, suffix)
+            wide = wide.join(entries, "productid", "left")
+        panels.append(_as_panel(wide, labels))
     return union_by_name(panels)

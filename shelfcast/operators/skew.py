@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import require_schema
-from shelfcast.functions.numbers import or_zero
-from shelfcast.session import small_table
+from shelfcast.functions.numbers import all_of, or_zero
+from shelfcast.session import shuffle_partitions, small_table
 
-# A key is heavy if it has more rows than this.
-HEAVY_ROWS = 100_000
+# A key is heavy if it has more rows than this session setting allows.
+HEAVY_ROWS_SETTING = "spark.shelfcast.heavyKeyRows"
+DEFAULT_HEAVY_ROWS = 100_000
 
 # Shards are hashed to tasks, so it takes several small ones per task for the load to even out.
 _SHARDS_PER_TASK = 16
@@ -41,10 +42,14 @@ class HeavyKeys:
     shards: Sequence[tuple[int, int]] = ()
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> HeavyKeys:
-        """Count rows per key, in one job that reads only the key columns."""
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = F.least(F.ceil(F.col("count") / heavy_rows), F.lit(partitions))
+    def find(cls, df: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HeavyKeys:
+        """Count rows per key, in one job that reads only the key columns.
+
+        ``fan_out`` is the number of rows that each one will later be turned into.
+        """
+        spark = df.sparkSession
+        heavy_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS))) / fan_out
+        tasks = F.least(F.ceil(F.col("count") / heavy_rows), F.lit(shuffle_partitions(spark)))
         counts = df.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count()
         heaviest = counts.where(F.col("count") > heavy_rows).orderBy(F.desc("count"))
         return cls(keys, heaviest.select(_KEY_HASH, tasks * _SHARDS_PER_TASK).take(MAX_HEAVY_KEYS))
@@ -52,10 +57,10 @@ class HeavyKeys:
     def __bool__(self) -> bool:
         return bool(self.shards)
 
-    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Return the rows of the heavy keys, and all other rows."""
-        is_heavy = F.xxhash64(*self.keys).isin([key_hash for key_hash, _ in self.shards])
-        return df.where(is_heavy), df.where(~is_heavy)
+    @property
+    def is_heavy(self) -> Column:
+        """True for the rows of the heavy keys, and false for all others."""
+        return F.xxhash64(*self.keys).isin([key_hash for key_hash, _ in self.shards])
 
     def scatter(self, df: DataFrame, by: str) -> DataFrame:
         """Salt each row by its own ``by`` value, so that a retried task salts it the same way."""
@@ -75,24 +80,37 @@ class HeavyKeys:
 
 
 def spread_join(
-    rows: DataFrame, *lookups: DataFrame, on: HeavyKeys, spread_by: str, how: str = "left"
+    rows: DataFrame, lookup: DataFrame, on: HeavyKeys, spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to each lookup on ``on.keys``, sharing every heavy key between many tasks.
+    """Join ``rows`` to ``lookup``, sharing every key that is heavy in ``rows`` between many tasks.
 
     ``spread_by`` is a column of ``rows`` that varies within a key. ``how`` is left or inner. The
-    result is that of the plain joins.
+    result is that of the plain join on ``on.keys``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     keys = list(on.keys)
-    for lookup in lookups:
-        require_schema(lookup, rows.select(*keys).schema, "the lookup table")
-    if on:
-        rows, lookups = on.scatter(rows, spread_by), [on.replicate(lookup) for lookup in lookups]
-        keys.append(_SALT)
-    for lookup in lookups:
-        rows = rows.join(lookup, keys, how)
-    return rows.drop(_SALT)
+    require_schema(lookup, rows.select(*keys).schema, "the lookup table")
+    if not on:
+        return rows.join(lookup, keys, how)
+    return on.scatter(rows, spread_by).join(on.replicate(lookup), [*keys, _SALT], how).drop(_SALT)
+
+
+def spread_both_sides(
+    left: DataFrame, right: DataFrame, in_left: HeavyKeys, in_right: HeavyKeys
+) -> DataFrame:
+    """Left-join two tables that may both repeat a key, each with heavy keys of its own."""
+
+    def join(rows: DataFrame, lookup: DataFrame, on: HeavyKeys, how: str) -> DataFrame:
+        hashed = rows.withColumn("_row_hash", F.xxhash64("*"))
+        return spread_join(hashed, lookup, on, "_row_hash", how).drop("_row_hash")
+
+    if not in_right:
+        return join(left, right, in_left, "left")
+    # These keys do match on the right, so an inner join with the sides swapped loses no left row.
+    swap = in_right.is_heavy & all_of(F.col(key).isNotNull() for key in in_right.keys)
+    swapped = join(right.where(swap), left.where(swap), in_right, "inner")
+    return join(left.where(~swap), right.where(~swap), in_left, "left").unionByName(swapped)
 
 
 def with_group_total(

@@ -62,7 +62,8 @@ def _with_product_facts(lines: DataFrame) -> DataFrame:
             F.min_by("price", parameter_line).alias("list_price"),
         )
     )
-    by_entry, by_product = HeavyKeys.find(lines, ["entry"]), HeavyKeys.find(lines, ["productid"])
+    by_product = HeavyKeys.find(lines, ["productid"])
+    by_entry = HeavyKeys.find(lines, ["entry"]) if by_product else HeavyKeys(["entry"])
     lines = spread_join(lines, repeated, on=by_entry, spread_by="line_no").drop("entry")
     return spread_join(lines, products, on=by_product, spread_by="line_no")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from shelfcast.operators.baselines import MovingAverage, Naive, SeasonalNaive
 from shelfcast.operators.deliveries import HOSPITAL_SALES, hospital_series
 from shelfcast.operators.forecasters import Forecaster, drift_forecast
 from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
-from shelfcast.session import cached, run_together
+from shelfcast.session import run_together
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.tables import read_series, read_table
 from shelfcast.storage import materialize
@@ -44,25 +44,32 @@ BACKTEST_TABLES = ("predictions", "mape_by_product", "mape_by_horizon", "summary
 _MAPE_COLUMNS = ("matched_rows", "mape", "usable_mape")
 
 
+class PublishedBacktest(NamedTuple):
+    """Scans of a backtest's stored matches and of its summary."""
+
+    matches: DataFrame
+    summary: DataFrame
+
+
 def publish_backtest(
     matches: DataFrame, output: OutputFolder, spec: SeriesSpec = PRODUCT_SALES
-) -> DataFrame:
-    """Write the ``BACKTEST_TABLES`` as CSV and return the summary.
+) -> PublishedBacktest:
+    """Write the ``BACKTEST_TABLES`` as CSV. All but the summary have a folder for each model.
 
-    Predictions and both MAPE tables have a folder for each model.
+    The matches are stored first, so a forecaster runs once, however costly or random it is.
     """
+    matches = materialize(matches)
     per_model = {
         "predictions": matches,
         "mape_by_product": backtesting.mape_table(matches, *spec.keys),
         "mape_by_horizon": backtesting.mape_table(matches, "horizon"),
     }
-    with cached(matches):
-        summary, *_ = run_together(
-            matches.sparkSession,
-            partial(output.export_csv, "summary", backtesting.model_summary(matches, spec)),
-            *(partial(output.write_csv, name, df, ["model"]) for name, df in per_model.items()),
-        )
-    return summary
+    summary, *_ = run_together(
+        matches.sparkSession,
+        partial(output.export_csv, "summary", backtesting.model_summary(matches, spec)),
+        *(partial(output.write_csv, name, df, ["model"]) for name, df in per_model.items()),
+    )
+    return PublishedBacktest(matches, summary)
 
 
 def backtest_ledger(
@@ -119,7 +126,7 @@ def baseline_backtests(
     """
     output = OutputFolder.for_job(spark, "baseline_backtests", output_dir)
     matches = backtest_ledger(spark, data_dir, backtesting.standard_runs(split), horizon, spec)
-    return publish_backtest(matches, output, spec).drop("products")
+    return publish_backtest(matches, output, spec).summary.drop("products")
 
 
 def backtest_predictions(
@@ -206,10 +213,8 @@ def custom_forecaster_backtest(
     """
     output = OutputFolder.for_job(spark, "custom_forecaster_backtest", output_dir)
     run = Run(model, forecaster, split, options)
-    # The forecaster may be costly or random, so it runs once for the files and the result.
-    matches = materialize(backtest_ledger(spark, data_dir, [run], horizon))
-    publish_backtest(matches, output)
-    return matches.drop("model")
+    matches = backtest_ledger(spark, data_dir, [run], horizon)
+    return publish_backtest(matches, output).matches.drop("model")
 
 
 def hospital_series_backtest(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import drop_columns
 from shelfcast.operators import reshape
 from shelfcast.operators.backtesting import backtest, standard_runs
-from shelfcast.operators.cleaning import cleaning
+from shelfcast.operators.cleaning import clean
 from shelfcast.operators.features import build_features
 from shelfcast.operators.metrics import with_inventory_metrics
 from shelfcast.plans.forecasting import BACKTEST_TABLES, publish_backtest
@@ -58,8 +58,8 @@ def forecast_study(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _clean_stage(output: OutputFolder, data_dir: str, name: str) -> None:
     def work() -> None:
-        with cleaning(read_table(output.spark, data_dir, name), position="line_no") as prepared:
-            output.write_parquet(f"clean/{name}", prepared.result())
+        raw = read_table(output.spark, data_dir, name)
+        output.write_parquet(f"clean/{name}", clean(raw, position="line_no"))
 
     run_stage(output, [table_path(output.spark, data_dir, name)], [f"clean/{name}"], work)
 
@@ -83,7 +83,7 @@ def _backtest_stage(output: OutputFolder) -> None:
 
 
 def _merged(train: DataFrame, test: DataFrame, parameters: DataFrame, plan: DataFrame) -> DataFrame:
-    return reshape.merge_panel([train, test], *map(reshape.first_entries, (parameters, plan)))
+    return reshape.merge_panel([train, test], parameters, plan)
 
 
 def _pruned(merged: DataFrame) -> DataFrame:

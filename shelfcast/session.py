@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs share many steps, and one job alone generates more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +35,11 @@ def create_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the block. Lost partitions are recomputed from lineage.

@@ -34,6 +34,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Tell whether ``path`` is ``folder`` or something in it, however the two are spelled."""
+
+    def absolute(name: str) -> str:
+        file_system, location = _locate(spark, name)
+        return f"{file_system.makeQualified(location)}/"
+
+    return absolute(path).startswith(absolute(folder))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether the Spark write to ``folder`` was committed."""
     return exists(spark, join_path(folder, SUCCESS_MARKER))

@@ -100,22 +100,22 @@ def stream_forecast_accuracy(
 ) -> DataFrame:
     """Keep the stored ``accuracy`` of the baselines current as actuals arrive and get corrected.
 
-    The ``forecasts`` are fixed from the ledger on the first run. A batch stores the ``errors`` of
-    the months that it changes, adds them to the totals and takes their earlier errors back out.
+    The ``forecasts`` are fixed from the ledger on the first run. A batch stores the ``actuals``
+    that it changes, adds their errors to the totals and takes those of their earlier versions out.
     """
     output = OutputFolder.for_job(spark, "stream_forecast_accuracy", output_dir)
-    errors = StoredTable(output.subfolder("errors"), MONTH_KEY)
+    actuals = StoredTable(output.subfolder("actuals"), MONTH_KEY)
     totals = StoredTable(output.subfolder("accuracy"), ["model", "horizon"])
     forecasts = StoredTable(output.subfolder("forecasts"), MONTH_KEY).read_or_create(
         lambda: forecast_side_by_side(read_series(spark, data_dir), BASELINES)
     )
 
     def rescore(months: DataFrame, batch: int) -> None:
-        current = errors.upsert(_errors_by_model(months, forecasts), batch)
-        parts = [_contributions(current, sign=1)]
+        current = actuals.upsert(months, batch)
+        parts = [_signed_errors(current, forecasts, sign=1)]
         if totals.exists(before=batch):
-            replaced = errors.read(matching=current.select(*MONTH_KEY), before=batch)
-            parts += [_contributions(replaced, sign=-1), totals.read(before=batch)]
+            replaced = actuals.read(matching=current.select(*MONTH_KEY), before=batch)
+            parts += [_signed_errors(replaced, forecasts, sign=-1), totals.read(before=batch)]
         rows, error = F.sum("scored_rows"), F.sum("total_error")
         mape = F.try_divide(error.cast("double"), rows)
         figures = rows.alias("scored_rows"), error.alias("total_error"), mape.alias("mape")
@@ -128,17 +128,14 @@ def stream_forecast_accuracy(
     return rows_so_far(totals, _ACCURACY).where(F.col("scored_rows") > 0)
 
 
-def _errors_by_model(months: DataFrame, forecasts: DataFrame) -> DataFrame:
-    errors = (percentage_error(F.col("actual_sales"), F.col(m)).alias(m) for m in BASELINES)
-    # A left join reads every row of the batch, which Spark needs in order to commit its state.
-    return months.join(forecasts, MONTH_KEY, "left").select(*MONTH_KEY, "horizon", *errors)
-
-
-def _contributions(errors: DataFrame, sign: int) -> DataFrame:
-    scored = errors.unpivot("horizon", list(BASELINES), "model", "error").dropna()
-    error = (sign * F.col("error")).cast(_EXACT_ERROR)
-    return scored.select(
-        "model", "horizon", F.lit(sign).alias("scored_rows"), error.alias("total_error")
+def _signed_errors(actuals: DataFrame, forecasts: DataFrame, sign: int) -> DataFrame:
+    error = percentage_error(F.col("actual_sales"), F.col("predicted_sales"))
+    return (
+        actuals.join(forecasts, MONTH_KEY)
+        .unpivot(["horizon", "actual_sales"], list(BASELINES), "model", "predicted_sales")
+        .select("model", "horizon", (sign * error).cast(_EXACT_ERROR).alias("total_error"))
+        .dropna()
+        .withColumn("scored_rows", F.lit(sign))
     )
 
 

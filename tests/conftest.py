@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -32,17 +32,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def uncoalesced(spark: SparkSession) -> Iterator[None]:
+def set_conf(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, object], None]:
+    """Change a session setting until the end of the test."""
+
+    def change(key: str, value: object) -> None:
+        request.addfinalizer(lambda: spark.conf.unset(key))
+        spark.conf.set(key, str(value))
+
+    return change
+
+
+@pytest.fixture
+def uncoalesced(set_conf: Callable[[str, object], None]) -> None:
     """Keep all shuffle partitions and use no broadcast, as Spark would on a large table."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
 @pytest.fixture(scope="session")

@@ -28,7 +28,7 @@ _ARROW_TYPES = {
 }
 
 PLAIN_IDS = [f"P{number:02d}" for number in range(16)]
-ODD_IDS = [None, "", " ", "\xa0\t", "p01", "P02 ", "NA", "null", 'a,"b"', "two\r\nlines", "Ż😀", "\\"]
+ODD_IDS = [None, "", " ", "\xa0\t", "p01", "P02 ", "NA", "null", 'a,"b"', "x\r\ny", "Ż😀", "\\"]
 NAMES = ["Syrup", " SYRUP\u3000", "Żółty, 5 µg", 'Patch 2"', "", "\t", None, "#1", "x" * 3000]
 TYPES = ["Sales", "Inventory_level"] * 4 + [" sales\xa0", "INVENTORY_LEVEL", "Returns", "", None]
 
@@ -219,7 +219,8 @@ class _Maker(random.Random):
         for _ in range(30):
             line = ",".join(map(self.csv_field, header))
             broken = [line + ",1", line + '"', '"' + line, line.rpartition(",")[0], "\xa0", ","]
-            lines += [self.choice(broken) if self.random() < 0.15 else line] * self.choice([1, 1, 2])
+            copies = self.choice([1, 1, 2])
+            lines += [self.choice(broken) if self.random() < 0.15 else line] * copies
         ending = self.choice(["", "\r"])
         return [line + ending for line in [*self.choice([[], [""]]), ",".join(header), *lines]]
 

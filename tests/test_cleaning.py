@@ -10,7 +10,7 @@ import statistics
 import pytest
 
 from shelfcast.columns import SchemaError, drop_columns
-from shelfcast.operators.cleaning import clean, cleaning, drop_duplicates, normalize_headers
+from shelfcast.operators.cleaning import Cleaning, clean, drop_duplicates, normalize_headers
 from shelfcast.operators.missing import GapStrategy, handle_missing
 from shelfcast.operators.outliers import cap_outliers, count_capped, drop_outliers
 from shelfcast.operators.profiling import count_duplicates, profile
@@ -98,17 +98,16 @@ def test_cleaning_any_schema(spark):
     cleaned = clean(table)
     assert cleaned.columns == ["itemname", "count_pcs"]
     assert set(cleaned.collect()) == {("a", 1), ("a", 2), (None, 2), ("unknown", 10)}
-    with cleaning(table, GapStrategy(text="drop")) as prepared:
-        assert prepared.changes().first().asDict() == {
-            "rows_in": 5,
-            "duplicates_dropped": 1,
-            "incomplete_dropped": 1,
-            "rows_out": 3,
-            "numbers_filled": 1,
-            "texts_filled": 0,
-            "texts_changed": 1,
-            "texts_emptied": 1,
-        }
+    assert Cleaning.prepare(table, GapStrategy(text="drop")).changes().first().asDict() == {
+        "rows_in": 5,
+        "duplicates_dropped": 1,
+        "incomplete_dropped": 1,
+        "rows_out": 3,
+        "numbers_filled": 1,
+        "texts_filled": 0,
+        "texts_changed": 1,
+        "texts_emptied": 1,
+    }
 
 
 def test_fences(spark):

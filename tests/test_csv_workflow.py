@@ -55,11 +55,14 @@ def test_file_by_file_equals_the_study(spark, csv_dir, tmp_path):
         plan=cleaned("financial_plan"),
     )
     pruned = files.prune_file(spark, tmp_path / "merged", tmp_path)
+    with pytest.raises(ValueError, match="while it is being read"):
+        files.prune_file(spark, (tmp_path / "pruned").as_uri(), tmp_path, columns=["date"])
     metrics = files.metrics_file(spark, tmp_path / "pruned", tmp_path)
     features = files.features_file(spark, tmp_path / "metrics", tmp_path)
     summary = files.backtest_file(spark, tmp_path / "metrics", tmp_path)
     assert [len(table.columns) for table in (pruned, metrics, features)] == [18, 30, 43]
-    assert dict(features.groupBy("productid").count().collect()) == {"001": 25, "002": 25, "010": 25}
+    rows_per_product = dict(features.groupBy("productid").count().collect())
+    assert rows_per_product == {"001": 25, "002": 25, "010": 25}
 
     expected = study.forecast_study(spark, csv_dir, tmp_path / "study")
     assert_same_rows(summary.select(*expected.columns), expected)

@@ -98,7 +98,8 @@ def test_split_fields_rejects_stray_quotes(apply):
 
 
 def test_split_fields_takes_very_long_lines(apply):
-    (fields,) = apply(csv_fields.split_fields, "string", ['"' + 'x""' * 50_000 + '"' + "," * 50_000])
+    line = '"' + 'x""' * 50_000 + '"' + "," * 50_000
+    (fields,) = apply(csv_fields.split_fields, "string", [line])
     assert fields == ['x"' * 50_000, *[""] * 50_000]
 
 

@@ -21,7 +21,9 @@ SCHEMA = """
     demand array<double>, price array<double>, received array<double>, forecast array<double>"""
 
 
-def replay_by_batch(opening, lead_time, safety, shelf_life, cost, demand, price, received, forecast):
+def replay_by_batch(
+    opening, lead_time, safety, shelf_life, cost, demand, price, received, forecast
+):
     batches = [[0, opening], *([now, units] for now, units in enumerate(received[:lead_time]))]
     months = []
     for now, wanted in enumerate(demand):

@@ -29,7 +29,7 @@ from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import PANEL_SOURCES
 from shelfcast.sources.stored import StoredTable
 from tests import odd_tables
-from tests.support import assert_same_rows, csv_rows, month, run_sql, values_of
+from tests.support import assert_same_rows, csv_rows, run_sql, values_of
 
 
 def stop(*_):

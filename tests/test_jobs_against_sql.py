@@ -7,6 +7,7 @@ import importlib
 import pytest
 
 from shelfcast.cli import available_jobs
+from shelfcast.operators.skew import HEAVY_ROWS_SETTING
 from tests.support import assert_same_rows, run_sql
 
 
@@ -18,6 +19,22 @@ def _statement(job) -> str | None:
 
 JOBS = {name: job for name, job in available_jobs().items() if _statement(job)}
 
+# The jobs that take another route when a key is heavy or a table spans many partitions.
+SPLITTING_JOBS = (
+    "merge_tables",
+    "build_panel",
+    "validate_sources",
+    "infer_file_schemas",
+    "clean_parameter_files",
+    "load_sheet_files",
+    "trailing_mean",
+    "group_total",
+    "manual_forecast_errors",
+    "stream_reorder_alerts",
+    "abc_xyz_classes",
+    "export_sorted_panel",
+)
+
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", JOBS)
@@ -26,3 +43,10 @@ def test_job_matches_sql(spark, request, name, tables):
     expected = run_sql(_statement(JOBS[name]), data_dir)
     assert len(expected) > 0
     assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+
+@pytest.mark.usefixtures("uncoalesced")
+@pytest.mark.parametrize("name", SPLITTING_JOBS)
+def test_job_matches_sql_with_heavy_keys(spark, odd_dir, set_conf, name):
+    set_conf(HEAVY_ROWS_SETTING, 2)
+    assert_same_rows(JOBS[name](spark, odd_dir), run_sql(_statement(JOBS[name]), odd_dir))

@@ -15,15 +15,24 @@ from shelfcast.columns import SchemaError
 from shelfcast.operators.keyed import first_per_key, last_per_key
 from shelfcast.operators.ordered import with_running_totals, with_trailing_mean
 from shelfcast.operators.quantiles import exact_quantiles, medians_by_group
-from shelfcast.operators.skew import HeavyKeys, spread_join, with_group_total
+from shelfcast.operators.skew import (
+    HEAVY_ROWS_SETTING,
+    HeavyKeys,
+    spread_both_sides,
+    spread_join,
+    with_group_total,
+)
 from shelfcast.session import small_table
 from tests.support import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("uncoalesced")
-
 PROBABILITIES = [0, 0.25, 0.5, 0.75, 1]
 
 
+@pytest.fixture(autouse=True)
+def as_if_large(uncoalesced, set_conf):
+    set_conf(HEAVY_ROWS_SETTING, 100)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """3,000 rows, of which one key holds a third and the null key a tenth."""
@@ -75,19 +84,25 @@ def test_medians_by_group(skewed):
 
 
 def test_heavy_keys_include_null(skewed):
-    heavy, light = HeavyKeys.find(skewed, ["key"], heavy_rows=100).split(skewed)
-    assert {row.key for row in heavy.collect()} == {"hot", None}
-    assert light.count() == 1700
-    assert not HeavyKeys.find(skewed, ["key"])
+    is_heavy = HeavyKeys.find(skewed, ["key"]).is_heavy
+    assert {row.key for row in skewed.where(is_heavy).collect()} == {"hot", None}
+    assert skewed.where(~is_heavy).count() == 1700
+    assert not HeavyKeys.find(skewed, ["id"])
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_spread_join_equals_the_plain_join(spark, skewed, how):
     lookup = small_table(spark, [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], "key string, a int")
-    other = small_table(spark, [("hot", 5), ("k2", 6)], "key string, b int")
-    heavy = HeavyKeys.find(skewed, ["key"], heavy_rows=100)
-    joined = spread_join(skewed, lookup, other, on=heavy, spread_by="id", how=how)
-    assert_same_rows(joined, skewed.join(lookup, "key", how).join(other, "key", how))
+    heavy = HeavyKeys.find(skewed, ["key"])
+    joined = spread_join(skewed, lookup, on=heavy, spread_by="id", how=how)
+    assert_same_rows(joined, skewed.join(lookup, "key", how))
+
+
+def test_a_join_may_be_heavy_on_both_sides(spark, skewed):
+    keys = ["hot", "hot", None, "absent", *["k1"] * 200, *["left only"] * 200]
+    left = small_table(spark, list(enumerate(keys)), "number int, key string")
+    heavy = [HeavyKeys.find(side, ["key"]) for side in (left, skewed)]
+    assert_same_rows(spread_both_sides(left, skewed, *heavy), left.join(skewed, "key", "left"))
 
 
 def test_spread_join_rejects_keys_that_would_hash_differently(spark, skewed):
@@ -96,7 +111,7 @@ def test_spread_join_rejects_keys_that_would_hash_differently(spark, skewed):
 
 
 def test_group_total_shares_a_heavy_key_between_tasks(skewed):
-    heavy = HeavyKeys.find(skewed, ["key"], heavy_rows=100)
+    heavy = HeavyKeys.find(skewed, ["key"])
     totals = with_group_total(skewed, heavy, "value", "total", spread_by="id")
     plain = F.coalesce(F.sum("value").over(Window.partitionBy("key")), F.lit(0))
     assert_same_rows(totals, skewed.withColumn("total", F.when(F.col("key").isNotNull(), plain)))
@@ -108,9 +123,10 @@ def test_group_total_shares_a_heavy_key_between_tasks(skewed):
     ("ids_below", "rows"),
     [(3000, 7), (3000, 1), pytest.param(60, 7, id="blocks shorter than the frame")],
 )
-def test_trailing_mean_in_blocks(skewed, ids_below, rows):
+def test_trailing_mean_in_blocks(skewed, set_conf, ids_below, rows):
+    set_conf(HEAVY_ROWS_SETTING, ids_below // 15)
     table = skewed.where(F.col("id") < ids_below)
-    heavy = HeavyKeys.find(table, ["key"], heavy_rows=ids_below // 15)
+    heavy = HeavyKeys.find(table, ["key"])
     assert heavy
     frame = Window.partitionBy("key").orderBy("time", "id").rowsBetween(1 - rows, 0)
     assert_same_rows(

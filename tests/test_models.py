@@ -202,7 +202,8 @@ def test_models_cope_with_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
-def test_a_product_without_history_is_still_forecast(spark, tmp_path):
-    data_dir = odd_tables.write_tables(tmp_path, product_months=[(1, "new", month(23), 8.0)])
+def test_a_product_without_history_or_parameters_is_still_forecast(spark, tmp_path):
+    ledger = [(1, "new", month(23), 8.0)]
+    data_dir = odd_tables.write_tables(tmp_path, product_months=ledger, product_parameters=[])
     forecast = modelling.learned_demand_forecast(spark, data_dir)
     assert values_of(forecast, "predicted_sales") == pytest.approx([8] * 12)

@@ -70,7 +70,8 @@ def test_backtests_scan_once_and_only_what_they_need(spark, small_dir, plan_of):
 
 @pytest.mark.parametrize("name", ["last_n_per_series", "top_expiration_risk"])
 def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, plan_of, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(available_jobs()[name](spark, small_dir)))
+    plan = plan_of(available_jobs()[name](spark, small_dir))
+    assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
 def test_sorting_the_feature_table_takes_no_shuffle_of_the_features(spark, small_dir, plan_of):

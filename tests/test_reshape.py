@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast.columns import SchemaError
 from shelfcast.operators import reshape
+from shelfcast.operators.skew import HEAVY_ROWS_SETTING
 from shelfcast.session import small_table
 from tests.support import assert_same_rows, month
 
@@ -30,7 +31,8 @@ def test_months_come_from_whatever_columns_each_sheet_has(sheet, products):
     earlier = sheet(["199912"], ("p", "n", "Sales", 1))
     later = sheet(["m203001", "203002"], ("p", "n", " INVENTORY_LEVEL", 2, None))
     panel = reshape.merge_panel([earlier, later], *products).orderBy("date")
-    assert panel.columns[5:-1] == ["product_name_params", "price", "product_name_plan", "price_plan"]
+    attached = panel.columns[5:-1]
+    assert attached == ["product_name_params", "price", "product_name_plan", "price_plan"]
     assert panel.collect() == [
         ("p", "n", "199912", None, 1, "listed", 2, "listed", 3, month(11, 1999)),
         ("p", "n", "203001", 2, None, "listed", 2, "listed", 3, month(0, 2030)),
@@ -52,15 +54,15 @@ def test_a_sheet_without_months_gives_no_rows(sheet, products):
     assert reshape.merge_panel([sheet([], ("p", "n", "Sales"))], *products).isEmpty()
 
 
-def test_salting_a_product_with_many_names_changes_nothing(sheet, products, monkeypatch):
+def test_salting_a_product_with_many_names_changes_nothing(sheet, products, set_conf):
     sheets = [sheet(["202301"], *(("p", f"name {n}", "Sales", n) for n in range(50)))]
     plain = reshape.merge_panel(sheets, *products)
-    monkeypatch.setattr(reshape, "HEAVY_ROWS", 10)
+    set_conf(HEAVY_ROWS_SETTING, 10)
     assert_same_rows(reshape.merge_panel(sheets, *products), plain)
 
 
 def test_product_series_have_one_row_per_month(sheet, products):
-    rows = [("p", "first", "Sales", 1), ("p", "second", "Sales", 2), ("p", "x", "Inventory_level", 3)]
+    rows = [("p", "first", "Sales", 1), ("p", "next", "Sales", 2), ("p", "x", "Inventory_level", 3)]
     overlapping = sheet(["202301", "202302"], ("p", "first", "Sales", 8, 9))
     series = reshape.product_series([sheet(["202301"], *rows), overlapping], *products)
     figures = series.orderBy("date").select("product_name", "sales_units", "inventory_level")

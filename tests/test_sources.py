@@ -38,7 +38,8 @@ def failing(df):
 @given(st.lists(st.none() | st.text(alphabet='a ,"\\\r\n\t#\0😀') | st.text(), max_size=40))
 @example(["", None, " ", "NA", "null", '""', '"\0', "\r", "\r\n", "\\", "#", "x" * 100_000])
 def test_csv_export_returns_text_unchanged(spark, texts):
-    table = small_table(spark, [(t, n, t) for n, t in enumerate(texts)], "a string, n int, b string")
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    table = small_table(spark, rows, "a string, n int, b string")
     exported = OutputFolder.for_job(spark, "export").export_csv("texts", table)
     assert exported.orderBy("n").collect() == table.collect()
 
@@ -67,7 +68,8 @@ def test_read_csv_infers_types_and_knows_missing_tokens(spark, tmp_path):
     path = tmp_path / "table.csv"
     path.write_text('whole,gappy,real,word,day\n1,NA,1e3,"a,""b""",2024-01-31\n2,4,.5,7,\n')
     table = read_csv(spark, path, {"day": "date"}, position="line")
-    assert [kind for _, kind in table.dtypes][1:] == ["bigint", "double", "double", "string", "date"]
+    types = [kind for _, kind in table.drop("line").dtypes]
+    assert types == ["bigint", "double", "double", "string", "date"]
     assert table.orderBy("line").collect() == [
         (1, 1, None, 1000, 'a,"b"', datetime.date(2024, 1, 31)),
         (2, 2, 4, 0.5, "7", None),
@@ -76,14 +78,11 @@ def test_read_csv_infers_types_and_knows_missing_tokens(spark, tmp_path):
         read_csv(spark, path, {"word": "double"}).collect()
 
 
-def test_rows_are_numbered_across_files_and_splits(spark, tmp_path):
+def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, set_conf):
     for name, numbers in {"a": range(1, 50), "b": range(50, 3000), "c": range(3000, 3500)}.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(["number", *map(str, numbers)]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        table = read_csv(spark, tmp_path, position="line")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    set_conf("spark.sql.files.maxPartitionBytes", 2000)
+    table = read_csv(spark, tmp_path, position="line")
     assert values_of(table, "line", "number") == list(range(1, 3500))
 
 
@@ -92,7 +91,7 @@ def test_raw_files_are_read_line_by_line(spark, tmp_path):
     folder.mkdir()
     (folder / "sheet_1.csv").write_bytes(b"a,b\r\n\n1,2\n")
     assert read_table(spark, str(tmp_path), "export_lines").orderBy("line_id").collect() == [
-        (number, "sheet_1.csv", "sheet", line) for number, line in enumerate(["a,b\r", "", "1,2"], 1)
+        (n, "sheet_1.csv", "sheet", line) for n, line in enumerate(["a,b\r", "", "1,2"], 1)
     ]
     with pytest.raises(FileNotFoundError, match="deliveries"):
         read_table(spark, str(tmp_path), "deliveries")
