@@ -125,14 +125,15 @@ def merge_panel(
     spread_out = by_type.repartition(shuffle_partitions(rows.sparkSession), *ids)
     heavy_in = partial(HeavyKeys.find, keys=["productid"], fan_out=max(len(labels), 1))
 
-    wide, in_sheets = pivot_measures(spread_out, ids, "line_no"), heavy_in(rows)
+    wide, heavy = pivot_measures(spread_out, ids, "line_no"), heavy_in(rows)
     for suffix, table in zip(SUFFIXES, (parameters, plan)):
         if every_entry:
             entries = with_suffix_on_clashes(table.dropna(subset=["productid"]), wide, suffix)
-            wide = spread_both_sides(wide, entries, in_sheets, heavy_in(entries))
+            repeated = heavy_in(entries)
+            wide, heavy = spread_both_sides(wide, entries, heavy, repeated), heavy | repeated
         else:
             entries = with_suffix_on_clashes(first_entries(table), wide, suffix)
-            wide = spread_join(wide, entries, in_sheets, spread_by="product_name")
+            wide = spread_join(wide, entries, heavy, spread_by="product_name")
     return _as_panel(wide, labels).dropna("all", subset=list(MEASURES.values()))
 
 

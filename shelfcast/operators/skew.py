@@ -57,6 +57,10 @@ class HeavyKeys:
     def __bool__(self) -> bool:
         return bool(self.shards)
 
+    def __or__(self, other: HeavyKeys) -> HeavyKeys:
+        """Return the keys that are heavy in either table, each with its larger number of shards."""
+        return HeavyKeys(self.keys, list(dict(sorted([*self.shards, *other.shards])).items()))
+
     @property
     def is_heavy(self) -> Column:
         """True for the rows of the heavy keys, and false for all others."""
