@@ -43,29 +43,25 @@ def parse_options(job: Job, settings: Sequence[str]) -> dict[str, Any]:
     A value is JSON or else plain text, and ``module:name`` where the job takes a function. A dotted
     name, such as ``split.train_end``, changes one field of a group of settings.
     """
-    parameters = inspect.signature(job).parameters.values()
-    defaults = _option_defaults(job)
-    takes_any = any(p.kind is p.VAR_KEYWORD for p in parameters)
-    options: dict[str, Any] = {}
+    options = _option_defaults(job)
     for setting in settings:
         path, equals, text = setting.partition("=")
-        name, _, field = path.partition(".")
-        if not equals or not (name in defaults or takes_any):
-            raise ValueError(f"cannot use {setting!r}; the job's options are {list(defaults)}")
-        current = options.get(name, defaults.get(name))
-        if field:
-            options[name] = dataclasses.replace(current, **{field: _parse_value(text)})
-        elif inspect.isfunction(current):
-            options[name] = pkgutil.resolve_name(text)
-        else:
-            options[name] = _parse_value(text)
-    missing = [n for n, value in (defaults | options).items() if value is inspect.Parameter.empty]
+        name, *fields = path.split(".")
+        if not equals or name not in options:
+            raise ValueError(f"cannot use {setting!r}; the job's options are {list(options)}")
+        options[name] = _changed(options[name], fields, text)
+    missing = [name for name, value in options.items() if value is inspect.Parameter.empty]
     if missing:
         raise ValueError(f"the job needs the options {missing}")
     return options
 
 
-def _parse_value(text: str) -> Any:
+def _changed(current: Any, fields: Sequence[str], text: str) -> Any:
+    if fields:
+        inner = _changed(getattr(current, fields[0], None), fields[1:], text)
+        return dataclasses.replace(current, **{fields[0]: inner})
+    if callable(current) and current is not inspect.Parameter.empty:
+        return pkgutil.resolve_name(text)
     try:
         return json.loads(text)
     except json.JSONDecodeError:
@@ -94,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs[arguments.job]
     try:
         options = parse_options(job, arguments.options)
-    except (TypeError, ValueError) as problem:
+    except (AttributeError, ImportError, TypeError, ValueError) as problem:
         parser.error(str(problem))
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = arguments.output

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import months_apart
-from shelfcast.operators.backtesting import first_of_the_best
+from shelfcast.operators.scoring import first_of_the_best
 from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
 
 ALPHAS = tuple(tenths / 10 for tenths in range(1, 10))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import column, nan_to_null, require_columns
@@ -23,14 +23,9 @@ from shelfcast.operators.baselines import (
 )
 from shelfcast.operators.forecasters import Forecaster
 from shelfcast.operators.keyed import union_by_name
+from shelfcast.operators.scoring import first_of_the_best, mape_of
 from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, require_horizon
 
-# Errors that differ by less than this fraction count as equal when a model is chosen.
-TIE_TOLERANCE = 1e-9
-
-# Estimated percentiles are off in rank by at most 1/2,000 of the errors.
-_PERCENTILE_ACCURACY = 2_000
-
 
 @dataclass(frozen=True)
 class Split:
@@ -195,79 +190,6 @@ def rolling_origin_errors(
     )
 
 
-def _pair() -> tuple[Column, Column]:
-    return F.col("actual_sales"), F.col("predicted_sales")
-
-
-def _mape_figures(strict_name: str) -> list[Column]:
-    return [
-        F.count("*").alias("matched_rows"),
-        accuracy.mape(*_pair()).alias(strict_name),
-        F.count_if(F.col("actual_sales") == 0).alias("zero_actuals"),
-        accuracy.missing_predictions(*_pair()).alias("missing_predictions"),
-        accuracy.usable_mape(*_pair()).alias("usable_mape"),
-    ]
-
-
-def mape_table(matches: DataFrame, *by: str) -> DataFrame:
-    """Give strict and usable MAPE per model and ``by``, and the counts that explain their gap."""
-    return matches.groupBy("model", *by).agg(*_mape_figures("mape"))
-
-
-def model_summary(matches: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
-    """Give the figures of ``mape_table`` per model, with the number of series as ``products``."""
-    products = F.count_distinct(*spec.keys).alias("products")
-    return matches.groupBy("model").agg(products, *_mape_figures("overall_mape"))
-
-
-def _scorable(matches: DataFrame) -> DataFrame:
-    return matches.dropna(subset=["actual_sales", "predicted_sales"])
-
-
-def error_table(matches: DataFrame, *by: str) -> DataFrame:
-    """Give MAE, RMSE, WAPE and bias per model and ``by``. Zero actuals do not blow these up."""
-    measures = (accuracy.mae, accuracy.rmse, accuracy.wape, accuracy.bias_pct)
-    figures = (measure(*_pair()).alias(measure.__name__) for measure in measures)
-    return _scorable(matches).groupBy("model", *by).agg(F.count("*").alias("scored_rows"), *figures)
-
-
-def common_matches(matches: DataFrame, models: int, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
-    """Keep the months on which all ``models`` can be scored, so that their errors compare."""
-    scored = F.count("*").over(Window.partitionBy(*spec.row_key))
-    counted = _scorable(matches).withColumn("_models", scored)
-    return counted.where(F.col("_models") == models).drop("_models")
-
-
-def usable_matches(matches: DataFrame) -> DataFrame:
-    """Keep the matches that have a percentage error: a prediction, and an actual other than 0."""
-    return _scorable(matches).where(F.col("actual_sales") != 0)
-
-
-def error_percentiles(
-    matches: DataFrame, *by: str, percents: Sequence[int] = (50, 90, 99)
-) -> DataFrame:
-    """Estimate percentiles of the percentage error per model and ``by``, from one sketch each."""
-    fractions = [percent / 100 for percent in percents]
-    error = accuracy.percentage_error(*_pair())
-    estimates = F.percentile_approx(error, fractions, _PERCENTILE_ACCURACY)
-    figures = (estimates[index].alias(f"ape_p{percent}") for index, percent in enumerate(percents))
-    grouped = usable_matches(matches).groupBy("model", *by)
-    return grouped.agg(F.count("*").alias("scored_rows"), *figures)
-
-
-def mape_of(model: str) -> Column:
-    """Aggregate: the strict MAPE over the matches of one model."""
-    actual, predicted = _pair()
-    return accuracy.mape(F.when(F.col("model") == model, actual), predicted)
-
-
-def first_of_the_best(candidates: str, error: str) -> Column:
-    """Generator: the fields of the first struct in an array that ties for the lowest ``error``."""
-    limit = F.array_min(F.col(candidates)[error]) * (1 + TIE_TOLERANCE)
-    tied = F.filter(candidates, lambda candidate: candidate[error] <= limit)
-    return F.inline(F.slice(tied, 1, 1))
-
-
 def choose_per_series(
     series: DataFrame,
     runs: Sequence[Run],

@@ -24,7 +24,7 @@ def future_calendar(origins: DataFrame, spec: SeriesSpec, horizon: int) -> DataF
 
 
 def drift_forecast(
-    train: DataFrame, spec: SeriesSpec, horizon: int, weight: float = 0.5
+    train: DataFrame, spec: SeriesSpec, horizon: int, weight: float = 1.0
 ) -> DataFrame:
     """Continue the line from a series' first to its last figure, at ``weight`` times its slope."""
     observed = F.when(F.col(spec.target).isNotNull(), F.col(spec.date))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
 from shelfcast.functions.dates import MONTHS_PER_YEAR, month_label
-from shelfcast.functions.inventory import reorder_point
+from shelfcast.functions.inventory import reorder_level, reorder_point
 from shelfcast.functions.numbers import two_places, whole_units
 from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
 
@@ -38,12 +38,16 @@ def with_metrics(df: DataFrame, metrics: list[Metric]) -> DataFrame:
     return df
 
 
-def with_inventory_metrics(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
+def with_inventory_metrics(
+    series: DataFrame, spec: SeriesSpec = PRODUCT_SALES, add_safety_stock: bool = False
+) -> DataFrame:
     """Add revenue, carrying cost, twelve-month figures, reorder point and expiration risk.
 
     The twelve-month figures cover the last twelve rows, this one included, and are null unless all
     twelve have a value. Like revenue and excess stock, they contain the month's own sales, so a
     model must not use them to predict that month.
+
+    With ``add_safety_stock``, the reorder point adds the safety stock instead of dividing by it.
     """
 
     def last_twelve(value: Column) -> Column:
@@ -57,6 +61,10 @@ def with_inventory_metrics(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES)
         return two_places(units * rate)
 
     sales = spec.target
+    reorder = Metric("reorder_point", ("lead_time_demand", "safety_stock_months"), reorder_point)
+    if add_safety_stock:
+        inputs = ("average_monthly_demand", "lead_time_months", "safety_stock_months")
+        reorder = Metric("reorder_point", inputs, reorder_level)
     metrics = [
         Metric("year", (spec.date,), lambda day: F.substring(month_label(day), 1, 4)),
         Metric("year_month_numeric", (spec.date,), lambda day: month_label(day).cast("int")),
@@ -68,7 +76,7 @@ def with_inventory_metrics(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES)
         Metric("excess_inventory", (STOCK, sales), operator.sub),
         Metric("inventory_turnover", ("annual_sales", "average_inventory"), F.try_divide),
         Metric("lead_time_demand", ("average_monthly_demand", "lead_time_months"), operator.mul),
-        Metric("reorder_point", ("lead_time_demand", "safety_stock_months"), reorder_point),
+        reorder,
         Metric("expiration_risk", ("excess_inventory", PRICE), operator.mul),
     ]
     return with_metrics(series, metrics)

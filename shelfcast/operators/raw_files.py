@@ -22,6 +22,9 @@ from shelfcast.operators.skew import HeavyKeys, spread_join
 
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
+# The problem of every line in a file whose header cannot be read.
+MALFORMED_HEADER = "malformed_header"
+
 
 def _filled_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS).where(~is_blank(F.col("line_text")))
@@ -53,15 +56,18 @@ def header_fields(lines: DataFrame) -> DataFrame:
 
 def _under_headers(lines: DataFrame, headers: DataFrame, *layout: Column | str) -> DataFrame:
     """Give each line the ``layout`` of its header, and its ``fields``, null if it is malformed."""
-    layouts = headers.dropna(subset=["names"]).select(
-        "file_name", F.col("line_id").alias("header_id"), F.size("names").alias("width"), *layout
+    layouts = headers.select(
+        "file_name",
+        F.when(F.col("names").isNotNull(), F.col("line_id")).alias("header_id"),
+        F.array_size("names").alias("width"),
+        *layout,
     )
     files = HeavyKeys.find(lines, ["file_name"])
     return (
         spread_join(_filled_lines(lines), layouts, on=files, spread_by="line_id", how="inner")
         .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
         .withColumn("fields", F.when(F.size("fields") <= F.col("width"), F.col("fields")))
-        .withColumn("is_data", F.col("line_id") != F.col("header_id"))
+        .withColumn("is_data", ~F.col("line_id").eqNullSafe(F.col("header_id")))
     )
 
 
@@ -83,13 +89,19 @@ def _field_at(index: Column) -> Column:
     return csv_fields.present(F.get("fields", index))
 
 
+def _when_unsplit() -> Column:
+    """Begin a line's ``problem`` with the two reasons why it may have no fields."""
+    no_header, no_fields = F.col("header_id").isNull(), F.col("fields").isNull()
+    return F.when(no_header, MALFORMED_HEADER).when(no_fields, "malformed")
+
+
 def parse_records(
     lines: DataFrame, texts: Sequence[str], dates: Sequence[str] = (), numbers: Sequence[str] = ()
 ) -> DataFrame:
     """Read the named columns from every data line.
 
     ``problem`` is the first that applies of malformed, bad_date and bad_number. A missing value or
-    an absent column is null and no problem. A file with a malformed header yields nothing.
+    an absent column is null and no problem.
     """
     readers = dict.fromkeys(dates, csv_fields.to_day) | dict.fromkeys(numbers, csv_fields.to_number)
 
@@ -97,7 +109,7 @@ def parse_records(
         return any_of(F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in names)
 
     problem = (
-        F.when(F.col("fields").isNull(), "malformed")
+        _when_unsplit()
         .when(unreadable(dates), "bad_date")
         .when(unreadable(numbers), "bad_number")
     )
@@ -156,7 +168,7 @@ def parse_sheets(lines: DataFrame, headers: DataFrame) -> DataFrame:
     fields = _with_fields(lines, headers, ["productid", "type"], months.alias("months"))
     keyed = fields.withColumns({name: normalize(F.col(name)) for name in ("productid", "type")})
     problem = (
-        F.when(F.col("fields").isNull(), "malformed")
+        _when_unsplit()
         .when(F.col("productid").isNull(), "missing_product")
         .when(F.col("type").isNull() | ~F.col("type").isin(*MEASURES), "unknown_type")
     )
@@ -180,11 +192,10 @@ def sheet_values(sheets: DataFrame) -> DataFrame:
 
 
 def sheet_rejects(sheets: DataFrame, headers: DataFrame) -> DataFrame:
-    """List what parsed sheets could not give: lines, cells, month labels and whole headers."""
+    """List what parsed sheets could not give: lines, cells and month labels."""
 
-    def listed(rows: DataFrame, reason: str, *detail: Column) -> DataFrame:
-        details = (value.alias("detail") for value in detail)
-        return rows.select(*LINE_COLUMNS, F.lit(reason).alias("reason"), *details)
+    def listed(rows: DataFrame, reason: str, detail: Column) -> DataFrame:
+        return rows.select(*LINE_COLUMNS, F.lit(reason).alias("reason"), detail.alias("detail"))
 
     label = F.col("label")
     bad_cells = _cells(sheets).where(F.col("value").isNull())
@@ -195,6 +206,5 @@ def sheet_rejects(sheets: DataFrame, headers: DataFrame) -> DataFrame:
             rejected(sheets),
             listed(bad_cells, "bad_number", F.concat_ws(": ", "label", "text")),
             listed(bad_labels, "invalid_month", label),
-            listed(headers.where(F.col("names").isNull()), "malformed_header"),
         ]
     )

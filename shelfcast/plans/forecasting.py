@@ -5,18 +5,18 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
 from shelfcast.functions.dates import MONTHS_PER_YEAR
-from shelfcast.operators import backtesting
+from shelfcast.operators import backtesting, scoring
 from shelfcast.operators.backtesting import HOLDOUT, Run, Split, backtest
 from shelfcast.operators.baselines import MovingAverage, Naive, SeasonalNaive
 from shelfcast.operators.deliveries import HOSPITAL_SALES, hospital_series
-from shelfcast.operators.forecasters import Forecaster, drift_forecast
+from shelfcast.operators.forecasters import drift_forecast
 from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
 from shelfcast.session import run_together
 from shelfcast.sources.outputs import OutputFolder
@@ -41,6 +41,8 @@ __all__ = [
 ]
 
 BACKTEST_TABLES = ("predictions", "mape_by_product", "mape_by_horizon", "summary")
+DAMPED_DRIFT = Run("Damped Drift", drift_forecast, options={"weight": 0.5})
+
 _MAPE_COLUMNS = ("matched_rows", "mape", "usable_mape")
 
 
@@ -61,12 +63,12 @@ def publish_backtest(
     matches = materialize(matches)
     per_model = {
         "predictions": matches,
-        "mape_by_product": backtesting.mape_table(matches, *spec.keys),
-        "mape_by_horizon": backtesting.mape_table(matches, "horizon"),
+        "mape_by_product": scoring.mape_table(matches, *spec.keys),
+        "mape_by_horizon": scoring.mape_table(matches, "horizon"),
     }
     summary, *_ = run_together(
         matches.sparkSession,
-        partial(output.export_csv, "summary", backtesting.model_summary(matches, spec)),
+        partial(output.export_csv, "summary", scoring.model_summary(matches, spec)),
         *(partial(output.write_csv, name, df, ["model"]) for name, df in per_model.items()),
     )
     return PublishedBacktest(matches, summary)
@@ -139,18 +141,18 @@ def backtest_predictions(
 def mape_by_horizon(spark: SparkSession, data_dir: str, *, split: Split = HOLDOUT) -> DataFrame:
     """Show how each baseline's percentage error changes from one to twelve months ahead."""
     matches = backtest_predictions(spark, data_dir, split=split)
-    return backtesting.mape_table(matches, "horizon").select("model", "horizon", *_MAPE_COLUMNS)
+    return scoring.mape_table(matches, "horizon").select("model", "horizon", *_MAPE_COLUMNS)
 
 
 def mape_by_product(spark: SparkSession, data_dir: str, *, split: Split = HOLDOUT) -> DataFrame:
     """Show each baseline's percentage error for every product."""
     matches = backtest_predictions(spark, data_dir, split=split)
-    return backtesting.mape_table(matches, "productid").select("model", "productid", *_MAPE_COLUMNS)
+    return scoring.mape_table(matches, "productid").select("model", "productid", *_MAPE_COLUMNS)
 
 
 def weighted_accuracy(spark: SparkSession, data_dir: str, *, split: Split = HOLDOUT) -> DataFrame:
     """Score the baselines by MAE, RMSE, WAPE and bias, which zero actuals cannot blow up."""
-    return backtesting.error_table(backtest_predictions(spark, data_dir, split=split))
+    return scoring.error_table(backtest_predictions(spark, data_dir, split=split))
 
 
 def approx_error_quantiles(
@@ -158,7 +160,7 @@ def approx_error_quantiles(
 ) -> DataFrame:
     """Estimate each baseline's typical and worst percentage errors, which a mean hides."""
     matches = backtest_predictions(spark, data_dir, split=split)
-    return backtesting.error_percentiles(matches, "horizon")
+    return scoring.error_percentiles(matches, "horizon")
 
 
 def prior_year_validation(
@@ -167,7 +169,7 @@ def prior_year_validation(
     """Check per product whether the naive forecast was about as accurate a year earlier."""
     test = Run("Naive", Naive(), split)
     runs = [backtesting.validation_run(test), test]
-    mapes = {f"mape_{run.split.test_start.year}": backtesting.mape_of(run.model) for run in runs}
+    mapes = {f"mape_{run.split.test_start.year}": scoring.mape_of(run.model) for run in runs}
     return (
         backtest_ledger(spark, data_dir, runs)
         .groupBy("productid")
@@ -201,18 +203,15 @@ def custom_forecaster_backtest(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    forecaster: Forecaster = drift_forecast,
-    model: str = "Custom",
-    split: Split = HOLDOUT,
+    run: Run = DAMPED_DRIFT,
     horizon: int = MONTHS_PER_YEAR,
-    **options: Any,
 ) -> DataFrame:
     """Backtest a forecaster of your own, by default a damped drift, and list its predictions.
 
-    ``options`` are passed on to the forecaster. Writes the same tables as ``baseline_backtests``.
+    ``run`` holds the forecaster, the options to pass on to it, and the split. Writes the same
+    tables as ``baseline_backtests``.
     """
     output = OutputFolder.for_job(spark, "custom_forecaster_backtest", output_dir)
-    run = Run(model, forecaster, split, options)
     matches = backtest_ledger(spark, data_dir, [run], horizon)
     return publish_backtest(matches, output).matches.drop("model")
 

@@ -42,7 +42,8 @@ def scan_history_files(
 ) -> DataFrame:
     """Read the monthly history files against their declared columns; give each line's status.
 
-    Writes the good rows to ``history``, and the other lines with their text to ``quarantine``.
+    Writes the good rows to ``history``, and the other lines with their text to ``quarantine``. A
+    file with a malformed header has no data lines; all of it is quarantined.
     """
     output = OutputFolder.for_job(spark, "scan_history_files", output_dir)
     parsed = raw_files.parse_records(
@@ -57,7 +58,8 @@ def scan_history_files(
             lambda: output.write_parquet("history", raw_files.accepted(parsed)),
             lambda: output.write_parquet("quarantine", raw_files.rejected(parsed)),
         )
-    statuses = bad.select("line_id", "file_name", F.col("reason").alias("status"))
+    data_lines = bad.where(F.col("reason") != raw_files.MALFORMED_HEADER)
+    statuses = data_lines.select("line_id", "file_name", F.col("reason").alias("status"))
     return statuses.unionByName(good.withColumn("status", F.lit("ok")), allowMissingColumns=True)
 
 

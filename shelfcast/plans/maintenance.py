@@ -29,13 +29,15 @@ def upsert_parameter_files(
     """Merge revised and new products from raw files into the stored ``parameters``.
 
     Products are matched whatever their case and padding. Only a product's last line counts, and
-    only its present values overwrite. Lines that cannot be used go to ``quarantine``.
+    only its present values overwrite. Lines that cannot be used go to ``quarantine``, and rows of
+    the original table without a product to ``keyless_rows``.
     """
     output = OutputFolder.for_job(spark, "upsert_parameter_files", output_dir)
     table = StoredTable(output.subfolder("parameters"), ["productid"])
 
     def original() -> DataFrame:
         source = normalize_text(read_table(spark, data_dir, "product_parameters"), ["productid"])
+        output.write_parquet("keyless_rows", updates.missing_key_rows(source, table.keys))
         numbers = (F.col(name).cast("double") for name in PARAMETER_NUMBERS)
         return first_entries(source).select(*PARAMETER_TEXTS, *numbers)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -31,9 +30,6 @@ _CSV_FORMAT = {
 # Fields may hold line breaks, so each CSV file is read by one task and must stay modest.
 _CSV_ROWS_PER_FILE = 2_000_000
 
-# What a stored model or an interrupted write leaves in its folder.
-_SPARK_OUTPUT = re.compile(r"part-.*|.+=.*|_temporary|\.spark-staging.*|metadata|stages")
-
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -86,18 +82,19 @@ class OutputFolder:
 
     def write_model(self, name: str, model: PipelineModel) -> PipelineModel:
         """Store a fitted model and return it as loaded from there."""
-        model.write().overwrite().save(self._replaceable(name))
+        self._claim(name)
+        model.write().overwrite().save(self.path_of(name))
         return PipelineModel.load(self.path_of(name))
 
     def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
-        self._replaceable(name)
+        self._claim(name)
         return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
-    def _replaceable(self, name: str) -> str:
-        """Return the path to write to, making sure that nobody else's files would be lost."""
-        path = self.path_of(name)
-        leftovers = [] if self.has(name) else storage.list_names(self.spark, path)
-        if not all(map(_SPARK_OUTPUT.fullmatch, leftovers)):
-            raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")
+    def _claim(self, name: str) -> None:
+        """Record ``name`` as an output, so that nothing but an earlier output is ever replaced."""
+        path, record = self.path_of(name), self.path_of(f"_outputs/{name}")
+        if not storage.exists(self.spark, record):
+            if storage.exists(self.spark, path):
+                raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")
+            storage.touch(self.spark, record)
         logger.info("writing %s", path)
-        return path

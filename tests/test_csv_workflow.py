@@ -6,9 +6,9 @@ import pandas as pd
 import pytest
 
 from shelfcast import cli
-from shelfcast.operators.forecasters import drift_forecast
+from shelfcast.models.holt_winters import holt_winters_forecast
 from shelfcast.plans import files, forecasting, forecasting_sql, study
-from tests.support import assert_same_rows, month, run_sql
+from tests.support import assert_same_rows, month, run_sql, values_of
 
 
 @pytest.fixture(scope="module")
@@ -78,17 +78,24 @@ def test_the_command_line_stores_the_result(spark, small_dir, tmp_path, monkeypa
 
 
 def test_options_reach_nested_settings_and_functions():
-    options = cli.parse_options(
-        forecasting.custom_forecaster_backtest,
-        [
-            "split.train_end=2024-06-30",
-            "split.test_start=2024-07-01",
-            "forecaster=shelfcast.operators.forecasters:drift_forecast",
-            "weight=0.25",
-        ],
-    )
-    assert (options["split"].origin, options["split"].test_start) == (month(17), month(18))
-    assert (options["forecaster"], options["weight"]) == (drift_forecast, 0.25)
+    settings = [
+        "run.split.train_end=2024-06-30",
+        "run.split.test_start=2024-07-01",
+        "run.forecaster=shelfcast.models.holt_winters:holt_winters_forecast",
+        "run.options={}",
+    ]
+    run = cli.parse_options(forecasting.custom_forecaster_backtest, settings)["run"]
+    assert (run.split.origin, run.split.test_start) == (month(17), month(18))
+    assert (run.forecaster, run.options) == (holt_winters_forecast, {})
+
+
+@pytest.mark.parametrize(
+    ("action", "expected"), [("drop", [1, 2, 3, 4]), ("cap", [1, 2, 3, 4, 7, None])]
+)
+def test_outliers_in_a_file(spark, tmp_path, action, expected):
+    (tmp_path / "units.csv").write_text("units\n1\n2\n3\n4\n100\nNA\n")
+    treated = files.outliers_file(spark, tmp_path / "units.csv", tmp_path, action=action)
+    assert values_of(treated, "units", "line_no") == expected
 
 
 @pytest.mark.parametrize(

@@ -39,6 +39,14 @@ def test_a_metric_without_its_input_is_skipped_with_its_dependants(spark):
     assert added == ["year", "year_month_numeric", "annual_sales", "average_monthly_demand"]
 
 
+@pytest.mark.parametrize(("add_safety_stock", "expected"), [(False, 15), (True, 50)])
+def test_the_two_reorder_points(spark, add_safety_stock, expected):
+    parameters = {"lead_time_months": F.lit(3), "safety_stock_months": F.lit(2.0)}
+    panel = series_of(spark, a=[10] * 12).withColumns(parameters)
+    metrics = with_inventory_metrics(panel, add_safety_stock=add_safety_stock)
+    assert values_of(metrics, "reorder_point", "date")[-1] == expected
+
+
 def test_rolling_statistics_leave_out_the_current_month(spark):
     rolled = features.with_rolling_sales(series_of(spark, a=[10, 20, 30, 40]), [3])
     assert values_of(rolled, "sales_roll_mean_3", "date") == [None, 10, 15, 20]

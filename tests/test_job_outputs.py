@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfcast.columns import SchemaError
 from shelfcast.operators.backtesting import Split
@@ -121,13 +122,16 @@ def test_validation_fails_on_a_wrong_type(spark, odd_dir, tables, tmp_path):
 
 
 def test_parameter_files_report_what_they_leave_out(spark, tmp_path):
-    # Lines 4 and 5 are broken on purpose.
-    lines = export_lines("parameters", a='ProductID,Lead time months\np,1\np,1.0\np,two\n"p,3')
+    # Lines 4 to 6 are broken on purpose.
+    text = 'ProductID,Lead time months\np,1\np,1.0\np,two\n"p,3'
+    lines = export_lines("parameters", a=text, b='Product"ID\nq')
     data_dir = odd_tables.write_tables(tmp_path / "data", export_lines=lines)
     ingestion.clean_parameter_files(spark, data_dir, tmp_path)
     assert spark.read.parquet(str(tmp_path / "quarantine")).orderBy("line_id").collect() == [
         (4, "a", "p,two", "bad_number"),
         (5, "a", '"p,3', "malformed"),
+        (6, "b", 'Product"ID', "malformed_header"),
+        (7, "b", "q", "malformed_header"),
     ]
     assert csv_rows(tmp_path / "duplicates_dropped") == [{"file_name": "a", "duplicates": "1"}]
 
@@ -160,7 +164,7 @@ def test_sheet_loading_resumes_with_the_files_not_yet_loaded(
     for _ in range(2):
         months = ingestion.load_sheet_files(spark, odd_dir, tmp_path)
         assert_same_rows(months, run_sql(ingestion_sql.LOAD_SHEET_FILES, odd_dir))
-    _, second_load = sorted((tmp_path / "loaded_files").iterdir())
+    _, second_load = sorted(tmp_path.glob("loaded_files/*-changes"))
     loaded = values_of(spark.read.parquet(str(second_load)), "file_name")
     assert loaded == [f"sheet_{number}.csv" for number in range(3)]
 
@@ -200,11 +204,13 @@ def test_the_study_resumes_and_redoes_only_what_it_must(spark, tables, tmp_path,
         assert_same_rows(summary, run_sql(study_sql.FORECAST_STUDY, data_dir))
         return {name for name, time in commits().items() if time > before.get(name, -math.inf)}
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(study, "build_features", stop)
+    def failing_features(metrics):
+        return metrics.selectExpr("CAST(raise_error('stopped') AS int) AS feature")
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(study, "build_features", failing_features)
         study.forecast_study(spark, data_dir, tmp_path)
     # Made up: what a write that was cut off might leave behind.
-    (tmp_path / "features").mkdir()
     (tmp_path / "features" / "part-00000.parquet").write_text("half a file")
     assert tables_written_by_a_run() == {"features"}
     assert len(spark.read.parquet(str(tmp_path / "features")).columns) == 43

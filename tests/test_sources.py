@@ -56,12 +56,11 @@ def test_writing_again_replaces_the_earlier_output(spark, output):
     assert output.export_csv("table", pairs(spark, c=3)).collect() == [("c", 3)]
 
 
-def test_other_files_are_never_replaced(spark, output, tmp_path):
-    (tmp_path / "notes").mkdir()
-    (tmp_path / "notes" / "keep.txt").write_text("mine")
+def test_somebody_elses_table_is_never_replaced(spark, output, tmp_path):
+    pairs(spark, theirs=1).write.parquet(str(tmp_path / "table"))
     with pytest.raises(FileExistsError):
-        output.write_parquet("notes", pairs(spark, a=1))
-    assert (tmp_path / "notes" / "keep.txt").exists()
+        output.write_parquet("table", pairs(spark, ours=2))
+    assert output.read_parquet("table").collect() == [("theirs", 1)]
 
 
 def test_read_csv_infers_types_and_knows_missing_tokens(spark, tmp_path):
