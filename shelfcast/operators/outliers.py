@@ -74,11 +74,11 @@ def estimate_fences(
 ) -> DataFrame:
     """Estimate each group's quartiles and fences, and count its ``rows`` and ``outliers`` exactly.
 
-    An estimate depends on the order in which sketches are merged. The estimates are therefore
-    stored, so that a retried task counts against the same fences as all the others.
+    The values are stored because they are read twice. So are the estimates, because they depend on
+    the order in which sketches are merged, and a retried task must count against the same fences.
     """
     keys = list(groups.keys)
-    values = nan_to_null(df.select(*keys, value)).dropna()
+    values = materialize(nan_to_null(df.select(*keys, value)).dropna())
     quartiles = F.percentile_approx(column(value).cast("double"), QUARTILES, _QUARTILE_ACCURACY)
     lower, upper = fences(F.col("q1"), F.col("q3"), factor)
     estimates = (

@@ -125,5 +125,12 @@ def with_group_total(
     A group without values totals 0, and rows with a null key have no total. A window would do the
     same, but would gather a whole group in one task.
     """
-    totals = df.groupBy(*groups.keys).agg(or_zero(F.sum(value)).alias(total))
-    return spread_join(df, totals, on=groups, spread_by=spread_by).select(*df.columns, total)
+    keys = list(groups.keys)
+    has_key = all_of(F.col(key).isNotNull() for key in keys)
+    rows, totals = df, df.groupBy(*keys).agg(F.when(has_key, or_zero(F.sum(value))).alias(total))
+    if groups:
+        rows, totals, keys = groups.scatter(df, spread_by), groups.replicate(totals), [*keys, _SALT]
+    # Joining on a struct keeps Spark from filtering null keys out of one side only. Both sides then
+    # have the same input, whose shuffles run once.
+    group = F.struct(*keys).alias("_group")
+    return rows.select("*", group).join(totals.select(group, total), "_group").drop("_group", _SALT)

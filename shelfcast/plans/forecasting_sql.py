@@ -86,7 +86,7 @@ matches AS (
       ON past.productid = target.productid AND {plus_months("past.date", "12")} = target.date
     WHERE origin >= DATE '2023-12-01' AND horizon BETWEEN 1 AND 12)
 SELECT model, horizon, count(*) AS scored_rows, avg(abs(actual_sales - predicted_sales)) AS mae,
-       {USABLE_MAPE} AS mape
+       100 * avg(abs(actual_sales - predicted_sales) / abs(actual_sales)) AS mape
 FROM matches WHERE predicted_sales IS NOT NULL AND actual_sales <> 0 GROUP BY model, horizon"""
 
 CUSTOM_FORECASTER_BACKTEST = f"""

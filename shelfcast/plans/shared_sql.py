@@ -115,11 +115,12 @@ hospital_series AS (
     SELECT productid, hospital_id, date, sum(quantity)::DOUBLE AS units FROM placed
     WHERE hospital_id IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL)"""
 
-MAPE = """
-CASE WHEN count(actual_sales) = count(actual_sales + predicted_sales)
-     THEN 100 * avg(abs(actual_sales - predicted_sales) / greatest(abs(actual_sales), 1e-8)) END"""
+_MEAN_ERROR = "100 * avg(abs(actual_sales - predicted_sales) / greatest(abs(actual_sales), 1e-8))"
 
-USABLE_MAPE = "100 * avg(abs(actual_sales - predicted_sales) / nullif(abs(actual_sales), 0))"
+MAPE = f"""
+CASE WHEN count(actual_sales) = count(actual_sales + predicted_sales) THEN {_MEAN_ERROR} END"""
+
+USABLE_MAPE = f"{_MEAN_ERROR} FILTER (actual_sales <> 0)"
 
 
 def forecasts(name: str, training: str = "true") -> str:

@@ -7,10 +7,13 @@ import re
 import pytest
 
 from shelfcast.cli import available_jobs
+from shelfcast.operators.backtesting import backtest, standard_runs
 from shelfcast.operators.features import build_features
 from shelfcast.operators.metrics import with_inventory_metrics
 from shelfcast.operators.series import in_series_order
-from shelfcast.sources.tables import read_panel
+from shelfcast.sources.bucketed import save_bucketed
+from shelfcast.sources.tables import read_panel, read_parameters, read_series
+from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("uncoalesced")
 
@@ -79,3 +82,19 @@ def test_sorting_the_feature_table_takes_no_shuffle_of_the_features(spark, small
     table = in_series_order(panel, lambda rows: build_features(with_inventory_metrics(rows)))
     tree = plan_of(table).split("\n\n")[0]
     assert tree.index("Exchange") > tree.rindex("Window")
+
+
+def test_group_totals_drop_the_resends_only_once(spark, small_dir, plan_of):
+    totals = available_jobs()["group_total"](spark, small_dir)
+    totals.collect()
+    assert "ReusedExchange" in plan_of(totals)
+
+
+def test_bucketed_series_need_no_shuffle(spark, small_dir, plan_of, tmp_path):
+    series, parameters = (
+        save_bucketed(read(spark, small_dir), name, tmp_path / name, buckets=4)
+        for name, read in {"series": read_series, "parameters": read_parameters}.items()
+    )
+    table = build_features(with_inventory_metrics(series.join(parameters, "productid", "left")))
+    assert count("Exchange", plan_of(table) + plan_of(backtest(series, standard_runs()))) == 0
+    assert_same_rows(table, build_features(with_inventory_metrics(read_panel(spark, small_dir))))
