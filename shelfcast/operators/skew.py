@@ -6,8 +6,8 @@ side is usually an aggregate, so heavy keys are found first and then salted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from shelfcast.columns import require_schema
 from shelfcast.functions.numbers import all_of, or_zero
 from shelfcast.session import shuffle_partitions, small_table
 
-# A key is heavy if it has more rows than this session setting allows.
+# A key is heavy if it has more rows than this session setting, and than half an average task.
 HEAVY_ROWS_SETTING = "spark.shelfcast.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 
@@ -39,32 +39,35 @@ class HeavyKeys:
     """
 
     keys: Sequence[str]
-    shards: Sequence[tuple[int, int]] = ()
+    shards: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], fan_out: int = 1) -> HeavyKeys:
-        """Count rows per key, in one job that reads only the key columns.
+        """Count the rows per key, reading only the key columns.
 
         ``fan_out`` is the number of rows that each one will later be turned into.
         """
         spark = df.sparkSession
-        heavy_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS))) / fan_out
-        tasks = F.least(F.ceil(F.col("count") / heavy_rows), F.lit(shuffle_partitions(spark)))
-        counts = df.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count()
-        heaviest = counts.where(F.col("count") > heavy_rows).orderBy(F.desc("count"))
-        return cls(keys, heaviest.select(_KEY_HASH, tasks * _SHARDS_PER_TASK).take(MAX_HEAVY_KEYS))
+        least = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS))) / fan_out
+        counts = df.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > least)
+        largest = counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
+        if not largest:
+            return cls(keys)
+        rows_per_task = df.count() / shuffle_partitions(spark)
+        tasks = {key_hash: rows / rows_per_task for key_hash, rows in largest}
+        return cls(keys, {key: int(n * _SHARDS_PER_TASK) for key, n in tasks.items() if n > 0.5})
 
     def __bool__(self) -> bool:
         return bool(self.shards)
 
     def __or__(self, other: HeavyKeys) -> HeavyKeys:
-        """Return the keys that are heavy in either table, each with its larger number of shards."""
-        return HeavyKeys(self.keys, list(dict(sorted([*self.shards, *other.shards])).items()))
+        """Return the keys that are heavy in either of two tables."""
+        return HeavyKeys(self.keys, {**self.shards, **other.shards})
 
     @property
     def is_heavy(self) -> Column:
         """True for the rows of the heavy keys, and false for all others."""
-        return F.xxhash64(*self.keys).isin([key_hash for key_hash, _ in self.shards])
+        return F.xxhash64(*self.keys).isin(list(self.shards))
 
     def scatter(self, df: DataFrame, by: str) -> DataFrame:
         """Salt each row by its own ``by`` value, so that a retried task salts it the same way."""
@@ -77,7 +80,8 @@ class HeavyKeys:
         return self._with_shards(df).withColumn(_SALT, salts).drop(_SHARDS)
 
     def _with_shards(self, df: DataFrame) -> DataFrame:
-        listed = small_table(df.sparkSession, self.shards, f"{_KEY_HASH} bigint, {_SHARDS} int")
+        schema = f"{_KEY_HASH} bigint, {_SHARDS} int"
+        listed = small_table(df.sparkSession, self.shards.items(), schema)
         hashed = df.withColumn(_KEY_HASH, F.xxhash64(*self.keys))
         tagged = hashed.join(F.broadcast(listed), _KEY_HASH, "left")
         return tagged.fillna(1, [_SHARDS]).drop(_KEY_HASH)

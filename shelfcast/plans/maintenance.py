@@ -89,7 +89,7 @@ def refresh_inventory_metrics(
     """Bring the stored twelve-month ``metrics`` up to date, and list the months that changed.
 
     Only products with a new update are recomputed, yet the stored table ends up equal to a full
-    rebuild. ``outcome`` is added, removed or changed.
+    rebuild. ``outcome`` is added, removed or changed. Each run's rows are kept in ``refreshes``.
     """
     output = OutputFolder.for_job(spark, "refresh_inventory_metrics", output_dir)
     metrics = StoredTable(output.subfolder("metrics"), updates.MONTH_KEY)
@@ -97,7 +97,9 @@ def refresh_inventory_metrics(
         lambda: updates.with_yearly_metrics(_ledger_months(spark, data_dir))
     )
     winners = updates.winning_updates(read_table(spark, data_dir, "month_updates"), stored)
-    refreshed = output.write_parquet("last_refresh", updates.refreshed_months(stored, winners))
+    refreshed = output.write_parquet(
+        f"refreshes/version={metrics.next_version()}", updates.refreshed_months(stored, winners)
+    )
     metrics.upsert(refreshed.drop("outcome"))
     changes = refreshed.dropna(subset=["outcome"])
     return changes.select(*metrics.keys, "outcome", *updates.YEARLY_METRICS)

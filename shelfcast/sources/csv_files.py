@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import column, other_columns
 from shelfcast.functions import csv_fields
 from shelfcast.functions.text import clean_column_name
-from shelfcast.storage import materialize
+from shelfcast.storage import is_complete, materialize
 
 _DOUBLE = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 
@@ -44,9 +44,12 @@ def read_csv_text(
     """Read CSV files with a header as text columns, in which tokens such as ``NA`` are null.
 
     ``position`` names a first column that numbers the rows. Set ``multi_line`` if quoted fields
-    hold line breaks; Spark then cannot split a file between tasks.
+    hold line breaks; Spark then cannot split a file between tasks. Files with different headers
+    and lines of the wrong length fail the job: ``operators.raw_files`` is for those.
     """
-    scan = spark.read.csv(str(path), header=True, escape='"', multiLine=multi_line)
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    # A job's own output may hold line breaks, and its files are small enough to be read whole.
+    scan = reader.csv(str(path), multiLine=multi_line or is_complete(spark, path))
     fields = scan.withColumns({name: csv_fields.present(column(name)) for name in scan.columns})
     return number_rows(fields, position) if position and position not in scan.columns else fields
 
@@ -109,7 +112,8 @@ def read_csv(
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read raw files named ``<kind>_<anything>`` as a table with one row per line of text."""
-    file_name = F.col("_metadata.file_name")
+    # Spark gives the name as part of a URI, in which a plus is not a space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(str(folder), lineSep="\n").select(
         file_name.alias("file_name"),
         F.substring_index(file_name, "_", 1).alias("kind"),

@@ -34,7 +34,8 @@ def read_feed(
 ) -> DataFrame:
     """Stream ``<name>.parquet`` with its declared schema. A folder may gain files between runs."""
     path = storage.join_path(data_dir, f"{name}.parquet")
-    reader = spark.readStream.schema(declared_schema(name))
+    # By default, Spark ignores a new file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.schema(declared_schema(name)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if storage.is_file(spark, path):

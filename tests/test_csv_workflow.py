@@ -36,8 +36,9 @@ def csv_dir(tmp_path_factory):
         ),
         "financial_plan": products.assign(**plans, Price_PLN_per_unit=9.99),
     }
+    as_excel_does = {"index": False, "lineterminator": "\r\n", "encoding": "utf-8-sig"}
     for name, table in tables.items():
-        table.to_csv(folder / f"{name}.csv", index=False, lineterminator="\r\n")
+        table.to_csv(folder / f"{name}.csv", **as_excel_does)
     return folder
 
 
@@ -69,6 +70,13 @@ def test_file_by_file_equals_the_study(spark, csv_dir, tmp_path):
     assert_same_rows(features, spark.read.parquet(str(tmp_path / "study" / "features")))
 
 
+def test_line_breaks_survive_from_step_to_step(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('Note,Units\n"two\nlines",1\n')
+    files.clean_file(spark, tmp_path / "notes.csv", tmp_path, multi_line=True)
+    pruned = files.prune_file(spark, tmp_path / "clean", tmp_path, columns=["units"])
+    assert values_of(pruned, "note") == ["two\nlines"]
+
+
 def test_the_command_line_stores_the_result(spark, small_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "create_session", lambda: spark)
     cli.main(["forecast_moving_average", small_dir, str(tmp_path), "horizon=2", "--show", "1"])

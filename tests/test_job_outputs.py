@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -30,7 +31,7 @@ from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import PANEL_SOURCES
 from shelfcast.sources.stored import StoredTable
 from tests import odd_tables
-from tests.support import assert_same_rows, csv_rows, run_sql, values_of
+from tests.support import assert_same_rows, csv_rows, month, run_sql, values_of
 
 
 def stop(*_):
@@ -71,6 +72,31 @@ def test_dropped_rows_are_reported(spark, odd_dir, tables, tmp_path, job, table)
     assert dropped == len(tables[table]) - kept > 0
 
 
+def test_capped_values_are_counted(spark, odd_dir, tmp_path):
+    capped = cleaning.iqr_cap(spark, odd_dir, tmp_path)
+    report = csv_rows(tmp_path / "values_capped")
+    assert [row["column_name"] for row in report] == ["quantity", "sales_value"]
+    for row in report:
+        assert int(row["values_capped"]) == capped.where(f"{row['column_name']}_capped").count()
+
+
+def test_repeated_months_are_reported(spark, tmp_path):
+    ledger = [(1, "p", month(0)), (2, "p", month(0).replace(day=9)), (3, "p", month(1))]
+    data_dir = odd_tables.write_tables(tmp_path / "data", product_months=ledger)
+    features.densify_months(spark, data_dir, tmp_path)
+    repeated = csv_rows(tmp_path / "repeated_months")
+    assert repeated == [{"productid": "p", "date": "2023-01-01", "rows": "2"}]
+
+
+def test_metrics_do_without_absent_columns(spark, odd_dir, tmp_path):
+    absent = {"product_months": "inventory_level", "product_parameters": "lead_time_months"}
+    for table, name in absent.items():
+        narrower = spark.read.parquet(f"{odd_dir}/{table}.parquet").drop(name)
+        narrower.write.parquet(str(tmp_path / f"{table}.parquet"))
+    metrics = features.inventory_metrics(spark, tmp_path, tmp_path)
+    assert metrics.columns[5:] == ["monthly_revenue", "annual_sales", "average_monthly_demand"]
+
+
 def test_the_panel_is_the_merged_table_without_two_names(spark, odd_dir, tmp_path):
     panel.build_panel(spark, odd_dir, tmp_path)
     merged, final = spark.read.parquet(str(tmp_path / "merged")), csv_rows(tmp_path / "panel")
@@ -106,12 +132,27 @@ def test_backtests_write_thirteen_outputs_and_replace_them(spark, odd_dir, tmp_p
     assert "productid" in csv_rows(tmp_path / "mape_by_product" / "model=Naive")[0]
 
 
+def test_a_custom_backtest_delivers_every_mape_table(spark, odd_dir, tmp_path):
+    matches = forecasting.custom_forecaster_backtest(spark, odd_dir, tmp_path).count()
+    model = "model=Damped Drift"
+    for table in ("summary", f"mape_by_horizon/{model}", f"mape_by_product/{model}"):
+        assert sum(int(row["matched_rows"]) for row in csv_rows(tmp_path / table)) == matches
+
+
 def test_deliveries_without_product_or_time_are_quarantined(spark, odd_dir, tables, tmp_path):
     deliveries.monthly_demand(spark, odd_dir, tmp_path)
     expected = sorted(row[0] for row in tables["deliveries"] if row[1] is None or row[3] is None)
     assert values_of(spark.read.parquet(str(tmp_path / "quarantine")), "delivery_id") == expected
 
 
+def test_violations_are_counted_per_table_and_rule(spark, odd_dir, tmp_path):
+    violations = profiling.validate_sources(spark, odd_dir, tmp_path).collect()
+    counts = csv_rows(tmp_path / "violation_counts")
+    reported = {(row["table_name"], row["rule"]): int(row["violations"]) for row in counts}
+    assert reported == Counter((row.table_name, row.rule) for row in violations)
+    assert len({rule for _, rule in reported}) == 8
+
+
 def test_validation_fails_on_a_wrong_type(spark, odd_dir, tables, tmp_path):
     odd_tables.write_tables(tmp_path, **{name: tables[name] for name in PANEL_SOURCES[1:]})
     sheet = spark.read.parquet(f"{odd_dir}/sales_train.parquet")

@@ -77,6 +77,15 @@ def test_read_csv_infers_types_and_knows_missing_tokens(spark, tmp_path):
         read_csv(spark, path, {"word": "double"}).collect()
 
 
+@pytest.mark.parametrize("other", ["b,a\n2,1\n", "a,b\n1,2,3\n"])
+def test_read_csv_fails_rather_than_shift_columns(spark, tmp_path, other):
+    # The second file is wrong on purpose.
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text(other)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, tmp_path).collect()
+
+
 def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, set_conf):
     for name, numbers in {"a": range(1, 50), "b": range(50, 3000), "c": range(3000, 3500)}.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(["number", *map(str, numbers)]))
@@ -88,10 +97,10 @@ def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, set_conf):
 def test_raw_files_are_read_line_by_line(spark, tmp_path):
     folder = tmp_path / "export_lines.csv"
     folder.mkdir()
-    (folder / "sheet_1.csv").write_bytes(b"a,b\r\n\n1,2\n")
-    assert read_table(spark, str(tmp_path), "export_lines").orderBy("line_id").collect() == [
-        (n, "sheet_1.csv", "sheet", line) for n, line in enumerate(["a,b\r", "", "1,2"], 1)
-    ]
+    (folder / "sheet_1 +ż.csv").write_bytes(b"a,b\r\n\n1,2\n")
+    lines = read_table(spark, str(tmp_path), "export_lines").orderBy("line_id").collect()
+    texts = enumerate(["a,b\r", "", "1,2"], start=1)
+    assert lines == [(number, "sheet_1 +ż.csv", "sheet", text) for number, text in texts]
     with pytest.raises(FileNotFoundError, match="deliveries"):
         read_table(spark, str(tmp_path), "deliveries")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -47,6 +49,8 @@ def test_a_stream_resumes_after_a_stop(spark, tmp_path, monkeypatch, job, sql, f
         job(spark, data_dir, tmp_path, files_per_batch=1)
 
     deliver(2)
+    # A file that was copied in may keep a time from long ago.
+    os.utime(folder / "2.parquet", (1e9, 1e9))
     result = job(spark, data_dir, tmp_path, files_per_batch=1)
     assert result.dtypes == before_any_file.dtypes
     assert_same_rows(result, run_sql(sql, data_dir))
