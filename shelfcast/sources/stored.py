@@ -24,10 +24,11 @@ class StoredTable:
     Superseded folders are left in place. Keys must not be null, and one job writes at a time.
     """
 
-    def __init__(self, folder: OutputFolder, keys: Sequence[str], compact_after: int = 16):
+    compact_after = 16
+
+    def __init__(self, folder: OutputFolder, keys: Sequence[str]):
         self.folder = folder
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def exists(self, before: int | None = None) -> bool:
         """Tell whether anything has been committed, or had been ``before`` a version."""

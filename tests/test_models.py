@@ -202,8 +202,16 @@ def test_models_cope_with_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
-def test_a_product_without_history_or_parameters_is_still_forecast(spark, tmp_path):
-    ledger = [(1, "new", month(23), 8.0)]
+@pytest.mark.parametrize("first_month", [23, 0], ids=["one month", "never varying"])
+def test_a_product_that_teaches_nothing_is_still_forecast(spark, tmp_path, first_month):
+    ledger = [(n, "only", month(n), 8.0) for n in range(first_month, 24)]
     data_dir = odd_tables.write_tables(tmp_path, product_months=ledger, product_parameters=[])
     forecast = modelling.learned_demand_forecast(spark, data_dir)
     assert values_of(forecast, "predicted_sales") == pytest.approx([8] * 12)
+
+
+def test_the_pooled_model_copes_with_features_that_repeat_each_other(spark, tmp_path):
+    ledger = [(n, "line", month(n), 10.0 + n, 5.0) for n in range(36)]
+    data_dir = odd_tables.write_tables(tmp_path, product_months=ledger)
+    forecast = modelling.pooled_linear_forecast(spark, data_dir)
+    assert values_of(forecast, "predicted_sales") == pytest.approx(range(34, 46), abs=1e-3)

@@ -106,7 +106,8 @@ def test_raw_files_are_read_line_by_line(spark, tmp_path):
 
 
 def test_stored_table_keeps_the_newest_row_through_compaction(spark, output):
-    table, expected = StoredTable(output, ["key"], compact_after=3), {"a": 0, "z": 0}
+    table, expected = StoredTable(output, ["key"]), {"a": 0, "z": 0}
+    table.compact_after = 3
     table.replace(pairs(spark, **expected))
     for changes in ({"a": 1}, {"b": 2, "a": None}, {"b": 3}, {"c": 4}, {}):
         table.upsert(pairs(spark, **changes))

@@ -24,6 +24,7 @@ STREAMS = [
 
 @pytest.mark.parametrize(("job", "sql", "feed"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_a_stream_resumes_after_a_stop(spark, tmp_path, monkeypatch, job, sql, feed):
+    monkeypatch.setattr(StoredTable, "compact_after", 2)
     tables = odd_tables.generate(seed=2)
     rows, folder = tables.pop(feed), tmp_path / "data" / f"{feed}.parquet"
     data_dir = odd_tables.write_tables(folder.parent, **tables)
