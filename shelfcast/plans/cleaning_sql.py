@@ -3,12 +3,12 @@
 from shelfcast.plans.shared_sql import (
     CLEAN_TABLES,
     MEASURES,
-    PARAMETER_NUMBERS,
     SOURCE_COLUMNS,
     clean_table,
     each,
     present,
 )
+from shelfcast.sources.schemas import LEDGER_MEASURES, PARAMETER_NUMBERS
 
 CLEAN_SALES_SHEET = f"WITH {clean_table('sales_train')} SELECT * FROM sales_train_clean"
 
@@ -41,10 +41,7 @@ SELECT delivery_id, coalesce(productid, 'unknown') AS productid,
        coalesce(sales_value, (SELECT median(sales_value) FROM feed)) AS sales_value
 FROM feed"""
 
-_MEAN_FILLED = each(
-    "coalesce(@, (SELECT avg(@) FROM ledger)) AS @",
-    ["sales_units", "inventory_level", "price_pln_per_unit"],
-)
+_MEAN_FILLED = each("coalesce(@, (SELECT avg(@) FROM ledger)) AS @", LEDGER_MEASURES)
 
 IMPUTE_MEAN = f"""
 WITH ledger AS (SELECT row_id, productid, date, {MEASURES} FROM product_months)

@@ -1,6 +1,9 @@
 """What the jobs on raw CSV exports return, in DuckDB SQL."""
 
-from shelfcast.plans.shared_sql import PARAMETER_NUMBERS, each, normalized, stripped
+from collections.abc import Sequence
+
+from shelfcast.plans.shared_sql import each, normalized, stripped
+from shelfcast.sources.schemas import PARAMETER_NUMBERS
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 _NUMBER = r"'-?[0-9]+(\.[0-9]+)?'"
@@ -34,14 +37,14 @@ named_cells AS (
     SELECT * FROM cells QUALIFY position = min(position) OVER (PARTITION BY file_name, name))"""
 
 
-def _lines_of(kind: str, names: list[str]) -> str:
+def _lines_of(kind: str, names: Sequence[str]) -> str:
     return f"""
 SELECT line_id, file_name, malformed, {each("max(text) FILTER (name = '@') AS @", names)}
 FROM data_lines LEFT JOIN named_cells USING (line_id, file_name, kind)
 WHERE kind = '{kind}' GROUP BY line_id, file_name, malformed"""
 
 
-def _all_numbers(names: list[str]) -> str:
+def _all_numbers(names: Sequence[str]) -> str:
     return "(" + each(f"coalesce(regexp_full_match(@, {_NUMBER}), true)", names, " AND ") + ")"
 
 

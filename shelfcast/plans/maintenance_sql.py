@@ -3,13 +3,13 @@
 from shelfcast.plans.ingestion_sql import PARAMETER_LINES
 from shelfcast.plans.shared_sql import (
     LATEST_UPDATES,
-    PARAMETER_NUMBERS,
     SERIES,
     YEARLY_METRICS,
     each,
     normalized,
     present,
 )
+from shelfcast.sources.schemas import PARAMETER_NUMBERS
 
 _VALUES = ["product_name", *PARAMETER_NUMBERS]
 _DIFFERS = each("coalesce(change.@, target.@) IS DISTINCT FROM target.@", _VALUES, " OR ")

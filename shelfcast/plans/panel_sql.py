@@ -3,12 +3,12 @@
 from shelfcast.plans.shared_sql import (
     CLEAN_TABLES,
     MEASURES,
-    PARAMETER_NUMBERS,
     PLAN_FIGURES,
     each,
     normalized,
     present,
 )
+from shelfcast.sources.schemas import PARAMETER_NUMBERS
 
 
 def _merged(sheets: list[str], parameters: str, plan: str) -> str:

@@ -47,7 +47,7 @@ def duplicate_count(
 
 
 def approx_profile(spark: SparkSession, data_dir: str, *, table: str = "deliveries") -> DataFrame:
-    """Estimate the distinct values per column of a large table, in one pass without a shuffle."""
+    """Estimate the distinct values per column of a large table, shuffling only sketches."""
     return estimate_distinct(read_table(spark, data_dir, table))
 
 

@@ -6,17 +6,14 @@ expect each source table as a view under its own name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from shelfcast.sources.schemas import LEDGER_MEASURES, PARAMETER_NUMBERS
+
 SHEET_MONTHS = {
     "sales_train": [f"m{year}{month:02d}" for year in (2023, 2024) for month in range(1, 13)],
     "sales_test": [f"m2025{month:02d}" for month in range(1, 13)],
 }
-PARAMETER_NUMBERS = [
-    "storage_cost_pln_per_unit_month",
-    "shelf_life_months",
-    "lead_time_months",
-    "safety_stock_months",
-    "price_pln_per_unit",
-]
 PLAN_FIGURES = [f"plan_{year}_{unit}" for unit in ("units", "pln") for year in (2023, 2024, 2025)]
 
 # The text and the numeric columns of the four tables from which the panel is built.
@@ -28,7 +25,7 @@ SOURCE_COLUMNS = {
 }
 
 
-def each(template: str, names: list[str], separator: str = ", ") -> str:
+def each(template: str, names: Sequence[str], separator: str = ", ") -> str:
     """Repeat ``template`` for every name, which takes the place of ``@``."""
     return separator.join(template.replace("@", name) for name in names)
 
@@ -76,7 +73,7 @@ def clean_table(name: str) -> str:
 
 CLEAN_TABLES = ",".join(map(clean_table, SOURCE_COLUMNS))
 
-MEASURES = each(present("@") + " AS @", ["sales_units", "inventory_level", "price_pln_per_unit"])
+MEASURES = each(present("@") + " AS @", LEDGER_MEASURES)
 
 SERIES = f"""
 series AS (
