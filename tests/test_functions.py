@@ -83,7 +83,7 @@ def test_month_labels(apply):
     assert dates.shift_month(datetime.date(2024, 1, 31), -2) == datetime.date(2023, 11, 1)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text(alphabet='ab ,"é😀\\'), min_size=2, max_size=5), max_size=30))
 def test_split_fields_undoes_the_csv_writer(apply, records):
     written = io.StringIO()

@@ -66,7 +66,7 @@ def test_exact_quantiles(spark, values):
     assert quantiles_of(spark, [*values, None, math.nan]) == expected
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.floats(-1e12, 1e12), min_size=1, max_size=60))
 def test_exact_quantiles_of_any_values(spark, values):
     assert quantiles_of(spark, values) == pytest.approx(np.quantile(values, PROBABILITIES))

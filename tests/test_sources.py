@@ -34,7 +34,7 @@ def failing(df):
     return df.repartition(1).withColumn("value", F.raise_error(F.lit("stopped")).cast("int"))
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text(alphabet='a ,"\\\r\n\t#\0😀') | st.text(), max_size=40))
 @example(["", None, " ", "NA", "null", '""', '"\0', "\r", "\r\n", "\\", "#", "x" * 100_000])
 def test_csv_export_returns_text_unchanged(spark, texts):
