@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import MONTHS_PER_YEAR
 from shelfcast.functions.numbers import add_up
-from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
+from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, per_series
 
 MONTH_COLUMNS = tuple(f"month_{month:02d}" for month in range(1, MONTHS_PER_YEAR + 1))
 SEED = 7
@@ -25,7 +25,7 @@ def demand_profiles(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> Data
     A series that lacks a calendar month, or whose twelve means are equal, has no shape.
     """
     months = [F.col(name) for name in MONTH_COLUMNS]
-    means = series.groupBy(*spec.keys).agg(
+    means = per_series(series, spec).agg(
         *(
             F.avg(F.when(F.month(spec.date) == number, F.col(spec.target))).alias(name)
             for number, name in enumerate(MONTH_COLUMNS, start=1)

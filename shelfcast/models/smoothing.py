@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import months_apart
 from shelfcast.operators.scoring import first_of_the_best
-from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
+from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, per_series
 
 ALPHAS = tuple(tenths / 10 for tenths in range(1, 10))
 MIN_OBSERVATIONS = 3
@@ -38,8 +38,7 @@ def simple_smoothing(
     expression over one series at a time.
     """
     histories = (
-        series.dropna(subset=[spec.target])
-        .groupBy(*spec.keys)
+        per_series(series.dropna(subset=[spec.target]), spec)
         .agg(spec.by_date(F.col(spec.target).cast("double")).alias("values"))
         .withColumn("observations", F.size("values").cast("long"))
         .where(F.col("observations") >= MIN_OBSERVATIONS)

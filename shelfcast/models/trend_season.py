@@ -7,7 +7,6 @@ three-by-three system is solved by Cramer's rule in ordinary column expressions.
 from __future__ import annotations
 
 import datetime
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import MONTHS_PER_YEAR, months_apart, yearly_wave
 from shelfcast.functions.numbers import add_up
-from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
+from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, per_series
 
 MIN_OBSERVATIONS = MONTHS_PER_YEAR
 
@@ -25,8 +24,8 @@ def _terms(spec: SeriesSpec, start: datetime.date) -> dict[str, Column]:
     return {"trend": months_apart(date, F.lit(start)), **yearly_wave(date)}
 
 
-def _determinant(rows: Sequence[Sequence[Column]]) -> Column:
-    (a, b, c), (d, e, f), (g, h, i) = rows
+def _determinant(rows: Sequence[Column]) -> Column:
+    a, b, c, d, e, f, g, h, i = (row[index] for row in rows for index in range(3))
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
@@ -36,33 +35,28 @@ def fit(train: DataFrame, start: datetime.date, spec: SeriesSpec = PRODUCT_SALES
     The trend is in units per calendar month since ``start``.
     """
     terms, sales = _terms(spec, start), spec.target
-    names = [*terms, sales]
-    moments = (
-        train.dropna(subset=[sales])
-        .withColumns(terms)
-        .groupBy(*spec.keys)
-        .agg(
-            F.count("*").alias("observations"),
-            *(F.avg(name).alias(f"mean_{name}") for name in names),
-            *(
-                F.covar_pop(left, right).alias(f"cov_{left}_{right}")
-                for left, right in itertools.combinations_with_replacement(names, 2)
-            ),
-        )
-        .where(F.col("observations") >= MIN_OBSERVATIONS)
-    )
+    values = {**terms, sales: F.col(sales)}
 
-    def covariances(name: str) -> list[Column]:
-        return [F.col("_".join(["cov", *sorted([name, term], key=names.index)])) for term in terms]
+    def covariances(name: str) -> Column:
+        return F.array(*(F.covar_pop(values[name], term) for term in terms.values()))
 
     def determinant(sales_in_place_of: str | None = None) -> Column:
-        return _determinant([covariances(sales if t == sales_in_place_of else t) for t in terms])
+        rows = (sales if term == sales_in_place_of else term for term in terms)
+        return _determinant([F.col(f"cov_{name}") for name in rows])
 
-    solved = moments.withColumn("divisor", determinant()).withColumns(
-        {term: F.try_divide(determinant(term), "divisor") for term in terms}
-    )
     intercept = F.col(f"mean_{sales}") - add_up(F.col(t) * F.col(f"mean_{t}") for t in terms)
-    return solved.select(*spec.keys, intercept.alias("intercept"), *terms)
+    return (
+        per_series(train.dropna(subset=[sales]), spec)
+        .agg(
+            F.count("*").alias("observations"),
+            *(F.avg(value).alias(f"mean_{name}") for name, value in values.items()),
+            *(covariances(name).alias(f"cov_{name}") for name in values),
+        )
+        .where(F.col("observations") >= MIN_OBSERVATIONS)
+        .withColumn("divisor", determinant())
+        .withColumns({term: F.try_divide(determinant(term), "divisor") for term in terms})
+        .select(*spec.keys, intercept.alias("intercept"), *terms)
+    )
 
 
 def fitted_value(start: datetime.date, spec: SeriesSpec = PRODUCT_SALES) -> Column:

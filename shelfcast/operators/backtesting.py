@@ -138,19 +138,28 @@ def _match_forecast(series: DataFrame, run: Run, horizon: int, spec: SeriesSpec)
 def _match_baselines(
     series: DataFrame, runs: Sequence[Run], horizon: int, spec: SeriesSpec
 ) -> DataFrame:
-    splits = dict.fromkeys(run.split for run in runs)
-    steps = {split: f"horizon_{number}" for number, split in enumerate(splits)}
-    cutoffs = {steps[split]: Cutoff(split.in_training(spec), {}) for split in splits}
-    cells = []
-    for number, run in enumerate(runs):
-        step, prediction = steps[run.split], f"prediction_{number}"
-        cutoffs[step].baselines[prediction] = run.forecaster.configured(**run.options)
-        cells += [F.lit(run.model), F.when(run.split.in_test(spec), F.col(step)), F.col(prediction)]
+    """Predict all runs side by side, with a horizon column per split, then give each run a row."""
+    by_column = {f"prediction_{number}": run for number, run in enumerate(runs)}
+    horizon_of = {run.split: f"horizon_{number}" for number, run in enumerate(runs)}
+
+    def cutoff(split: Split) -> Cutoff:
+        baselines = {
+            name: run.forecaster.configured(**run.options)
+            for name, run in by_column.items()
+            if run.split == split
+        }
+        return Cutoff(split.in_training(spec), baselines)
 
+    cells = []
+    for name, run in by_column.items():
+        months_ahead = F.when(run.split.in_test(spec), F.col(horizon_of[run.split]))
+        cells += [F.lit(run.model), months_ahead, F.col(name)]
     row_per_run = F.stack(F.lit(len(runs)), *cells).alias("model", "horizon", "predicted_sales")
+
+    cutoffs = {name: cutoff(split) for split, name in horizon_of.items()}
     return (
         predict_from_cutoffs(series, cutoffs, spec)
-        .where(any_of(split.in_test(spec) for split in splits))
+        .where(any_of(split.in_test(spec) for split in horizon_of))
         .select(*spec.row_key, row_per_run, _actual(spec))
         .where(F.col("horizon").between(1, horizon))
     )

@@ -11,7 +11,7 @@ from shelfcast.functions.dates import MONTHS_PER_YEAR
 from shelfcast.functions.numbers import money_total, two_places
 from shelfcast.operators.keyed import last_per_key
 from shelfcast.operators.metrics import PRICE
-from shelfcast.operators.series import PRODUCT_SALES, dated_rows
+from shelfcast.operators.series import PRODUCT_SALES, dated_rows, per_series
 from shelfcast.operators.skew import HeavyKeys, spread_join
 from shelfcast.operators.validation import plan_years
 
@@ -147,8 +147,7 @@ def yearly_volume_accuracy(series: DataFrame, plan: DataFrame, year: int) -> Dat
     # Over a complete year, each baseline amounts to scaling up this many of its last months.
     months_used = {"Naive": 1, "Seasonal Naive": MONTHS_PER_YEAR, "Moving Average": 3}
     volumes = (
-        series.where(F.year("date").between(year - 1, year))
-        .groupBy("productid")
+        per_series(series.where(F.year("date").between(year - 1, year)))
         .agg(
             F.count("sales_units").alias("months"),
             sold(year).alias("actual"),

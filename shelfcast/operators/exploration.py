@@ -10,7 +10,7 @@ from shelfcast.functions.inventory import is_stockout
 from shelfcast.functions.numbers import whole_cents
 from shelfcast.operators.metrics import PRICE, STOCK, STORAGE_COST
 from shelfcast.operators.ordered import with_running_totals
-from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
+from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, per_series
 
 # A slope this close to zero is rounding noise.
 FLAT_SLOPE = 1e-9
@@ -45,7 +45,7 @@ def trends(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
         return F.regr_slope(name, F.when(F.col(name).isNotNull(), time))
 
     building = (F.col("inventory_slope") > FLAT_SLOPE) & (F.col("sales_slope") < -FLAT_SLOPE)
-    slopes = series.groupBy(*spec.keys).agg(
+    slopes = per_series(series, spec).agg(
         F.count(spec.target).alias("sales_months"),
         F.count(STOCK).alias("inventory_months"),
         slope(spec.target).alias("sales_slope"),
@@ -57,7 +57,7 @@ def trends(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
 def abc_xyz(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
     """Class the series with positive revenue by their share of it (ABC) and steadiness (XYZ)."""
     sales, cents = F.col(spec.target), F.col("cents")
-    products = series.groupBy(*spec.keys).agg(
+    products = per_series(series, spec).agg(
         F.sum(whole_cents(sales * F.col(PRICE))).alias("cents"),
         F.when(F.avg(sales) > 0, F.try_divide(F.stddev(sales), F.avg(sales))).alias("variation"),
     )

@@ -22,7 +22,7 @@ from shelfcast.functions.dates import MONTHS_PER_YEAR
 from shelfcast.functions.inventory import is_stockout
 from shelfcast.functions.numbers import all_of, finite, mean_of, not_negative, or_zero, whole_units
 from shelfcast.operators.metrics import PRICE, STOCK, STORAGE_COST
-from shelfcast.operators.series import PRODUCT_SALES, densify
+from shelfcast.operators.series import PRODUCT_SALES, densify, per_series
 
 # Sends the replay along with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,7 +107,7 @@ def product_years(
     numbers = range(1, MONTHS_PER_YEAR + 1)
     value = not_negative(finite(F.col("forecast_value")))
     by_month = F.array(*(F.max(F.when(F.month("date") == number, value)) for number in numbers))
-    planners = manual.where(F.year("date") == year).groupBy("productid").agg(by_month.alias("own"))
+    planners = per_series(manual.where(F.year("date") == year)).agg(by_month.alias("own"))
     planned = F.col(plan) / MONTHS_PER_YEAR
     forecasts = {
         PLAN_ONLY: F.array_repeat(planned, MONTHS_PER_YEAR),

@@ -15,16 +15,27 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.keyed import top_per_key
 from shelfcast.operators.skew import HeavyKeys
+from shelfcast.session import shuffle_partitions
 from shelfcast.storage import materialize
 
 _BLOCK = "_block"
 
+# Spark numbers part files with five digits. Beyond that, their names no longer sort in order.
+MAX_SORTED_PARTITIONS = 100_000
+
 
 def ascending(*names: str) -> list[Column]:
     """Return the sort order by ``names``, with missing values last."""
     return [F.asc_nulls_last(name) for name in names]
 
 
+def in_export_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Partition by ranges of ``order``, few enough for the written files to sort by name."""
+    if shuffle_partitions(df.sparkSession) > MAX_SORTED_PARTITIONS:
+        return df.repartitionByRange(MAX_SORTED_PARTITIONS, *order)
+    return df.repartitionByRange(*order)
+
+
 def preview(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """Return the first ``count`` rows with their ``position``, without sorting the whole table."""
     position = F.row_number().over(Window.orderBy(*ascending(*order)))

@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.columns import column, nan_to_null, other_columns
 from shelfcast.functions.dates import month_number, month_start
 from shelfcast.functions.numbers import or_zero
 from shelfcast.operators.keyed import first_per_key
-from shelfcast.operators.ordered import ascending
+from shelfcast.operators.ordered import ascending, in_export_ranges
 
 
 @dataclass(frozen=True)
@@ -80,6 +80,15 @@ def repeated_months(df: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFram
     return counts.where(F.col("rows") > 1)
 
 
+def per_series(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> GroupedData:
+    """Group by series, for aggregates with a lot of state.
+
+    On a large cluster a series' months lie in as many partitions, so aggregating them before the
+    shuffle would reduce nothing. It is cheaper to move the months than their partial aggregates.
+    """
+    return series.repartition(*spec.keys).groupBy(*spec.keys)
+
+
 def in_series_order(
     series: DataFrame, derive: Callable[[DataFrame], DataFrame], spec: SeriesSpec = PRODUCT_SALES
 ) -> DataFrame:
@@ -88,7 +97,7 @@ def in_series_order(
     The narrow input is partitioned by ranges of keys first. That one shuffle serves both the
     windows in ``derive`` and the sort, so the wide result is never shuffled.
     """
-    ranged = series.repartitionByRange(*ascending(*spec.keys))
+    ranged = in_export_ranges(series, ascending(*spec.keys))
     return derive(ranged).orderBy(*ascending(*spec.row_key))
 
 

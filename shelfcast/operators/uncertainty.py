@@ -13,7 +13,7 @@ from shelfcast.functions.numbers import not_negative, whole_units
 from shelfcast.operators.metrics import STORAGE_COST
 from shelfcast.operators.planning import DEMAND_MONTHS
 from shelfcast.operators.quantiles import exact_quantiles
-from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
+from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, per_series
 
 # The cut-offs of Syntetos, Boylan and Croston, "On the categorization of demand patterns" (2005).
 INTERVAL_CUTOFF, VARIATION_CUTOFF = 1.32, 0.49
@@ -31,7 +31,7 @@ def variability_classes(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) ->
     ``demand_class`` is smooth, erratic, intermittent or lumpy; null with under two selling months.
     """
     size = F.when(F.col(spec.target) > 0, F.col(spec.target))
-    figures = series.groupBy(*spec.keys).agg(
+    figures = per_series(series, spec).agg(
         F.count(spec.target).alias("observed_months"),
         F.count(size).alias("demand_months"),
         F.try_divide(F.count(spec.target), F.count(size)).alias("demand_interval"),

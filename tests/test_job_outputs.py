@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfcast.columns import SchemaError
+from shelfcast.operators import ordered
 from shelfcast.operators.backtesting import Split
 from shelfcast.operators.metrics import with_inventory_metrics
 from shelfcast.operators.series import SeriesSpec
@@ -23,6 +24,7 @@ from shelfcast.plans import (
     maintenance,
     maintenance_sql,
     panel,
+    panel_sql,
     profiling,
     study,
     study_sql,
@@ -115,6 +117,14 @@ def test_features_are_written_in_order_and_counted(spark, odd_dir, tmp_path):
     assert sum(int(row["feature_rows"]) for row in report) == len(rows)
 
 
+@pytest.mark.usefixtures("uncoalesced")
+def test_a_sorted_export_never_has_too_many_files(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_SORTED_PARTITIONS", 3)
+    exported = panel.export_sorted_panel(spark, odd_dir, tmp_path)
+    assert len(list(tmp_path.glob("ledger/part-*"))) == 3
+    assert_same_rows(exported, run_sql(panel_sql.EXPORT_SORTED_PANEL, odd_dir))
+
+
 def test_backtests_write_thirteen_outputs_and_replace_them(spark, odd_dir, tmp_path):
     forecasting.baseline_backtests(spark, odd_dir, tmp_path)
     summary = forecasting.baseline_backtests(
