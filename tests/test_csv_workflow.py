@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pandas as pd
 import pytest
 
 from shelfcast import cli
 from shelfcast.models.holt_winters import holt_winters_forecast
 from shelfcast.plans import files, forecasting, forecasting_sql, study
+from shelfcast.session import run_together
+from shelfcast.sources.schemas import PANEL_SOURCES
 from tests.support import assert_same_rows, month, run_sql, values_of
 
 
@@ -47,14 +51,10 @@ def test_file_by_file_equals_the_study(spark, csv_dir, tmp_path):
         files.clean_file(spark, csv_dir / f"{name}.csv", tmp_path / name)
         return tmp_path / name / "clean"
 
-    files.merge_files(
-        spark,
-        cleaned("sales_train"),
-        tmp_path,
-        more_sheets=[cleaned("sales_test")],
-        parameters=cleaned("product_parameters"),
-        plan=cleaned("financial_plan"),
+    train, test, parameters, plan = run_together(
+        spark, *(partial(cleaned, name) for name in PANEL_SOURCES)
     )
+    files.merge_files(spark, train, tmp_path, more_sheets=[test], parameters=parameters, plan=plan)
     pruned = files.prune_file(spark, tmp_path / "merged", tmp_path)
     with pytest.raises(ValueError, match="while it is being read"):
         files.prune_file(spark, (tmp_path / "pruned").as_uri(), tmp_path, columns=["date"])

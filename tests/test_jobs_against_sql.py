@@ -8,6 +8,7 @@ import pytest
 
 from shelfcast.cli import available_jobs
 from shelfcast.operators.skew import HEAVY_ROWS_SETTING
+from shelfcast.session import run_together
 from tests.support import assert_same_rows, run_sql
 
 
@@ -36,13 +37,18 @@ SPLITTING_JOBS = (
 )
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(_statement(JOBS[name]), data_dir)
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+def test_job_matches_sql(spark, small_dir, odd_dir, name):
+    def compare(data_dir):
+        expected = run_sql(_statement(JOBS[name]), data_dir)
+        assert len(expected) > 0
+        assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+    run_together(
+        spark,
+        lambda: compare(small_dir),
+        lambda: compare(odd_dir),
+    )
 
 
 @pytest.mark.usefixtures("uncoalesced")
