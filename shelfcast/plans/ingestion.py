@@ -100,36 +100,37 @@ def load_sheet_files(
 
     Of several values for a product, month and measure, the one from the earliest line counts. The
     output folder keeps those ``values``, the table ``months`` made of them, the ``loaded_files``
-    and a ``quarantine`` per load. Files are recorded last and loading one twice changes nothing,
-    so the job can be stopped at any point and started again.
+    and a ``quarantine`` per load. A load writes only the months that it has values for, and the
+    earlier table stays readable meanwhile. Files are recorded last and loading one twice changes
+    nothing, so the job can be stopped at any point and started again.
     """
     output = OutputFolder.for_job(spark, "load_sheet_files", output_dir)
     values = StoredTable(output.subfolder("values"), ["productid", "date", "type"])
+    months = StoredTable(output.subfolder("months"), ["productid", "date"])
     loaded_files = StoredTable(output.subfolder("loaded_files"), ["file_name"])
 
     lines = read_export_lines(spark, data_dir, "sheet")
     headers = raw_files.file_headers(lines)
     if loaded_files.exists():
         headers = materialize(headers.join(loaded_files.read(), "file_name", "left_anti"))
-        if headers.isEmpty() and output.has("months"):
-            return output.read_parquet("months")
+        if headers.isEmpty():
+            return months.read()
 
     with cached(headers), cached(raw_files.parse_sheets(lines, headers)) as sheets:
 
-        def merge_values() -> DataFrame:
+        def merge_values() -> None:
             arrived = raw_files.sheet_values(sheets)
             if values.exists():
-                arrived = arrived.unionByName(values.read(arrived.select(*values.keys).distinct()))
-            values.upsert(first_per_key(arrived, values.keys, "line_id"))
-            months = pivot_measures(values.read(), ["productid", "date"], "line_id")
-            columns = ("productid", "date", "sales_units", "inventory_level")
-            return output.write_parquet("months", months.select(*columns))
+                arrived = arrived.unionByName(values.read(arrived.select(*months.keys)))
+            touched = values.upsert(first_per_key(arrived, values.keys, "line_id"))
+            pivoted = pivot_measures(touched, months.keys, "line_id")
+            months.upsert(pivoted.select(*months.keys, "sales_units", "inventory_level"))
 
         quarantine = f"quarantine/load={loaded_files.next_version()}"
-        months, _ = run_together(
+        run_together(
             spark,
             merge_values,
             lambda: output.write_parquet(quarantine, raw_files.sheet_rejects(sheets, headers)),
         )
         loaded_files.upsert(headers.select("file_name"))
-    return months
+    return months.read()

@@ -51,7 +51,7 @@ def upsert_parameter_files(
     with cached(parsed):
         target, _ = run_together(
             spark,
-            lambda: table.read_or_create(original).drop("outcome"),
+            lambda: table.create_if_new(original).read().drop("outcome"),
             lambda: output.write_parquet("quarantine", raw_files.rejected(parsed)),
         )
         changes = last_per_key(raw_files.accepted(parsed), table.keys, "line_id")
@@ -74,12 +74,12 @@ def upsert_month_updates(
     output = OutputFolder.for_job(spark, "upsert_month_updates", output_dir)
     panel = StoredTable(output.subfolder("panel"), updates.MONTH_KEY)
     feed = read_table(spark, data_dir, "month_updates")
-    stored, _ = run_together(
+    run_together(
         spark,
-        lambda: panel.read_or_create(lambda: _ledger_months(spark, data_dir)),
+        lambda: panel.create_if_new(lambda: _ledger_months(spark, data_dir)),
         lambda: output.write_parquet("quarantine", updates.missing_key_rows(feed, panel.keys)),
     )
-    panel.upsert(updates.winning_updates(feed, stored))
+    panel.upsert(updates.winning_updates(feed, panel.read_buckets(panel.buckets_of(feed))))
     return updates.standing_months(panel.read())
 
 
@@ -92,13 +92,14 @@ def refresh_inventory_metrics(
     rebuild. ``outcome`` is added, removed or changed. Each run's rows are kept in ``refreshes``.
     """
     output = OutputFolder.for_job(spark, "refresh_inventory_metrics", output_dir)
-    metrics = StoredTable(output.subfolder("metrics"), updates.MONTH_KEY)
-    stored = metrics.read_or_create(
+    metrics = StoredTable(output.subfolder("metrics"), updates.MONTH_KEY).create_if_new(
         lambda: updates.with_yearly_metrics(_ledger_months(spark, data_dir))
     )
-    winners = updates.winning_updates(read_table(spark, data_dir, "month_updates"), stored)
+    feed = read_table(spark, data_dir, "month_updates")
+    stored = metrics.read_buckets(metrics.buckets_of(feed))
     refreshed = output.write_parquet(
-        f"refreshes/version={metrics.next_version()}", updates.refreshed_months(stored, winners)
+        f"refreshes/version={metrics.next_version()}",
+        updates.refreshed_months(stored, updates.winning_updates(feed, stored)),
     )
     metrics.upsert(refreshed.drop("outcome"))
     changes = refreshed.dropna(subset=["outcome"])

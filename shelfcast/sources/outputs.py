@@ -55,9 +55,11 @@ class OutputFolder:
         """Tell whether the table was written to its end."""
         return storage.is_complete(self.spark, self.path_of(name))
 
-    def write_parquet(self, name: str, df: DataFrame) -> DataFrame:
+    def write_parquet(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write a typed table and return a scan of it."""
-        self._writer(name, df).parquet(self.path_of(name))
+        self._writer(name, df).partitionBy(*partition_by).parquet(self.path_of(name))
         return self.spark.read.schema(df.schema).parquet(self.path_of(name))
 
     def read_parquet(self, name: str) -> DataFrame:

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast import storage
 from shelfcast.operators.keyed import last_per_key
+from shelfcast.session import shuffle_partitions, small_table
 from shelfcast.sources.outputs import OutputFolder
 
-_VERSION = "_version"
+_VERSION, _BUCKET = "_version", "_bucket"
 
 
 class StoredTable:
     """A snapshot plus numbered sets of changed rows; per key, the newest row counts.
 
     Every write goes to a folder of its own and is visible only once Spark has committed it, so a
-    stop midway leaves the earlier table readable. An upsert writes only the rows it is given.
-    After ``compact_after`` upserts they are folded into a new snapshot, which keeps reads short.
-    Superseded folders are left in place. Keys must not be null, and one job writes at a time.
+    stop midway leaves the earlier table readable. Rows are partitioned by a hash bucket of the first
+    key, with as many buckets as the first write's session has shuffle partitions. An upsert writes
+    only the rows it is given, a lookup reads only their buckets, and a bucket is compacted on its
+    own after ``compact_after`` changes. Keys must not be null, and one job writes at a time.
     """
 
     compact_after = 16
@@ -29,19 +34,25 @@ class StoredTable:
     def __init__(self, folder: OutputFolder, keys: Sequence[str]):
         self.folder = folder
         self.keys = list(keys)
+        self._written: set[str] = set()
 
     def exists(self, before: int | None = None) -> bool:
         """Tell whether anything has been committed, or had been ``before`` a version."""
-        return any(self._live_versions(before))
+        return any(self._committed(before))
 
     def next_version(self) -> int:
         """Return the number that the next write gets."""
-        snapshot, changes = self._live_versions()
-        return max([-1, *snapshot, *changes]) + 1
+        return next((_version_of(name) + 1 for name in self._committed()), 0)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return a scan of them."""
-        return self.folder.write_parquet(_name("snapshot", self.next_version()), rows)
+        return self._write("snapshot", self.next_version(), rows)
+
+    def create_if_new(self, first_rows: Callable[[], DataFrame]) -> StoredTable:
+        """Store ``first_rows()`` if nothing has been committed yet, and return the table."""
+        if not self.exists():
+            self.replace(first_rows())
+        return self
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return a scan of them.
@@ -50,57 +61,118 @@ class StoredTable:
         of its first attempt.
         """
         version = self.next_version() if version is None else version
-        stamped = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        written = self.folder.write_parquet(_name("changes", version), stamped)
-        _, pending = self._live_versions()
-        if len(pending) >= self.compact_after:
-            self.folder.write_parquet(_name("snapshot", version), self.read())
-        return written.drop(_VERSION)
+        written = self._write("changes", version, rows)
+        live = self._live_parts(self._buckets_in(_name("changes", version)))
+        pending = Counter(bucket for name, bucket in live if name.endswith("changes"))
+        if due := {bucket for bucket, count in pending.items() if count >= self.compact_after}:
+            self._write("compacted", version, self.read_buckets(due))
+        return written
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Return the current rows, or those that were current ``before`` a version.
 
-        ``matching`` holds some of the key columns and narrows the read to their values.
+        ``matching`` holds the first key and perhaps others, and narrows the read to their values.
         """
-        snapshot, changes = self._live_versions(before)
-        if not snapshot and not changes:
-            raise FileNotFoundError(f"nothing has been committed to {self.folder.path}")
+        if matching is None:
+            return self.read_buckets(range(self._layout()[0]), before)
+        rows = self.read_buckets(self.buckets_of(matching), before)
+        return rows.join(matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
+
+    @property
+    def bucket(self) -> Column:
+        """The bucket of a row that has the first key."""
+        return _bucket_of(self.keys[0], self._layout()[0])
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """Return the buckets that ``rows`` fall into."""
+        return {bucket for (bucket,) in rows.select(self.bucket).distinct().collect()}
+
+    def read_buckets(self, buckets: Collection[int], before: int | None = None) -> DataFrame:
+        """Like ``read``, but return all rows of some buckets and open no other file."""
+        parts, schema = list(self._live_parts(buckets, before)), self._layout()[1]
+        changes = [part for part in parts if part[0].endswith("changes")]
+        settled = self._scan(sorted(set(parts) - set(changes)), schema).drop(_VERSION)
         if not changes:
-            return self._scan("snapshot", snapshot, matching)
-        changed = self._scan("changes", changes, matching)
-        if len(changes) > 1:
+            return settled
+        changed = self._scan(changes, schema)
+        if len({name for name, _ in changes}) > 1:
             changed = last_per_key(changed, self.keys, _VERSION)
-        changed = changed.drop(_VERSION)
-        if not snapshot:
-            return changed
-        untouched = self._scan("snapshot", snapshot, matching).join(changed, self.keys, "left_anti")
-        return changed.unionByName(untouched)
-
-    def read_or_create(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
-        """Return the current rows, after storing ``first_rows()`` if the table is new."""
-        return self.read() if self.exists() else self.replace(first_rows())
-
-    def _scan(self, kind: str, versions: Sequence[int], matching: DataFrame | None) -> DataFrame:
-        paths = [self.folder.path_of(_name(kind, version)) for version in versions]
-        rows = self.folder.spark.read.parquet(*paths)
-        if matching is None:
-            return rows
-        return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        return changed.drop(_VERSION).unionByName(settled.join(changed, self.keys, "left_anti"))
 
-    def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """Return the newest committed snapshot, if any, and the committed changes after it."""
-        changes = []
+    def expire(self) -> list[str]:
+        """Remove the superseded versions that this object wrote, and return the paths of the others.
+
+        Those are from earlier runs, and may be deleted once no reader needs them.
+        """
+        if not self.exists():
+            return []
+        live = {name for name, _ in self._live_parts(range(self._layout()[0]))}
+        newest, *older = self._committed()
+        # The newest snapshot hides all before it, even in the buckets for which it has no rows.
+        floor = next((name for name in (newest, *older) if name.endswith("snapshot")), None)
+        superseded = set(older) - live - {floor}
+        for name in sorted(superseded & self._written):
+            for path in (name, f"_layouts/{name}"):
+                storage.remove_own(self.folder.spark, self.folder.path_of(path))
+        return [self.folder.path_of(name) for name in sorted(superseded - self._written)]
+
+    def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
+        spark, name = self.folder.spark, _name(kind, version)
+        count = self._layout()[0] if self.exists() else shuffle_partitions(spark)
+        rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+        if not self.folder.has(name):
+            layout = json.dumps([count, rows.schema.jsonValue()])
+            storage.write_text(spark, self.folder.path_of(f"_layouts/{name}"), layout)
+        dealt = rows.withColumn(_BUCKET, _bucket_of(self.keys[0], count)).repartition(count, _BUCKET)
+        self._written.add(name)
+        return self.folder.write_parquet(name, dealt, [_BUCKET]).drop(_VERSION, _BUCKET)
+
+    def _layout(self) -> tuple[int, StructType]:
+        """Return the number of buckets and the schema, which an empty version's files cannot tell."""
+        for name in self._committed():
+            path = self.folder.path_of(f"_layouts/{name}")
+            count, schema = json.loads(storage.read_text(self.folder.spark, path))
+            return count, StructType.fromJson(schema)
+        raise FileNotFoundError(f"nothing has been committed to {self.folder.path}")
+
+    def _scan(self, parts: Sequence[tuple[str, int]], schema: StructType) -> DataFrame:
+        if not parts:
+            return small_table(self.folder.spark, [], schema.toDDL())
+        paths = (self.folder.path_of(f"{name}/{_BUCKET}={bucket}") for name, bucket in parts)
+        return self.folder.spark.read.schema(schema).parquet(*paths)
+
+    def _committed(self, before: int | None = None) -> Iterator[str]:
+        """Yield the names of the committed versions, newest first."""
         for name in reversed(storage.list_names(self.folder.spark, self.folder.path)):
-            match = re.fullmatch(r"([0-9]+)-(snapshot|changes)", name)
-            if not match or (before is not None and int(match[1]) >= before):
-                continue
-            if not self.folder.has(name):
-                continue
-            if match[2] == "snapshot":
-                return [int(match[1])], changes
-            changes.append(int(match[1]))
-        return [], changes
+            is_version = re.fullmatch(r"[0-9]+-(snapshot|changes|compacted)", name)
+            if is_version and (before is None or _version_of(name) < before) and self.folder.has(name):
+                yield name
+
+    def _buckets_in(self, name: str) -> set[int]:
+        entries = storage.list_names(self.folder.spark, self.folder.path_of(name))
+        return {int(entry.partition("=")[2]) for entry in entries if entry.startswith(_BUCKET)}
+
+    def _live_parts(
+        self, buckets: Collection[int], before: int | None = None
+    ) -> Iterator[tuple[str, int]]:
+        """Yield (version's name, bucket) back to the last version that holds each bucket whole."""
+        unsettled = set(buckets)
+        for name in self._committed(before):
+            present = self._buckets_in(name) & unsettled
+            yield from ((name, bucket) for bucket in present)
+            if name.endswith("compacted"):
+                unsettled -= present
+            if name.endswith("snapshot") or not unsettled:
+                return
+
+
+def _bucket_of(key: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(count))
 
 
 def _name(kind: str, version: int) -> str:
     return f"{version:010d}-{kind}"
+
+
+def _version_of(name: str) -> int:
+    return int(name.partition("-")[0])

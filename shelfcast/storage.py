@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,26 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, replacing what an earlier attempt may have left."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read what ``write_text`` wrote."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def remove_own(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that the caller made in this run."""
+    file_system, location = _locate(spark, own_path)
+    file_system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Describe a file or folder by size and age, so that a change to it can be noticed."""
     file_system, location = _locate(spark, path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -18,6 +18,9 @@ from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import declared_schema
 
+# A backlog is worked off in batches of this many files, each of which is a point to resume from.
+FILES_PER_BATCH = 1_000
+
 # No row is ever too late, so state cannot expire. RocksDB keeps it on disk instead of on the heap,
 # and checkpoints only what a batch changed.
 _STATE_SETTINGS = {
@@ -30,14 +33,13 @@ _STATE_SETTINGS = {
 
 
 def read_feed(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream ``<name>.parquet`` with its declared schema. A folder may gain files between runs."""
     path = storage.join_path(data_dir, f"{name}.parquet")
     # By default, Spark ignores a new file that is dated a week before the newest one it has seen.
     reader = spark.readStream.schema(declared_schema(name)).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if storage.is_file(spark, path):
         # A stream must be a folder or a pattern, so this pattern matches just the one file.
         folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
@@ -92,8 +94,14 @@ def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
             spark.conf.unset(key)
 
 
-def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run the queries side by side until they have handled every file that has arrived."""
+def catch_up(
+    spark: SparkSession, *writers: DataStreamWriter, tables: Sequence[StoredTable] = ()
+) -> None:
+    """Run the queries side by side until they have handled every file that has arrived.
+
+    No batch can be replayed after that, so what this run has written to ``tables`` and then
+    superseded is removed.
+    """
     queries = []
     try:
         with _default_settings(spark, _STATE_SETTINGS):
@@ -104,6 +112,8 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
+    for table in tables:
+        table.expire()
 
 
 def rows_so_far(table: StoredTable, schema: str) -> DataFrame:

@@ -16,6 +16,7 @@ from shelfcast.operators.updates import MONTH_KEY, MONTH_VALUES, missing_key_row
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.stored import StoredTable
 from shelfcast.streaming.feeds import (
+    FILES_PER_BATCH,
     append_to,
     catch_up,
     drop_resends,
@@ -38,7 +39,7 @@ def stream_monthly_demand(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the stored ``monthly_demand`` current from the feed of deliveries.
 
@@ -59,7 +60,7 @@ def stream_monthly_demand(
             F.count_if("is_late").alias("late_deliveries"),
         )
     )
-    catch_up(spark, for_each_change(totals, output, "monthly_demand", table.upsert))
+    catch_up(spark, for_each_change(totals, output, "monthly_demand", table.upsert), tables=[table])
     return rows_so_far(table, _DEMAND)
 
 
@@ -68,7 +69,7 @@ def stream_month_updates(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the latest version of every product-month in the stored ``months``.
 
@@ -92,5 +93,6 @@ def stream_month_updates(
         spark,
         for_each_change(latest, output, "months", table.upsert),
         append_to(missing_key_rows(feed, MONTH_KEY), output, "quarantine"),
+        tables=[table],
     )
     return standing_months(rows_so_far(table, _MONTHS))

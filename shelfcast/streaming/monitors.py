@@ -17,7 +17,7 @@ from shelfcast.operators.baselines import (
     SeasonalNaive,
     forecast_side_by_side,
 )
-from shelfcast.operators.keyed import first_per_key, last_per_key, union_by_name
+from shelfcast.operators.keyed import first_per_key, last_per_key
 from shelfcast.operators.metrics import with_inventory_metrics
 from shelfcast.operators.series import dated_rows
 from shelfcast.operators.skew import HeavyKeys, spread_join
@@ -25,7 +25,13 @@ from shelfcast.operators.updates import MONTH_KEY
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_panel, read_series
-from shelfcast.streaming.feeds import catch_up, for_each_change, read_feed, rows_so_far
+from shelfcast.streaming.feeds import (
+    FILES_PER_BATCH,
+    catch_up,
+    for_each_change,
+    read_feed,
+    rows_so_far,
+)
 
 __all__ = ["stream_reorder_alerts", "stream_forecast_accuracy", "stream_forecast_refresh"]
 
@@ -43,16 +49,13 @@ _NEXT_MONTH_MODELS = {
     "moving_average_sales": MovingAverage(),
 }
 
-# Errors are summed as decimals, so that taking one back leaves no floating-point residue.
-_EXACT_ERROR = "decimal(38, 14)"
-
 
 def stream_reorder_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Add to ``alerts`` each update that reports a new month's stock at or below the reorder point.
 
@@ -60,20 +63,21 @@ def stream_reorder_alerts(
     retract an alert, and a resend never alerts again.
     """
     output = OutputFolder.for_job(spark, "stream_reorder_alerts", output_dir)
-    alerts = StoredTable(output.subfolder("alerts"), ["update_id"])
-    points = StoredTable(output.subfolder("reorder_points"), ["productid"]).read_or_create(
+    alerts = StoredTable(output.subfolder("alerts"), ["productid", "update_id"])
+    points = StoredTable(output.subfolder("reorder_points"), ["productid"]).create_if_new(
         lambda: _reorder_points(read_panel(spark, data_dir))
     )
 
     def raise_alerts(reports: DataFrame, batch: int) -> None:
-        raised = _low_stock(reports, points).distinct()
+        products = reports.select("productid")
+        raised = _low_stock(reports, points.read(products)).distinct()
         if alerts.exists(before=batch):
-            raised = raised.join(alerts.read(before=batch), alerts.keys, "left_anti")
+            raised = raised.join(alerts.read(products, before=batch), alerts.keys, "left_anti")
         alerts.upsert(raised, batch)
 
     feed = dated_rows(read_feed(spark, data_dir, "month_updates", files_per_batch))
     reports = feed.where(~F.col("withdrawn")).select("update_id", *MONTH_KEY, "inventory_level")
-    catch_up(spark, for_each_change(reports, output, "alerts", raise_alerts))
+    catch_up(spark, for_each_change(reports, output, "alerts", raise_alerts), tables=[alerts])
     return rows_so_far(alerts, _ALERTS)
 
 
@@ -96,46 +100,46 @@ def stream_forecast_accuracy(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the stored ``accuracy`` of the baselines current as actuals arrive and get corrected.
 
     The ``forecasts`` are fixed from the ledger on the first run. A batch stores the ``actuals``
-    that it changes, adds their errors to the totals and takes those of their earlier versions out.
+    that it changes and scores their buckets of products anew. The ``subtotals`` of all buckets, a
+    few rows each, then add up to the totals.
     """
     output = OutputFolder.for_job(spark, "stream_forecast_accuracy", output_dir)
     actuals = StoredTable(output.subfolder("actuals"), MONTH_KEY)
     totals = StoredTable(output.subfolder("accuracy"), ["model", "horizon"])
-    forecasts = StoredTable(output.subfolder("forecasts"), MONTH_KEY).read_or_create(
+    subtotals = StoredTable(output.subfolder("subtotals"), [*totals.keys, "product_bucket"])
+    forecasts = StoredTable(output.subfolder("forecasts"), MONTH_KEY).create_if_new(
         lambda: forecast_side_by_side(read_series(spark, data_dir), BASELINES)
     )
 
     def rescore(months: DataFrame, batch: int) -> None:
-        current = actuals.upsert(months, batch)
-        parts = [_signed_errors(current, forecasts, sign=1)]
-        if totals.exists(before=batch):
-            replaced = actuals.read(matching=current.select(*MONTH_KEY), before=batch)
-            parts += [_signed_errors(replaced, forecasts, sign=-1), totals.read(before=batch)]
-        rows, error = F.sum("scored_rows"), F.sum("total_error")
-        mape = F.try_divide(error.cast("double"), rows)
-        figures = rows.alias("scored_rows"), error.alias("total_error"), mape.alias("mape")
-        totals.upsert(union_by_name(parts).groupBy(*totals.keys).agg(*figures), batch)
+        touched = actuals.read_buckets(actuals.buckets_of(actuals.upsert(months, batch)))
+        matches = touched.join(forecasts.read(touched.select("productid")), MONTH_KEY)
+        subtotals.upsert(_error_sums(matches.withColumn("product_bucket", actuals.bucket)), batch)
+        rows = F.sum("scored_rows")
+        figures = rows.alias("scored_rows"), F.try_divide(F.sum("total_error"), rows).alias("mape")
+        totals.upsert(subtotals.read().groupBy(*totals.keys).agg(*figures), batch)
 
     feed = dated_rows(read_feed(spark, data_dir, "month_updates", files_per_batch))
     actual = F.when(~F.col("withdrawn"), F.col("sales_units")).alias("actual_sales")
     latest = last_per_key(feed.select(*MONTH_KEY, "update_id", actual), MONTH_KEY, "update_id")
-    catch_up(spark, for_each_change(latest, output, "accuracy", rescore))
+    writer = for_each_change(latest, output, "accuracy", rescore)
+    catch_up(spark, writer, tables=[actuals, subtotals, totals])
     return rows_so_far(totals, _ACCURACY).where(F.col("scored_rows") > 0)
 
 
-def _signed_errors(actuals: DataFrame, forecasts: DataFrame, sign: int) -> DataFrame:
+def _error_sums(matches: DataFrame) -> DataFrame:
+    """Total the errors per bucket. A group keeps its row when its last actual is withdrawn."""
     error = percentage_error(F.col("actual_sales"), F.col("predicted_sales"))
+    ids = ["horizon", "product_bucket", "actual_sales"]
     return (
-        actuals.join(forecasts, MONTH_KEY)
-        .unpivot(["horizon", "actual_sales"], list(BASELINES), "model", "predicted_sales")
-        .select("model", "horizon", (sign * error).cast(_EXACT_ERROR).alias("total_error"))
-        .dropna()
-        .withColumn("scored_rows", F.lit(sign))
+        matches.unpivot(ids, list(BASELINES), "model", "predicted_sales")
+        .groupBy("model", "horizon", "product_bucket")
+        .agg(F.count(error).alias("scored_rows"), F.sum(error).alias("total_error"))
     )
 
 
@@ -144,7 +148,7 @@ def stream_forecast_refresh(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each product's stored next-month ``forecasts`` current as ledger rows arrive.
 
@@ -158,11 +162,12 @@ def stream_forecast_refresh(
     def refresh(months: DataFrame, batch: int) -> None:
         history = series.upsert(months, batch)
         if series.exists(before=batch):
-            history = series.read(matching=history.select("productid").distinct())
+            history = series.read(matching=history.select("productid"))
         next_month = forecast_side_by_side(history, _NEXT_MONTH_MODELS, horizon=1)
         forecasts.upsert(next_month.drop("horizon"), batch)
 
     ledger = dated_rows(read_feed(spark, data_dir, "product_months", files_per_batch))
     firsts = first_per_key(ledger.select(*MONTH_KEY, "row_id", "sales_units"), MONTH_KEY, "row_id")
-    catch_up(spark, for_each_change(firsts, output, "forecasts", refresh))
+    writer = for_each_change(firsts, output, "forecasts", refresh)
+    catch_up(spark, writer, tables=[series, forecasts])
     return rows_so_far(forecasts, _FORECASTS)

@@ -208,13 +208,16 @@ def test_sheet_loading_resumes_with_the_files_not_yet_loaded(
 ):
     later_files = [line for line in tables["export_lines"] if line[1] >= "sheet_3"]
     partial_dir = odd_tables.write_tables(tmp_path / "data", export_lines=later_files)
-    ingestion.load_sheet_files(spark, partial_dir, tmp_path)
+    first_load = ingestion.load_sheet_files(spark, partial_dir, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ingestion, "pivot_measures", stop)
         ingestion.load_sheet_files(spark, odd_dir, tmp_path)
+    meanwhile = StoredTable(OutputFolder(spark, str(tmp_path / "months")), MONTH_KEY).read()
     for _ in range(2):
         months = ingestion.load_sheet_files(spark, odd_dir, tmp_path)
         assert_same_rows(months, run_sql(ingestion_sql.LOAD_SHEET_FILES, odd_dir))
+    for earlier in (first_load, meanwhile):
+        assert_same_rows(earlier, run_sql(ingestion_sql.LOAD_SHEET_FILES, partial_dir))
     _, second_load = sorted(tmp_path.glob("loaded_files/*-changes"))
     loaded = values_of(spark.read.parquet(str(second_load)), "file_name")
     assert loaded == [f"sheet_{number}.csv" for number in range(3)]

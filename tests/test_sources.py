@@ -107,17 +107,44 @@ def test_raw_files_are_read_line_by_line(spark, tmp_path):
 
 def test_stored_table_keeps_the_newest_row_through_compaction(spark, output):
     table, expected = StoredTable(output, ["key"]), {"a": 0, "z": 0}
-    table.compact_after = 3
+    table.compact_after = 2
     table.replace(pairs(spark, **expected))
     for changes in ({"a": 1}, {"b": 2, "a": None}, {"b": 3}, {"c": 4}, {}):
         table.upsert(pairs(spark, **changes))
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert output.has("0000000003-snapshot")
+    assert output.has("0000000002-compacted")
     assert dict(table.read(before=3).collect()) == {"a": None, "b": 2, "z": 0}
     assert table.read(matching=pairs(spark, b=0).select("key")).collect() == [("b", 3)]
 
 
+def test_one_row_reads_and_compacts_only_its_own_bucket(spark, output, tmp_path):
+    table = StoredTable(output, ["key"])
+    table.compact_after = 2
+    table.replace(pairs(spark, **{f"k{number}": number for number in range(100)}))
+    (bucket,) = table.buckets_of(pairs(spark, k7=0))
+    for value in (-1, -2):
+        table.upsert(pairs(spark, k7=value))
+        found = table.read(matching=pairs(spark, k7=0).select("key"))
+        assert found.collect() == [("k7", value)]
+        assert {path.split("/")[-2] for path in found.inputFiles()} == {f"_bucket={bucket}"}
+    assert len(list(tmp_path.glob("*-snapshot/_bucket=*"))) == 8
+    assert [path.name for path in tmp_path.glob("*-compacted/_bucket=*")] == [f"_bucket={bucket}"]
+    assert table.read().count() == 100
+
+
+def test_a_table_expires_only_what_it_wrote_itself(spark, output, tmp_path):
+    StoredTable(output, ["key"]).upsert(pairs(spark, a=0))
+    table = StoredTable(output, ["key"])
+    table.compact_after = 3
+    for value in (1, 2, 3):
+        table.upsert(pairs(spark, a=value))
+    assert table.expire() == [str(tmp_path / "0000000000-changes")]
+    left = sorted(path.name[9:] for path in tmp_path.glob("0*"))
+    assert left == ["0-changes", "2-compacted", "3-changes"]
+    assert table.read().collect() == [("a", 3)]
+
+
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.upsert])
 def test_a_failed_write_leaves_the_stored_table_readable(spark, output, write):
     table = StoredTable(output, ["key"])

@@ -66,3 +66,41 @@ def test_updates_without_a_key_are_quarantined_once(spark, odd_dir, tmp_path):
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert values_of(quarantine, "update_id") == sorted(keyless["update_id"].to_pylist())
     assert spark.conf.getAll == settings
+
+
+def deliver_rows(data_dir, feed, *rows):
+    folder = data_dir / f"{feed}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(odd_tables.arrow_table(feed, rows), folder / f"{rows[0][0]}.parquet")
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_tiny_actual_is_scored_and_leaves_no_trace_once_corrected(spark, tmp_path, set_conf, ansi):
+    set_conf("spark.sql.ansi.enabled", ansi)
+    data_dir = tmp_path / "data"
+    odd_tables.write_tables(data_dir, product_months=[(1, "p", month(0), 8.0), (2, "q", month(0), 5.0)])
+
+    def naive_accuracy(*updates):
+        rows = [(n, product, month(1), sales, None, None, False) for n, product, sales in updates]
+        deliver_rows(data_dir, "month_updates", *rows)
+        accuracy = monitors.stream_forecast_accuracy(spark, data_dir, tmp_path)
+        return [row[2:] for row in accuracy.where("model = 'Naive'").collect()]
+
+    assert naive_accuracy((1, "p", 1e-22), (2, "q", 4.0)) == [(2, pytest.approx(4e24))]
+    assert naive_accuracy((3, "p", 10.0)) == [(2, 22.5)]
+    assert naive_accuracy((4, "p", 0.0), (5, "q", None)) == []
+
+
+def test_a_new_ledger_row_reads_only_the_history_in_its_bucket(spark, tmp_path, monkeypatch):
+    data_dir, forecast, opened = tmp_path / "data", monitors.forecast_side_by_side, []
+
+    def watched(history, *arguments, **options):
+        opened.append({path.split("/")[-2] for path in history.inputFiles()})
+        return forecast(history, *arguments, **options)
+
+    monkeypatch.setattr(monitors, "forecast_side_by_side", watched)
+    for rows in ([(n, f"p{n}", month(0), 2.0) for n in range(99)], [(99, "p7", month(1), 4.0)]):
+        deliver_rows(data_dir, "product_months", *rows)
+        forecasts = monitors.stream_forecast_refresh(spark, data_dir, tmp_path)
+    assert [len(buckets) for buckets in opened] == [8, 1]
+    assert forecasts.where("productid = 'p7'").collect() == [("p7", month(2), 4, None, 3)]
