@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import nan_to_null
 from shelfcast.functions import accuracy
 from shelfcast.functions.dates import MONTHS_PER_YEAR
-from shelfcast.functions.numbers import money_total, two_places
+from shelfcast.functions.numbers import money_total, or_zero, two_places
 from shelfcast.operators.keyed import last_per_key
 from shelfcast.operators.metrics import PRICE
 from shelfcast.operators.series import PRODUCT_SALES, dated_rows, per_series
@@ -80,7 +80,10 @@ def revision_effects(forecasts: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def plan_attainment(series: DataFrame, plan: DataFrame) -> DataFrame:
-    """Give each product's sales and revenue per plan year, also as fractions of the plan."""
+    """Give each product's sales and revenue per plan year, also as fractions of the plan.
+
+    ``months_reported`` have sales, and ``months_priced`` have a price as well.
+    """
     years, sales = plan_years(plan), F.col("sales_units")
 
     def planned(figure: str) -> Column:
@@ -93,6 +96,7 @@ def plan_attainment(series: DataFrame, plan: DataFrame) -> DataFrame:
         .groupBy("productid", F.year("date").alias("year"))
         .agg(
             F.count(sales).alias("months_reported"),
+            F.count(sales * F.col(PRICE)).alias("months_priced"),
             F.sum(sales).alias("actual_units"),
             money_total(sales * F.col(PRICE)).alias("actual_pln"),
         )
@@ -107,29 +111,38 @@ def plan_attainment(series: DataFrame, plan: DataFrame) -> DataFrame:
         )
     ]
     joined = actuals.join(plan, "productid", "left")
-    return joined.select("productid", "year", "months_reported", *comparisons)
+    return joined.select("productid", "year", "months_reported", "months_priced", *comparisons)
 
 
 def variance_bridge(attainment: DataFrame) -> DataFrame:
     """Split each year's gap between actual and planned revenue into volume and price.
 
     The volume effect values each product's gap in units at its planned price; the rest is price.
-    Only products with a plan and with sales figures for all twelve months are bridged.
+    That takes a planned price, and sales with a price in all twelve months, since a missing figure
+    would pass for lost volume or a price cut. The other products are counted as ``without_plan`` or
+    ``with_gaps``, and their part of the gap is ``unbridged_effect``. So the plan and the three
+    effects add up to the actual revenue of all products.
     """
     planned_price = F.try_divide("plan_pln", "plan_units")
     volume_effect = (F.col("actual_units") - F.col("plan_units")) * planned_price
-    plan, volume, actual = map(money_total, (F.col("plan_pln"), volume_effect, F.col("actual_pln")))
-    complete = (F.col("months_reported") == MONTHS_PER_YEAR) & F.col("actual_pln").isNotNull()
-    return (
-        attainment.where(complete & volume_effect.isNotNull())
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("products"),
-            plan.alias("plan_pln"),
-            volume.alias("volume_effect"),
-            two_places(actual - plan - volume).alias("price_effect"),
-            actual.alias("actual_pln"),
-        )
+    bridged = planned_price.isNotNull() & (F.col("months_priced") == MONTHS_PER_YEAR)
+
+    def total(amount: Column, among: Column) -> Column:
+        return or_zero(money_total(F.when(among, amount)))
+
+    def gap(among: Column) -> Column:
+        return total(F.col("actual_pln"), among) - total(F.col("plan_pln"), among)
+
+    return attainment.groupBy("year").agg(
+        F.count("*").alias("products"),
+        total(F.col("plan_pln"), F.lit(True)).alias("plan_pln"),
+        total(volume_effect, bridged).alias("volume_effect"),
+        two_places(gap(bridged) - total(volume_effect, bridged)).alias("price_effect"),
+        two_places(gap(~bridged)).alias("unbridged_effect"),
+        total(F.col("actual_pln"), F.lit(True)).alias("actual_pln"),
+        F.count_if(~bridged).alias("unbridged_products"),
+        F.count_if(planned_price.isNull()).alias("without_plan"),
+        F.count_if(planned_price.isNotNull() & ~bridged).alias("with_gaps"),
     )
 
 

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import MONTHS_PER_YEAR
 from shelfcast.functions.inventory import is_stockout
-from shelfcast.functions.numbers import all_of, finite, mean_of, not_negative, or_zero, whole_units
+from shelfcast.functions.numbers import (
+    all_of,
+    finite,
+    mean_of,
+    money_total,
+    not_negative,
+    or_zero,
+    whole_units,
+)
 from shelfcast.operators.metrics import PRICE, STOCK, STORAGE_COST
 from shelfcast.operators.series import PRODUCT_SALES, densify, per_series
 
@@ -32,11 +40,15 @@ PLAN_ONLY = "Financial plan only"
 FORECAST_DRIVEN = "Forecast-driven"
 POLICIES = (EXISTING, PLAN_ONLY, FORECAST_DRIVEN)
 
+# What the ledger shows for the products that are replayed, and for all others.
+RECORDED = "Recorded"
+NOT_REPLAYED = "Recorded, not replayed"
+
 _PARAMETERS = ("lead_time_months", "safety_stock_months", "shelf_life_months", STORAGE_COST)
 _MONTHLY = ("demand", "price", "received")
 _OUTCOMES = """
-    demand_units double, lost_units double, expired_units double, stockout_months bigint,
-    carrying_cost double, expired_value double, lost_revenue double"""
+    demand_units double, lost_units double, expired_units double, shortage_months bigint,
+    stockout_months bigint, carrying_cost double, expired_value double, lost_revenue double"""
 
 
 def _with_demand(series: DataFrame) -> DataFrame:
@@ -80,6 +92,13 @@ def _with_model_forecast(months: DataFrame) -> DataFrame:
     )
 
 
+def _obstacle(year: int) -> Column:
+    """Name what a product's parameters or plan lack for a replay; null if they lack nothing."""
+    sound = all_of(finite(F.col(name)) >= 0 for name in _PARAMETERS)
+    has_plan = F.when(finite(F.col(f"plan_{year}_units")) >= 0, None).otherwise("no_plan")
+    return F.when(sound & (F.col("shelf_life_months") > 0), has_plan).otherwise("no_sound_parameters")
+
+
 def product_years(
     series: DataFrame, products: DataFrame, manual: DataFrame, year: int
 ) -> DataFrame:
@@ -89,8 +108,7 @@ def product_years(
     needs sound parameters, a plan, a price and its stock at the end of the year before.
     """
     plan = f"plan_{year}_units"
-    sound = all_of(finite(F.col(name)) >= 0 for name in (*_PARAMETERS, plan))
-    plannable = products.where(sound & (F.col("shelf_life_months") > 0))
+    plannable = products.where(_obstacle(year).isNull())
     opening = F.when((F.month("date") == 1) & F.col("price").isNotNull(), F.col("opening"))
     month = F.struct(*_MONTHLY, FORECAST_DRIVEN)
     years = (
@@ -156,7 +174,8 @@ def _replay(products: pd.DataFrame) -> pd.DataFrame:
         "demand_units": demand,
         "lost_units": lost,
         "expired_units": expired,
-        "stockout_months": lost > 0,
+        "shortage_months": lost > 0,
+        "stockout_months": held <= 0,
         "carrying_cost": held * storage_cost,
         "expired_value": expired * price,
         "lost_revenue": lost * price,
@@ -172,21 +191,52 @@ def replay_policies(years: DataFrame) -> DataFrame:
     return years.withColumn("outcome", outcome).select("productid", "policy", "outcome.*")
 
 
+def with_recorded(
+    outcomes: DataFrame, series: DataFrame, products: DataFrame, year: int
+) -> DataFrame:
+    """Add a row of what the ledger shows for every product that has months in ``year``.
+
+    The ledger knows stock, but not unmet demand or expiries. A product that has no ``outcomes``
+    gets the ``reason`` for that.
+    """
+    replayed = outcomes.where(F.col("policy") == EXISTING).select("productid", F.lit(True))
+    recorded = (
+        series.where(F.year("date") == year)
+        .join(products, "productid", "left")
+        .groupBy("productid")
+        .agg(
+            F.count_if(is_stockout(F.col(STOCK))).alias("stockout_months"),
+            money_total(F.col(STOCK) * F.col(STORAGE_COST)).alias("carrying_cost"),
+            F.coalesce(F.max(_obstacle(year)), F.lit("no_opening_stock_or_price")).alias("reason"),
+        )
+        .join(replayed.toDF("productid", "replayed"), "productid", "left")
+    )
+    labels = {
+        "policy": F.when(F.col("replayed"), RECORDED).otherwise(NOT_REPLAYED),
+        "reason": F.when(F.col("replayed").isNull(), F.col("reason")),
+    }
+    return outcomes.unionByName(recorded.withColumns(labels).drop("replayed"), True)
+
+
 def policy_totals(outcomes: DataFrame) -> DataFrame:
-    """Total the outcomes per policy, with what each gains on the existing planning."""
+    """Total the outcomes per policy and reason, with what each policy gains on the existing one.
+
+    In ``shortage_months`` some demand goes unmet, and ``stockout_months`` close without stock.
+    """
 
     def gain(name: str) -> Column:
         existing = F.when(F.col("policy") == EXISTING, F.col(name))
-        return F.round(F.max(existing).over(Window.partitionBy()) - F.col(name), 2)
+        saved = F.max(existing).over(Window.partitionBy()) - F.col(name)
+        return F.when(F.col("policy").isin(*POLICIES), F.round(saved, 2))
 
-    figures = outcomes.drop("productid", "policy").columns
-    totals = outcomes.groupBy("policy").agg(
+    figures = outcomes.drop("productid", "policy", "reason").columns
+    totals = outcomes.groupBy("policy", "reason").agg(
         F.count("*").alias("products"), *(F.round(F.sum(name), 2).alias(name) for name in figures)
     )
     return totals.withColumns(
         {
             "fill_rate": 1 - F.try_divide("lost_units", "demand_units"),
-            "stockouts_avoided": gain("stockout_months"),
+            "shortages_avoided": gain("shortage_months"),
             "carrying_cost_saved": gain("carrying_cost"),
             "expiry_avoided": gain("expired_value"),
             "protected_revenue": gain("lost_revenue"),

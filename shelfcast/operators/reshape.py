@@ -6,12 +6,21 @@ import datetime
 import re
 from collections.abc import Sequence
 from functools import partial
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from shelfcast.columns import SchemaError, column, nan_to_null, other_columns, require_columns
-from shelfcast.functions.dates import MONTH_LABEL_PATTERN
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from shelfcast.columns import (
+    SchemaError,
+    column,
+    nan_to_null,
+    other_columns,
+    require_columns,
+    require_schema,
+)
+from shelfcast.functions.dates import MONTH_LABEL_PATTERN, shift_month
 from shelfcast.functions.text import normalize
 from shelfcast.operators.keyed import first_per_key, union_by_name
 from shelfcast.operators.skew import HeavyKeys, spread_both_sides, spread_join
@@ -41,6 +50,16 @@ def month_columns(sheet: DataFrame) -> dict[str, str]:
     return {name: match[1] for name, match in matches.items()}
 
 
+def require_months(sheet: DataFrame, first: datetime.date, last: datetime.date, name: str) -> None:
+    """Raise ``SchemaError`` unless every month of a range has a column, and all hold doubles."""
+    columns = month_columns(sheet)
+    require_schema(sheet, StructType([StructField(month, DoubleType()) for month in columns]), name)
+    months = takewhile(lambda day: day <= last, (shift_month(first, step) for step in count()))
+    absent = [f"{day:%Y%m}" for day in months if f"{day:%Y%m}" not in columns.values()]
+    if absent:
+        raise SchemaError(f"{name} lacks the months {absent}")
+
+
 def stack_sheets(sheets: Sequence[DataFrame]) -> DataFrame:
     """Put the usable rows of several sheets under each other, with a column per month label.
 

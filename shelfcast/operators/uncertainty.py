@@ -82,29 +82,36 @@ def demand_and_error(series: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> Dat
     )
 
 
-def review_buffers(products: DataFrame, service_level: float) -> DataFrame:
+def review_buffers(
+    products: DataFrame, service_level: float, min_errors: int = MIN_ERRORS
+) -> DataFrame:
     """Set each product's safety stock against the one that its forecast errors call for.
 
     ``products`` has the figures of ``demand_and_error`` and the product parameters. The needed
     buffer avoids a stockout during the lead time and one more month with the chance
-    ``service_level``, if the errors are normal and independent.
+    ``service_level``, if the errors are normal and independent. A buffer that cannot be worked out
+    is null. The ``verdict`` is then unknown, and ``reason`` names the first thing that is lacking.
     """
     lead_time, safety = F.col("lead_time_months"), F.col("safety_stock_months")
-    spread = F.col("rmse") * F.sqrt(lead_time + 1)
+    has_history = F.col("errors") >= min_errors
+    spread = F.when(has_history & (lead_time >= 0), F.col("rmse") * F.sqrt(lead_time + 1))
     buffers = {
-        "current_buffer": whole_units(F.col("demand") * safety),
+        "current_buffer": F.when(safety >= 0, whole_units(F.col("demand") * safety)),
         "needed_buffer": not_negative(whole_units(NormalDist().inv_cdf(service_level) * spread)),
     }
     current, needed = map(F.col, buffers)
+    reason = (
+        F.when(~F.coalesce((lead_time >= 0) & (safety >= 0), F.lit(False)), "no_sound_parameters")
+        .when(F.col("demand").isNull(), "no_recent_sales")
+        .when(~has_history | F.col("rmse").isNull(), "short_history")
+    )
     verdict = (
-        F.when(current < needed * (1 - BUFFER_TOLERANCE), "raise")
+        F.when(reason.isNotNull(), "unknown")
+        .when(current < needed * (1 - BUFFER_TOLERANCE), "raise")
         .when(current > needed * (1 + BUFFER_TOLERANCE), "lower")
         .otherwise("keep")
     )
-    return (
-        products.where((F.col("errors") >= MIN_ERRORS) & (lead_time >= 0) & (safety >= 0))
-        .dropna(subset=["demand"])
-        .withColumns(buffers)
-        .withColumn("monthly_cost_change", (needed - current) * F.col(STORAGE_COST))
-        .withColumn("verdict", verdict)
+    cost_change = (needed - current) * F.col(STORAGE_COST)
+    return products.withColumns(buffers).withColumns(
+        {"monthly_cost_change": cost_change, "verdict": verdict, "reason": reason}
     )

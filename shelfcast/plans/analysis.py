@@ -8,6 +8,7 @@ from shelfcast.operators import comparison, exploration
 from shelfcast.operators.backtesting import HOLDOUT, Run, Split, backtest
 from shelfcast.operators.baselines import MovingAverage
 from shelfcast.operators.metrics import with_forecast_errors
+from shelfcast.operators.validation import plan_years
 from shelfcast.sources.tables import (
     read_panel,
     read_per_product,
@@ -67,10 +68,17 @@ def manual_vs_baseline(spark: SparkSession, data_dir: str, *, split: Split = HOL
     return comparison.planners_against_model(standing, matches)
 
 
+def read_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the ledger against the financial plan, reading only the years that are planned."""
+    plan = read_per_product(spark, data_dir, "financial_plan")
+    years = plan_years(plan)
+    series = read_series(spark, data_dir, whole_years(min(years), max(years)))
+    return comparison.plan_attainment(series, plan)
+
+
 def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each product's yearly sales and revenue with the financial plan."""
-    plan = read_per_product(spark, data_dir, "financial_plan")
-    return comparison.plan_attainment(read_series(spark, data_dir), plan)
+    return read_attainment(spark, data_dir).drop("months_priced")
 
 
 def plan_vs_forecast_accuracy(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from shelfcast.operators import comparison, uncertainty
 from shelfcast.operators.backtesting import HOLDOUT, Run, Split, validation_run
 from shelfcast.operators.baselines import MovingAverage
+from shelfcast.plans.analysis import read_attainment
 from shelfcast.plans.forecasting import backtest_ledger
 from shelfcast.session import cached
 from shelfcast.sources.outputs import OutputFolder
-from shelfcast.sources.tables import read_parameters, read_per_product, read_series, read_table
+from shelfcast.sources.tables import read_parameters, read_series, read_table
 
 __all__ = [
     "demand_variability_classes",
@@ -52,12 +53,19 @@ def forecast_intervals(
 
 
 def safety_stock_review(
-    spark: SparkSession, data_dir: str, *, service_level: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    service_level: float = 0.95,
+    min_errors: int = uncertainty.MIN_ERRORS,
 ) -> DataFrame:
-    """Say whether to raise, lower or keep each safety stock, given the product's forecast error."""
+    """Say whether to raise, lower or keep each safety stock, given the product's forecast error.
+
+    Every product of the ledger has a row. Where the verdict is unknown, ``reason`` says why.
+    """
     figures = uncertainty.demand_and_error(read_series(spark, data_dir))
-    products = figures.join(read_parameters(spark, data_dir), "productid")
-    return uncertainty.review_buffers(products, service_level).select(
+    products = figures.join(read_parameters(spark, data_dir), "productid", "left")
+    return uncertainty.review_buffers(products, service_level, min_errors).select(
         "productid",
         "demand",
         "rmse",
@@ -65,6 +73,7 @@ def safety_stock_review(
         "needed_buffer",
         "monthly_cost_change",
         "verdict",
+        "reason",
     )
 
 
@@ -76,7 +85,4 @@ def forecast_revision_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_variance_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each year's gap between planned and actual revenue by volume and by price."""
-    # A month with units but no price would pass for a price cut.
-    priced = read_series(spark, data_dir).dropna(subset=["price_pln_per_unit"])
-    plan = read_per_product(spark, data_dir, "financial_plan")
-    return comparison.variance_bridge(comparison.plan_attainment(priced, plan))
+    return comparison.variance_bridge(read_attainment(spark, data_dir))

@@ -38,15 +38,22 @@ misses AS (
     FROM series WINDOW product AS (PARTITION BY productid ORDER BY date)
     QUALIFY date_diff('month', lag(date) OVER product, date) = 1),
 errors AS (
-    SELECT productid, sqrt(avg(miss * miss)) AS rmse FROM misses
-    GROUP BY productid HAVING count(miss) >= 6)
-SELECT productid, demand, rmse, round_even(demand * safety_stock_months, 0) AS current_buffer,
-       round_even(1.6448536269514722 * rmse * sqrt(lead_time_months + 1), 0) AS needed_buffer,
+    SELECT productid, sqrt(avg(miss * miss)) AS rmse, count(miss) AS known
+    FROM misses GROUP BY productid)
+SELECT productid, demand, rmse,
+       CASE WHEN safety_stock_months >= 0
+            THEN round_even(demand * safety_stock_months, 0) END AS current_buffer,
+       CASE WHEN known >= 6 AND lead_time_months >= 0
+            THEN round_even(1.6448536269514722 * rmse * sqrt(lead_time_months + 1), 0)
+       END AS needed_buffer,
        (needed_buffer - current_buffer) * storage_cost_pln_per_unit_month AS monthly_cost_change,
-       CASE WHEN current_buffer < 0.75 * needed_buffer THEN 'raise'
-            WHEN current_buffer > 1.25 * needed_buffer THEN 'lower' ELSE 'keep' END AS verdict
-FROM positions JOIN errors USING (productid)
-WHERE demand IS NOT NULL AND lead_time_months >= 0 AND safety_stock_months >= 0"""
+       CASE WHEN current_buffer + needed_buffer IS NULL THEN 'unknown'
+            WHEN current_buffer < 0.75 * needed_buffer THEN 'raise'
+            WHEN current_buffer > 1.25 * needed_buffer THEN 'lower' ELSE 'keep' END AS verdict,
+       CASE WHEN (lead_time_months >= 0 AND safety_stock_months >= 0) IS NOT TRUE
+            THEN 'no_sound_parameters' WHEN demand IS NULL THEN 'no_recent_sales'
+            WHEN coalesce(known, 0) < 6 THEN 'short_history' END AS reason
+FROM positions LEFT JOIN errors USING (productid)"""
 
 FORECAST_REVISION_VALUE = f"""
 WITH {SERIES}, {MANUAL_FORECASTS},
@@ -71,17 +78,22 @@ REVENUE_VARIANCE_BRIDGE = f"""
 WITH {SERIES}, {PLAN},
 actuals AS (
     SELECT productid, year(date)::INT AS year, sum(sales_units) AS units,
-           sum(round_even(sales_units * price_pln_per_unit * 100, 0)) AS cents
-    FROM series WHERE year(date) BETWEEN 2023 AND 2025
-    GROUP BY productid, year(date) HAVING count(sales_units * price_pln_per_unit) = 12),
-bridged AS (
+           count(sales_units * price_pln_per_unit) AS months,
+           coalesce(sum(round_even(sales_units * price_pln_per_unit * 100, 0)), 0) AS cents
+    FROM series WHERE year(date) BETWEEN 2023 AND 2025 GROUP BY productid, year(date)),
+effects AS (
     SELECT *, [plan_2023_units, plan_2024_units, plan_2025_units][year - 2022] AS planned_units,
            [plan_2023_pln, plan_2024_pln, plan_2025_pln][year - 2022] AS planned_pln,
-           round_even(planned_pln * 100, 0) AS plan_cents,
-           round_even((units - planned_units) * (planned_pln / nullif(planned_units, 0)) * 100, 0)
-               AS volume_cents
-    FROM actuals JOIN plans USING (productid))
+           planned_pln / nullif(planned_units, 0) AS planned_price,
+           coalesce(round_even(planned_pln * 100, 0), 0) AS plan_cents,
+           CASE WHEN months = 12 THEN round_even((units - planned_units) * planned_price * 100, 0)
+           END AS volume_cents
+    FROM actuals LEFT JOIN plans USING (productid))
 SELECT year, count(*) AS products, sum(plan_cents) / 100 AS plan_pln,
-       sum(volume_cents) / 100 AS volume_effect,
-       sum(cents - plan_cents - volume_cents) / 100 AS price_effect, sum(cents) / 100 AS actual_pln
-FROM bridged WHERE volume_cents IS NOT NULL GROUP BY year"""
+       coalesce(sum(volume_cents), 0) / 100 AS volume_effect,
+       coalesce(sum(cents - plan_cents - volume_cents), 0) / 100 AS price_effect,
+       sum(if(volume_cents IS NULL, cents - plan_cents, 0)) / 100 AS unbridged_effect,
+       sum(cents) / 100 AS actual_pln, count(*) - count(volume_cents) AS unbridged_products,
+       count(*) - count(planned_price) AS without_plan,
+       unbridged_products - without_plan AS with_gaps
+FROM effects GROUP BY year"""

@@ -17,6 +17,7 @@ from shelfcast.sources.tables import (
     read_table,
     whole_years,
 )
+from shelfcast.storage import materialize
 
 __all__ = [
     "stockout_episodes",
@@ -76,12 +77,15 @@ def planning_impact(
 
     Existing planning orders by the planners' standing forecasts, and by the financial plan where
     there is none. Returns a row per policy with its carrying cost, stockouts, expired stock and
-    lost revenue, and its gains. Writes the same outcomes ``by_product``.
+    lost revenue, and its gains. The row "Recorded" shows what really happened to the same products.
+    Those that cannot be replayed have a recorded row per ``reason``, so that all recorded rows add
+    up to the ledger. Writes the same outcomes ``by_product``.
     """
     output = OutputFolder.for_job(spark, "planning_impact", output_dir)
     series = read_series(spark, data_dir, whole_years(year - 2, year))
-    plan = read_per_product(spark, data_dir, "financial_plan").drop("product_name")
-    products = read_parameters(spark, data_dir).join(plan, "productid")
+    plan = read_per_product(spark, data_dir, "financial_plan").select("productid", f"plan_{year}_units")
+    products = read_parameters(spark, data_dir).join(plan, "productid", "left")
     manual = standing_forecasts(read_table(spark, data_dir, "manual_forecasts"))
-    outcomes = impact.replay_policies(impact.product_years(series, products, manual, year))
+    years = impact.product_years(series, products, manual, year)
+    outcomes = impact.with_recorded(materialize(impact.replay_policies(years)), series, products, year)
     return impact.policy_totals(output.write_parquet("by_product", outcomes))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import require_schema
+from shelfcast.operators.backtesting import HOLDOUT, Split
 from shelfcast.operators.keyed import union_by_name
 from shelfcast.operators.profiling import count_duplicates, estimate_distinct, profile
-from shelfcast.operators.reshape import month_columns
+from shelfcast.operators.reshape import require_months
 from shelfcast.operators.validation import find_violations
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import PANEL_SOURCES, POSITION_COLUMNS, SHEETS
@@ -52,20 +53,24 @@ def approx_profile(spark: SparkSession, data_dir: str, *, table: str = "deliveri
 
 
 def validate_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    split: Split = HOLDOUT,
 ) -> DataFrame:
     """List every line of the four panel sources that breaks a rule on keys, links or figures.
 
-    Fails at once if a table lacks a column or has it in another type. Writes ``violations`` and
+    Fails at once if a table lacks a column or has it in another type. The two sheets must have a
+    column for each training month and each test month of ``split``. Writes ``violations`` and
     ``violation_counts``.
     """
     output = OutputFolder.for_job(spark, "validate_sources", output_dir)
     tables = read_tables(spark, data_dir, PANEL_SOURCES)
     for name, table in tables.items():
-        expected = declared_schema(name)
-        for month in month_columns(table) if name in SHEETS else ():
-            expected.add(month, "double")
-        require_schema(table, expected, name)
+        require_schema(table, declared_schema(name), name)
+    require_months(tables["sales_train"], split.train_start, split.train_end, "sales_train")
+    require_months(tables["sales_test"], split.test_start, split.test_end, "sales_test")
 
     sheets = {name: tables[name] for name in SHEETS}
     found = find_violations(sheets, tables["product_parameters"], tables["financial_plan"])

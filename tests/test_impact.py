@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import impact
 from shelfcast.operators.comparison import standing_forecasts
+from shelfcast.plans.analysis import portfolio_rollup
 from shelfcast.plans.planning import planning_impact
 from shelfcast.session import small_table
 from shelfcast.sources.tables import read_parameters, read_series, read_table
@@ -37,7 +38,7 @@ def replay_by_batch(
         batches = [batch for batch in batches if now - batch[0] + 1 < shelf_life]
         held = sum(units for arrival, units in batches if arrival <= now)
         values = expired * price[now], lost * price[now]
-        months.append((wanted, lost, expired, lost > 0, held * cost, *values))
+        months.append((wanted, lost, expired, lost > 0, held <= 0, held * cost, *values))
     return [sum(outcome) for outcome in zip(*months)]
 
 
@@ -75,10 +76,35 @@ def test_a_good_forecast_protects_what_a_low_plan_loses(spark, tmp_path):
     policies = {row.policy: row for row in planning_impact(spark, data_dir).collect()}
     existing, driven = policies[impact.EXISTING], policies[impact.FORECAST_DRIVEN]
     assert (existing.demand_units, existing.lost_units, existing.protected_revenue) == (120, 110, 0)
-    assert (driven.fill_rate, driven.stockouts_avoided, driven.protected_revenue) == (1, 11, 220)
+    assert (driven.fill_rate, driven.shortages_avoided, driven.protected_revenue) == (1, 11, 220)
     assert driven.carrying_cost_saved == -60
 
 
+def test_every_product_is_recorded_whether_it_is_replayed_or_not(spark, tmp_path):
+    spans = {"full": range(36), "new": range(30, 36), "unplanned": range(36), "unknown": range(36)}
+    months = [(product, n) for product, span in spans.items() for n in span]
+    data_dir = odd_tables.write_tables(
+        tmp_path,
+        product_months=[
+            (row, product, month(n), 10.0, 0.0 if n == 35 else 20.0, 2.0)
+            for row, (product, n) in enumerate(months)
+        ],
+        product_parameters=[(n, p, "", 0.5, 24, 0, 1.0) for n, p in enumerate(list(spans)[:3])],
+        financial_plan=[(n, p, "", 0, 0, 120) for n, p in enumerate(["full", "new", "unknown"])],
+        manual_forecasts=[],
+    )
+    totals = planning_impact(spark, data_dir).where(~F.col("policy").isin(*impact.POLICIES))
+    recorded = totals.select("policy", "reason", "products", "stockout_months", "carrying_cost")
+    assert set(recorded.collect()) == {
+        (impact.RECORDED, None, 1, 1, 110),
+        (impact.NOT_REPLAYED, "no_opening_stock_or_price", 1, 1, 50),
+        (impact.NOT_REPLAYED, "no_plan", 1, 1, 110),
+        (impact.NOT_REPLAYED, "no_sound_parameters", 1, 1, None),
+    }
+    ledger = portfolio_rollup(spark, data_dir).where("year = 2025 AND quarter IS NULL").first()
+    assert (ledger.stockout_months, ledger.carrying_cost) == (4, 270)
+
+
 def test_no_policy_sees_the_month_that_it_plans(spark, odd_dir):
     series = read_series(spark, odd_dir)
     products = read_parameters(spark, odd_dir).withColumn("plan_2025_units", F.lit(120))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -172,6 +173,22 @@ def test_validation_fails_on_a_wrong_type(spark, odd_dir, tables, tmp_path):
         profiling.validate_sources(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("sheet", "absent", "complaint"),
+    [
+        ("sales_train", ["m202305"], r"sales_train lacks the months \['202305'\]"),
+        ("sales_test", [f"m2025{n:02d}" for n in range(1, 13)], "lacks the months.*202501.*202512"),
+        ("sales_test", ["product_name"], "sales_test lacks the columns.*product_name"),
+    ],
+)
+def test_validation_fails_on_an_absent_column(spark, tables, tmp_path, sheet, absent, complaint):
+    odd_tables.write_tables(tmp_path, **{name: tables[name] for name in PANEL_SOURCES})
+    narrower = odd_tables.arrow_table(sheet, tables[sheet]).drop_columns(absent)
+    pq.write_table(narrower, tmp_path / f"{sheet}.parquet")
+    with pytest.raises(SchemaError, match=complaint):
+        profiling.validate_sources(spark, str(tmp_path))
+
+
 def test_parameter_files_report_what_they_leave_out(spark, tmp_path):
     # Lines 4 to 6 are broken on purpose.
     text = 'ProductID,Lead time months\np,1\np,1.0\np,two\n"p,3'
