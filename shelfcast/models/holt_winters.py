@@ -38,7 +38,7 @@ _FIT_SCHEMA = """
     alpha double, beta double, gamma double, level double, trend double, season array<double>"""
 
 
-def fit_equal_lengths(sales: np.ndarray) -> pd.DataFrame:
+def fit_equal_lengths(sales: np.ndarray, error_limit: float = ERROR_LIMIT) -> pd.DataFrame:
     """Fit each row of ``sales``, a matrix of series by month with NaN for gaps.
 
     The first year sets the level and the season. The weights are then chosen by the absolute
@@ -48,7 +48,7 @@ def fit_equal_lengths(sales: np.ndarray) -> pd.DataFrame:
         list(itertools.product(LEVEL_WEIGHTS, TREND_WEIGHTS, SEASON_WEIGHTS))
     ).T
     centre = np.nanmedian(sales, axis=1, keepdims=True)
-    limit = ERROR_LIMIT * np.nanmean(np.abs(sales - centre), axis=1, keepdims=True)
+    limit = error_limit * np.nanmean(np.abs(sales - centre), axis=1, keepdims=True)
 
     def bounded(errors: np.ndarray) -> np.ndarray:
         return np.nan_to_num(np.clip(errors, -limit, limit))
@@ -81,16 +81,21 @@ def fit_equal_lengths(sales: np.ndarray) -> pd.DataFrame:
     )
 
 
-def _fit_batch(histories: pd.Series) -> pd.DataFrame:
-    fits = [
-        fit_equal_lengths(np.stack(group.to_numpy())).set_index(group.index)
-        for _, group in histories.groupby(histories.map(len))
-    ]
-    return pd.concat(fits).sort_index()
+def fit(
+    train: DataFrame, spec: SeriesSpec = PRODUCT_SALES, error_limit: float = ERROR_LIMIT
+) -> DataFrame:
+    """Return the weights and the state at the last date of each series that has a figure.
 
+    An error counts for at most ``error_limit`` times the series' mean deviation from its median.
+    """
+
+    def fit_batch(histories: pd.Series) -> pd.DataFrame:
+        fits = [
+            fit_equal_lengths(np.stack(group.to_numpy()), error_limit).set_index(group.index)
+            for _, group in histories.groupby(histories.map(len))
+        ]
+        return pd.concat(fits).sort_index()
 
-def fit(train: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
-    """Return the weights and the state at the last date of each series that has a figure."""
     sales = F.col(spec.target)
     figures = train.select(*spec.row_key, finite(sales.cast("double")).alias(spec.target))
     started = figures.withColumn("started", F.count(sales).over(spec.so_far) > 0).where("started")
@@ -102,7 +107,7 @@ def fit(train: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
             spec.by_date(F.coalesce(sales, F.lit(float("nan")))).alias("history"),
         )
     )
-    fitted = histories.withColumn("fit", F.pandas_udf(_fit_batch, _FIT_SCHEMA)("history"))
+    fitted = histories.withColumn("fit", F.pandas_udf(fit_batch, _FIT_SCHEMA)("history"))
     return fitted.select(*spec.row_key, "fit.*")
 
 
@@ -116,6 +121,8 @@ def project(fits: DataFrame, spec: SeriesSpec, horizon: int) -> DataFrame:
     )
 
 
-def holt_winters_forecast(train: DataFrame, spec: SeriesSpec, horizon: int) -> DataFrame:
+def holt_winters_forecast(
+    train: DataFrame, spec: SeriesSpec, horizon: int, error_limit: float = ERROR_LIMIT
+) -> DataFrame:
     """A forecaster that fits every series and projects it."""
-    return project(fit(train, spec), spec, horizon)
+    return project(fit(train, spec, error_limit), spec, horizon)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -16,37 +18,48 @@ from shelfcast.operators.metrics import STOCK
 from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, densify
 from shelfcast.session import small_table
 
-_LARGEST_LOG_RATIO = 3.0
-
 # Just enough to keep the fit finite when a feature separates the outcomes.
 _PENALTY = 1e-3
 
 
-def _log_ratio(upper: Column, lower: Column) -> Column:
-    ratio = F.log((not_negative(upper) + 1) / (not_negative(lower) + 1))
-    return clip(ratio, -_LARGEST_LOG_RATIO, _LARGEST_LOG_RATIO)
+@dataclass(frozen=True)
+class FeatureLimits:
+    """How extreme a feature may get, so that a mistyped figure cannot dominate the fit.
+
+    ``log_ratio`` limits the logarithms of ratios such as stock to demand, either way. ``months``
+    limits the lead time and the safety stock.
+    """
+
+    log_ratio: float = 3.0
+    months: float = MONTHS_PER_YEAR
+
 
+def _features(limits: FeatureLimits) -> dict[str, Column]:
+    def log_ratio(upper: Column, lower: Column) -> Column:
+        ratio = F.log((not_negative(upper) + 1) / (not_negative(lower) + 1))
+        return clip(ratio, -limits.log_ratio, limits.log_ratio)
 
-def _features() -> dict[str, Column]:
     stock, older_stock, sold = F.col("stock_1"), F.col("stock_2"), F.col("sales_1")
-    recent_cover = _log_ratio(stock, F.col("recent_sales"))
+    recent_cover = log_ratio(stock, F.col("recent_sales"))
     return {
-        "cover_of_usual_demand": _log_ratio(stock, F.col("usual_sales")),
+        "cover_of_usual_demand": log_ratio(stock, F.col("usual_sales")),
         "cover_of_recent_demand": recent_cover,
         "cover_beyond_a_month": not_negative(recent_cover),
-        "cover_of_seasonal_demand": _log_ratio(stock, F.col("sales_12")),
-        "stock_change": _log_ratio(stock, older_stock),
+        "cover_of_seasonal_demand": log_ratio(stock, F.col("sales_12")),
+        "stock_change": log_ratio(stock, older_stock),
         "nothing_received": stock - older_stock + sold <= 0,
-        "volatility": _log_ratio(F.col("sales_spread"), F.col("usual_sales")),
+        "volatility": log_ratio(F.col("sales_spread"), F.col("usual_sales")),
         "stockout_share": F.col("stockout_share"),
         "just_restocked": is_stockout(older_stock),
         "stockout_a_year_ago": is_stockout(F.col("stock_12")),
-        "lead_time": clip(F.col("lead_time_months"), 0, MONTHS_PER_YEAR),
-        "safety_stock": clip(F.col("safety_stock_months"), 0, MONTHS_PER_YEAR),
+        "lead_time": clip(F.col("lead_time_months"), 0, limits.months),
+        "safety_stock": clip(F.col("safety_stock_months"), 0, limits.months),
     }
 
 
-def stockout_cases(panel: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
+def stockout_cases(
+    panel: DataFrame, spec: SeriesSpec = PRODUCT_SALES, limits: FeatureLimits = FeatureLimits()
+) -> DataFrame:
     """Return each month with a stock figure that follows a month with stock, and its features.
 
     ``stockout`` is the outcome. The features use earlier months only, and are 0 where unknown.
@@ -61,11 +74,11 @@ def stockout_cases(panel: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFr
         "sales_spread": F.stddev(sales).over(past_year),
         "stockout_share": F.avg(is_stockout(stock).cast("double")).over(past_year),
     }
-    months = densify(panel, spec).withColumns(history)
+    months, features = densify(panel, spec).withColumns(history), _features(limits)
     return months.where(stock.isNotNull() & (F.col("stock_1") > 0)).select(
         *spec.row_key,
         is_stockout(stock).cast("int").alias("stockout"),
-        *(or_zero(finite(value.cast("double"))).alias(name) for name, value in _features().items()),
+        *(or_zero(finite(value.cast("double"))).alias(name) for name, value in features.items()),
     )
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.models import holt_winters, search
+from shelfcast.models import demand, holt_winters, search
 from shelfcast.operators.series import PRODUCT_SALES
 from shelfcast.plans import diagnostics, modelling
 from shelfcast.plans.shared_sql import SERIES
+from shelfcast.sources.tables import read_panel
 from tests import odd_tables
 from tests.support import assert_same_rows, csv_rows, month, run_sql, series_of, values_of
 
@@ -141,6 +145,24 @@ def test_the_search_keeps_the_most_accurate_candidate(spark, small_dir):
     assert reliance == sorted(reliance, reverse=True) and reliance[0] > 0
 
 
+def test_the_default_search_tries_each_family_twice_up_to_the_longest_horizon(spark, small_dir):
+    result = modelling.tuned_model_search(spark, small_dir)
+    models = result.where("kind = 'model'").orderBy("rank").collect()
+    assert Counter(row.name.partition("(")[0] for row in models) == dict.fromkeys(search.FAMILIES, 2)
+    assert {row.validated_horizon for row in models} == {11}
+    assert len({row.validation_wape for row in models}) == len(models)
+    assert 0 < models[0].test_wape < 35
+
+
+@pytest.mark.parametrize(("largest_ratio", "label"), [(3.0, 3.0), (np.inf, 50.0)])
+def test_the_limit_on_learned_sales_can_be_lifted(spark, tmp_path, largest_ratio, label):
+    ledger = [(n, "p", month(n), 9.0 if n < 12 else 500.0) for n in range(13)]
+    data_dir = odd_tables.write_tables(tmp_path, product_months=ledger, product_parameters=[])
+    panel = read_panel(spark, data_dir)
+    cases = demand.forecast_cases(panel, F.col("date") == month(11), largest_ratio=largest_ratio)
+    assert cases.where("horizon = 1").first().label == label
+
+
 def test_stockout_chances_rank_well_and_are_calibrated(spark, medium_dir, tmp_path):
     result = in_order(modelling.stockout_risk_model(spark, medium_dir, tmp_path))
     series = series_frame(medium_dir)
