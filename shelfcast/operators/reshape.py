@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 import re
 from collections.abc import Sequence
-from functools import partial
 from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +22,7 @@ from shelfcast.columns import (
 from shelfcast.functions.dates import MONTH_LABEL_PATTERN, shift_month
 from shelfcast.functions.text import normalize
 from shelfcast.operators.keyed import first_per_key, union_by_name
-from shelfcast.operators.skew import HeavyKeys, spread_both_sides, spread_join
+from shelfcast.operators.skew import HeavyKeys, heavy_pairings, spread_both_sides, spread_join
 from shelfcast.session import shuffle_partitions
 
 SHEET_IDS = ("line_no", "productid", "product_name", "type")
@@ -31,6 +30,8 @@ SHEET_IDS = ("line_no", "productid", "product_name", "type")
 # The types of sheet rows, and the panel column that each one fills.
 MEASURES = {"inventory_level": "inventory_level", "sales": "sales_units"}
 
+MERGED_ROWS = "merged_rows"
+
 # What a column of the parameters and of the plan gets if the panel already has its name.
 SUFFIXES = ("_params", "_plan")
 
@@ -118,23 +119,39 @@ def with_suffix_on_clashes(table: DataFrame, joined_to: DataFrame, suffix: str)
 
 
 def _as_panel(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
-    panel = unpivot_months(wide, labels, list(MEASURES.values()))
-    leading = ["productid", "product_name", "year_month", *MEASURES.values()]
+    monthly = [name for name in (*MEASURES.values(), MERGED_ROWS) if name in wide.columns]
+    panel = unpivot_months(wide, labels, monthly)
+    leading = ["productid", "product_name", "year_month", *monthly]
     return panel.select(*leading, *map(column, other_columns(panel, *leading)))
 
 
+def _names_per_product(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Give each product its first name, and per month the number of names that have a value."""
+    has_value = [(F.count(column(label)) > 0).alias(label) for label in labels]
+    names = rows.groupBy("productid", "product_name").agg(F.min("line_no").alias("line_no"), *has_value)
+    counts = F.array(*(F.count_if(column(label)) for label in labels)).cast("array<bigint>")
+    first_name = F.min(F.struct("line_no", "product_name"))["product_name"].alias("product_name")
+    return names.groupBy("productid").agg(first_name, counts.alias(MERGED_ROWS))
+
+
 def merge_panel(
-    sheets: Sequence[DataFrame], parameters: DataFrame, plan: DataFrame, every_entry: bool = False
+    sheets: Sequence[DataFrame],
+    parameters: DataFrame,
+    plan: DataFrame,
+    every_entry: bool = False,
+    merge_names: bool = False,
 ) -> DataFrame:
     """Return a row per product, name and month that has sales or stock, with the product tables.
 
-    Each measure is the month's first present value by line. Of a product's entries in a product
-    table the first is attached, or with ``every_entry`` each one in a row of its own. All shuffles
-    happen while the months are still side by side, on a fraction of the rows that the panel has.
+    Each measure is the month's first present value by line. With ``merge_names`` it is chosen among
+    all of a product's names, whose rows become one under the first name; ``merged_rows`` counts
+    them. Of a product's entries in a product table the first is attached, or with ``every_entry``
+    each one in a row of its own. All shuffles happen while the months are still side by side, on a
+    fraction of the rows that the panel has.
     """
     rows = stack_sheets(sheets)
     labels = sorted(other_columns(rows, *SHEET_IDS))
-    ids = ["productid", "product_name"]
+    ids = ["productid"] if merge_names else ["productid", "product_name"]
     firsts = [F.min_by(m, F.when(column(m).isNotNull(), F.col("line_no"))) for m in labels]
     by_type = rows.groupBy(*ids, "type").agg(
         F.array(*firsts).cast("array<double>").alias("value"), F.min("line_no").alias("line_no")
@@ -142,20 +159,33 @@ def merge_panel(
     # Each row is about to become one per month. So Spark must not merge partitions that look
     # small, and it takes fewer rows than usual to make a product heavy.
     spread_out = by_type.repartition(shuffle_partitions(rows.sparkSession), *ids)
-    heavy_in = partial(HeavyKeys.find, keys=["productid"], fan_out=max(len(labels), 1))
-
-    wide, heavy = pivot_measures(spread_out, ids, "line_no"), heavy_in(rows)
-    for suffix, table in zip(SUFFIXES, (parameters, plan)):
-        if every_entry:
-            entries = with_suffix_on_clashes(table.dropna(subset=["productid"]), wide, suffix)
-            repeated = heavy_in(entries)
-            wide, heavy = spread_both_sides(wide, entries, heavy, repeated), heavy | repeated
-        else:
+    months = max(len(labels), 1)
+
+    wide = pivot_measures(spread_out, ids, "line_no")
+    if merge_names:
+        wide = wide.join(_names_per_product(rows, labels), "productid")
+    if every_entry:
+        wide = _with_every_entry(wide, [parameters, plan], rows.select(ids).distinct(), months)
+    else:
+        heavy = HeavyKeys.find(rows, ["productid"], months)
+        for suffix, table in zip(SUFFIXES, (parameters, plan)):
             entries = with_suffix_on_clashes(first_entries(table), wide, suffix)
             wide = spread_join(wide, entries, heavy, spread_by="product_name")
     return _as_panel(wide, labels).dropna("all", subset=list(MEASURES.values()))
 
 
+def _with_every_entry(
+    wide: DataFrame, tables: Sequence[DataFrame], ids: DataFrame, months: int
+) -> DataFrame:
+    joins = heavy_pairings([ids, *tables], ["productid"], months)
+    # Line numbers stay until the end, so that pairings of equal entries are salted differently.
+    lines = [f"_line{suffix}" for suffix in SUFFIXES]
+    for suffix, line, table, heavy in zip(SUFFIXES, lines, tables, joins):
+        entries = table.dropna(subset=["productid"]).withColumn(line, F.col("line_no"))
+        wide = spread_both_sides(wide, with_suffix_on_clashes(entries, wide, suffix), *heavy)
+    return wide.drop(*lines)
+
+
 def product_series(
     sheets: Sequence[DataFrame], parameters: DataFrame, plan: DataFrame
 ) -> DataFrame:

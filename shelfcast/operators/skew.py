@@ -6,14 +6,16 @@ side is usually an aggregate, so heavy keys are found first and then salted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import require_schema
 from shelfcast.functions.numbers import all_of, or_zero
+from shelfcast.operators.keyed import union_by_name
 from shelfcast.session import shuffle_partitions, small_table
 
 # A key is heavy if it has more rows than this session setting, and than half an average task.
@@ -30,6 +32,10 @@ MAX_HEAVY_KEYS = 10_000
 _KEY_HASH, _SHARDS, _SALT = "_key_hash", "_shards", "_salt"
 
 
+def _heavy_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The keys that are too large for one task: their hashes, with a number of shards for each.
@@ -48,7 +54,7 @@ class HeavyKeys:
         ``fan_out`` is the number of rows that each one will later be turned into.
         """
         spark = df.sparkSession
-        least = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS))) / fan_out
+        least = _heavy_rows(spark) / fan_out
         counts = df.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > least)
         largest = counts.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
         if not largest:
@@ -60,10 +66,6 @@ class HeavyKeys:
     def __bool__(self) -> bool:
         return bool(self.shards)
 
-    def __or__(self, other: HeavyKeys) -> HeavyKeys:
-        """Return the keys that are heavy in either of two tables."""
-        return HeavyKeys(self.keys, {**self.shards, **other.shards})
-
     @property
     def is_heavy(self) -> Column:
         """True for the rows of the heavy keys, and false for all others."""
@@ -87,6 +89,33 @@ class HeavyKeys:
         return tagged.fillna(1, [_SHARDS]).drop(_KEY_HASH)
 
 
+def heavy_pairings(
+    tables: Sequence[DataFrame], keys: Sequence[str], fan_out: int = 1
+) -> list[tuple[HeavyKeys, HeavyKeys]]:
+    """Plan the left joins of the first table with each further one, from one count of them all.
+
+    A key is heavy by the rows that it ends up with, which may be many though it is light in every
+    table. For each join, return the keys to spread by the rows of the left and of the right side,
+    whichever has more of them.
+    """
+    spark, key_hash = tables[0].sparkSession, F.xxhash64(*keys).alias(_KEY_HASH)
+    tagged = union_by_name(df.select(key_hash, F.lit(n).alias("table")) for n, df in enumerate(tables))
+    rows = [F.count_if(F.col("table") == n).cast("double") for n in range(len(tables))]
+    factors = [rows[0], *(F.greatest(count, F.lit(1.0)) for count in rows[1:])]
+    counts = tagged.groupBy(_KEY_HASH).agg(math.prod(factors).alias("pairings"), F.array(*factors))
+    large = counts.where(F.col("pairings") > _heavy_rows(spark) / fan_out)
+    largest = large.orderBy(F.desc("pairings")).take(MAX_HEAVY_KEYS)
+    per_task = largest and counts.agg(F.sum("pairings")).first()[0] / shuffle_partitions(spark)
+
+    joins = [({}, {}) for _ in tables[1:]]
+    for key, pairings, sizes in largest:
+        if pairings > per_task / 2:
+            for number, (left, right) in enumerate(joins, start=1):
+                side = right if sizes[number] > math.prod(sizes[:number]) else left
+                side[key] = int(pairings / per_task * _SHARDS_PER_TASK)
+    return [(HeavyKeys(keys, left), HeavyKeys(keys, right)) for left, right in joins]
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, on: HeavyKeys, spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -110,8 +139,12 @@ def spread_both_sides(
     """Left-join two tables that may both repeat a key, each with heavy keys of its own."""
 
     def join(rows: DataFrame, lookup: DataFrame, on: HeavyKeys, how: str) -> DataFrame:
-        hashed = rows.withColumn("_row_hash", F.xxhash64("*"))
-        return spread_join(hashed, lookup, on, "_row_hash", how).drop("_row_hash")
+        if not on:
+            return spread_join(rows, lookup, on, on.keys[0], how)
+        salted = on.scatter(rows.withColumn("_row_hash", F.xxhash64("*")), "_row_hash")
+        # Few rows become many here, so Spark must not merge partitions that look small.
+        dealt = salted.repartition(shuffle_partitions(rows.sparkSession), *on.keys, _SALT)
+        return dealt.join(on.replicate(lookup), [*on.keys, _SALT], how).drop(_SALT, "_row_hash")
 
     if not in_right:
         return join(left, right, in_left, "left")

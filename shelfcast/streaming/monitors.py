@@ -63,16 +63,16 @@ def stream_reorder_alerts(
     retract an alert, and a resend never alerts again.
     """
     output = OutputFolder.for_job(spark, "stream_reorder_alerts", output_dir)
-    alerts = StoredTable(output.subfolder("alerts"), ["productid", "update_id"])
+    alerts = StoredTable(output.subfolder("alerts"), ["update_id"])
     points = StoredTable(output.subfolder("reorder_points"), ["productid"]).create_if_new(
         lambda: _reorder_points(read_panel(spark, data_dir))
     )
 
     def raise_alerts(reports: DataFrame, batch: int) -> None:
-        products = reports.select("productid")
-        raised = _low_stock(reports, points.read(products)).distinct()
+        raised = _low_stock(reports, points.read(reports.select("productid"))).distinct()
         if alerts.exists(before=batch):
-            raised = raised.join(alerts.read(products, before=batch), alerts.keys, "left_anti")
+            earlier = alerts.read_buckets(alerts.buckets_of(reports), before=batch)
+            raised = raised.join(earlier, alerts.keys, "left_anti")
         alerts.upsert(raised, batch)
 
     feed = dated_rows(read_feed(spark, data_dir, "month_updates", files_per_batch))

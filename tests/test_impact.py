@@ -101,7 +101,7 @@ def test_every_product_is_recorded_whether_it_is_replayed_or_not(spark, tmp_path
         (impact.NOT_REPLAYED, "no_plan", 1, 1, 110),
         (impact.NOT_REPLAYED, "no_sound_parameters", 1, 1, None),
     }
-    ledger = portfolio_rollup(spark, data_dir).where("year = 2025 AND quarter IS NULL").first()
+    ledger = portfolio_rollup(spark, data_dir).where("period = '2025'").first()
     assert (ledger.stockout_months, ledger.carrying_cost) == (4, 270)
 
 

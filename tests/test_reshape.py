@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.columns import SchemaError
 from shelfcast.operators import reshape
@@ -61,6 +64,32 @@ def test_salting_a_product_with_many_names_changes_nothing(sheet, products, set_
     assert_same_rows(reshape.merge_panel(sheets, *products), plain)
 
 
+@pytest.mark.parametrize("entries", [(40, 40), (20, 80)])
+def test_a_product_that_is_heavy_only_in_its_pairings_is_spread(spark, sheet, set_conf, entries):
+    sheets = [sheet(["202301"], ("p", "n", "Sales", 1), ("q", "n", "Sales", 2))]
+    schema = "line_no bigint, productid string, price double"
+    tables = [small_table(spark, [(n, "p", 2.0) for n in range(size)], schema) for size in entries]
+    plain = reshape.merge_panel(sheets, *tables, every_entry=True)
+    set_conf(HEAVY_ROWS_SETTING, 100)
+    spread = reshape.merge_panel(sheets, *tables, every_entry=True)
+    assert_same_rows(spread, plain)
+    tasks = Counter(row[0] for row in spread.select(F.spark_partition_id(), "*").collect())
+    assert tasks.total() == 1601 and max(tasks.values()) < 500
+
+
+def test_the_names_of_a_product_merge_measure_by_measure(sheet, products):
+    rows = [
+        ("p", "stock name", "Inventory_level", 30, None),
+        ("p", "sales name", "Sales", None, 2),
+        ("p", "third name", "Sales", 7, 8),
+    ]
+    panel = reshape.merge_panel([sheet(["202301", "202302"], *rows)], *products, merge_names=True)
+    assert [row[1:6] for row in panel.orderBy("date").collect()] == [
+        ("stock name", "202301", 30, 7, 2),
+        ("stock name", "202302", None, 2, 2),
+    ]
+
+
 def test_product_series_have_one_row_per_month(sheet, products):
     rows = [("p", "first", "Sales", 1), ("p", "next", "Sales", 2), ("p", "x", "Inventory_level", 3)]
     overlapping = sheet(["202301", "202302"], ("p", "first", "Sales", 8, 9))
