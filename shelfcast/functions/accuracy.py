@@ -28,6 +28,13 @@ def percentage_error(actual: Column, predicted: Column) -> Column:
     return F.try_divide(100 * absolute_error(actual, predicted), F.abs(actual))
 
 
+def relative_error(actual: Column, predicted: Column, smallest_actual: float) -> Column:
+    """Absolute error as a fraction of the actual, which counts as at least ``smallest_actual``."""
+    if smallest_actual <= 0:
+        raise ValueError("smallest_actual must be above zero")
+    return absolute_error(actual, predicted) / F.greatest(F.abs(actual), F.lit(smallest_actual))
+
+
 def error_pct_of_forecast(actual: Column, predicted: Column) -> Column:
     """How far the actual lies above the forecast, in percent of the forecast, to two places."""
     return two_places(F.try_divide(actual - predicted, predicted) * 100)
@@ -49,7 +56,7 @@ def mape(actual: Column, predicted: Column, smallest_actual: float = SMALLEST_AC
     One actual without a prediction makes it null, and one missed actual of zero makes it
     enormous. Read it together with ``usable_mape`` or ``wape``.
     """
-    ratio = absolute_error(actual, predicted) / F.greatest(F.abs(actual), F.lit(smallest_actual))
+    ratio = relative_error(actual, predicted, smallest_actual)
     return F.when(missing_predictions(actual, predicted) == 0, 100 * F.avg(ratio))
 
 

@@ -80,9 +80,11 @@ class Run:
     options: Mapping[str, Any] = field(default_factory=dict)
 
 
-def baseline_runs(split: Split = HOLDOUT) -> list[Run]:
+def baseline_runs(
+    split: Split = HOLDOUT, baselines: Mapping[str, Baseline] = BASELINES
+) -> list[Run]:
     """Return a run for each of the three baselines."""
-    return [Run(model, baseline, split) for model, baseline in BASELINES.items()]
+    return [Run(model, baseline, split) for model, baseline in baselines.items()]
 
 
 def validation_run(run: Run) -> Run:
@@ -92,9 +94,11 @@ def validation_run(run: Run) -> Run:
     return Run(model, run.forecaster, split, run.options)
 
 
-def standard_runs(split: Split = HOLDOUT) -> list[Run]:
+def standard_runs(
+    split: Split = HOLDOUT, baselines: Mapping[str, Baseline] = BASELINES
+) -> list[Run]:
     """Return the three baselines, and the naive one validated a year earlier."""
-    runs = baseline_runs(split)
+    runs = baseline_runs(split, baselines)
     return [*runs, validation_run(runs[0])]
 
 

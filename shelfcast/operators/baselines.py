@@ -91,11 +91,16 @@ class MovingAverage(Baseline):
         return F.avg(sales).over(by_month.rowsBetween(1 - self.window, 0))
 
 
-BASELINES: Mapping[str, Baseline] = {
-    "Naive": Naive(),
-    "Seasonal Naive": SeasonalNaive(),
-    "Moving Average": MovingAverage(),
-}
+def named_baselines(period: int = MONTHS_PER_YEAR, window: int = 3) -> Mapping[str, Baseline]:
+    """Return the three baselines by name, with a seasonal period and an averaging window."""
+    return {
+        "Naive": Naive(),
+        "Seasonal Naive": SeasonalNaive(period),
+        "Moving Average": MovingAverage(window),
+    }
+
+
+BASELINES = named_baselines()
 
 
 def _numbered(

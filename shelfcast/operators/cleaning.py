@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.columns import (
@@ -68,10 +68,14 @@ class Cleaning:
     def prepare(cls, df: DataFrame, strategy: GapStrategy, position: str | None = None) -> Cleaning:
         """Prepare to clean ``df``. ``position`` names a column that orders rows but is not data.
 
-        The distinct rows are stored, so statistics, report and clean table share one shuffle.
+        The distinct rows are stored, so statistics, report and clean table share one shuffle. Gaps
+        are counted on the way, and a column without any needs no statistic.
         """
-        rows = materialize(count_copies(normalize_headers(df), position))
-        return cls(rows, strategy.fit(rows, other_columns(rows, position, COPIES)))
+        distinct, gaps = count_copies(normalize_headers(df), position), Observation()
+        counts = (F.count_if(column(name).isNull()).alias(name) for name in distinct.columns)
+        rows = materialize(distinct.observe(gaps, *counts))
+        complete = [name for name, count in gaps.get.items() if count == 0]
+        return cls(rows, strategy.fit(rows, other_columns(rows, position, COPIES), complete))
 
     def result(self) -> DataFrame:
         """Return the clean table."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import nan_to_null
-from shelfcast.functions.dates import month_start
+from shelfcast.functions.dates import month_start, shift_month
 from shelfcast.functions.numbers import money_total
 from shelfcast.operators.series import SeriesSpec
 
@@ -25,6 +27,15 @@ def once_each(deliveries: DataFrame, *columns: str) -> DataFrame:
     return nan_to_null(deliveries.select("delivery_id", *columns)).distinct()
 
 
+def delivered_in(deliveries: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """Keep the deliveries from the month of ``first`` to that of ``last``, filtering in the scan."""
+    start, end = (
+        F.lit(day).cast(deliveries.schema["delivered_at"].dataType)
+        for day in (shift_month(first, 0), shift_month(last, 1))
+    )
+    return deliveries.where((F.col("delivered_at") >= start) & (F.col("delivered_at") < end))
+
+
 def in_months(deliveries: DataFrame) -> DataFrame:
     """Keep the deliveries that have a product and a time, and add their month as ``date``."""
     placed = deliveries.dropna(subset=list(PLACED_BY))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from shelfcast.operators import features
 from shelfcast.operators.keyed import union_by_name
 from shelfcast.operators.metrics import PRICE, with_inventory_metrics
 from shelfcast.operators.series import PRODUCT_SALES, densify, in_series_order, repeated_months
-from shelfcast.session import run_together
+from shelfcast.session import cached
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import LEDGER_MEASURES, PARAMETER_NUMBERS
 from shelfcast.sources.tables import read_panel, read_series, read_table
@@ -56,22 +57,23 @@ def feature_table(
     """Build the table of metrics and calendar, lag, rolling, growth and stock features.
 
     Absent months are added, and each product's eleven warm-up months are dropped. Writes
-    ``features`` as CSV in product and month order, and the check ``rows_per_product``.
+    ``features`` as CSV in product and month order. ``rows_per_product`` counts the rows in those
+    files, and also lists the products that have none.
     """
     output = OutputFolder.for_job(spark, "feature_table", output_dir)
+    with cached(read_panel(spark, data_dir)) as panel:
+        table = in_series_order(panel, partial(ledger_features, lags=lags, windows=windows))
+        exported = output.export_csv("features", table)
+        output.write_csv("rows_per_product", features.row_counts(exported, panel, expected_rows))
+    return exported
 
-    def derive(rows: DataFrame) -> DataFrame:
-        labelled = rows.withColumn("year_month", month_label(F.col("date")))
-        return features.build_features(with_inventory_metrics(labelled), lags, windows)
 
-    table = in_series_order(read_panel(spark, data_dir), derive)
-    coverage = features.series_coverage(read_series(spark, data_dir), expected_rows)
-    exported, _ = run_together(
-        spark,
-        lambda: output.export_csv("features", table),
-        lambda: output.write_csv("rows_per_product", coverage),
-    )
-    return exported
+def ledger_features(
+    panel: DataFrame, lags: Sequence[int] = features.LAGS, windows: Sequence[int] = features.WINDOWS
+) -> DataFrame:
+    """Make the rows of ``feature_table`` from the ledger's panel."""
+    labelled = panel.withColumn("year_month", month_label(F.col("date")))
+    return features.build_features(with_inventory_metrics(labelled), lags, windows)
 
 
 def densify_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

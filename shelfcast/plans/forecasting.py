@@ -14,8 +14,8 @@ from shelfcast.functions import accuracy
 from shelfcast.functions.dates import MONTHS_PER_YEAR
 from shelfcast.operators import backtesting, scoring
 from shelfcast.operators.backtesting import HOLDOUT, Run, Split, backtest
-from shelfcast.operators.baselines import MovingAverage, Naive, SeasonalNaive
-from shelfcast.operators.deliveries import HOSPITAL_SALES, hospital_series
+from shelfcast.operators.baselines import MovingAverage, Naive, SeasonalNaive, named_baselines
+from shelfcast.operators.deliveries import HOSPITAL_SALES, delivered_in, hospital_series
 from shelfcast.operators.forecasters import drift_forecast
 from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec
 from shelfcast.session import run_together
@@ -54,22 +54,35 @@ class PublishedBacktest(NamedTuple):
 
 
 def publish_backtest(
-    matches: DataFrame, output: OutputFolder, spec: SeriesSpec = PRODUCT_SALES
+    matches: DataFrame,
+    output: OutputFolder,
+    spec: SeriesSpec = PRODUCT_SALES,
+    smallest_actual: float = accuracy.SMALLEST_ACTUAL,
 ) -> PublishedBacktest:
     """Write the ``BACKTEST_TABLES`` as CSV. All but the summary have a folder for each model.
 
-    The matches are stored first, so a forecaster runs once, however costly or random it is.
+    The matches are stored first, so a forecaster runs once, however costly or random it is. The
+    summary is added up from the totals per series.
     """
     matches = materialize(matches)
-    per_model = {
-        "predictions": matches,
-        "mape_by_product": scoring.mape_table(matches, *spec.keys),
-        "mape_by_horizon": scoring.mape_table(matches, "horizon"),
-    }
+    totals_by = partial(scoring.error_totals, matches, smallest_actual=smallest_actual)
+
+    def write_mapes(name: str, totals: DataFrame, *by: str) -> None:
+        output.write_csv(name, scoring.mape_of_totals(totals, *by), ["model"])
+
+    def summarize() -> DataFrame:
+        per_series = totals_by(*spec.keys).persist()
+        try:
+            write_mapes("mape_by_product", per_series, *spec.keys)
+            return output.export_csv("summary", scoring.model_summary(per_series))
+        finally:
+            per_series.unpersist()
+
     summary, *_ = run_together(
         matches.sparkSession,
-        partial(output.export_csv, "summary", scoring.model_summary(matches, spec)),
-        *(partial(output.write_csv, name, df, ["model"]) for name, df in per_model.items()),
+        summarize,
+        lambda: output.write_csv("predictions", matches, ["model"]),
+        lambda: write_mapes("mape_by_horizon", totals_by("horizon"), "horizon"),
     )
     return PublishedBacktest(matches, summary)
 
@@ -120,15 +133,21 @@ def baseline_backtests(
     split: Split = HOLDOUT,
     spec: SeriesSpec = PRODUCT_SALES,
     horizon: int = MONTHS_PER_YEAR,
+    period: int = MONTHS_PER_YEAR,
+    window: int = 3,
+    smallest_actual: float = accuracy.SMALLEST_ACTUAL,
 ) -> DataFrame:
     """Score the three baselines on the test year, and the naive one on the year before as well.
 
-    ``split`` holds the date bounds and ``spec`` the key and the target. Writes each model's
-    ``predictions``, ``mape_by_product`` and ``mape_by_horizon``, and the ``summary``.
+    ``split`` holds the date bounds and ``spec`` the key and the target. ``period`` is the length of
+    a season and ``window`` that of the moving average. MAPE divides by at least ``smallest_actual``.
+    Writes each model's ``predictions``, ``mape_by_product`` and ``mape_by_horizon``, and the
+    ``summary``.
     """
     output = OutputFolder.for_job(spark, "baseline_backtests", output_dir)
-    matches = backtest_ledger(spark, data_dir, backtesting.standard_runs(split), horizon, spec)
-    return publish_backtest(matches, output, spec).summary.drop("products")
+    runs = backtesting.standard_runs(split, named_baselines(period, window))
+    matches = backtest_ledger(spark, data_dir, runs, horizon, spec)
+    return publish_backtest(matches, output, spec, smallest_actual).summary.drop("products")
 
 
 def backtest_predictions(
@@ -220,7 +239,7 @@ def hospital_series_backtest(
     spark: SparkSession, data_dir: str, *, split: Split = HOLDOUT
 ) -> DataFrame:
     """Backtest the moving average on the many sparse series of product and hospital."""
-    series = hospital_series(read_table(spark, data_dir, "deliveries"))
+    series = hospital_series(delivered_in(read_table(spark, data_dir, "deliveries"), *split.span))
     matches = backtest(series, [Run("Moving Average", MovingAverage(), split)], spec=HOSPITAL_SALES)
     origin = F.add_months("date", -F.col("horizon")).alias("origin")
     return matches.groupBy(*HOSPITAL_SALES.keys, origin, "predicted_sales").agg(
