@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from shelfcast.columns import column, other_columns
 from shelfcast.functions import csv_fields
 from shelfcast.functions.text import clean_column_name
-from shelfcast.storage import is_complete, materialize
+from shelfcast.sources.outputs import is_output
+from shelfcast.storage import materialize
 
 _DOUBLE = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 
+_UNEVEN = "_uneven_line"
+
 
 def number_rows(scan: DataFrame, position: str) -> DataFrame:
     """Put a first column on a file scan that counts its rows from 1, taking files in name order.
@@ -44,14 +47,26 @@ def read_csv_text(
     """Read CSV files with a header as text columns, in which tokens such as ``NA`` are null.
 
     ``position`` names a first column that numbers the rows. Set ``multi_line`` if quoted fields
-    hold line breaks; Spark then cannot split a file between tasks. Files with different headers
-    and lines of the wrong length fail the job: ``operators.raw_files`` is for those.
+    hold line breaks; Spark then cannot split a file between tasks. A short line is padded with
+    nulls. Files with different headers and lines with too many fields fail the job:
+    ``operators.raw_files`` is for those.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    # A job's own output may hold line breaks, and its files are small enough to be read whole.
-    scan = reader.csv(str(path), multiLine=multi_line or is_complete(spark, path))
-    fields = scan.withColumns({name: csv_fields.present(column(name)) for name in scan.columns})
-    return number_rows(fields, position) if position and position not in scan.columns else fields
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
+    if is_output(spark, path):
+        # A job's own output may hold line breaks, and its files are small enough to be read whole.
+        options |= {"multiLine": True, "lineSep": "\n"}
+    reader = spark.read.options(**options, columnNameOfCorruptRecord=_UNEVEN, columnPruning=False)
+    header = reader.csv(str(path)).schema
+    names = header.fieldNames()
+    scan = reader.csv(str(path), schema=header.add(_UNEVEN, "string"), mode="PERMISSIVE")
+
+    # Spark keeps the text of every line whose length differs from the header's.
+    line = F.col(_UNEVEN)
+    complaint = F.format_string("the line of %s has too many fields: %s", column(names[0]), line)
+    fits = F.when(line.isNull(), True).when(F.array_size(csv_fields.split_fields(line)) <= len(names), True)
+    checked = scan.where(fits.otherwise(F.raise_error(complaint)))
+    fields = checked.select(*(csv_fields.present(column(name)).alias(name) for name in names))
+    return number_rows(fields, position) if position and position not in names else fields
 
 
 def infer_types(fields: DataFrame) -> dict[str, str]:

@@ -30,6 +30,14 @@ _CSV_FORMAT = {
 # Fields may hold line breaks, so each CSV file is read by one task and must stay modest.
 _CSV_ROWS_PER_FILE = 2_000_000
 
+_RECORDS = "_outputs"
+
+
+def is_output(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is a table that an ``OutputFolder`` wrote."""
+    folder, _, name = str(path).rstrip("/").rpartition("/")
+    return storage.exists(spark, storage.join_path(folder or ".", _RECORDS, name))
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -94,7 +102,7 @@ class OutputFolder:
 
     def _claim(self, name: str) -> None:
         """Record ``name`` as an output, so that nothing but an earlier output is ever replaced."""
-        path, record = self.path_of(name), self.path_of(f"_outputs/{name}")
+        path, record = self.path_of(name), self.path_of(f"{_RECORDS}/{name}")
         if not storage.exists(self.spark, record):
             if storage.exists(self.spark, path):
                 raise FileExistsError(f"{path} is not an earlier output, so it is not replaced")

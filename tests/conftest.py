@@ -37,7 +37,8 @@ def set_conf(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[s
     """Change a session setting until the end of the test."""
 
     def change(key: str, value: object) -> None:
-        request.addfinalizer(lambda: spark.conf.unset(key))
+        before = spark.conf.get(key, None)
+        request.addfinalizer(lambda: spark.conf.set(key, before) if before else spark.conf.unset(key))
         spark.conf.set(key, str(value))
 
     return change

@@ -6,11 +6,13 @@ from functools import partial
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfcast import cli
 from shelfcast.models.holt_winters import holt_winters_forecast
 from shelfcast.plans import files, forecasting, forecasting_sql, study
 from shelfcast.session import run_together
+from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.schemas import PANEL_SOURCES
 from tests.support import assert_same_rows, month, run_sql, values_of
 
@@ -61,7 +63,7 @@ def test_file_by_file_equals_the_study(spark, csv_dir, tmp_path):
     metrics = files.metrics_file(spark, tmp_path / "pruned", tmp_path)
     features = files.features_file(spark, tmp_path / "metrics", tmp_path)
     summary = files.backtest_file(spark, tmp_path / "metrics", tmp_path)
-    assert [len(table.columns) for table in (pruned, metrics, features)] == [18, 30, 43]
+    assert [len(table.columns) for table in (pruned, metrics, features)] == [19, 31, 43]
     rows_per_product = dict(features.groupBy("productid").count().collect())
     assert rows_per_product == {"001": 25, "002": 25, "010": 25}
 
@@ -70,6 +72,67 @@ def test_file_by_file_equals_the_study(spark, csv_dir, tmp_path):
     assert_same_rows(features, spark.read.parquet(str(tmp_path / "study" / "features")))
 
 
+@pytest.mark.usefixtures("uncoalesced")
+def test_dirty_files_equal_the_study_under_any_partitioning(spark, small_dir, tmp_path, set_conf):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for name in PANEL_SOURCES:
+        table = pd.read_parquet(f"{small_dir}/{name}.parquet")
+        if "type" in table:
+            # Made up: every product's stock row spells its name unlike its sales row.
+            table.loc[table["type"] == "Inventory_level", "product_name"] += " (stock)"
+        lines = table.sample(frac=1, random_state=0).to_csv(index=False).splitlines()
+        (raw / f"{name}.csv").write_text("\n".join(line.rstrip(",") for line in lines))
+    expected = study.forecast_study(spark, raw, tmp_path / "study")
+    sales = ["productid", "date", "sales_units"]
+    expected_sales = spark.read.parquet(str(tmp_path / "study" / "metrics")).select(sales)
+
+    results = []
+    for partitions in (4, 7):
+        set_conf("spark.sql.shuffle.partitions", partitions)
+        results.append(files.file_workflow(spark, raw, tmp_path / "files").toArrow())
+        assert_same_rows(results[-1].select(sales).drop_null(), expected_sales)
+        summary = read_csv(spark, tmp_path / "files" / "backtest" / "summary")
+        assert_same_rows(summary.select(expected.columns), expected)
+    assert_same_rows(*results)
+    assert 2 in results[0]["merged_rows"].to_pylist()
+
+
+def test_a_panel_without_dates_goes_by_its_month_labels(spark, tmp_path):
+    path = tmp_path / "panel.csv"
+    path.write_text("productid,year_month,sales_units,price_pln_per_unit\np,202402,3,2\np,202312,1")
+    metrics = files.metrics_file(spark, path, tmp_path).select("date", "year", "monthly_revenue")
+    assert sorted(metrics.collect()) == [(month(11), "2023", None), (month(13), "2024", 6)]
+    path.write_text("productid,year_month,sales_units\np,202413,3")
+    with pytest.raises(PySparkException, match="no YYYYMM: 202413"):
+        files.metrics_file(spark, path, tmp_path)
+
+
+def test_backtest_and_feature_settings_reach_the_operators(spark, tmp_path):
+    sales = [*[9] * 10, 2, 6, 0]
+    lines = [f"p,{month(12 + n)},{units},1,1,1,{n}" for n, units in enumerate(sales)]
+    header = "productid,date,sales_units,inventory_level,average_monthly_demand,shelf_life_months,fee"
+    path = tmp_path / "panel.csv"
+    path.write_text("\n".join([header, *lines]))
+    summary = files.backtest_file(spark, path, tmp_path, period=2, window=2, smallest_actual=0.5)
+    mapes = dict(summary.select("model", "overall_mape").collect())
+    assert mapes == {"Naive": 1200, "Seasonal Naive": 400, "Moving Average": 800}
+    features = files.features_file(spark, path, tmp_path, price="fee")
+    assert values_of(features, "price_lag_1") == [10, 11]
+
+
+def test_the_file_merge_can_keep_every_pairing(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("productid,product_name,type,202301\np,n,sales,5")
+    (tmp_path / "parameters.csv").write_text("productid,cost\np,1\np,2")
+    (tmp_path / "plan.csv").write_text("productid,units\np,3\np,4")
+    tables = {name: tmp_path / f"{name}.csv" for name in ("parameters", "plan")}
+    for every_entry, expected in ((False, [(1, 3)]), (True, [(1, 3), (1, 4), (2, 3), (2, 4)])):
+        merged = files.merge_files(
+            spark, tmp_path / "sheet.csv", tmp_path, **tables, every_entry=every_entry
+        )
+        assert sorted(merged.select("cost", "units").collect()) == expected
+
+
 def test_line_breaks_survive_from_step_to_step(spark, tmp_path):
     (tmp_path / "notes.csv").write_text('Note,Units\n"two\nlines",1\n')
     files.clean_file(spark, tmp_path / "notes.csv", tmp_path, multi_line=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import storage
 from shelfcast.session import small_table
-from shelfcast.sources.csv_files import read_csv
+from shelfcast.sources.csv_files import read_csv, read_csv_text
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import read_table
@@ -77,15 +77,36 @@ def test_read_csv_infers_types_and_knows_missing_tokens(spark, tmp_path):
         read_csv(spark, path, {"word": "double"}).collect()
 
 
-@pytest.mark.parametrize("other", ["b,a\n2,1\n", "a,b\n1,2,3\n"])
-def test_read_csv_fails_rather_than_shift_columns(spark, tmp_path, other):
+@pytest.mark.parametrize(
+    ("other", "complaint"), [("b,a\n2,1\n", "FAILED_READ_FILE"), ("a,b\n1,2,3\n", "too many fields")]
+)
+def test_read_csv_fails_rather_than_shift_columns(spark, tmp_path, other, complaint):
     # The second file is wrong on purpose.
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text(other)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=complaint):
         read_csv(spark, tmp_path).collect()
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_short_lines_are_padded_and_long_ones_refused(spark, tmp_path, multi_line):
+    path = tmp_path / "table.csv"
+    path.write_text('a,b,c\n1,2,3\n4,"5,6,7"\n8\n')
+    rows = read_csv_text(spark, path, "line", multi_line).orderBy("line").collect()
+    assert rows == [(1, "1", "2", "3"), (2, "4", "5,6,7", None), (3, "8", None, None)]
+    # The last line is too long on purpose.
+    path.write_text("a,b,c\n1,2,3\n4,5,6,\n")
+    with pytest.raises(PySparkException, match="too many fields"):
+        read_csv_text(spark, path, multi_line=multi_line).count()
+
+
+def test_another_systems_spark_output_is_split_between_tasks(spark, tmp_path, set_conf):
+    spark.range(0, 3000, 1, 1).write.csv(str(tmp_path / "theirs"), header=True)
+    set_conf("spark.sql.files.maxPartitionBytes", 2000)
+    tasks = read_csv_text(spark, tmp_path / "theirs").select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 1
+
+
 def test_rows_are_numbered_across_files_and_splits(spark, tmp_path, set_conf):
     for name, numbers in {"a": range(1, 50), "b": range(50, 3000), "c": range(3000, 3500)}.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(["number", *map(str, numbers)]))
