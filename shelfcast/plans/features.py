@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import numeric_columns
 from shelfcast.functions.dates import month_label
 from shelfcast.operators import features
+from shelfcast.operators.correlation import pairwise_correlations
 from shelfcast.operators.keyed import union_by_name
 from shelfcast.operators.metrics import PRICE, with_inventory_metrics
 from shelfcast.operators.series import PRODUCT_SALES, densify, in_series_order, repeated_months
@@ -21,6 +23,7 @@ from shelfcast.sources.tables import read_panel, read_series, read_table
 __all__ = [
     "inventory_metrics",
     "feature_table",
+    "feature_correlations",
     "densify_months",
     "calendar_features",
     "lag_features",
@@ -62,20 +65,30 @@ def feature_table(
     """
     output = OutputFolder.for_job(spark, "feature_table", output_dir)
     with cached(read_panel(spark, data_dir)) as panel:
-        table = in_series_order(panel, partial(ledger_features, lags=lags, windows=windows))
+        table = in_series_order(panel, partial(_ledger_features, lags=lags, windows=windows))
         exported = output.export_csv("features", table)
         output.write_csv("rows_per_product", features.row_counts(exported, panel, expected_rows))
     return exported
 
 
-def ledger_features(
+def _ledger_features(
     panel: DataFrame, lags: Sequence[int] = features.LAGS, windows: Sequence[int] = features.WINDOWS
 ) -> DataFrame:
-    """Make the rows of ``feature_table`` from the ledger's panel."""
     labelled = panel.withColumn("year_month", month_label(F.col("date")))
     return features.build_features(with_inventory_metrics(labelled), lags, windows)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how strongly each numeric feature moves with every other and with next month's sales.
+
+    That reveals redundant features, and those worth giving to a model. Each pair is measured on all
+    rows that have both values.
+    """
+    next_sales = F.lead("sales_units").over(PRODUCT_SALES.in_order)
+    table = _ledger_features(read_panel(spark, data_dir)).withColumn("next_sales", next_sales)
+    return pairwise_correlations(table, numeric_columns(table))
+
+
 def densify_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Insert the months absent inside each series. Writes the ledger's ``repeated_months``."""
     output = OutputFolder.for_job(spark, "densify_months", output_dir)

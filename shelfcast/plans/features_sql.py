@@ -65,6 +65,18 @@ SELECT productid, product_name, strftime(booked, '%Y%m') AS year_month, date, in
        sales_mom_1, inventory_mom_1, sales_yoy_growth, {_RATIO_COLUMNS}
 FROM features WHERE age > 11"""
 
+FEATURE_CORRELATIONS = f"""
+WITH variables AS (
+    SELECT * EXCLUDE (product_name, year_month),
+           lead(sales_units) OVER (PARTITION BY productid ORDER BY date) AS next_sales
+    FROM ({FEATURE_TABLE})),
+cells AS (
+    FROM (SELECT productid, date, COLUMNS(* EXCLUDE (productid, date))::DOUBLE FROM variables)
+    UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (productid, date)))))
+SELECT a.name AS column_a, b.name AS column_b, count(a.value + b.value) AS pair_rows,
+       nullif(corr(a.value, b.value), 'nan') AS correlation
+FROM cells a JOIN cells b USING (productid, date) WHERE a.name < b.name GROUP BY ALL"""
+
 DENSIFY_MONTHS = f"""
 WITH {_FEATURES}
 SELECT productid, date, sales_units, inventory_level, price_pln_per_unit, booked IS NULL AS inserted

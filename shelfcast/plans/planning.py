@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.dates import MONTHS_PER_YEAR
-from shelfcast.operators import impact, planning
+from shelfcast.operators import allocation, impact, planning
 from shelfcast.operators.backtesting import HOLDOUT
 from shelfcast.operators.comparison import standing_forecasts
 from shelfcast.sources.outputs import OutputFolder
@@ -25,6 +27,7 @@ __all__ = [
     "top_expiration_risk",
     "reorder_recommendations",
     "production_plan",
+    "allocate_supply",
     "planning_impact",
 ]
 
@@ -66,6 +69,20 @@ def production_plan(
     return planning.plan_production(read_panel(spark, data_dir), horizon)
 
 
+def allocate_supply(
+    spark: SparkSession, data_dir: str, *, as_of: datetime.date | str = HOLDOUT.test_end
+) -> DataFrame:
+    """Allocate next year's demand to every stock batch and open order, earliest expiry first.
+
+    Shows when each lot of the stocktake ``as_of`` is first needed, and how much of it sells, expires
+    or is left after twelve months. An order that is needed late or never can be put off.
+    """
+    as_of = datetime.date.fromisoformat(str(as_of))
+    batches, orders = (read_table(spark, data_dir, n) for n in ("stock_batches", "open_orders"))
+    lots = allocation.open_lots(batches, orders, as_of)
+    return allocation.allocate(lots, _positions(spark, data_dir), as_of)
+
+
 def planning_impact(
     spark: SparkSession,
     data_dir: str,

@@ -88,3 +88,33 @@ rolled AS (
     FROM rolled JOIN needs
       ON needs.productid = rolled.productid AND needs.horizon = rolled.horizon + 1)
 SELECT * FROM rolled WHERE horizon > 0"""
+
+ALLOCATE_SUPPLY = f"""
+WITH RECURSIVE {POSITIONS},
+lots AS (
+    SELECT 'batch' AS source, batch_id AS lot_id, productid, units, as_of, 1 AS arrival,
+           date_diff('month', as_of, expires_on) AS expiry
+    FROM stock_batches
+    UNION ALL
+    SELECT 'order', order_id, productid, units, as_of,
+           greatest(date_diff('month', as_of, due_on), 1) AS arrival, arrival + shelf_life_months
+    FROM open_orders LEFT JOIN parameters USING (productid)),
+rolled AS (
+    SELECT lots.*, demand::BIGINT AS demand, 0 AS step, 0::BIGINT AS sold
+    FROM lots LEFT JOIN positions USING (productid) WHERE as_of = '2025-12-31' AND units > 0
+    UNION ALL
+    SELECT * EXCLUDE (stock) REPLACE (step + 1 AS step, sold + least(stock, greatest(
+        demand + stock - sum(stock) OVER (
+            PARTITION BY productid ORDER BY expiry NULLS LAST, source, lot_id), 0))::BIGINT AS sold)
+    FROM (SELECT *, if(arrival <= step + 1 AND coalesce(expiry > step + 1, true), units - sold, 0)
+                    AS stock
+          FROM rolled WHERE step < 12)),
+totals AS (
+    SELECT source, lot_id, productid, units, arrival <= 12 AND expiry <= 12 AS scrapped,
+           min(step) FILTER (sold > 0) AS first_step, max(sold) FILTER (demand IS NOT NULL) AS sold
+    FROM rolled GROUP BY ALL)
+SELECT source, lot_id, productid, units,
+       {plus_months("DATE '2025-12-01'", "first_step")} AS first_needed, sold AS sold_units,
+       (units - sold) * if(scrapped, 1, 0) AS expired_units,
+       units - sold - expired_units AS left_units
+FROM totals"""

@@ -30,6 +30,11 @@ SCHEMAS = {
         delivered_at timestamp_ntz, booked_at timestamp_ntz,
         quantity bigint, channel string, sales_value double, remark string""",
     "export_lines": "line_id bigint, file_name string, kind string, line_text string",
+    "stock_batches": """
+        batch_id bigint, as_of date, productid string, received_on date, expires_on date,
+        units bigint""",
+    "open_orders": """
+        order_id bigint, as_of date, productid string, ordered_on date, due_on date, units bigint""",
 }
 
 SHEETS = ("sales_train", "sales_test")

@@ -85,6 +85,8 @@ def generate(seed: int) -> dict[str, list[tuple]]:
         "manual_forecasts": maker.manual_forecasts(),
         "deliveries": maker.deliveries(),
         "export_lines": maker.export_lines(),
+        "stock_batches": maker.lots(),
+        "open_orders": maker.lots(),
     }
 
 
@@ -203,6 +205,19 @@ class _Maker(random.Random):
         ]
         return self.with_resends(self.numbered(rows))
 
+    def lots(self) -> list[tuple]:
+        rows = [
+            (
+                datetime.date(self.choice([2024, 2025, 2025, 2025]), 12, 31),
+                self.choice(["P00", "silent", *(self.product() for _ in range(4))]),
+                self.day(30),
+                self.sometimes_null(self.day(self.randrange(33, 52))),
+                self.sometimes_null(self.choice([-3, 0, 1, 5, 7, 20, 45, 300])),
+            )
+            for _ in range(250)
+        ]
+        return self.numbered(rows)
+
     def export_lines(self) -> list[tuple]:
         rows = []
         for kind, names in _HEADERS.items():

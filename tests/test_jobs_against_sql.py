@@ -33,6 +33,7 @@ SPLITTING_JOBS = (
     "manual_forecast_errors",
     "stream_reorder_alerts",
     "abc_xyz_classes",
+    "allocate_supply",
     "export_sorted_panel",
 )
 
