@@ -34,7 +34,8 @@ _MIN_EVIDENCE = 12
 _CODES_PER_TEXT = 3
 
 _CALIBRATION_FOLDS = 3
-_THRESHOLDS = (0, 2, 4, 8, 12, 16, 24)
+# Lengths are whole bytes, so a gain of one may be mere rounding.
+_THRESHOLDS = (1, 2, 4, 8, 12, 16, 24)
 
 # Unmatched bytes are stored as they are, so a length changes only through matches.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 6, "search_log": 3}
@@ -87,14 +88,18 @@ def _train_dictionary(own: Sequence[np.ndarray], others: Sequence[np.ndarray], s
     typical = np.sort(_typical_codes(own, others))
     if not typical.size:
         return b""
-    reduced = (codes[typical.take(typical.searchsorted(codes), mode="clip") == codes] for codes in own)
+    reduced = (codes[_among(codes, typical)] for codes in own)
     samples = [codes.tobytes() for codes in reduced if codes.size]
-    if sum(map(len, samples)) > size:
-        try:
-            return zstandard.train_dictionary(size, samples, k=32, d=8, split_point=1.0).as_bytes()
-        except zstandard.ZstdError:
-            return typical.tobytes()[:size]
-    return b"".join(samples)
+    try:
+        content = zstandard.train_dictionary(size, samples, k=32, d=8, split_point=1.0).as_bytes()
+    except zstandard.ZstdError:
+        # The trainer refuses a handful of short samples, which are then their own dictionary.
+        content = b"".join(samples)[:size]
+    return content + b"".join(code for code in map(np.uint64.tobytes, typical) if code not in content)
+
+
+def _among(codes: np.ndarray, in_order: np.ndarray) -> np.ndarray:
+    return in_order.take(in_order.searchsorted(codes), mode="clip") == codes
 
 
 @dataclass(frozen=True)
@@ -133,9 +138,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _features(gains: np.ndarray, threshold: int) -> tuple[float, ...]:
-    """Summarise a text: is any window suspect, how many are, and what share of all."""
-    suspect = np.count_nonzero(gains > threshold)
-    return 1.0, min(suspect, 1), min(suspect, 4) / 2, 2 * (suspect / max(len(gains), 1)) ** 0.5
+    """Summarise a text by its suspect windows: their total gain, and their share of all."""
+    suspect = gains[gains > threshold]
+    return 1.0, np.log1p(suspect.sum() / 8), 2 * (len(suspect) / (len(gains) + 1)) ** 0.5
 
 
 @dataclass(frozen=True)
@@ -181,7 +186,7 @@ def fit_on_sample(
     sample = [(spell(text), value == 1) for text, value in drawn]
     dictionaries = Dictionaries.train(sample, dictionary_bytes, window_words)
     if not sample:
-        return ToxicityModel(dictionaries, 0, np.zeros(4))
+        return ToxicityModel(dictionaries, 0, np.zeros(3))
 
     gains, truth = [], []
     for fold in range(_CALIBRATION_FOLDS):
