@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import small_table
-from shelfcast.sources.schemas import SCHEMAS
 
 
 def month(offset: int, year: int = 2023) -> datetime.date:
@@ -48,11 +47,9 @@ def csv_rows(folder: Path) -> list[dict[str, str]]:
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL on the source tables that ``data_dir`` has."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
