@@ -143,8 +143,9 @@ def spread_both_sides(
             return spread_join(rows, lookup, on, on.keys[0], how)
         salted = on.scatter(rows.withColumn("_row_hash", F.xxhash64("*")), "_row_hash")
         # Few rows become many here, so Spark must not merge partitions that look small.
-        dealt = salted.repartition(shuffle_partitions(rows.sparkSession), *on.keys, _SALT)
-        return dealt.join(on.replicate(lookup), [*on.keys, _SALT], how).drop(_SALT, "_row_hash")
+        keys, partitions = [*on.keys, _SALT], shuffle_partitions(rows.sparkSession)
+        dealt, copies = (df.repartition(partitions, *keys) for df in (salted, on.replicate(lookup)))
+        return dealt.join(copies, keys, how).drop(_SALT, "_row_hash")
 
     if not in_right:
         return join(left, right, in_left, "left")
