@@ -36,7 +36,8 @@ class _Leaders:
     def offer(self, queries: np.ndarray, points: np.ndarray, scores: np.ndarray) -> None:
         """Admit those of a matrix of scores that beat the kth. Ties go to the lower point."""
         kth_score, kth_point = self.scores[queries, -1:], self.points[queries, -1:]
-        rows, columns = np.nonzero((scores > kth_score) | (scores == kth_score) & (points < kth_point))
+        wins_tie = (scores == kth_score) & (points < kth_point)
+        rows, columns = np.nonzero((scores > kth_score) | wins_tie)
         changed, k = queries[np.unique(rows)], self.scores.shape[1]
         owners = np.concatenate([np.repeat(changed, k), queries[rows]])
         all_scores = np.concatenate([self.scores[changed].ravel(), scores[rows, columns]])
@@ -64,7 +65,8 @@ class BallTree:
         if len(points) > leaf_size:
             pole = vectors[distances.argmax()]
             opposite = vectors[np.linalg.norm(vectors - pole, axis=1).argmax()]
-            halves = np.array_split(points[np.argsort(vectors @ (pole - opposite), kind="stable")], 2)
+            along_axis = np.argsort(vectors @ (pole - opposite), kind="stable")
+            halves = np.array_split(points[along_axis], 2)
             children = tuple(self._grow(half, leaf_size) for half in halves)
         radius = distances.max() + _SLACK * (distances.max() + np.linalg.norm(centre))
         self._balls.append(_Ball(centre, radius, points, children))

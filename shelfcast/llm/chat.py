@@ -39,13 +39,15 @@ def format_conversations(
 
     ``best_paths`` describes the input, the ranking, and what becomes of nulls, ties and repeated
     rows. The result has ``conv_id``, ``branch``, ``leaf_id``, ``path_score``, the text
-    ``formatted``, and ``loss_spans``: where the texts of ``trained_roles`` lie in it, in code points
-    from 0 with exclusive ends. An empty text has an empty span. No text or path is ever cut short.
+    ``formatted``, and ``loss_spans``: where the texts of ``trained_roles`` lie in it, in code
+    points from 0 with exclusive ends. An empty text has an empty span. No text or path is ever cut
+    short.
     """
     head = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
     steps = best_paths(messages, paths_per_tree).withColumn("body", escape(F.col("text")))
     turns = steps.withColumn("turn", F.concat(head, "body", F.lit(TURN_END)))
-    turns = turns.withColumn("trained", F.when(F.col("role").isin(*trained_roles), F.length("body")))
+    is_trained = F.col("role").isin(*trained_roles)
+    turns = turns.withColumn("trained", F.when(is_trained, F.length("body")))
 
     so_far = Window.partitionBy("conv_id", "branch").orderBy("position")
     end = F.sum(F.length("turn")).over(so_far) - len(TURN_END)
@@ -80,4 +82,5 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
 
     # In UTF-32 a span is found by its offset. In UTF-8, each would be sought from the very start.
     encoded_once = F.array(F.encode(formatted, "UTF-32"))
-    return F.transform(encoded_once, lambda wide: F.transform(loss_spans, lambda s: cut(wide, s)))[0]
+    texts = F.transform(encoded_once, lambda wide: F.transform(loss_spans, lambda s: cut(wide, s)))
+    return texts[0]

@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _downward(edges: DataFrame) -> DataFrame:
     ends = edges.toDF("a", "b").where("a != b")
-    return ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("high", "low").distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Tell whether every node with a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
+    figures = F.min("neighbour").alias("least"), F.count("*").alias("degree")
+    nodes = _both_ways(edges).groupBy("node").agg(*figures)
     return nodes.where("least < node AND degree > 1").count() == 0
 
 

@@ -38,7 +38,7 @@ def normalized_words(text: str) -> list[bytes]:
 
 
 class SuffixAutomaton:
-    """Recognises every run of consecutive words of the sequences added to it. State 0 is the start."""
+    """Recognises every run of words of the sequences added to it. State 0 is the start."""
 
     def __init__(self) -> None:
         self.edges: list[dict[bytes, int]] = [{}]
@@ -52,8 +52,10 @@ class SuffixAutomaton:
             state = self._extend(state, word)
         return state
 
-    def matches(self, words: Iterable[bytes], least: Sequence[int]) -> Iterator[tuple[int, int, int]]:
-        """Yield (end, state, length) wherever the longest match is at least ``least[state]`` long."""
+    def matches(
+        self, words: Iterable[bytes], least: Sequence[int]
+    ) -> Iterator[tuple[int, int, int]]:
+        """Yield (end, state, length) wherever the longest match reaches ``least[state]``."""
         edges, link, longest = self.edges, self.link, self.longest
         state = length = 0
         for end, word in enumerate(words, 1):
@@ -119,7 +121,8 @@ class BenchmarkIndex:
             link = automaton.link[state]
             if automaton.longest[link] >= window:
                 self._window_state[state] = self._window_state[link]
-            self._short_state[state], self._least[state] = self._short_state[link], self._least[link]
+            self._short_state[state] = self._short_state[link]
+            self._least[state] = self._least[link]
             if state in self._short_items:
                 self._short_state[state] = state
                 self._least[state] = min(self._least[link], automaton.longest[state])

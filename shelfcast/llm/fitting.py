@@ -38,7 +38,9 @@ def minimize(objective: Objective, size: int, steps: int = 100) -> np.ndarray:
     return point
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    features: np.ndarray, labels: np.ndarray, ridge: float
+) -> tuple[np.ndarray, float]:
     """Return the weights of a ridge-penalised logistic regression, and its loss per row."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:

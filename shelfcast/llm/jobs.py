@@ -53,7 +53,9 @@ def nearest_embeddings(
     return found.withColumn("score", F.col("score").try_cast("long"))
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, *, shingle_words: int = 4) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 4
+) -> DataFrame:
     """Put every document in its group of near duplicates, and mark the one that stays."""
     return duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words))
 
@@ -83,25 +85,27 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decisions(scored: DataFrame, score: str, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.7) -> DataFrame:
-    """Score every document for toxicity. A third of the labels is held out to judge the model by."""
+    """Score every document for toxicity, holding out a third of the labels for evaluation."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 1, folds=3)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _decisions(with_toxicity(docs, model), "toxicity_score", held_out, threshold)
 
 
 def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
-    """Score every document for quality. A fifth of the labels is held out to judge the model by."""
+    """Score every document for quality, holding out a fifth of the labels for evaluation."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 0, folds=5)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _decisions(with_quality(docs, model), "quality_score", held_out, threshold)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language. A fifth of them is held out to judge the model by."""
+    """Predict every document's language, holding out a fifth of them for evaluation."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 0, folds=5)
     predicted = with_language(docs, fit_language_model(docs.where(~held_out)))
     score = F.col("lang_score").alias("score")
@@ -126,4 +130,6 @@ def packing_manifest(spark: SparkSession, data_dir: str, *, max_length: int = 20
     packing = Packing(max_length=max_length, id_bytes=4)
     pieces = pack_pieces(read_table(spark, data_dir, "documents"), packing, reduce_ids=F.crc32)
     checksum = F.col("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

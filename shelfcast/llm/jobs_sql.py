@@ -42,7 +42,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS s
+           unnest([array_to_string(w[i:i + 3], ' ')
+                   FOR i IN range(1, greatest(len(w) - 2, 2))]) AS s
     FROM worded WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

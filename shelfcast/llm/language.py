@@ -8,7 +8,7 @@ training set (Nyström), and one regression per language separates it from the r
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import batched
 
@@ -31,7 +31,7 @@ _NO_LANGUAGE_OUTPUT = 0.02
 
 
 def spectrum(text: str, longest: int) -> np.ndarray:
-    """Return the distinct hashes of the lower-cased text's n-grams of 1 to ``longest`` characters."""
+    """Return the distinct hashes of the lower-cased n-grams of 1 to ``longest`` characters."""
     characters = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
     grams = [characters * _MULTIPLIER]
     for length in range(1, longest):
@@ -56,8 +56,8 @@ class GramSpace:
 
     def product(self, texts: Sequence[str], matrix: np.ndarray) -> np.ndarray:
         """Multiply the texts' unit-length presence vectors by a matrix with a row per n-gram."""
-        blocks = [self._block_product(block, matrix) for block in batched(texts, _TEXTS_PER_PRODUCT)]
-        return np.concatenate(blocks)
+        blocks = batched(texts, _TEXTS_PER_PRODUCT)
+        return np.concatenate([self._block_product(block, matrix) for block in blocks])
 
     def _block_product(self, texts: Sequence[str], matrix: np.ndarray) -> np.ndarray:
         spectra = [spectrum(text, self.longest) for text in texts]
@@ -135,7 +135,8 @@ def fit_language_model(
     weights = np.zeros((len(space.grams), len(languages)))
     for grams, row in zip(spectra, coefficients / norms[:, None]):
         weights[space.rows[grams]] += row
-    return LanguageModel(languages, GramSpace(space.grams, longest_gram), weights.astype(np.float32))
+    # A fresh space leaves the lookup table behind, which tasks rebuild faster than they receive it.
+    return LanguageModel(languages, replace(space), weights.astype(np.float32))
 
 
 def with_language(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:

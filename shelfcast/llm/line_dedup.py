@@ -17,7 +17,7 @@ from shelfcast.operators.skew import HeavyKeys, spread_join
 from shelfcast.storage import materialize
 
 # The white space that is ignored at the ends of a line.
-PADDING = " \t\r "
+PADDING = " \t\r\N{NO-BREAK SPACE}"
 
 # An estimate settles a line only if it is so many standard errors away from the threshold.
 _STANDARD_ERRORS = 6
@@ -30,7 +30,7 @@ def _lines(text: str) -> Column:
 def line_occurrences(
     docs: DataFrame, *, text: str = "text", site: str = "source", doc_id: str = "doc_id"
 ) -> DataFrame:
-    """List the lines that are not blank: ``document``, ``site_hash``, ``line_no``, ``line_hash``."""
+    """List the non-blank lines as ``document``, ``site_hash``, ``line_no`` and ``line_hash``."""
     document, site_hash = document_key(doc_id, text), F.xxhash64(column(site))
     keyed = docs.select(document, site_hash, _lines(text)).toDF("document", "site_hash", "lines")
     lines = keyed.select("document", "site_hash", F.posexplode("lines").alias("line_no", "line"))
@@ -46,7 +46,7 @@ def _of_lines(occurrences: DataFrame, lines: DataFrame, frequent: HeavyKeys) ->
 def widespread_lines(
     occurrences: DataFrame, frequent: HeavyKeys, min_sites: int, sketch_bits: int
 ) -> DataFrame:
-    """Return ``line_hash`` and the lowest document id, ``first_id``, of lines on ``min_sites`` sites.
+    """Return the ``line_hash`` of lines on ``min_sites`` sites, and their lowest ``first_id``.
 
     Each task sketches the sites of its lines with HyperLogLog, and the aggregate merges the
     sketches, so a line costs at most ``2 ** sketch_bits`` bytes however many sites have it. Only

@@ -38,8 +38,8 @@ class MinHash:
     def shingles(self, text: str) -> np.ndarray:
         """Return the sorted 64-bit hashes of the distinct shingles of ``text``.
 
-        Words are separated by ASCII white space, with A to Z in lower case. A text that is too short
-        for a shingle has all its words as one, and a text without words has none.
+        Words are separated by ASCII white space, with A to Z in lower case. A text that is too
+        short for a shingle has all its words as one, and a text without words has none.
         """
         words = text.encode().lower().split()
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))

@@ -32,7 +32,7 @@ class Slot(NamedTuple):
 
 
 def piece_lengths(tokens: int, max_length: int, extra_cuts: int = 0) -> list[int]:
-    """Cut a document into full sequences and a rest. Each extra cut takes a power of two off that."""
+    """Cut a document into full sequences and a rest, which loses a power of two per extra cut."""
     full, rest = divmod(tokens, max_length)
     lengths = [max_length] * full
     for _ in range(min(extra_cuts, rest.bit_count())):

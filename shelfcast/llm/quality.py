@@ -33,7 +33,8 @@ def _kind(character: str) -> int:
         return _CAPITAL
     if character in _PROSE_MARKS:
         return _MARK
-    return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(unicodedata.category(character)[0], _SYMBOL)
+    by_category = {"L": _LETTER, "M": _LETTER, "N": _DIGIT}
+    return by_category.get(unicodedata.category(character)[0], _SYMBOL)
 
 
 # The last entry also stands for the characters beyond it, which are mostly pictographs.
@@ -71,7 +72,8 @@ class Chains:
 
     def __init__(self, lengths: Sequence[int]) -> None:
         lengths = np.asarray(lengths, np.int64)
-        self.lines_before = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
+        starts = lengths.cumsum() - lengths
+        self.lines_before = np.arange(lengths.sum()) - np.repeat(starts, lengths)
         self.lines_after = np.repeat(lengths, lengths) - 1 - self.lines_before
 
     def with_neighbours(self, features: np.ndarray) -> np.ndarray:
@@ -110,7 +112,7 @@ def _evidence(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights for a line being good, and log weights for each pair of adjacent labels (bad, good)."""
+    """Weights for a line being good, and log weights for adjacent labels, bad before good."""
 
     weights: np.ndarray
     transitions: np.ndarray

@@ -106,8 +106,9 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         # A round in which nobody arrives leaves only the cycles.
         if waiting in (0, waiting_before):
             return levels
-        known = union_by_name([*(level.where("above IS NULL") for level in levels[:-1]), levels[-1]])
-        ancestors = known.select(F.col("node").alias("above"), F.struct(*start.columns[1:]).alias("up"))
+        arrived = (level.where("above IS NULL") for level in levels[:-1])
+        known = union_by_name([*arrived, levels[-1]])
+        ancestors = known.select("node", F.struct(*start.columns[1:])).toDF("above", "up")
         joined = spread_join(climbing, ancestors, HeavyKeys.find(climbing, ["above"]), "node")
         totals = [
             (F.col(name) + F.coalesce(F.col("up")[name], F.lit(0))).alias(name)
@@ -121,7 +122,7 @@ def _with_ancestors(steps: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """Add a row for each ancestor of each row's node, taking the longest jumps first."""
     for power, level in reversed(list(enumerate(levels))):
         here = F.struct("node", "position")
-        there = F.struct(F.col("above").alias("node"), (F.col("position") - 2**power).alias("position"))
+        there = F.expr(f"struct(above AS node, position - {2**power} AS position)")
         both = F.when(F.col("above").isNull(), F.array(here)).otherwise(F.array(here, there))
         jumps = level.where("above IS NOT NULL").select("node", "above")
         path = [name for name in steps.columns if name not in ("node", "position")]

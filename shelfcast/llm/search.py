@@ -40,7 +40,7 @@ def top_inner_products(
     shard_rows: int = 16_384,
     block_rows: int = 262_144,
 ) -> DataFrame:
-    """Return ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's k best vectors.
+    """Return each query's k best as ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have an integer id and a vector; other columns are ignored. Ties go to the lower id,
     and a query with fewer than k candidates gets them all. With ``exclude_self`` it does not find
@@ -120,7 +120,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
 def _search_shards(
     batches: Iterable[pa.RecordBatch], k: int, exclude_self: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Index the vectors that come first in each shard and block, then answer the queries after them."""
+    """Index the vectors that come first in each shard and block, then answer its queries."""
     indexed = tree = None
     for (*task, is_query), runs in groupby(_runs(batches), key=itemgetter(0)):
         if not is_query:

@@ -128,7 +128,8 @@ class Scanner:
         for last, (length, numbers) in self._keywords.iter(_fold(text)):
             start = last + 1 - length
             for number in numbers:
-                if start >= resume_at[number] and (match := self._patterns[number].match(text, start)):
+                pattern = self._patterns[number]
+                if start >= resume_at[number] and (match := pattern.match(text, start)):
                     resume_at[number] = match.end()
                     if self._rules[number].is_valid(match):
                         found.append((start, number, match.end()))
@@ -136,7 +137,7 @@ class Scanner:
 
 
 def redact(text: str, spans: Sequence[Span], mask: str) -> str:
-    """Replace each span by ``mask``. The spans are in order of start; overlapping ones share a mask."""
+    """Replace spans, given in order of start, by ``mask``. Overlapping ones share a mask."""
     parts, done = [], 0
     for _, start, end in spans:
         if start >= done:

@@ -68,7 +68,9 @@ class Encoder:
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pa.LargeStringArray.from_buffers(
+            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
+        )
         words = words.dictionary_encode()
         encoded = self._encode_words(words.dictionary).take(words.indices)
         ends = encoded.offsets.to_numpy()[cuts.searchsorted(offsets[1:])]
@@ -96,7 +98,7 @@ class Encoder:
 
 
 def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
-    """Return the id of each token's bytes, if this is plain byte-level BPE with ids in merge order."""
+    """Return the id of each token's bytes, if this is plain byte-level BPE in merge order."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     added = definition.get("added_tokens", [])
@@ -114,4 +116,5 @@ def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
     if len(singles) != 256 or (np.diff([vocabulary[token] for token in merged]) <= 0).any():
         return None
-    return {token.translate(_STAND_INS).encode("latin-1"): vocabulary[token] for token in singles + merged}
+    tokens = [*singles, *merged]
+    return {token.translate(_STAND_INS).encode("latin-1"): vocabulary[token] for token in tokens}

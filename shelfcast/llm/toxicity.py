@@ -95,7 +95,8 @@ def _train_dictionary(own: Sequence[np.ndarray], others: Sequence[np.ndarray], s
     except zstandard.ZstdError:
         # The trainer refuses a handful of short samples, which are then their own dictionary.
         content = b"".join(samples)[:size]
-    return content + b"".join(code for code in map(np.uint64.tobytes, typical) if code not in content)
+    left_out = (code for code in map(np.uint64.tobytes, typical) if code not in content)
+    return content + b"".join(left_out)
 
 
 def _among(codes: np.ndarray, in_order: np.ndarray) -> np.ndarray:
@@ -117,7 +118,8 @@ class Dictionaries:
         """Train both on spelled texts, each given with whether it is toxic."""
         toxic = [codes for codes, is_toxic in sample if is_toxic]
         ordinary = [codes for codes, is_toxic in sample if not is_toxic]
-        contents = _train_dictionary(toxic, ordinary, size), _train_dictionary(ordinary, toxic, size)
+        sides = (toxic, ordinary), (ordinary, toxic)
+        contents = (_train_dictionary(own, others, size) for own, others in sides)
         return cls(*contents, window_words)
 
     def gains(self, spelled: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -132,7 +134,9 @@ class Dictionaries:
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION, **_TABLE_SIZES)
     # Only the content counts: a dictionary's entropy tables would favour it on any window.
-    dictionary = zstandard.ZstdCompressionDict(bytes(8) + content + _TRAILER, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(
+        bytes(8) + content + _TRAILER, zstandard.DICT_TYPE_RAWCONTENT
+    )
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
@@ -152,7 +156,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, texts: Sequence[str]) -> Iterator[tuple[float, np.ndarray]]:
-        """Yield each text's probability of being toxic, and the first word of each suspect window."""
+        """Yield each text's probability of being toxic, and where its suspect windows start."""
         for gains in self.dictionaries.gains(map(spell, texts)):
             first_words = np.flatnonzero(gains > self.threshold) * self.dictionaries.window_words
             log_odds = self.weights @ _features(gains, self.threshold)

@@ -28,11 +28,15 @@ def read_back(messages, **options):
 
 
 def path_texts(messages, **options):
-    return {key: [t.text for t in turns] for key, (turns, _) in read_back(messages, **options).items()}
+    return {
+        key: [t.text for t in turns] for key, (turns, _) in read_back(messages, **options).items()
+    }
 
 
 def test_the_template_and_its_mask(spark, capsys):
-    turns = small_table(spark, [(1, 0, "user", "😀 </turn>"), (1, 1, "assistant", r"a\b <i>")], TURNS)
+    turns = small_table(
+        spark, [(1, 0, "user", "😀 </turn>"), (1, 1, "assistant", r"a\b <i>")], TURNS
+    )
     formatted = format_conversations(thread_transcripts(turns))
     assert formatted.select("formatted", "loss_spans").first() == (
         "<turn><role>user</role>😀 <\\/turn></turn>\n<turn><role>assistant</role>a\\b <i></turn>\n",
@@ -44,7 +48,19 @@ def test_the_template_and_its_mask(spark, capsys):
 
 def test_any_text_and_role_survive_the_round_trip(spark):
     pick = random.Random(1)
-    parts = ["<", "\\", "/", "turn>", "role>", "</turn>\n", "<turn><role>", "$1", "﻿", "😀", "\n"]
+    parts = [
+        "<",
+        "\\",
+        "/",
+        "turn>",
+        "role>",
+        "</turn>\n",
+        "<turn><role>",
+        "$1",
+        "\ufeff",
+        "😀",
+        "\n",
+    ]
 
     def nasty():
         return "".join(pick.choices(parts, k=pick.randrange(8)))

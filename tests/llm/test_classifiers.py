@@ -46,7 +46,9 @@ class TestHeldOut:
         known = docs.drop("text").join(labels, "doc_id", "left")
         rows = job(spark, large_dir).join(known, "doc_id").toArrow().to_pandas()
         assert len(rows) == docs.count() and rows.score.between(0, 1).all()
-        assert list(rows.held_out) == [zlib.crc32(b"%d" % key) % folds == fold for key in rows.doc_id]
+        assert list(rows.held_out) == [
+            zlib.crc32(b"%d" % key) % folds == fold for key in rows.doc_id
+        ]
         unseen = rows[rows.held_out].dropna(subset=truth)
         assert (unseen[truth] == unseen[predicted]).groupby(unseen[truth]).mean().min() > 0.97
 
@@ -109,7 +111,9 @@ def test_marginals_equal_a_sum_over_all_labellings():
 
 def test_the_fields_gradient_equals_finite_differences():
     draw, chains = np.random.default_rng(1), quality.Chains([4, 1, 6])
-    features, labels, point = draw.normal(size=(11, 3)), draw.integers(0, 2, 11), draw.normal(size=7)
+    features, labels, point = (
+        draw.normal(size=(11, 3)), draw.integers(0, 2, 11), draw.normal(size=7)
+    )
 
     def loss(at):
         model = quality.QualityModel(at[:3], at[3:].reshape(2, 2))
@@ -133,7 +137,9 @@ def test_quality_is_the_share_of_characters_in_good_lines(spark):
     scored = quality.with_quality(documents(spark, ["\n\n".join(lines), None, "", " \n"]), model)
     mixed, *blank = scored.orderBy("doc_id").select("quality_score", "line_scores").collect()
     assert list(np.rint(mixed.line_scores)) == [1] * 3000 + [0] * 1000
-    assert mixed.quality_score == pytest.approx(len("".join(lines[:3000])) / len("".join(lines)), abs=0.01)
+    assert mixed.quality_score == pytest.approx(
+        len("".join(lines[:3000])) / len("".join(lines)), abs=0.01
+    )
     assert blank == [(0, [])] * 3
 
 

@@ -41,7 +41,14 @@ def test_only_ascii_is_folded_and_split():
 def test_spans_coverage_and_removal(spark, automaton_bytes):
     item = words(20, 1)
     quote = " ".join(item[2:15])
-    items = [(10, " ".join(item)), (10, " ".join(item)), (9, quote), (None, "Short one"), (3, "?"), (4, None)]
+    items = [
+        (10, " ".join(item)),
+        (10, " ".join(item)),
+        (9, quote),
+        (None, "Short one"),
+        (3, "?"),
+        (4, None),
+    ]
     texts = [
         f"😀 {quote.upper()}; short, ONE! End",
         " ".join(item[:12]),
@@ -63,7 +70,12 @@ def test_spans_coverage_and_removal(spark, automaton_bytes):
         (0, 0, [], False),
     ]
     assert rows[0].hit_spans == [(2, len(texts[0]) - 5)]
-    assert [rows[n].clean_text for n in (0, 1, 4, 5)] == ["😀 ! End", texts[1], f"{LONG_TEXT} ", None]
+    assert [rows[n].clean_text for n in (0, 1, 4, 5)] == [
+        "😀 ! End",
+        texts[1],
+        f"{LONG_TEXT} ",
+        None,
+    ]
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

@@ -35,7 +35,9 @@ def test_job_matches_sql(spark, medium_dir, job):
 def test_every_conversation_is_formatted(spark, small_dir):
     formatted = jobs.formatted_conversations(spark, small_dir)
     counts = formatted.selectExpr("conv_id", "size(loss_spans) AS answers")
-    expected = "SELECT conv_id, count_if(role = 'assistant')::INT AS answers FROM conversations GROUP BY 1"
+    expected = (
+        "SELECT conv_id, count_if(role = 'assistant')::INT AS answers FROM conversations GROUP BY 1"
+    )
     assert_same_rows(counts, run_sql(expected, small_dir))
 
 
@@ -57,8 +59,12 @@ def test_each_stage_removes_its_own_flaw_and_the_rest_is_packed(spark, tmp_path)
         assert values_of(kept.where("n_chars = length(text)"), "doc_id") == left
     ids = defaultdict(dict)
     for row in sequences:
-        for key, start, part in zip(row.doc_ids, row.starts, np.split(row.input_ids, np.cumsum(row.lengths))):
+        for key, start, part in zip(
+            row.doc_ids, row.starts, np.split(row.input_ids, np.cumsum(row.lengths))
+        ):
             ids[key].update(enumerate(part, start))
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    packed = {key: tokenizer.decode([own[at] for at in range(len(own) - 1)]) for key, own in ids.items()}
+    packed = {
+        key: tokenizer.decode([own[at] for at in range(len(own) - 1)]) for key, own in ids.items()
+    }
     assert packed == {**dict(enumerate(clean)), 0: texts[0], 16: f"{prose(400, 52)} "}

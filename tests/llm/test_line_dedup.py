@@ -50,7 +50,9 @@ def test_the_threshold_is_exact_however_coarse_the_sketch(spark, set_conf, sketc
     set_conf(HEAVY_ROWS_SETTING, 500)
     spreads = [5, 100, *range(290, 311), 1500]
     rows = [(n, f"s{n}", "\n".join(str(s) for s in spreads if n < s)) for n in range(1500)]
-    cleaned = without_boilerplate(small_table(spark, rows, PAGES), min_sites=300, sketch_bits=sketch_bits)
+    cleaned = without_boilerplate(
+        small_table(spark, rows, PAGES), min_sites=300, sketch_bits=sketch_bits
+    )
     expected = ["\n".join(str(s) for s in spreads if n < s < 300) for n in range(1500)]
     assert values_of(cleaned, "clean_text", "doc_id") == expected
 

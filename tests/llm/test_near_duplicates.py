@@ -30,7 +30,9 @@ def brute_force(texts, size=5):
     sets = []
     for text in texts:
         own = text.encode().lower().split()
-        sets.append({tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, 1)) if own})
+        sets.append(
+            {tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, 1)) if own}
+        )
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)]
     least = least_reachable(range(len(texts)), links)
@@ -58,7 +60,18 @@ def test_signatures_estimate_the_similarity_of_small_and_large_sets(size):
 def test_the_threshold_case_and_short_texts(spark):
     base = words(14, 1)
     texts = [" ".join(base[:count]) for count in (14, 12)] + [" ".join(base[3:])]
-    texts += ["Two  WORDS", "two\twords\n", "two words more", "É", "é", "a\xa0b", "a b", "", " ", None]
+    texts += [
+        "Two  WORDS",
+        "two\twords\n",
+        "two words more",
+        "É",
+        "é",
+        "a\xa0b",
+        "a b",
+        "",
+        " ",
+        None,
+    ]
     groups = duplicate_groups(documents(spark, texts))
     assert values_of(groups, "component_id", "doc_id") == [0, 0, 2, 3, 3, *range(5, 13)]
     assert values_of(groups, "n_shingles", "doc_id") == [10, 8, 7, *[1] * 7, 0, 0, 0]
@@ -67,11 +80,15 @@ def test_the_threshold_case_and_short_texts(spark):
 def test_long_texts_are_compared_to_their_ends(spark):
     half = LONG_TEXT[: len(LONG_TEXT) // 2]
     texts = [LONG_TEXT, half + prose(90_000, 3), prose(2000, 4) + LONG_TEXT]
-    assert values_of(duplicate_groups(documents(spark, texts)), "component_id", "doc_id") == [0, 1, 0]
+    assert (
+        values_of(duplicate_groups(documents(spark, texts)), "component_id", "doc_id") == [0, 1, 0]
+    )
 
 
 @pytest.mark.parametrize("block_shingles", [500_000, 1_500], ids=["one tile", "many tiles"])
-def test_groups_equal_brute_force_where_stars_alone_would_miss_links(spark, set_conf, block_shingles):
+def test_groups_equal_brute_force_where_stars_alone_would_miss_links(
+    spark, set_conf, block_shingles
+):
     set_conf(HEAVY_ROWS_SETTING, 20)
     pick, article, passage = random.Random(3), words(150, 1), prose(60, 2)
     texts = [edited(article, pick.randrange(7), pick) for _ in range(120)]
@@ -103,6 +120,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
 
 @pytest.mark.usefixtures("uncoalesced")
 def test_one_huge_group_is_shared_between_tasks(spark):
-    rows = with_group_minimum(spark.range(7, 8007).withColumn("key", F.col("id") * 0), "key", "id", "least")
+    rows = with_group_minimum(
+        spark.range(7, 8007).withColumn("key", F.col("id") * 0), "key", "id", "least"
+    )
     tasks = rows.groupBy(F.spark_partition_id(), "least").count().collect()
     assert {row.least for row in tasks} == {7} and max(row["count"] for row in tasks) < 2500

@@ -24,7 +24,9 @@ ALL_IDS = [row[0] for row in ODD_ROWS]
 
 def labels(docs):
     rows = [(1, 1, 1), (4, 1, 0), (4, 1, 0), (5, None, None), (6, 0, 1), (None, 0, 0), (99, 1, 1)]
-    return with_clashes(small_table(docs.sparkSession, rows, "doc_id bigint, quality int, toxic int"))
+    return with_clashes(
+        small_table(docs.sparkSession, rows, "doc_id bigint, quality int, toxic int")
+    )
 
 
 def benchmark(docs):
@@ -54,7 +56,7 @@ def rows_of(table, columns):
 
 
 def on_odd_tables(spark, operator):
-    """Return the result for the odd rows, which extra columns must not change, nor no rows break."""
+    """Return the result for the odd rows, after trying them with extra columns, and no rows."""
     docs = odd_documents(spark)
     plain, wide, empty = run_together(
         spark,
@@ -84,7 +86,9 @@ def test_operators_account_for_every_odd_row(spark, name):
         ("decontamination", ALL_IDS),
     ],
 )
-def test_filtering_stages_leave_the_odd_rows_they_keep_unchanged(spark, small_dir, name, expected_ids):
+def test_filtering_stages_leave_the_odd_rows_they_keep_unchanged(
+    spark, small_dir, name, expected_ids
+):
     def stage(docs):
         tagged = docs.withColumn("lang", F.when(F.col("lang").isNotNull(), "en"))
         return dict(corpus_pipeline.STAGES)[name](spark, tagged, small_dir)
@@ -97,7 +101,9 @@ def test_filtering_stages_leave_the_odd_rows_they_keep_unchanged(spark, small_di
 
 
 def test_the_packing_stage_packs_every_odd_row(spark, small_dir):
-    packed = on_odd_tables(spark, lambda docs: corpus_pipeline.pack_sequences(spark, docs, small_dir))
+    packed = on_odd_tables(
+        spark, lambda docs: corpus_pipeline.pack_sequences(spark, docs, small_dir)
+    )
     pieces = (zip(row["doc_ids"], row["starts"]) for row in packed.to_pylist())
     assert Counter(key for row in pieces for key, start in row if start == 0) == Counter(ALL_IDS)
 

@@ -1,4 +1,4 @@
-"""Token ids against the tokenizer itself, plans against placing piece by piece, and the round trip."""
+"""Ids against the tokenizer, plans against placing piece by piece, and the round trip."""
 
 from __future__ import annotations
 
@@ -21,7 +21,23 @@ from shelfcast.llm.tokens import Encoder
 from tests.llm.corpus import documents, prose
 from tests.support import run_sql
 
-PARTS = [" ", "  ", "\n", "\xa0", " ", "\x1c", "a", "the", "'s", "'", "7", "é", "字", "😀", "<|endoftext|>"]
+PARTS = [
+    " ",
+    "  ",
+    "\n",
+    "\xa0",
+    "\u2003",
+    "\x1c",
+    "a",
+    "the",
+    "'s",
+    "'",
+    "7",
+    "é",
+    "字",
+    "😀",
+    "<|endoftext|>",
+]
 
 
 @cache
@@ -36,7 +52,9 @@ def ids_of(text):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=400, deadline=None, derandomize=True)
-@given(texts=st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(
+    texts=st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join), min_size=1)
+)
 @example(texts=["a  ", "b", "", " " * 5000, " " + "x" * 5000])
 def test_the_encoder_gives_the_tokenizers_ids(name, texts):
     encoder, tokenizer = both_encoders(name)

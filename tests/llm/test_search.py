@@ -23,7 +23,9 @@ def brute_force(ids, vectors, query, k, floor=-math.inf, excluded=None):
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
-@given(st.integers(0, 10**6), st.integers(1, 80), st.integers(1, 9), st.sampled_from([-math.inf, 0, 3]))
+@given(
+    st.integers(0, 10**6), st.integers(1, 80), st.integers(1, 9), st.sampled_from([-math.inf, 0, 3])
+)
 def test_the_tree_equals_brute_force_among_many_ties(seed, size, k, floor):
     random = np.random.default_rng(seed)
     ids, vectors = random.permutation(size) - 5, random.integers(-2, 3, (size, 3)).astype(float)
@@ -55,7 +57,9 @@ def test_shards_waves_and_blocks_change_nothing(spark, shard_rows, block_rows):
     assert sorted(found.collect()) == [
         (query, rank, *hit)
         for query in range(50)
-        for rank, hit in enumerate(brute_force(range(300), vectors, vectors[query], 20, excluded=query), 1)
+        for rank, hit in enumerate(
+            brute_force(range(300), vectors, vectors[query], 20, excluded=query), 1
+        )
     ]
 
 
@@ -70,4 +74,5 @@ def test_odd_vectors(spark):
 
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     some, none = small_table(spark, [(1, [1])], VECTORS), small_table(spark, [], VECTORS)
-    assert top_inner_products(none, some, 3).isEmpty() and top_inner_products(some, none, 3).isEmpty()
+    assert top_inner_products(none, some, 3).isEmpty()
+    assert top_inner_products(some, none, 3).isEmpty()

@@ -19,7 +19,17 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 PLAIN = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
 
 PARTS = [
-    *("password", "PassWd", "secret", "secretoken", "api_key", "APIKEY", "toKen", "AKIA", "akia"),
+    *(
+        "password",
+        "PassWd",
+        "secret",
+        "secretoken",
+        "api_key",
+        "APIKEY",
+        "to\u212aen",
+        "AKIA",
+        "akia",
+    ),
     *("=", ": ", '"', " ", "\n", "😀", "x", "1234567", "ABCDEF012345", "0123456789abcdef"),
 ]
 
@@ -35,7 +45,9 @@ def plain_spans(text):
 
 
 def digits(number, alphabet, width):
-    return "".join(alphabet[number // len(alphabet) ** p % len(alphabet)] for p in reversed(range(width)))
+    return "".join(
+        alphabet[number // len(alphabet) ** p % len(alphabet)] for p in reversed(range(width))
+    )
 
 
 def service_token():
@@ -80,7 +92,9 @@ def test_keywords_within_keywords_are_refused():
 
 def test_spans_and_redaction(spark):
     texts = [f"😀 token={'a1' * 16}!", f"{LONG_TEXT} AKIA{'Z' * 12}", None, ""]
-    rows = with_secrets(documents(spark, texts)).orderBy("doc_id").select("secrets", "redacted_text")
+    rows = with_secrets(documents(spark, texts)).orderBy("doc_id").select(
+        "secrets", "redacted_text"
+    )
     assert rows.collect() == [
         ([("assign", 2, 40), ("hex", 8, 40)], "😀 <SECRET>!"),
         ([("access", len(LONG_TEXT) + 1, len(LONG_TEXT) + 17)], f"{LONG_TEXT} <SECRET>"),
