@@ -27,7 +27,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def _rewritten(docs: DataFrame, changed: Column) -> DataFrame:
     """Put ``clean_text`` in the place of the text, and count it anew where it has changed."""
     n_chars = F.when(changed, F.length("clean_text")).otherwise(F.col("n_chars"))
-    return docs.withColumns({"text": F.col("clean_text"), "n_chars": n_chars}).select(DOCUMENT_COLUMNS)
+    replaced = docs.withColumns({"text": F.col("clean_text"), "n_chars": n_chars})
+    return replaced.select(DOCUMENT_COLUMNS)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,7 +91,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
-        docs = OutputFolder(spark, output_dir).write_parquet(name, result) if output_dir else materialize(result)
+        if output_dir:
+            docs = OutputFolder(spark, output_dir).write_parquet(name, result)
+        else:
+            docs = materialize(result)
     return docs
 
 
