@@ -28,7 +28,7 @@ def once_each(deliveries: DataFrame, *columns: str) -> DataFrame:
 
 
 def delivered_in(deliveries: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
-    """Keep the deliveries from the month of ``first`` to that of ``last``, filtering in the scan."""
+    """Keep the deliveries in the months of ``first`` to ``last``, filtering in the scan."""
     start, end = (
         F.lit(day).cast(deliveries.schema["delivered_at"].dataType)
         for day in (shift_month(first, 0), shift_month(last, 1))

@@ -96,7 +96,8 @@ def _obstacle(year: int) -> Column:
     """Name what a product's parameters or plan lack for a replay; null if they lack nothing."""
     sound = all_of(finite(F.col(name)) >= 0 for name in _PARAMETERS)
     has_plan = F.when(finite(F.col(f"plan_{year}_units")) >= 0, None).otherwise("no_plan")
-    return F.when(sound & (F.col("shelf_life_months") > 0), has_plan).otherwise("no_sound_parameters")
+    keeps = F.col("shelf_life_months") > 0
+    return F.when(sound & keeps, has_plan).otherwise("no_sound_parameters")
 
 
 def product_years(

@@ -128,7 +128,9 @@ def _as_panel(wide: DataFrame, labels: Sequence[str]) -> DataFrame:
 def _names_per_product(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Give each product its first name, and per month the number of names that have a value."""
     has_value = [(F.count(column(label)) > 0).alias(label) for label in labels]
-    names = rows.groupBy("productid", "product_name").agg(F.min("line_no").alias("line_no"), *has_value)
+    names = rows.groupBy("productid", "product_name").agg(
+        F.min("line_no").alias("line_no"), *has_value
+    )
     counts = F.array(*(F.count_if(column(label)) for label in labels)).cast("array<bigint>")
     first_name = F.min(F.struct("line_no", "product_name"))["product_name"].alias("product_name")
     return names.groupBy("productid").agg(first_name, counts.alias(MERGED_ROWS))

@@ -99,7 +99,9 @@ def heavy_pairings(
     whichever has more of them.
     """
     spark, key_hash = tables[0].sparkSession, F.xxhash64(*keys).alias(_KEY_HASH)
-    tagged = union_by_name(df.select(key_hash, F.lit(n).alias("table")) for n, df in enumerate(tables))
+    tagged = union_by_name(
+        df.select(key_hash, F.lit(n).alias("table")) for n, df in enumerate(tables)
+    )
     rows = [F.count_if(F.col("table") == n).cast("double") for n in range(len(tables))]
     factors = [rows[0], *(F.greatest(count, F.lit(1.0)) for count in rows[1:])]
     counts = tagged.groupBy(_KEY_HASH).agg(math.prod(factors).alias("pairings"), F.array(*factors))

@@ -140,9 +140,9 @@ def baseline_backtests(
     """Score the three baselines on the test year, and the naive one on the year before as well.
 
     ``split`` holds the date bounds and ``spec`` the key and the target. ``period`` is the length of
-    a season and ``window`` that of the moving average. MAPE divides by at least ``smallest_actual``.
-    Writes each model's ``predictions``, ``mape_by_product`` and ``mape_by_horizon``, and the
-    ``summary``.
+    a season and ``window`` that of the moving average. MAPE divides by at least
+    ``smallest_actual``. Writes each model's ``predictions``, ``mape_by_product`` and
+    ``mape_by_horizon``, and the ``summary``.
     """
     output = OutputFolder.for_job(spark, "baseline_backtests", output_dir)
     runs = backtesting.standard_runs(split, named_baselines(period, window))

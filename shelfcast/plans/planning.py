@@ -74,8 +74,8 @@ def allocate_supply(
 ) -> DataFrame:
     """Allocate next year's demand to every stock batch and open order, earliest expiry first.
 
-    Shows when each lot of the stocktake ``as_of`` is first needed, and how much of it sells, expires
-    or is left after twelve months. An order that is needed late or never can be put off.
+    Shows when each lot of the stocktake ``as_of`` is first needed, and how much of it sells,
+    expires or is left after twelve months. An order that is needed late or never can be put off.
     """
     as_of = datetime.date.fromisoformat(str(as_of))
     batches, orders = (read_table(spark, data_dir, n) for n in ("stock_batches", "open_orders"))
@@ -100,9 +100,12 @@ def planning_impact(
     """
     output = OutputFolder.for_job(spark, "planning_impact", output_dir)
     series = read_series(spark, data_dir, whole_years(year - 2, year))
-    plan = read_per_product(spark, data_dir, "financial_plan").select("productid", f"plan_{year}_units")
+    plan = read_per_product(spark, data_dir, "financial_plan").select(
+        "productid", f"plan_{year}_units"
+    )
     products = read_parameters(spark, data_dir).join(plan, "productid", "left")
     manual = standing_forecasts(read_table(spark, data_dir, "manual_forecasts"))
     years = impact.product_years(series, products, manual, year)
-    outcomes = impact.with_recorded(materialize(impact.replay_policies(years)), series, products, year)
+    replayed = materialize(impact.replay_policies(years))
+    outcomes = impact.with_recorded(replayed, series, products, year)
     return impact.policy_totals(output.write_parquet("by_product", outcomes))

@@ -63,7 +63,8 @@ def read_csv_text(
     # Spark keeps the text of every line whose length differs from the header's.
     line = F.col(_UNEVEN)
     complaint = F.format_string("the line of %s has too many fields: %s", column(names[0]), line)
-    fits = F.when(line.isNull(), True).when(F.array_size(csv_fields.split_fields(line)) <= len(names), True)
+    is_short = F.array_size(csv_fields.split_fields(line)) <= len(names)
+    fits = F.when(line.isNull(), True).when(is_short, True)
     checked = scan.where(fits.otherwise(F.raise_error(complaint)))
     fields = checked.select(*(csv_fields.present(column(name)).alias(name) for name in names))
     return number_rows(fields, position) if position and position not in names else fields

@@ -82,7 +82,9 @@ class OutputFolder:
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """Scan what ``write_csv`` wrote, giving back exactly the values written."""
         # Spark reads "" as null unless the token for null is text that no field holds.
-        reader = self.spark.read.options(**_CSV_FORMAT, nullValue=uuid.uuid4().hex, columnPruning=True)
+        reader = self.spark.read.options(
+            **_CSV_FORMAT, nullValue=uuid.uuid4().hex, columnPruning=True
+        )
         return reader.csv(self.path_of(name), schema=schema, multiLine=True, mode="FAILFAST")
 
     def export_csv(self, name: str, df: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ SCHEMAS = {
         batch_id bigint, as_of date, productid string, received_on date, expires_on date,
         units bigint""",
     "open_orders": """
-        order_id bigint, as_of date, productid string, ordered_on date, due_on date, units bigint""",
+        order_id bigint, as_of date, productid string, ordered_on date, due_on date,
+        units bigint""",
 }
 
 SHEETS = ("sales_train", "sales_test")

@@ -23,10 +23,10 @@ class StoredTable:
     """A snapshot plus numbered sets of changed rows; per key, the newest row counts.
 
     Every write goes to a folder of its own and is visible only once Spark has committed it, so a
-    stop midway leaves the earlier table readable. Rows are partitioned by a hash bucket of the first
-    key, with as many buckets as the first write's session has shuffle partitions. An upsert writes
-    only the rows it is given, a lookup reads only their buckets, and a bucket is compacted on its
-    own after ``compact_after`` changes. Keys must not be null, and one job writes at a time.
+    stop midway leaves the earlier table readable. Rows are partitioned by a hash bucket of the
+    first key, with as many buckets as the first write's session has shuffle partitions. An upsert
+    writes only the rows it is given, a lookup reads only their buckets, and a bucket is compacted
+    on its own after ``compact_after`` changes. Keys must not be null, and one job writes at a time.
     """
 
     compact_after = 16
@@ -100,7 +100,7 @@ class StoredTable:
         return changed.drop(_VERSION).unionByName(settled.join(changed, self.keys, "left_anti"))
 
     def expire(self) -> list[str]:
-        """Remove the superseded versions that this object wrote, and return the paths of the others.
+        """Remove the superseded versions that this object wrote; return the paths of the others.
 
         Those are from earlier runs, and may be deleted once no reader needs them.
         """
@@ -123,12 +123,13 @@ class StoredTable:
         if not self.folder.has(name):
             layout = json.dumps([count, rows.schema.jsonValue()])
             storage.write_text(spark, self.folder.path_of(f"_layouts/{name}"), layout)
-        dealt = rows.withColumn(_BUCKET, _bucket_of(self.keys[0], count)).repartition(count, _BUCKET)
+        bucketed = rows.withColumn(_BUCKET, _bucket_of(self.keys[0], count))
+        dealt = bucketed.repartition(count, _BUCKET)
         self._written.add(name)
         return self.folder.write_parquet(name, dealt, [_BUCKET]).drop(_VERSION, _BUCKET)
 
     def _layout(self) -> tuple[int, StructType]:
-        """Return the number of buckets and the schema, which an empty version's files cannot tell."""
+        """Return the number of buckets and the schema, which an empty version cannot tell."""
         for name in self._committed():
             path = self.folder.path_of(f"_layouts/{name}")
             count, schema = json.loads(storage.read_text(self.folder.spark, path))
@@ -145,7 +146,8 @@ class StoredTable:
         """Yield the names of the committed versions, newest first."""
         for name in reversed(storage.list_names(self.folder.spark, self.folder.path)):
             is_version = re.fullmatch(r"[0-9]+-(snapshot|changes|compacted)", name)
-            if is_version and (before is None or _version_of(name) < before) and self.folder.has(name):
+            is_wanted = is_version and (before is None or _version_of(name) < before)
+            if is_wanted and self.folder.has(name):
                 yield name
 
     def _buckets_in(self, name: str) -> set[int]:

@@ -38,7 +38,9 @@ def set_conf(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[s
 
     def change(key: str, value: object) -> None:
         before = spark.conf.get(key, None)
-        request.addfinalizer(lambda: spark.conf.set(key, before) if before else spark.conf.unset(key))
+        request.addfinalizer(
+            lambda: spark.conf.set(key, before) if before else spark.conf.unset(key)
+        )
         spark.conf.set(key, str(value))
 
     return change

@@ -111,7 +111,9 @@ def test_a_panel_without_dates_goes_by_its_month_labels(spark, tmp_path):
 def test_backtest_and_feature_settings_reach_the_operators(spark, tmp_path):
     sales = [*[9] * 10, 2, 6, 0]
     lines = [f"p,{month(12 + n)},{units},1,1,1,{n}" for n, units in enumerate(sales)]
-    header = "productid,date,sales_units,inventory_level,average_monthly_demand,shelf_life_months,fee"
+    header = (
+        "productid,date,sales_units,inventory_level,average_monthly_demand,shelf_life_months,fee"
+    )
     path = tmp_path / "panel.csv"
     path.write_text("\n".join([header, *lines]))
     summary = files.backtest_file(spark, path, tmp_path, period=2, window=2, smallest_actual=0.5)

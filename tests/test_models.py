@@ -148,7 +148,9 @@ def test_the_search_keeps_the_most_accurate_candidate(spark, small_dir):
 def test_the_default_search_tries_each_family_twice_up_to_the_longest_horizon(spark, small_dir):
     result = modelling.tuned_model_search(spark, small_dir)
     models = result.where("kind = 'model'").orderBy("rank").collect()
-    assert Counter(row.name.partition("(")[0] for row in models) == dict.fromkeys(search.FAMILIES, 2)
+    assert (
+        Counter(row.name.partition("(")[0] for row in models) == dict.fromkeys(search.FAMILIES, 2)
+    )
     assert {row.validated_horizon for row in models} == {11}
     assert len({row.validation_wape for row in models}) == len(models)
     assert 0 < models[0].test_wape < 35

@@ -78,7 +78,8 @@ def test_read_csv_infers_types_and_knows_missing_tokens(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("other", "complaint"), [("b,a\n2,1\n", "FAILED_READ_FILE"), ("a,b\n1,2,3\n", "too many fields")]
+    ("other", "complaint"),
+    [("b,a\n2,1\n", "FAILED_READ_FILE"), ("a,b\n1,2,3\n", "too many fields")],
 )
 def test_read_csv_fails_rather_than_shift_columns(spark, tmp_path, other, complaint):
     # The second file is wrong on purpose.

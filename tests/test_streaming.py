@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.sources.stored import StoredTable
 from shelfcast.streaming import ledgers, ledgers_sql, monitors, monitors_sql
 from tests import odd_tables
-from tests.support import assert_same_rows, run_sql, values_of
+from tests.support import assert_same_rows, month, run_sql, values_of
 
 STREAMS = [
     (ledgers.stream_monthly_demand, ledgers_sql.STREAM_MONTHLY_DEMAND, "deliveries"),
@@ -75,10 +75,14 @@ def deliver_rows(data_dir, feed, *rows):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_a_tiny_actual_is_scored_and_leaves_no_trace_once_corrected(spark, tmp_path, set_conf, ansi):
+def test_a_tiny_actual_is_scored_and_leaves_no_trace_once_corrected(
+    spark, tmp_path, set_conf, ansi
+):
     set_conf("spark.sql.ansi.enabled", ansi)
     data_dir = tmp_path / "data"
-    odd_tables.write_tables(data_dir, product_months=[(1, "p", month(0), 8.0), (2, "q", month(0), 5.0)])
+    odd_tables.write_tables(
+        data_dir, product_months=[(1, "p", month(0), 8.0), (2, "q", month(0), 5.0)]
+    )
 
     def naive_accuracy(*updates):
         rows = [(n, product, month(1), sales, None, None, False) for n, product, sales in updates]

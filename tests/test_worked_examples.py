@@ -35,7 +35,9 @@ def run(spark, tmp_path):
     """Run a job on tables whose rows are numbered in the order given, and sort its result."""
 
     def run_job(job, columns="*", **tables):
-        numbered = {name: [(n, *row) for n, row in enumerate(rows)] for name, rows in tables.items()}
+        numbered = {
+            name: [(n, *row) for n, row in enumerate(rows)] for name, rows in tables.items()
+        }
         result = job(spark, odd_tables.write_tables(tmp_path, **numbered)).select(columns.split())
         return [tuple(row) for row in result.orderBy(result.columns).collect()]
 
@@ -44,7 +46,9 @@ def run(spark, tmp_path):
 
 def test_reorder_recommendations(run):
     stocks = {"above": 31, "at level": 30, "no lead time": 4, "perishable": 5, "unlisted": 5}
-    ledger = [row for name, stock in stocks.items() for row in months(name, [99, 10, None, 11], stock)]
+    ledger = [
+        row for name, stock in stocks.items() for row in months(name, [99, 10, None, 11], stock)
+    ]
     listed = [
         parameters("above", lead_time=2),
         parameters("at level", lead_time=2),
@@ -67,7 +71,10 @@ def test_production_plan(run):
         planning.production_plan,
         "productid horizon demand opening_stock receipt_units closing_stock shortage_units",
         product_months=months("late", [7, 10, 13], 15) + months("prompt", [10], 0),
-        product_parameters=[parameters("late", lead_time=2, safety=0.5), parameters("prompt", 24, 0)],
+        product_parameters=[
+            parameters("late", lead_time=2, safety=0.5),
+            parameters("prompt", 24, 0),
+        ],
     )
     assert len(rows) == 24
     assert rows[:3] == [
@@ -82,13 +89,18 @@ def test_expiry_exposure(run):
     assert run(
         planning.expiry_exposure,
         "productid months_of_cover units_at_risk value_at_risk",
-        product_months=months("exact", [10], 30, 2) + months("over", [10], 35, 2) + months("idle", [0], 4),
+        product_months=[
+            *months("exact", [10], 30, 2),
+            *months("over", [10], 35, 2),
+            *months("idle", [0], 4),
+        ],
         product_parameters=[parameters(name, shelf_life=3) for name in ("exact", "over", "idle")],
     ) == [("idle", None, 4, None), ("over", 3.5, 5, 10)]
 
 
 def test_stockout_episodes(run):
-    ledger = months("p", [10, 11, 4, 0, 5, None], [5, 5, 0, -1, None, 0]) + months("p", [2], 0, first=7)
+    ledger = months("p", [10, 11, 4, 0, 5, None], [5, 5, 0, -1, None, 0])
+    ledger += months("p", [2], 0, first=7)
     assert run(planning.stockout_episodes, product_months=ledger) == [
         ("p", month(2), month(3), 2, 4, 10.5, 17),
         ("p", month(5), month(5), 1, 0, 3, None),
@@ -99,8 +111,12 @@ def test_stockout_episodes(run):
 def test_top_expiration_risk(run):
     tied = [row for name in "kjihgfedcbZ" for row in months(name, [1], 2, 1)]
     ledger = [*tied, *months("top", [1], 4, 3), *months("sold out", [2], 2, 9)]
-    rows = run(planning.top_expiration_risk, "risk_rank productid share_of_month", product_months=ledger)
-    assert rows == [(1, "top", 0.45), *((rank, name, 0.05) for rank, name in enumerate("Zbcdefghi", 2))]
+    rows = run(
+        planning.top_expiration_risk, "risk_rank productid share_of_month", product_months=ledger
+    )
+    assert rows == [
+        (1, "top", 0.45), *((rank, name, 0.05) for rank, name in enumerate("Zbcdefghi", 2))
+    ]
 
 
 def test_allocate_supply(run):
@@ -145,7 +161,10 @@ def test_abc_xyz_classes(run):
 def test_portfolio_rollup(run):
     assert run(
         analysis.portfolio_rollup,
-        product_months=months("p", [1, 3], [4, 0], 0.125, first=2) + months("q", [None], -1, first=3),
+        product_months=[
+            *months("p", [1, 3], [4, 0], 0.125, first=2),
+            *months("q", [None], -1, first=3),
+        ],
         product_parameters=[parameters("p")],
     ) == [
         ("all", "all", 2, 4, 0.5, 2, 2),
@@ -167,7 +186,8 @@ def test_seasonality_index(run):
 
 
 def test_demand_and_stock_trends(run):
-    ledger = months("gap", [10], 1) + months("gap", [2], 3, first=4) + months("flat", [5, 5], [1, None])
+    ledger = months("gap", [10], 1) + months("gap", [2], 3, first=4)
+    ledger += months("flat", [5, 5], [1, None])
     assert run(analysis.demand_and_stock_trends, product_months=ledger) == [
         ("flat", 2, 1, 0, None, False),
         ("gap", 2, 2, -2, 0.5, True),
@@ -189,7 +209,10 @@ def test_manual_vs_baseline(run):
 def test_plan_vs_actual(run):
     assert run(
         analysis.plan_vs_actual,
-        product_months=months("p", [4, 6, 1], price=[2, None, 3], first=10) + months("q", [7, None], first=-1),
+        product_months=[
+            *months("p", [4, 6, 1], price=[2, None, 3], first=10),
+            *months("q", [7, None], first=-1),
+        ],
         financial_plan=[("p", "", 20, 0, 0, 32, 0), ("p", "entered again", 1, 1, 1, 1, 1)],
     ) == [
         ("p", 2023, 2, 10, 20, 0.5, 8, 32, 0.25),
@@ -201,7 +224,10 @@ def test_plan_vs_actual(run):
 def test_plan_vs_forecast_accuracy(run):
     assert run(
         analysis.plan_vs_forecast_accuracy,
-        product_months=months("p", [*[9] * 11, 15, *[10] * 12], first=12) + months("q", [1] * 23, first=13),
+        product_months=[
+            *months("p", [*[9] * 11, 15, *[10] * 12], first=12),
+            *months("q", [1] * 23, first=13),
+        ],
         financial_plan=[("p", "", 0, 0, 126), ("q", "", 0, 0, 12)],
     ) == [
         ("Moving Average", 1, 10, 10, 0),
@@ -213,7 +239,8 @@ def test_plan_vs_forecast_accuracy(run):
 
 def test_best_model_per_product(run):
     year = [20, *[10] * 11]
-    ledger = months("seasonal", [*year, *year, 10]) + months("tied", [5] * 13) + months("new", [5], first=24)
+    ledger = months("seasonal", [*year, *year, 10]) + months("tied", [5] * 13)
+    ledger += months("new", [5], first=24)
     assert run(forecasting.best_model_per_product, product_months=ledger) == [
         ("seasonal", "Seasonal Naive", 0, 100),
         ("tied", "Naive", 0, None),
@@ -233,7 +260,8 @@ def test_rolling_origin_backtest(run):
 
 
 def test_exponential_smoothing_forecast(run):
-    ledger = months("flat", [7, 7, 7]) + months("halfway", [0, 10, None, 5]) + months("short", [1, 2])
+    ledger = months("flat", [7, 7, 7]) + months("halfway", [0, 10, None, 5])
+    ledger += months("short", [1, 2])
     assert run(modelling.exponential_smoothing_forecast, product_months=ledger) == [
         ("flat", 3, 0.1, 0, 7),
         ("halfway", 3, 0.5, approx(50**0.5), 5),
@@ -242,7 +270,9 @@ def test_exponential_smoothing_forecast(run):
 
 def test_intermittent_demand_forecast(run):
     quantities = [(1, 0, 10), (1, 1, 3), (1, 1, -3), (1, 2, 20), (1, 6, 1), (2, 0, 5)]
-    deliveries = [("p", hospital, midnight(n), midnight(n), units) for hospital, n, units in quantities]
+    deliveries = [
+        ("p", hospital, midnight(n), midnight(n), units) for hospital, n, units in quantities
+    ]
     rows = run(modelling.intermittent_demand_forecast, deliveries=deliveries)
     assert rows == [("p", 1, 3, approx(10), approx(2.2), approx(10 / 2.2))]
 
@@ -289,10 +319,14 @@ def test_safety_stock_review(run):
 def test_forecast_revision_value(run):
     issued = {24: [(4, 22), (9, 23)], 25: [(11, 22), (13, 23)], 26: [(5, 22), (10, 26)]}
     forecasts = [
-        ("p", month(n), value, 7, midnight(at)) for n, versions in issued.items() for value, at in versions
+        ("p", month(n), value, 7, midnight(at))
+        for n, versions in issued.items()
+        for value, at in versions
     ]
     ledger = months("p", [10, 10, 10], first=24)
-    rows = run(diagnostics.forecast_revision_value, product_months=ledger, manual_forecasts=forecasts)
+    rows = run(
+        diagnostics.forecast_revision_value, product_months=ledger, manual_forecasts=forecasts
+    )
     assert rows == [(7, 2, 1, 1, 35, 20)]
 
 
