@@ -8,12 +8,7 @@ from functools import cached_property
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from shelfcast.llm.texts import sorted_distinct
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = values * np.uint64(0xBF58476D1CE4E5B9)
-    return values ^ (values >> np.uint64(29))
+from shelfcast.llm.texts import mix, sorted_distinct
 
 
 @dataclass(frozen=True)
@@ -44,9 +39,9 @@ class MinHash:
         words = text.encode().lower().split()
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         count = max(len(words) - self.shingle_words + 1, 1)
-        shingles = _mix(hashes[:count])
+        shingles = mix(hashes[:count])
         for offset in range(1, min(self.shingle_words, len(words))):
-            shingles = _mix(shingles + hashes[offset : offset + count])
+            shingles = mix(shingles + hashes[offset : offset + count])
         return sorted_distinct(shingles)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
@@ -85,4 +80,4 @@ class MinHash:
 
     @cached_property
     def _probes(self) -> np.ndarray:
-        return np.argsort(_mix(_mix(self._multipliers)[:, None] * self._multipliers), axis=1)
+        return np.argsort(mix(mix(self._multipliers)[:, None] * self._multipliers), axis=1)

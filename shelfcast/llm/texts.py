@@ -44,6 +44,12 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers, keeping different ones different."""
+    values = values * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(29))
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """Return what ``np.unique`` does, several times faster on the hashes of one text."""
     values = np.sort(values)

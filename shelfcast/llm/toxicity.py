@@ -4,14 +4,16 @@ One Zstandard dictionary is trained on toxic text and one on ordinary text. A wi
 suspect if the toxic dictionary packs it into fewer bytes, by more than a calibrated threshold.
 
 A toxic text is mostly ordinary words, whose chance matches would drown the few that matter. So
-every word is spelled as codes of a fixed width, which match whole or not at all, and each
-dictionary is trained on the words that set its class apart from the other.
+every word and each of its stems is spelled as a code of fixed width, which matches whole or not at
+all, and each dictionary is trained on the codes that set its class apart from the other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -21,88 +23,126 @@ from xxhash import xxh3_64_intdigest
 
 from shelfcast.llm.fitting import fit_logistic, sigmoid
 from shelfcast.llm.sampling import SampleBound, draw_sample
-from shelfcast.llm.texts import sorted_distinct, with_text_results
+from shelfcast.llm.texts import mix, sorted_distinct, with_text_results
 
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
-_STEM = itemgetter(slice(4))
-_CODES_PER_WORD = 2
+_CODE_BYTES = 16
+_STEM_BYTES = np.arange(4, 9)
+_STEM_MASKS = np.array([256 ** int(length) - 1 for length in _STEM_BYTES], np.uint64)
 
 # A code is typical of a class if it is so many times more frequent there, with this G statistic.
-_MIN_LIFT = 8
-_MIN_EVIDENCE = 12
-# How many typical codes are enough to account for the class of one training text.
-_CODES_PER_TEXT = 3
+_MIN_LIFT = 12
+_MIN_EVIDENCE = 8
+# How many typical words are enough to account for the class of one training text.
+_WORDS_PER_TEXT = 3
 
 _CALIBRATION_FOLDS = 3
 # Lengths are whole bytes, so a gain of one may be mere rounding.
-_THRESHOLDS = (1, 2, 4, 8, 12, 16, 24)
+_THRESHOLDS = (1, 2, 3, 4, 6, 8, 12, 16)
 
 # Unmatched bytes are stored as they are, so a length changes only through matches.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 6, "search_log": 3}
-_TABLE_SIZES = {"window_log": 17, "hash_log": 16, "chain_log": 16}
-# Ends every window, because the compressor seeks no match in the last bytes. The zeros compress,
-# which keeps it from storing a block whole when a single match is all it would save.
-_TRAILER = bytes(32)
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "min_match": 7, "target_length": 1}
+_TABLE_SIZES = {"window_log": 17, "hash_log": 16}
+# Starts every window. The zeros compress, which keeps the compressor from storing a block whole
+# when a single match is all it would save.
+_LEAD_IN = bytes(256)
 
 
-def spell(text: str) -> np.ndarray:
-    """Write each word of ``text`` as two 8-byte codes: one for its stem and one for all of it."""
-    words = text.lower().encode().translate(_WORD_BYTES).split()
-    codes = np.empty((len(words), _CODES_PER_WORD), np.uint64)
-    codes[:, 0] = ~np.fromiter(map(xxh3_64_intdigest, map(_STEM, words)), np.uint64, len(words))
-    codes[:, 1] = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    return codes.ravel()
+def _written(codes: np.ndarray) -> bytes:
+    """Write codes at twice their width, so that a match saves far more than it takes to record."""
+    return np.column_stack([codes, mix(codes)]).tobytes()
 
 
-def _typical_codes(own: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> np.ndarray:
-    """Choose, most significant first, the codes that account for texts being of their class.
+class Spelling:
+    """A text as 8-byte ``codes``: for each word, those of its stems and then that of all of it."""
 
-    A code is left out if stronger ones already account for its texts. That rejects the incidental
-    words of a text that the sample holds in many versions.
-    """
-    if not own or not others:
-        return np.empty(0, np.uint64)
-    own = [sorted_distinct(codes) for codes in own]
-    codes = np.concatenate(own)
-    order = np.argsort(codes)
-    holders = np.repeat(np.arange(len(own)), [len(codes) for codes in own])[order]
-    codes, starts, inside = np.unique(codes[order], return_index=True, return_counts=True)
-    foreign = np.sort(np.concatenate([sorted_distinct(codes) for codes in others]))
-    outside = np.searchsorted(foreign, codes, "right") - np.searchsorted(foreign, codes)
+    def __init__(self, text: str) -> None:
+        words = text.lower().encode().translate(_WORD_BYTES).split()
+        heads = np.array(words, "S8")
+        stems = mix(mix(heads.view("<u8")[:, None] & _STEM_MASKS))
+        whole = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        exists = np.strings.str_len(heads)[:, None] >= np.append(_STEM_BYTES, 0)
+        self.codes = np.column_stack([stems, whole])[exists]
+        self.codes_per_word = np.count_nonzero(exists, axis=1).astype(np.uint8)
+
+    @cached_property
+    def distinct(self) -> np.ndarray:
+        """The sorted distinct codes."""
+        return sorted_distinct(self.codes)
+
+    def windows(self, words: int) -> Iterator[bytes]:
+        """Yield the codes of each run of so many words, each once, lest they match each other."""
+        window = (np.arange(len(self.codes_per_word)) // words).repeat(self.codes_per_word)
+        _, firsts = np.unique(self.codes + window.astype(np.uint64), return_index=True)
+        data = _written(self.codes[np.sort(firsts)])
+        ends = np.bincount(window[firsts]).cumsum() * _CODE_BYTES
+        return (data[start:end] for start, end in pairwise([0, *ends.tolist()]))
+
+
+def _among(codes: np.ndarray, in_order: np.ndarray) -> np.ndarray:
+    if not in_order.size:
+        return np.zeros(len(codes), bool)
+    return in_order.take(in_order.searchsorted(codes), mode="clip") == codes
 
+
+def _significant_codes(
+    own: Sequence[Spelling], others: Sequence[Spelling]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted codes that far more of ``own`` have than of ``others``, with their G."""
+    codes, inside = np.unique(np.concatenate([text.distinct for text in own]), return_counts=True)
+    codes, inside = codes[inside > 1], inside[inside > 1]
+    foreign = np.concatenate([text.distinct for text in others])
+    foreign.sort()
+    outside = foreign.searchsorted(codes, "right") - foreign.searchsorted(codes)
     own_rate, other_rate = inside / len(own), outside / len(others)
     rate = (inside + outside) / (len(own) + len(others))
     evidence = 2 * (inside * np.log(own_rate / rate) + outside * np.log(other_rate / rate + 1e-12))
-    candidates = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (own_rate >= _MIN_LIFT * other_rate))
+    significant = (evidence >= _MIN_EVIDENCE) & (own_rate >= _MIN_LIFT * other_rate)
+    return codes[significant], evidence[significant]
 
-    chosen, accounted = [], np.zeros(len(own), int)
-    for candidate in candidates[np.argsort(-evidence[candidates], kind="stable")]:
-        texts = holders[starts[candidate] : starts[candidate] + inside[candidate]]
-        if np.count_nonzero(accounted[texts] < _CODES_PER_TEXT) > 1:
-            chosen.append(candidate)
-            accounted[texts] += 1
-    return codes[chosen]
 
+def _typical_codes(own: Sequence[Spelling], others: Sequence[Spelling]) -> np.ndarray:
+    """Choose, most significant first and then longest, the codes that account for a class.
 
-def _train_dictionary(own: Sequence[np.ndarray], others: Sequence[np.ndarray], size: int) -> bytes:
-    typical = np.sort(_typical_codes(own, others))
-    if not typical.size:
+    A code counts only in words that no stronger one marks, and in texts that are not accounted for
+    yet. That rejects needlessly short stems, and the incidental words of a much-copied text.
+    """
+    codes, evidence = _significant_codes(own, others)
+    uses: list[list[tuple[int, int, int]]] = [[] for _ in codes]
+    for number, text in enumerate(own):
+        places = np.flatnonzero(_among(text.codes, codes))
+        ends = np.cumsum(text.codes_per_word, dtype=int)
+        words = ends.searchsorted(places, "right")
+        lengths = places - ends[words] + text.codes_per_word[words]
+        for code, word, length in zip(codes.searchsorted(text.codes[places]), words, lengths):
+            uses[code].append((number, word, length))
+
+    chosen, marked, accounted = [], set(), np.zeros(len(own), int)
+    for code in sorted(range(len(codes)), key=lambda code: (-evidence[code], -uses[code][0][2])):
+        new = {(text, word) for text, word, _ in uses[code]} - marked
+        texts = list({text for text, _ in new})
+        if np.count_nonzero(accounted[texts] < _WORDS_PER_TEXT) > 1:
+            chosen.append(code)
+            marked |= new
+            np.add.at(accounted, [text for text, _ in new], 1)
+    return np.sort(codes[chosen])
+
+
+def _train_dictionary(own: Sequence[Spelling], others: Sequence[Spelling], size: int) -> bytes:
+    if not own or not others:
         return b""
-    reduced = (codes[_among(codes, typical)] for codes in own)
-    samples = [codes.tobytes() for codes in reduced if codes.size]
+    typical = _typical_codes(own, others)
+    reduced = (text.codes[_among(text.codes, typical)] for text in own)
+    samples = [_written(codes) for codes in reduced if codes.size]
     try:
-        content = zstandard.train_dictionary(size, samples, k=32, d=8, split_point=1.0).as_bytes()
+        content = zstandard.train_dictionary(size, samples, k=64, d=8, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of short samples, which are then their own dictionary.
         content = b"".join(samples)[:size]
-    left_out = (code for code in map(np.uint64.tobytes, typical) if code not in content)
+    left_out = (code for code in map(_written, typical[:, None]) if code not in content)
     return content + b"".join(left_out)
 
 
-def _among(codes: np.ndarray, in_order: np.ndarray) -> np.ndarray:
-    return in_order.take(in_order.searchsorted(codes), mode="clip") == codes
-
-
 @dataclass(frozen=True)
 class Dictionaries:
     """The two dictionaries, and the number of words in the windows that they are compared on."""
@@ -113,30 +153,29 @@ class Dictionaries:
 
     @classmethod
     def train(
-        cls, sample: Sequence[tuple[np.ndarray, bool]], size: int, window_words: int
+        cls, sample: Sequence[tuple[Spelling, bool]], size: int, window_words: int
     ) -> Dictionaries:
-        """Train both on spelled texts, each given with whether it is toxic."""
-        toxic = [codes for codes, is_toxic in sample if is_toxic]
-        ordinary = [codes for codes, is_toxic in sample if not is_toxic]
+        """Train both on texts, each given with whether it is toxic."""
+        toxic = [text for text, is_toxic in sample if is_toxic]
+        ordinary = [text for text, is_toxic in sample if not is_toxic]
         sides = (toxic, ordinary), (ordinary, toxic)
-        contents = (_train_dictionary(own, others, size) for own, others in sides)
-        return cls(*contents, window_words)
+        return cls(*(_train_dictionary(own, others, size) for own, others in sides), window_words)
 
-    def gains(self, spelled: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    def gains(self, texts: Iterable[Spelling]) -> Iterator[np.ndarray]:
         """Yield per text how many bytes shorter each window is with the toxic dictionary."""
-        toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
-        for codes in spelled:
-            data, width = codes.tobytes(), self.window_words * _CODES_PER_WORD * codes.itemsize
-            windows = (data[at : at + width] + _TRAILER for at in range(0, len(data), width))
+        # Dictionaries of one size get the same tables, and so differ in nothing but their content.
+        size = max(len(self.toxic), len(self.ordinary)) + _CODE_BYTES
+        padded = (content.rjust(size, b"\0") for content in (self.toxic, self.ordinary))
+        toxic, ordinary = (_compressor(content).compress for content in padded)
+        for text in texts:
+            windows = (_LEAD_IN + window for window in text.windows(self.window_words))
             yield np.array([len(ordinary(window)) - len(toxic(window)) for window in windows])
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION, **_TABLE_SIZES)
     # Only the content counts: a dictionary's entropy tables would favour it on any window.
-    dictionary = zstandard.ZstdCompressionDict(
-        bytes(8) + content + _TRAILER, zstandard.DICT_TYPE_RAWCONTENT
-    )
+    dictionary = zstandard.ZstdCompressionDict(content + _LEAD_IN, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
@@ -144,7 +183,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def _features(gains: np.ndarray, threshold: int) -> tuple[float, ...]:
     """Summarise a text by its suspect windows: their total gain, and their share of all."""
     suspect = gains[gains > threshold]
-    return 1.0, np.log1p(suspect.sum() / 8), 2 * (len(suspect) / (len(gains) + 1)) ** 0.5
+    return 1.0, np.log1p(suspect.sum() / _CODE_BYTES), 2 * (len(suspect) / (len(gains) + 1)) ** 0.5
 
 
 @dataclass(frozen=True)
@@ -157,7 +196,7 @@ class ToxicityModel:
 
     def score(self, texts: Sequence[str]) -> Iterator[tuple[float, np.ndarray]]:
         """Yield each text's probability of being toxic, and where its suspect windows start."""
-        for gains in self.dictionaries.gains(map(spell, texts)):
+        for gains in self.dictionaries.gains(map(Spelling, texts)):
             first_words = np.flatnonzero(gains > self.threshold) * self.dictionaries.window_words
             log_odds = self.weights @ _features(gains, self.threshold)
             yield float(sigmoid(log_odds)) if gains.size else 0.0, first_words
@@ -170,7 +209,7 @@ def fit_toxicity_model(
     label: str = "toxic",
     text: str = "text",
     doc_id: str = "doc_id",
-    window_words: int = 24,
+    window_words: int = 16,
     dictionary_bytes: int = 16 << 10,
     bound: SampleBound = SampleBound(),
 ) -> ToxicityModel:
@@ -187,7 +226,7 @@ def fit_on_sample(
     drawn: Sequence[tuple[str, int]], window_words: int, dictionary_bytes: int
 ) -> ToxicityModel:
     """Do the work of ``fit_toxicity_model`` on texts that are already at hand."""
-    sample = [(spell(text), value == 1) for text, value in drawn]
+    sample = [(Spelling(text), value == 1) for text, value in drawn]
     dictionaries = Dictionaries.train(sample, dictionary_bytes, window_words)
     if not sample:
         return ToxicityModel(dictionaries, 0, np.zeros(3))
@@ -197,7 +236,7 @@ def fit_on_sample(
         rest = [case for index, case in enumerate(sample) if index % _CALIBRATION_FOLDS != fold]
         unseen = sample[fold::_CALIBRATION_FOLDS]
         trial = Dictionaries.train(rest, dictionary_bytes, window_words)
-        gains += trial.gains(codes for codes, _ in unseen)
+        gains += trial.gains(text for text, _ in unseen)
         truth += [is_toxic for _, is_toxic in unseen]
 
     def calibrate(threshold: int) -> tuple[float, ToxicityModel]:
