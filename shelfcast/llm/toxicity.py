@@ -40,9 +40,9 @@ _CALIBRATION_FOLDS = 3
 # Lengths are whole bytes, so a gain of one may be mere rounding.
 _THRESHOLDS = (1, 2, 3, 4, 6, 8, 12, 16)
 
-# Unmatched bytes are stored as they are, so a length changes only through matches.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "min_match": 7, "target_length": 1}
-_TABLE_SIZES = {"window_log": 17, "hash_log": 16}
+# The fastest strategy that skips over no code.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 7}
+_TABLE_SIZES = {"window_log": 17, "hash_log": 16, "chain_log": 16}
 # Starts every window. The zeros compress, which keeps the compressor from storing a block whole
 # when a single match is all it would save.
 _LEAD_IN = bytes(256)
@@ -209,7 +209,7 @@ def fit_toxicity_model(
     label: str = "toxic",
     text: str = "text",
     doc_id: str = "doc_id",
-    window_words: int = 16,
+    window_words: int = 12,
     dictionary_bytes: int = 16 << 10,
     bound: SampleBound = SampleBound(),
 ) -> ToxicityModel:
