@@ -3,6 +3,9 @@
 The kernel of two texts is the number of character n-grams, of all lengths up to a limit, that are
 present in both, scaled so that a text has 1 with itself. A few landmark texts stand in for the
 training set (Nyström), and one regression per language separates it from the rest.
+
+Presence takes no account of proportion, so one foreign quotation could outweigh a long text. Texts
+are therefore cut into short segments, which vote by their length.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,7 +27,8 @@ UNDETERMINED = "und"
 
 _GRAM_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_TEXTS_PER_PRODUCT = 32
+_SEGMENT_CHARACTERS = 256
+_TEXTS_PER_PRODUCT = 64
 
 # Competes with the languages' outputs, so that a text unlike every landmark gets a low score.
 _NO_LANGUAGE_OUTPUT = 0.02
@@ -40,6 +44,13 @@ def spectrum(text: str, longest: int) -> np.ndarray:
     return sorted_distinct(np.concatenate(grams) >> (32 - _GRAM_BITS))
 
 
+def segments(text: str) -> list[str]:
+    """Cut all of ``text`` into one or more short parts of equal length."""
+    count = len(text) // _SEGMENT_CHARACTERS + 1
+    bounds = (len(text) * part // count for part in range(count + 1))
+    return [text[start:end] for start, end in pairwise(bounds)]
+
+
 @dataclass(frozen=True)
 class GramSpace:
     """The n-grams of the landmarks. No other n-gram adds to a kernel value."""
@@ -86,13 +97,15 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: Sequence[str]) -> Iterator[tuple[str, float]]:
-        """Yield each text's language, and that language's share of all positive outputs."""
-        outputs = self.space.product(texts, self.weights)
-        support = np.maximum(outputs, 0)
-        shares = support / (support.sum(axis=1, keepdims=True) + _NO_LANGUAGE_OUTPUT)
-        for text, output, share in zip(texts, outputs, shares):
+        """Yield each text's language, and its mean share of the segments' positive outputs."""
+        parts = [segments(text) for text in texts]
+        starts = np.cumsum([0, *map(len, parts[:-1])])
+        by_segment = self.space.product([part for own in parts for part in own], self.weights)
+        support = np.maximum(by_segment, 0)
+        votes = support / (support.sum(axis=1, keepdims=True) + _NO_LANGUAGE_OUTPUT)
+        for text, own, total in zip(texts, parts, np.add.reduceat(votes, starts)):
             if self.languages and any(map(str.isalpha, text)):
-                yield self.languages[output.argmax()], float(share.max())
+                yield self.languages[total.argmax()], float(total.max()) / len(own)
             else:
                 yield UNDETERMINED, 0.0
 
@@ -105,7 +118,7 @@ def fit_language_model(
     longest_gram: int = 4,
     landmarks: int = 256,
     ridge: float = 0.01,
-    bound: SampleBound = SampleBound(rows=2_000),
+    bound: SampleBound = SampleBound(rows=2_000, bytes=4 << 20),
 ) -> LanguageModel:
     """Learn the languages of ``docs`` from a sample within ``bound``.
 
@@ -115,12 +128,20 @@ def fit_language_model(
     has_letter = column(text).rlike(r"\p{L}")
     labelled = docs.where(has_letter).withColumn(language, column(language).cast("string"))
     sample = draw_sample(labelled, language, bound=bound, text=text)
+    return fit_on_sample(sample, longest_gram, landmarks, ridge)
+
+
+def fit_on_sample(
+    sample: Sequence[tuple[str, str]], longest_gram: int, landmarks: int, ridge: float
+) -> LanguageModel:
+    """Do the work of ``fit_language_model`` on texts that are already at hand."""
     if not sample:
         return LanguageModel((), GramSpace(np.empty(0, np.uint32), longest_gram), np.empty((0, 0)))
-    texts, labels = zip(*sample)
+    texts, labels = zip(*((part, label) for text, label in sample for part in segments(text)))
     languages = tuple(sorted(set(labels)))
 
-    spectra = [spectrum(landmark, longest_gram) for landmark in texts[:landmarks]]
+    chosen = np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int)
+    spectra = [spectrum(texts[landmark], longest_gram) for landmark in chosen]
     space = GramSpace(sorted_distinct(np.concatenate(spectra)), longest_gram)
     presence = np.zeros((len(space.grams), len(spectra)), bool)
     for landmark, grams in enumerate(spectra):
@@ -128,7 +149,7 @@ def fit_language_model(
     norms = np.sqrt(presence.sum(axis=0))
 
     kernel = space.product(texts, presence) / norms
-    penalty = ridge * kernel[: len(spectra)] + 1e-8 * np.eye(len(spectra))
+    penalty = ridge * kernel[chosen] + 1e-8 * np.eye(len(spectra))
     one_versus_rest = np.equal.outer(np.array(labels, object), np.array(languages, object))
     coefficients = np.linalg.solve(kernel.T @ kernel + penalty, kernel.T @ one_versus_rest)
 
@@ -155,7 +176,7 @@ def keep_identified(
     *,
     text: str = "text",
     languages: Sequence[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.4,
 ) -> DataFrame:
     """Keep, unchanged, the rows that score at least ``min_score`` for one of ``languages``.
 

@@ -95,6 +95,15 @@ def test_texts_of_no_known_language_are_rejected(spark):
     assert values_of(language.keep_identified(docs, model, languages=["bb"]), "doc_id") == [1]
 
 
+def test_a_quotation_does_not_outweigh_a_long_repetitive_text():
+    alphabets = {"aa": "abcdefg", "bb": "aeotuvw"}
+    sample = [(" ".join(words(40, n, alphabets[tag])), tag) for n in range(30) for tag in alphabets]
+    model = language.fit_on_sample(sample, longest_gram=4, landmarks=20, ridge=0.01)
+    text = " ".join(words(60, 99, alphabets["bb"]) + words(6, 99, alphabets["aa"]) * 50)
+    ((predicted, score),) = model.predict([text])
+    assert predicted == "aa" and 0.6 < score < 0.9
+
+
 def test_without_tags_every_language_is_undetermined(spark):
     docs = small_table(spark, [(1, "word", None)], TAGGED)
     assert language.with_language(docs, language.fit_language_model(docs)).first()[3:] == ("und", 0)
