@@ -3,7 +3,7 @@
 1. Documents with equal sets of shingles are linked at once, and only one of them goes on.
 2. Those that share a MinHash bucket are candidates. Each is compared with the bucket's least id
    alone, a star, so a bucket of n documents costs n - 1 comparisons.
-3. A star misses a link between two members that are both unlike its centre. Buckets whose members
+3. That misses a link between two members that are both unlike their centre. Stars whose members
    are still in several components are therefore finished exactly, in tiles of bounded size.
 
 Every link is confirmed on the full sets of shingles.
@@ -56,15 +56,14 @@ def duplicate_groups(
     copies = materialize(_stars(linkable.select("fingerprint", "doc_id"), "fingerprint"))
     originals = linkable.join(copies, ["doc_id", "fingerprint"], "left_anti")
     bucketed = originals.select(F.explode("buckets").alias("bucket"), "doc_id")
-    members = materialize(_stars(bucketed, "bucket"))
-    pairs = materialize(members.select("doc_id", "centre").distinct())
+    pairs = materialize(_stars(bucketed, "bucket").select("doc_id", "centre").distinct())
 
     candidates = pairs.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
     sizes = linkable.join(candidates, "doc_id").select("doc_id", "version", "n_shingles").distinct()
     texts = materialize(rows.join(sizes, ["doc_id", "version"]).distinct().drop("version"))
 
     by_stars = connected_components(_confirmed(pairs, texts, minhash))
-    missed = _missed_links(members.drop("centre"), by_stars, texts, minhash, block_shingles)
+    missed = _missed_links(pairs, by_stars, texts, minhash, block_shingles)
     groups = connected_components(by_stars.union(missed).union(copies.select("doc_id", "centre")))
 
     component = F.coalesce("component", "doc_id")
@@ -104,7 +103,8 @@ def _with_signatures(rows: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _stars(rows: DataFrame, key: str) -> DataFrame:
     """Pair every document of a key with the key's least document, its ``centre``."""
-    return with_group_minimum(rows, key, "doc_id", "centre", drop_lone=True).where("doc_id != centre")
+    centred = with_group_minimum(rows, key, "doc_id", "centre", drop_lone=True)
+    return centred.where("doc_id != centre")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -123,20 +123,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
     both = spread_join(pairs.join(texts, "doc_id"), centres, popular, "doc_id", "inner")
     sizes = "n_shingles", "centre_shingles"
     comparable = both.where(F.least(*sizes) / F.greatest(*sizes) >= minhash.threshold)
-    compared = with_text_results(comparable, "text", compare, "linked boolean", F.col("centre_text"))
+    compared = with_text_results(
+        comparable, "text", compare, "linked boolean", F.col("centre_text")
+    )
     return compared.where("linked").select("doc_id", "centre")
 
 
 def _missed_links(
     members: DataFrame, groups: DataFrame, texts: DataFrame, minhash: MinHash, block_shingles: int
 ) -> DataFrame:
-    """Return links between the components that still share a bucket.
+    """Return links between the components that still share a star.
 
-    A bucket's largest component needs no comparisons of its own. Its other members, the outsiders,
+    The buckets with one centre count as one star, so a document is not sent once per band. A
+    star's largest component needs no comparisons of its own. Its other members, the outsiders,
     fill the first blocks, and a tile is one of those with any later block.
     """
     load = F.col("n_shingles") / block_shingles + 1 / _BLOCK_DOCUMENTS
-    loads = texts.groupBy("doc_id").agg(F.least(F.sum(load), F.lit(1)).cast("decimal(9, 8)").alias("load"))
+    exact_load = F.least(F.sum(load), F.lit(1)).cast("decimal(9, 8)")
+    loads = texts.groupBy("doc_id").agg(exact_load.alias("load"))
     labelled = loads.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     blocks = _in_blocks(members.join(labelled, "doc_id"))
@@ -144,16 +148,17 @@ def _missed_links(
     crowded = blocks.where("outsider_blocks > 1")
     if not crowded.isEmpty():
         loners = _loners(texts.join(crowded, "doc_id", "left_semi"), minhash)
-        rest = blocks.where("outsider_blocks = 1").unionByName(crowded.join(loners, "doc_id", "anti"))
-        blocks = _in_blocks(rest.select("bucket", "doc_id", "load", "component"))
+        thinned = crowded.join(loners, "doc_id", "left_anti")
+        rest = blocks.where("outsider_blocks = 1").unionByName(thinned)
+        blocks = _in_blocks(rest.select("centre", "doc_id", "load", "component"))
 
-    block = F.col("block")
-    partners = F.when(block < F.col("outsider_blocks"), F.col("blocks")).otherwise(F.col("outsider_blocks"))
+    block, outsider_blocks = F.col("block"), F.col("outsider_blocks")
+    partners = F.when(block < outsider_blocks, F.col("blocks")).otherwise(outsider_blocks)
     paired = blocks.join(texts, "doc_id").withColumn(
         "partner", F.explode(F.array_remove(F.sequence(F.lit(0), partners - 1), block))
     )
     tiles = paired.select(
-        "bucket",
+        "centre",
         F.least("block", "partner").alias("first"),
         F.greatest("block", "partner").alias("second"),
         (block < F.col("partner")).alias("is_centre"),
@@ -164,21 +169,21 @@ def _missed_links(
     def finish(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, minhash)
 
-    return tiles.groupBy("bucket", "first", "second").applyInArrow(finish, "a bigint, b bigint")
+    return tiles.groupBy("centre", "first", "second").applyInArrow(finish, "a bigint, b bigint")
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Keep the members of buckets with several components, and deal them into blocks of load 1."""
+    """Keep the members of stars with several components, and deal them into blocks of load 1."""
     members = materialize(members)
-    components = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    components = members.groupBy("centre", "component").agg(F.sum("load").alias("load"))
     outsider_blocks = F.ceil(F.sum("load") - F.max("load")).cast("long")
-    buckets = components.groupBy("bucket").agg(
+    stars = components.groupBy("centre").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
         outsider_blocks.alias("outsider_blocks"),
         (outsider_blocks + F.ceil(F.max("load")).cast("long")).alias("blocks"),
     )
-    large = HeavyKeys.find(members, ["bucket"])
-    divided = spread_join(members, buckets.where("outsider_blocks > 0"), large, "doc_id", "inner")
+    large = HeavyKeys.find(members, ["centre"])
+    divided = spread_join(members, stars.where("outsider_blocks > 0"), large, "doc_id", "inner")
     draw, first = F.xxhash64("doc_id"), F.col("outsider_blocks")
     inside = first + F.pmod(draw, F.col("blocks") - first)
     block = F.when(F.col("component") == F.col("largest"), inside).otherwise(F.pmod(draw, first))
@@ -202,10 +207,12 @@ def _loners(texts: DataFrame, minhash: MinHash) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
     )
     own = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    sizes = texts.groupBy("doc_id").agg(F.count("*").alias("versions"), F.max("n_shingles").alias("size"))
+    sizes = texts.groupBy("doc_id").agg(
+        F.count("*").alias("versions"), F.max("n_shingles").alias("size")
+    )
     best_similarity = (F.col("size") - F.col("own")) / F.col("size")
-    hopeless = sizes.where("versions = 1").join(own, "doc_id").where(best_similarity < minhash.threshold)
-    return hopeless.select("doc_id")
+    counted = sizes.where("versions = 1").join(own, "doc_id")
+    return counted.where(best_similarity < minhash.threshold).select("doc_id")
 
 
 def _tile_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
@@ -221,7 +228,8 @@ def _tile_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
             break
         in_centre = np.zeros(len(distinct), np.int32)
         in_centre[numbers[starts[centre] : starts[centre] + sizes[centre]]] = 1
-        linked = minhash.are_linked(np.add.reduceat(in_centre[numbers], starts), sizes + sizes[centre])
+        shared = np.add.reduceat(in_centre[numbers], starts)
+        linked = minhash.are_linked(shared, sizes + sizes[centre])
         joined = np.setdiff1d(components[linked], own)
         links += [(own, other) for other in joined]
         components = np.where(np.isin(components, joined), own, components)
