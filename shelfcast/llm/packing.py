@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -26,7 +27,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The more text is encoded at once, the more of its words are repeats.
 _ENCODED_BYTES = 8 << 20
-_RANK_BLOCKS_PER_TASK = 16
+_RANK_BLOCKS_PER_TASK = 8
 _SEQUENCES_PER_BATCH = 512
 
 
@@ -66,9 +67,9 @@ def pack_pieces(
     """Tokenise whole documents, cut them into pieces and give each piece its place in a sequence.
 
     A row has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
-    ``ids`` (unsigned little-endian integers), ``sequence_id`` and ``offset``. Sequences are numbered
-    from 0, and have no gaps. ``reduce_ids`` may replace the ids, say by a checksum, before they
-    are stored and shuffled.
+    ``ids`` (unsigned little-endian integers), ``sequence_id`` and ``offset``. Sequences are
+    numbered from 0, and have no gaps. ``reduce_ids`` may replace the ids, say by a checksum, before
+    they are stored and shuffled.
 
     A null or empty text is the end id alone. Every row is packed, including repeated rows and those
     without an id, and other columns are ignored. Pieces of equal length are interchangeable, and
@@ -78,7 +79,9 @@ def pack_pieces(
 
     def stored_pieces(extra_cuts: int) -> DataFrame:
         pieces = _tokenized(rows, packing, extra_cuts)
-        return materialize(pieces.withColumn("ids", reduce_ids(F.col("ids"))) if reduce_ids else pieces)
+        if reduce_ids:
+            pieces = pieces.withColumn("ids", reduce_ids(F.col("ids")))
+        return materialize(pieces)
 
     pieces = stored_pieces(extra_cuts=0)
     histogram = dict(pieces.groupBy("length").count().collect())
@@ -112,10 +115,14 @@ def _tokenized(rows: DataFrame, packing: Packing, extra_cuts: int) -> DataFrame:
     return rows.mapInArrow(tokenize, schema)
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in hashed blocks, since one length may dominate."""
-    blocks = _RANK_BLOCKS_PER_TASK * shuffle_partitions(pieces.sparkSession)
-    blocked = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks)))
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Number the pieces of each length from 0. A frequent length is hashed into many blocks."""
+    spark = pieces.sparkSession
+    per_block = sum(histogram.values()) / (_RANK_BLOCKS_PER_TASK * shuffle_partitions(spark))
+    counts = ((length, math.ceil(count / per_block)) for length, count in histogram.items())
+    per_length = small_table(spark, counts, "length bigint, blocks int")
+    counted = pieces.join(F.broadcast(per_length), "length")
+    blocked = counted.withColumn("block", F.pmod(F.xxhash64("doc_id", "start"), "blocks"))
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("block"))
     sizes = blocked.groupBy("length", "block").count()
     earlier = sizes.select("length", "block", (up_to_here - F.col("count")).alias("earlier"))
@@ -128,7 +135,8 @@ def _placed(pieces: DataFrame, plan: Plan) -> DataFrame:
     # Each length adds at most three patterns, so the slots are bounded by the sequence length.
     schema = ", ".join(f"{name} bigint" for name in Slot._fields)
     table = F.broadcast(small_table(pieces.sparkSession, slots(plan), schema))
-    matched = _ranked(pieces).join(table, "length").where("rank >= first_rank AND rank < end_rank")
+    ranked = _ranked(pieces, {slot.length: slot.end_rank for slot in slots(plan)})
+    matched = ranked.join(table, "length").where("rank >= first_rank AND rank < end_rank")
     return matched.select(
         *pieces.columns,
         F.expr("first_sequence + (rank - first_rank) div copies").alias("sequence_id"),
@@ -148,7 +156,8 @@ def assemble_sequences(pieces: DataFrame, packing: Packing) -> DataFrame:
     ``n_tokens`` and the padded ``input_ids``. Pieces that fill a sequence are not shuffled again.
     """
     pad_id, max_length = packing.pad_id, packing.max_length
-    piece, is_full = F.struct("offset", "doc_id", "start", "length", "ids"), F.col("length") == max_length
+    piece = F.struct("offset", "doc_id", "start", "length", "ids")
+    is_full = F.col("length") == max_length
     alone = pieces.where(is_full).select("sequence_id", F.array(piece).alias("pieces"))
     shared = pieces.where(~is_full).groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)))
     sequences = alone.union(shared).select(
