@@ -25,8 +25,8 @@ from shelfcast.storage import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODED_BYTES = 8 << 20
+# The more text is encoded at once, the more words are repeats, but it takes 15 times its size.
+_ENCODED_BYTES = 2 << 20
 _RANK_BLOCKS_PER_TASK = 8
 _SEQUENCES_PER_BATCH = 512
 
@@ -111,6 +111,8 @@ def _tokenized(rows: DataFrame, packing: Packing, extra_cuts: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch["text"], _ENCODED_BYTES):
                 yield pa.RecordBatch.from_struct_array(pa.array(list(cut(batch[part])), row_type))
+        # The worker outlives the task, and would keep this memory through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(tokenize, schema)
 
