@@ -49,7 +49,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     no root and lie on no path. Of rows with the same ids, the least by parent, score, role and text
     counts. A null id is an id like any other, and a null role or text is empty.
     """
-    nodes = _distinct_messages(messages)
+    nodes = materialize(_distinct_messages(messages))
     levels = _climb(nodes)
     rooted = union_by_name(level.where("above IS NULL") for level in levels)
     parents = levels[0].select(F.col("above").alias("node")).distinct()
@@ -82,8 +82,8 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
-    least = messages.groupBy(node("message_id").alias("node")).agg(F.min(content).alias("content"))
-    return least.select("node", "content.*")
+    least = messages.groupBy("conv_id", "message_id").agg(F.min(content).alias("content"))
+    return least.select(node("message_id").alias("node"), "content.*")
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:
@@ -99,7 +99,7 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         F.coalesce("score", F.lit(0.0)).alias("total"),
         F.col("score").isNotNull().cast("long").alias("scored"),
     )
-    levels, waiting_before = [materialize(start)], None
+    levels, waiting_before = [start], None
     while True:
         climbing = levels[-1].where("above IS NOT NULL")
         waiting = climbing.count()
