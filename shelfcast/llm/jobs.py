@@ -16,7 +16,7 @@ from shelfcast.llm.language import fit_language_model, with_language
 from shelfcast.llm.line_dedup import without_boilerplate
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.near_duplicates import duplicate_groups
-from shelfcast.llm.packing import Packing, pack_pieces
+from shelfcast.llm.packing import Packing, default_tokenizer, pack_pieces
 from shelfcast.llm.quality import fit_quality_model, with_quality
 from shelfcast.llm.reply_trees import thread_transcripts
 from shelfcast.llm.sampling import in_fold
@@ -125,9 +125,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(spark: SparkSession, data_dir: str, *, max_length: int = 2048) -> DataFrame:
+def packing_manifest(
+    spark: SparkSession, data_dir: str, *, tokenizer: str | None = None, max_length: int = 2048
+) -> DataFrame:
     """List where every piece of every document is packed, with a checksum of its ids."""
-    packing = Packing(max_length=max_length, id_bytes=4)
+    packing = Packing(tokenizer or default_tokenizer(), max_length, id_bytes=4)
     pieces = pack_pieces(read_table(spark, data_dir, "documents"), packing, reduce_ids=F.crc32)
     checksum = F.col("ids").alias("ids_crc32")
     return pieces.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.texts import whole_text
 from shelfcast.operators.keyed import top_per_key, union_by_name
+from shelfcast.operators.ordered import with_running_totals
 from shelfcast.operators.skew import HeavyKeys, spread_join
 from shelfcast.storage import materialize
 
@@ -62,8 +63,8 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     )
     order = [F.desc_nulls_last("path_score"), F.desc("position"), "leaf_id"]
     if paths_per_tree is None:
-        rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-        chosen = paths.withColumn("branch", rank)
+        counted = with_running_totals(paths, ["conv_id"], order, {"paths": F.lit(1)})
+        chosen = counted.selectExpr(*paths.columns, "CAST(paths_before + 1 AS int) AS branch")
     else:
         chosen = top_per_key(paths, ["conv_id"], order, paths_per_tree, "branch")
     steps = _with_ancestors(chosen, levels[:-1]).join(nodes, "node")
