@@ -27,6 +27,16 @@ def _lines(text: str) -> Column:
     return F.split(F.nullif(column(text), F.lit("")), "\n")
 
 
+def _without_lines(text: str, line_nos: Column) -> Column:
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), line_nos)
+        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
+    # As a lambda's argument the lines are split once. As a column, a later filter could make Spark
+    # split the text anew for every line.
+    return F.transform(F.array(_lines(text)), rest)[0]
+
+
 def line_occurrences(
     docs: DataFrame, *, text: str = "text", site: str = "source", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -98,18 +108,17 @@ def without_boilerplate(
         doomed = doomed.where(~F.col("document.id").eqNullSafe(F.col("first_id")))
     per_document = doomed.groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
 
-    removal, split = unused_name(docs, "removal"), unused_name(docs, "lines")
+    removal = unused_name(docs, "removal")
     joined = docs.join(
         per_document.select(F.struct("*").alias(removal)),
         document_key(doc_id, text) == F.col(removal)["document"],
         "left",
-    ).withColumn(split, _lines(text))
-    lines, removed = F.col(split), F.col(removal)["line_nos"]
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), removed)
-    rest = F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+    )
+    removed = F.col(removal)["line_nos"]
+    rest = F.when(removed.isNotNull(), _without_lines(text, removed))
     results = {
-        "clean_text": F.when(removed.isNull(), column(text)).otherwise(rest),
-        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
+        "clean_text": F.coalesce(rest, column(text)),
+        "n_lines": F.coalesce(F.array_size(_lines(text)), F.lit(0)).cast("long"),
         "n_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
     }
-    return joined.withColumns(results).drop(removal, split)
+    return joined.withColumns(results).drop(removal)

@@ -57,6 +57,12 @@ def test_the_threshold_is_exact_however_coarse_the_sketch(spark, set_conf, sketc
     assert values_of(cleaned, "clean_text", "doc_id") == expected
 
 
+def test_a_text_of_very_many_lines_can_be_cleaned_and_filtered(spark):
+    own = "\n".join(map(str, range(200_000)))
+    cleaned = without_boilerplate(documents(spark, [f"{own}\nmenu", "menu"]), min_sites=2)
+    assert values_of(cleaned.where("clean_text != ''"), "clean_text") == [own]
+
+
 def test_no_python_runs(spark, capsys):
     without_boilerplate(documents(spark, ["a"])).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
