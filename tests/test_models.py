@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ from shelfcast.models import demand, holt_winters, search
 from shelfcast.operators.series import PRODUCT_SALES
 from shelfcast.plans import diagnostics, modelling
 from shelfcast.plans.shared_sql import SERIES
+from shelfcast.session import small_table
 from shelfcast.sources.tables import read_panel
 from tests import odd_tables
 from tests.support import assert_same_rows, csv_rows, month, run_sql, series_of, values_of
@@ -156,6 +158,31 @@ def test_the_default_search_tries_each_family_twice_up_to_the_longest_horizon(sp
     assert 0 < models[0].test_wape < 35
 
 
+def test_fits_that_would_crowd_the_cache_take_turns(spark, monkeypatch):
+    rows = [(month(n), month(n + 1), 10.0, 1.0, 1.0, 10.0 + n) for n in range(4)]
+    figures = "scale double, median_12 double, label double, demand double"
+    cases = small_table(spark, rows, f"origin date, date date, {figures}")
+    train, running, at_once = demand.train, [], []
+
+    def watched(training, learner):
+        running.append(learner)
+        at_once.append(len(running))
+        time.sleep(0.2)
+        running.remove(learner)
+        return train(training, learner)
+
+    def ranking():
+        at_once.clear()
+        return search.cross_validate(cases, search.CANDIDATES[:2], [month(1), month(2)])
+
+    monkeypatch.setattr(demand, "train", watched)
+    side_by_side = ranking()
+    assert max(at_once) > 1
+    monkeypatch.setattr(search, "CACHED_CASES_PER_CORE", 0)
+    assert ranking() == side_by_side
+    assert at_once == [1] * 4
+
+
 @pytest.mark.parametrize(("largest_ratio", "label"), [(3.0, 3.0), (np.inf, 50.0)])
 def test_the_limit_on_learned_sales_can_be_lifted(spark, tmp_path, largest_ratio, label):
     ledger = [(n, "p", month(n), 9.0 if n < 12 else 500.0) for n in range(13)]
