@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import gzip
 
-from shelfcast.plans import panel
-from tests.support import assert_same_rows
+import pytest
+
+from shelfcast.operators.skew import HEAVY_ROWS_SETTING
+from shelfcast.plans import files, panel
+from shelfcast.session import ROWS_PER_TASK_SETTING
+from shelfcast.sources.csv_files import read_csv_text
+from tests.support import assert_same_rows, month, values_of
 
 
 def test_the_merged_table_is_the_same_csv_in_a_fraction_of_the_space(spark, odd_dir, tmp_path):
@@ -17,3 +22,26 @@ def test_the_merged_table_is_the_same_csv_in_a_fraction_of_the_space(spark, odd_
     plain = b"".join(path.read_bytes() for path in tmp_path.glob("plain/merged/part-*.csv"))
     assert sorted(b"".join(map(gzip.decompress, packed)).splitlines()) == sorted(plain.splitlines())
     assert sum(map(len, packed)) < len(plain) / 5
+
+
+@pytest.mark.usefixtures("uncoalesced")
+def test_lines_are_numbered_where_they_are(spark, tmp_path, capsys):
+    (tmp_path / "table.csv").write_text("name\nb\na")
+    numbered = read_csv_text(spark, tmp_path / "table.csv", "line_no")
+    numbered.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert values_of(numbered, "name", "line_no") == ["b", "a"]
+
+
+@pytest.mark.parametrize("heavy_rows", [10, 1000])
+def test_a_file_step_packs_the_first_line_of_each_month(spark, tmp_path, set_conf, heavy_rows):
+    set_conf(HEAVY_ROWS_SETTING, heavy_rows)
+    set_conf(ROWS_PER_TASK_SETTING, 10)
+    firsts = [f"p{n // 2:02},{month(n % 2)},{n}.0" for n in range(40)]
+    lines = ["productid,date,sales_units", *reversed(firsts), *[f"p03,{month(0)},-1"] * 60]
+    (tmp_path / "panel.csv").write_text("\n".join(lines))
+    files.metrics_file(spark, tmp_path / "panel.csv", tmp_path)
+    parts = [gzip.decompress(path.read_bytes()) for path in sorted(tmp_path.glob("metrics/part-*"))]
+    written = [line.split(",")[:3] for part in parts for line in part.decode().splitlines()[1:]]
+    assert written == [line.split(",") for line in firsts]
+    assert len(parts) >= 4
