@@ -18,7 +18,7 @@ from shelfcast.operators.series import PRODUCT_SALES, densify, in_series_order,
 from shelfcast.session import cached
 from shelfcast.sources.outputs import OutputFolder
 from shelfcast.sources.schemas import LEDGER_MEASURES, PARAMETER_NUMBERS
-from shelfcast.sources.tables import read_panel, read_series, read_table
+from shelfcast.sources.tables import read_panel, read_series, read_sized_panel, read_table
 
 __all__ = [
     "inventory_metrics",
@@ -64,9 +64,10 @@ def feature_table(
     files, and also lists the products that have none.
     """
     output = OutputFolder.for_job(spark, "feature_table", output_dir)
-    with cached(read_panel(spark, data_dir)) as panel:
-        table = in_series_order(panel, partial(_ledger_features, lags=lags, windows=windows))
-        exported = output.export_csv("features", table)
+    panel, tasks = read_sized_panel(spark, data_dir)
+    derive = partial(_ledger_features, lags=lags, windows=windows)
+    with cached(panel):
+        exported = output.export_csv("features", in_series_order(panel, derive, tasks=tasks))
         output.write_csv("rows_per_product", features.row_counts(exported, panel, expected_rows))
     return exported
 

@@ -15,7 +15,7 @@ from shelfcast.columns import nan_to_null
 from shelfcast.operators.cleaning import normalize_headers
 from shelfcast.operators.reshape import first_entries, month_columns
 from shelfcast.operators.series import PRODUCT_SALES, SeriesSpec, monthly_series
-from shelfcast.session import run_together
+from shelfcast.session import in_tasks, run_together, tasks_for
 from shelfcast.sources import csv_files
 from shelfcast.sources.schemas import POSITION_COLUMNS, SCHEMAS, SHEETS
 
@@ -90,6 +90,16 @@ def whole_years(first: int, last: int) -> DateRange:
     return datetime.date(first, 1, 1), datetime.date(last, 12, 31)
 
 
+def _read_ledger(
+    spark: SparkSession, data_dir: str, between: DateRange | None, spec: SeriesSpec = PRODUCT_SALES
+) -> DataFrame:
+    ledger = read_table(spark, data_dir, "product_months")
+    if not between:
+        return ledger
+    first, last = map(F.lit, between)
+    return ledger.where(F.col(spec.date).between(F.trunc(first, "month"), F.last_day(last)))
+
+
 def read_series(
     spark: SparkSession,
     data_dir: str,
@@ -101,14 +111,24 @@ def read_series(
     ``between`` names the first and the last month needed. It is applied to the stored dates, so
     the scan can skip files and row groups.
     """
-    ledger = read_table(spark, data_dir, "product_months")
-    if between:
-        first, last = map(F.lit, between)
-        ledger = ledger.where(F.col(spec.date).between(F.trunc(first, "month"), F.last_day(last)))
-    return monthly_series(ledger, "row_id", spec)
+    return monthly_series(_read_ledger(spark, data_dir, between, spec), "row_id", spec)
 
 
 def read_panel(spark: SparkSession, data_dir: str, between: DateRange | None = None) -> DataFrame:
     """Read the series, each row with its product's parameters, which are null if there are none."""
-    series = read_series(spark, data_dir, between)
-    return series.join(read_parameters(spark, data_dir), "productid", "left")
+    panel, _ = read_sized_panel(spark, data_dir, between)
+    return panel
+
+
+def read_sized_panel(
+    spark: SparkSession, data_dir: str, between: DateRange | None = None
+) -> tuple[DataFrame, int | None]:
+    """Return the panel and its number of tasks, which grows with the ledger.
+
+    Products are dealt to those tasks for the join, and later windows per product stay in them.
+    """
+    ledger = _read_ledger(spark, data_dir, between)
+    tasks = tasks_for(ledger)
+    series = in_tasks(monthly_series(ledger, "row_id"), tasks, "productid")
+    parameters = in_tasks(read_parameters(spark, data_dir), tasks, "productid")
+    return series.join(parameters, "productid", "left"), tasks
