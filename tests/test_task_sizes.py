@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.operators.correlation import pairwise_correlations
 from shelfcast.plans import features, features_sql
 from shelfcast.session import ROWS_PER_TASK_SETTING
 from tests import odd_tables
@@ -40,6 +42,11 @@ def data_dir(tmp_path_factory):
     )
 
 
+def largest_share(df) -> float:
+    counts = [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def assert_written_in_order_by_all_tasks(folder):
     keys = [(row["productid"], row["date"]) for row in csv_rows(folder)]
     assert keys == sorted(keys)
@@ -50,3 +57,16 @@ def test_features_are_built_in_small_tasks(spark, data_dir, tmp_path):
     table = features.feature_table(spark, data_dir, tmp_path)
     assert_same_rows(table, run_sql(features_sql.FEATURE_TABLE, data_dir))
     assert_written_in_order_by_all_tasks(tmp_path / "features")
+
+
+def test_correlations_are_measured_in_small_tasks(spark, data_dir, monkeypatch):
+    shares = []
+
+    def watched(table, columns):
+        shares.append(largest_share(table))
+        return pairwise_correlations(table, columns)
+
+    monkeypatch.setattr(features, "pairwise_correlations", watched)
+    correlations = features.feature_correlations(spark, data_dir)
+    assert_same_rows(correlations, run_sql(features_sql.FEATURE_CORRELATIONS, data_dir))
+    assert max(shares) < 2 / TASKS
