@@ -70,3 +70,9 @@ def test_correlations_are_measured_in_small_tasks(spark, data_dir, monkeypatch):
     correlations = features.feature_correlations(spark, data_dir)
     assert_same_rows(correlations, run_sql(features_sql.FEATURE_CORRELATIONS, data_dir))
     assert max(shares) < 2 / TASKS
+
+
+def test_fallbacks_are_supplied_in_small_tasks(spark, data_dir):
+    variants = features.lead_time_fallback(spark, data_dir)
+    assert_same_rows(variants, run_sql(features_sql.LEAD_TIME_FALLBACK, data_dir))
+    assert largest_share(variants) < 2 / TASKS
