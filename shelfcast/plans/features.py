@@ -44,7 +44,8 @@ def inventory_metrics(
     its ``metrics`` as CSV, in product and month order.
     """
     output = OutputFolder.for_job(spark, "inventory_metrics", output_dir)
-    metrics = in_series_order(read_panel(spark, data_dir), with_inventory_metrics)
+    panel, tasks = read_sized_panel(spark, data_dir)
+    metrics = in_series_order(panel, with_inventory_metrics, tasks=tasks)
     return output.export_csv("metrics", metrics).drop("product_name", *PARAMETER_NUMBERS)
 
 

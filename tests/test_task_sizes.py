@@ -76,3 +76,9 @@ def test_fallbacks_are_supplied_in_small_tasks(spark, data_dir):
     variants = features.lead_time_fallback(spark, data_dir)
     assert_same_rows(variants, run_sql(features_sql.LEAD_TIME_FALLBACK, data_dir))
     assert largest_share(variants) < 2 / TASKS
+
+
+def test_metrics_are_added_in_small_tasks(spark, data_dir, tmp_path):
+    metrics = features.inventory_metrics(spark, data_dir, tmp_path)
+    assert_same_rows(metrics, run_sql(features_sql.INVENTORY_METRICS, data_dir))
+    assert_written_in_order_by_all_tasks(tmp_path / "metrics")
