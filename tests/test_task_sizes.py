@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.correlation import pairwise_correlations
-from shelfcast.plans import features, features_sql
+from shelfcast.plans import features, features_sql, planning, planning_sql
 from shelfcast.session import ROWS_PER_TASK_SETTING
 from tests import odd_tables
 from tests.support import assert_same_rows, csv_rows, month, run_sql
@@ -82,3 +82,9 @@ def test_metrics_are_added_in_small_tasks(spark, data_dir, tmp_path):
     metrics = features.inventory_metrics(spark, data_dir, tmp_path)
     assert_same_rows(metrics, run_sql(features_sql.INVENTORY_METRICS, data_dir))
     assert_written_in_order_by_all_tasks(tmp_path / "metrics")
+
+
+def test_production_is_planned_in_small_tasks(spark, data_dir):
+    plan = planning.production_plan(spark, data_dir)
+    assert_same_rows(plan, run_sql(planning_sql.PRODUCTION_PLAN, data_dir))
+    assert largest_share(plan) < 2 / TASKS
