@@ -11,6 +11,7 @@ from shelfcast.columns import nan_to_null
 from shelfcast.functions.dates import month_start, shift_month
 from shelfcast.functions.numbers import money_total
 from shelfcast.operators.series import SeriesSpec
+from shelfcast.session import in_tasks, tasks_for
 
 # Without these, a delivery belongs to no series.
 PLACED_BY = ("productid", "delivered_at")
@@ -22,9 +23,11 @@ def once_each(deliveries: DataFrame, *columns: str) -> DataFrame:
     """Return ``delivery_id`` and ``columns`` of every delivery once.
 
     A resend is an exact copy, so the distinct rows are the deliveries. Only the columns asked for
-    are shuffled, and the id spreads a heavy product over all tasks.
+    are shuffled, and the id spreads a heavy product over all tasks. A large feed is dealt out
+    first, so that no task has to hold all the deliveries of the files that it reads.
     """
-    return nan_to_null(deliveries.select("delivery_id", *columns)).distinct()
+    rows = nan_to_null(deliveries.select("delivery_id", *columns))
+    return in_tasks(rows, tasks_for(rows), "delivery_id").distinct()
 
 
 def delivered_in(deliveries: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:

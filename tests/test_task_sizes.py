@@ -8,8 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.correlation import pairwise_correlations
-from shelfcast.plans import features, features_sql, planning, planning_sql
+from shelfcast.operators.deliveries import once_each
+from shelfcast.plans import (
+    deliveries,
+    deliveries_sql,
+    features,
+    features_sql,
+    planning,
+    planning_sql,
+)
 from shelfcast.session import ROWS_PER_TASK_SETTING
+from shelfcast.sources.tables import read_table
 from tests import odd_tables
 from tests.support import assert_same_rows, csv_rows, month, run_sql
 
@@ -88,3 +97,10 @@ def test_production_is_planned_in_small_tasks(spark, data_dir):
     plan = planning.production_plan(spark, data_dir)
     assert_same_rows(plan, run_sql(planning_sql.PRODUCTION_PLAN, data_dir))
     assert largest_share(plan) < 2 / TASKS
+
+
+def test_resends_are_dropped_in_small_tasks(spark, data_dir):
+    latest = deliveries.last_n_per_series(spark, data_dir)
+    assert_same_rows(latest, run_sql(deliveries_sql.LAST_N_PER_SERIES, data_dir))
+    feed = read_table(spark, data_dir, "deliveries")
+    assert largest_share(once_each(feed, "productid")) < 2 / TASKS
