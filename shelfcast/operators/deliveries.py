@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import nan_to_null
 from shelfcast.functions.dates import month_start, shift_month
-from shelfcast.functions.numbers import money_total
+from shelfcast.functions.numbers import whole_cents
 from shelfcast.operators.series import SeriesSpec
-from shelfcast.session import in_tasks, tasks_for
+from shelfcast.session import in_tasks, shuffle_partitions, tasks_for
 
 # Without these, a delivery belongs to no series.
 PLACED_BY = ("productid", "delivered_at")
@@ -19,15 +20,17 @@ PLACED_BY = ("productid", "delivered_at")
 HOSPITAL_SALES = SeriesSpec(keys=("productid", "hospital_id"))
 
 
-def once_each(deliveries: DataFrame, *columns: str) -> DataFrame:
+def once_each(
+    deliveries: DataFrame, *columns: str, deal_by: Sequence[str] = ("delivery_id",)
+) -> DataFrame:
     """Return ``delivery_id`` and ``columns`` of every delivery once.
 
     A resend is an exact copy, so the distinct rows are the deliveries. Only the columns asked for
-    are shuffled, and the id spreads a heavy product over all tasks. A large feed is dealt out
-    first, so that no task has to hold all the deliveries of the files that it reads.
+    are shuffled, and the id spreads a heavy product over all tasks. A large feed is dealt out by
+    ``deal_by`` first, so that no task has to hold all the deliveries of the files that it reads.
     """
     rows = nan_to_null(deliveries.select("delivery_id", *columns))
-    return in_tasks(rows, tasks_for(rows), "delivery_id").distinct()
+    return in_tasks(rows, tasks_for(rows), *deal_by).distinct()
 
 
 def delivered_in(deliveries: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
@@ -46,15 +49,27 @@ def in_months(deliveries: DataFrame) -> DataFrame:
 
 
 def demand_by_month(deliveries: DataFrame) -> DataFrame:
-    """Count deliveries and hospitals, and total units and revenue, per product and month."""
-    rows = once_each(
-        in_months(deliveries), "productid", "date", "hospital_id", "quantity", "sales_value"
-    )
-    return rows.groupBy("productid", "date").agg(
+    """Count deliveries and hospitals, and total units and revenue, per product and month.
+
+    The shuffle that drops the resends also yields subtotals per hospital. Those are cut into shards
+    by delivery id, so that even one hospital's busy month is shared between tasks.
+    """
+    month = ["productid", "date"]
+    part = [*month, "hospital_id", "_shard"]
+    shard = F.pmod(F.xxhash64("delivery_id"), shuffle_partitions(deliveries.sparkSession))
+    sharded = in_months(deliveries).withColumn("_shard", shard)
+    rows = once_each(sharded, *part, "quantity", "sales_value", deal_by=part)
+    subtotals = rows.groupBy(*part).agg(
         F.count("*").alias("deliveries"),
+        F.sum("quantity").alias("quantity"),
+        F.sum(whole_cents(F.col("sales_value"))).alias("cents"),
+    )
+    by_month = in_tasks(subtotals, tasks_for(deliveries), *month).groupBy(*month)
+    return by_month.agg(
+        F.sum("deliveries").alias("deliveries"),
         F.count_distinct("hospital_id").alias("hospitals"),
         F.sum("quantity").alias("sales_units"),
-        money_total(F.col("sales_value")).alias("revenue"),
+        (F.sum("cents") / 100).alias("revenue"),
     )
 
 

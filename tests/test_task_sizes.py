@@ -104,3 +104,9 @@ def test_resends_are_dropped_in_small_tasks(spark, data_dir):
     assert_same_rows(latest, run_sql(deliveries_sql.LAST_N_PER_SERIES, data_dir))
     feed = read_table(spark, data_dir, "deliveries")
     assert largest_share(once_each(feed, "productid")) < 2 / TASKS
+
+
+def test_monthly_demand_is_totalled_in_small_tasks(spark, data_dir, tmp_path):
+    demand = deliveries.monthly_demand(spark, data_dir, tmp_path)
+    assert_same_rows(demand, run_sql(deliveries_sql.MONTHLY_DEMAND, data_dir))
+    assert len(list(tmp_path.glob("monthly_demand/part-*"))) == TASKS
