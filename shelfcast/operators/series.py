@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from shelfcast.columns import column, nan_to_null, other_columns
 from shelfcast.functions.dates import month_number, month_start
 from shelfcast.functions.numbers import or_zero
-from shelfcast.operators.keyed import first_per_key
+from shelfcast.operators.keyed import first_per_key, top_per_key
 from shelfcast.operators.ordered import ascending, in_export_ranges
+from shelfcast.operators.skew import HeavyKeys
+from shelfcast.session import in_tasks
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,23 @@ def dated_rows(df: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
     return df.dropna(subset=spec.row_key).withColumn(spec.date, month_start(column(spec.date)))
 
 
-def monthly_series(df: DataFrame, position: str, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:
-    """Make series of raw rows. Of a month given several times, the lowest ``position`` counts."""
-    return first_per_key(dated_rows(nan_to_null(df), spec), spec.row_key, position).drop(position)
+def monthly_series(
+    df: DataFrame, position: str, spec: SeriesSpec = PRODUCT_SALES, tasks: int | None = None
+) -> DataFrame:
+    """Make series of raw rows. Of a month given several times, the lowest ``position`` counts.
+
+    Few months come twice, so a task that dropped them while reading would hold nearly all that it
+    reads. With ``tasks``, the rows are dealt by key to that many tasks first, and the series stay
+    there. Only keys too heavy for one task are reduced to their months while they are read.
+    """
+    rows = dated_rows(nan_to_null(df), spec)
+    if not tasks:
+        return first_per_key(rows, spec.row_key, position).drop(position)
+    if heavy := HeavyKeys.find(rows, spec.keys):
+        reduced = first_per_key(rows.where(heavy.is_heavy), spec.row_key, position)
+        rows = rows.where(~heavy.is_heavy).unionByName(reduced)
+    dealt = in_tasks(rows, tasks, *spec.keys)
+    return top_per_key(dealt, spec.row_key, ascending(position), 1, "_rank").drop(position, "_rank")
 
 
 def repeated_months(df: DataFrame, spec: SeriesSpec = PRODUCT_SALES) -> DataFrame:

@@ -109,9 +109,10 @@ def read_series(
     """Read the ledger as one row per product and month. Of several bookings the first counts.
 
     ``between`` names the first and the last month needed. It is applied to the stored dates, so
-    the scan can skip files and row groups.
+    the scan can skip files and row groups. The number of tasks grows with the rows in that range.
     """
-    return monthly_series(_read_ledger(spark, data_dir, between, spec), "row_id", spec)
+    ledger = _read_ledger(spark, data_dir, between, spec)
+    return monthly_series(ledger, "row_id", spec, tasks_for(ledger))
 
 
 def read_panel(spark: SparkSession, data_dir: str, between: DateRange | None = None) -> DataFrame:
@@ -129,6 +130,6 @@ def read_sized_panel(
     """
     ledger = _read_ledger(spark, data_dir, between)
     tasks = tasks_for(ledger)
-    series = in_tasks(monthly_series(ledger, "row_id"), tasks, "productid")
+    series = monthly_series(ledger, "row_id", tasks=tasks)
     parameters = in_tasks(read_parameters(spark, data_dir), tasks, "productid")
     return series.join(parameters, "productid", "left"), tasks

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import series
 from shelfcast.operators.correlation import pairwise_correlations
 from shelfcast.operators.deliveries import once_each
+from shelfcast.operators.skew import HEAVY_ROWS_SETTING
 from shelfcast.plans import (
     deliveries,
     deliveries_sql,
@@ -17,8 +20,8 @@ from shelfcast.plans import (
     planning,
     planning_sql,
 )
-from shelfcast.session import ROWS_PER_TASK_SETTING
-from shelfcast.sources.tables import read_table
+from shelfcast.session import ROWS_PER_TASK_SETTING, in_tasks
+from shelfcast.sources.tables import read_series, read_table
 from tests import odd_tables
 from tests.support import assert_same_rows, csv_rows, month, run_sql
 
@@ -51,6 +54,17 @@ def data_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def steps_of(capsys):
+    """List the operators of a table's plan, from the last to the first."""
+
+    def steps(df):
+        df.explain()
+        return re.findall(r"[+:]- (.*)", capsys.readouterr().out)
+
+    return steps
+
+
 def largest_share(df) -> float:
     counts = [count for _, count in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(counts) / sum(counts)
@@ -81,6 +95,33 @@ def test_correlations_are_measured_in_small_tasks(spark, data_dir, monkeypatch):
     assert max(shares) < 2 / TASKS
 
 
+@pytest.mark.parametrize("job", [features.feature_correlations, features.lag_features])
+def test_no_task_groups_all_the_months_that_it_reads(spark, data_dir, steps_of, job):
+    steps = steps_of(job(spark, data_dir))
+    steps = [step for step in steps if not step.startswith(("Project", "Filter"))]
+    (scan,) = (n for n, step in enumerate(steps) if step.startswith("FileScan parquet [row_id"))
+    assert re.match(rf"Exchange hashpartitioning\(productid#\d+, {TASKS}\)", steps[scan - 1])
+
+
+def test_a_flooded_product_is_reduced_before_it_is_dealt(spark, tmp_path, set_conf, monkeypatch):
+    set_conf(HEAVY_ROWS_SETTING, ROWS // TASKS)
+    ledger = [
+        (n, f"p{n % 200}" if n % 2 else "flood", month(n % 7).replace(day=1 + n % 28), sales, n, 2)
+        for n, sales in zip(range(ROWS, 0, -1), [None, 4, 9] * ROWS)
+    ]
+    firsts = {(product, day.replace(day=1)): figures for _, product, day, *figures in ledger}
+    dealt = []
+
+    def watched(rows, *arguments):
+        dealt.append(rows.where("productid = 'flood'").count())
+        return in_tasks(rows, *arguments)
+
+    monkeypatch.setattr(series, "in_tasks", watched)
+    months = read_series(spark, odd_tables.write_tables(tmp_path, product_months=ledger))
+    assert sorted(months.collect()) == sorted((*key, *figures) for key, figures in firsts.items())
+    assert dealt == [7]
+
+
 def test_fallbacks_are_supplied_in_small_tasks(spark, data_dir):
     variants = features.lead_time_fallback(spark, data_dir)
     assert_same_rows(variants, run_sql(features_sql.LEAD_TIME_FALLBACK, data_dir))
