@@ -12,7 +12,6 @@ from shelfcast.columns import numeric_columns
 from shelfcast.functions.dates import month_label
 from shelfcast.operators import features
 from shelfcast.operators.correlation import pairwise_correlations
-from shelfcast.operators.keyed import union_by_name
 from shelfcast.operators.metrics import PRICE, with_inventory_metrics
 from shelfcast.operators.series import PRODUCT_SALES, densify, in_series_order, repeated_months
 from shelfcast.session import cached
@@ -152,21 +151,20 @@ def lead_time_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the lead-time demand that the features assume for a panel that comes without it.
 
     There is one ``variant`` for a panel that has lead times, and one for a panel that has not.
+    Both are made side by side, so that they share one pass over the series.
     """
     panel = read_panel(spark, data_dir)
-    demand = with_inventory_metrics(panel).select(
+    rows = with_inventory_metrics(panel).select(
         *PRODUCT_SALES.row_key, "average_monthly_demand", "lead_time_months"
     )
-    variants = {"with_lead_time": demand, "without_lead_time": demand.drop("lead_time_months")}
-    return union_by_name(
-        features.with_demand_fallbacks(rows).select(
-            F.lit(variant).alias("variant"),
-            *PRODUCT_SALES.row_key,
-            "average_monthly_demand_safe",
-            "lead_time_demand",
-        )
-        for variant, rows in variants.items()
-    )
+    lacking = {"with_lead_time": [], "without_lead_time": ["lead_time_months"]}
+    supplied = "average_monthly_demand_safe", "lead_time_demand"
+    for variant, absent in lacking.items():
+        given = rows.drop(*absent)
+        figures = F.struct(F.lit(variant).alias("variant"), *supplied)
+        rows = features.with_demand_fallbacks(given).select(*given.columns, figures.alias(variant))
+    stacked = rows.select(*PRODUCT_SALES.row_key, F.inline(F.array(*lacking)))
+    return stacked.select("variant", *PRODUCT_SALES.row_key, *supplied)
 
 
 def rows_per_series(

@@ -128,6 +128,12 @@ def test_fallbacks_are_supplied_in_small_tasks(spark, data_dir):
     assert largest_share(variants) < 2 / TASKS
 
 
+def test_both_fallbacks_share_one_pass_over_the_series(spark, data_dir, steps_of):
+    steps = steps_of(features.lead_time_fallback(spark, data_dir))
+    assert sum(step.startswith("FileScan parquet [row_id") for step in steps) == 1
+    assert sum(step.startswith("Window [count(sales_units") for step in steps) == 1
+
+
 def test_metrics_are_added_in_small_tasks(spark, data_dir, tmp_path):
     metrics = features.inventory_metrics(spark, data_dir, tmp_path)
     assert_same_rows(metrics, run_sql(features_sql.INVENTORY_METRICS, data_dir))
