@@ -118,10 +118,12 @@ def forecast_side_by_side(
     horizon: int = MONTHS_PER_YEAR,
     spec: SeriesSpec = PRODUCT_SALES,
     carry: Sequence[str] = (),
+    position: str | None = None,
 ) -> DataFrame:
     """Return a row per series and future month, with a column for each of ``baselines``.
 
-    The columns in ``carry`` are copied from the series' last row.
+    The columns in ``carry`` are copied from the series' last row. ``position`` names an extra
+    column by which each series is already sorted, so that a window ordered by it needs no sort.
     """
     require_horizon(horizon)
     rows, sales, by_month = _numbered(train, spec, *carry)
@@ -139,7 +141,8 @@ def forecast_side_by_side(
         baseline.predict(column(name), baseline.signal(known, by_month), step).alias(name)
         for name, baseline in baselines.items()
     )
-    future = extended.select(*spec.row_key, step, *predictions, *carry).where(step > 0)
+    future = extended.select(*spec.row_key, step, *predictions, *carry, _MONTH).where(step > 0)
+    future = future.withColumnRenamed(_MONTH, position) if position else future.drop(_MONTH)
     return future.withColumn(spec.date, F.add_months(spec.date, step))
 
 

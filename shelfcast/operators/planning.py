@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import MONTHS_PER_YEAR, month_number
@@ -117,6 +117,7 @@ def plan_production(
         horizon,
         spec,
         carry=[STOCK, "lead_time_months", "safety_stock_months"],
+        position="_position",
     )
     base = whole_units(not_negative(F.col("recent")))
     months = forecasts.dropna(subset=[STOCK, "recent"]).withColumns(
@@ -134,10 +135,11 @@ def plan_production(
     def if_supplied(value: Column | float, otherwise: Column | float = 0.0) -> Column:
         return F.when(supplied, value).otherwise(otherwise)
 
-    unsupplied = start - F.sum(demand).over(spec.so_far)
+    in_order = Window.partitionBy(*spec.keys).orderBy("_position")
+    unsupplied = start - F.sum(demand).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
         months.withColumn("closing_stock", F.greatest(unsupplied, if_supplied(buffer)))
-        .withColumn("opening_stock", F.coalesce(F.lag(closing).over(spec.in_order), start))
+        .withColumn("opening_stock", F.coalesce(F.lag(closing).over(in_order), start))
         .select(
             *spec.row_key,
             "horizon",

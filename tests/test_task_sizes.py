@@ -146,6 +146,11 @@ def test_production_is_planned_in_small_tasks(spark, data_dir):
     assert largest_share(plan) < 2 / TASKS
 
 
+def test_stock_is_rolled_forward_in_the_order_of_the_forecasts(spark, data_dir, steps_of):
+    operators = [step.split()[0] for step in steps_of(planning.production_plan(spark, data_dir))]
+    assert operators[: operators.index("Generate")].count("Sort") == 1
+
+
 def test_resends_are_dropped_in_small_tasks(spark, data_dir):
     latest = deliveries.last_n_per_series(spark, data_dir)
     assert_same_rows(latest, run_sql(deliveries_sql.LAST_N_PER_SERIES, data_dir))
